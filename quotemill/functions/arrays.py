@@ -16,6 +16,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def once(value: Column) -> Column:
+    """A column for ``select`` that is computed once, whatever later steps do with it.
+
+    The optimizer pushes a filter below a projection by copying the projected expression into it,
+    however costly. It cannot do that with the output of a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def record(**fields: Column) -> Column:
     """A struct with the given field names."""
     return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))

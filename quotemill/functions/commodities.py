@@ -3,11 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemill.functions.text import fold, trim
+from quotemill.functions.text import trim
 
 # The commodities that count as agricultural.
 CROPS = ("corn", "wheat", "soybeans", "sugar", "coffee", "cocoa", "rice")
 
+# From the first character that is not white space to the last such one before a line feed.
+_FIRST_LINE = r"(?Ud)\S(?:.*\S)?"
+
 
 def is_crop(text: Column | str) -> Column:
     """Whether the whole text, in any case, is the name of a crop. Never null."""
@@ -16,7 +19,7 @@ def is_crop(text: Column | str) -> Column:
 
 def commodity_name(cell: Column | str) -> Column:
     """The first line of a cell, trimmed and lower-cased. Boards put the unit on a later line."""
-    return fold(F.substring_index(trim(cell), "\n", 1))
+    return F.lower(F.regexp_extract(cell, _FIRST_LINE, 0))
 
 
 def commodity_unit(cell: Column | str) -> Column:

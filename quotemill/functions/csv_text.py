@@ -1,4 +1,4 @@
-"""Splitting a whole CSV file, held in one text column, into its header and records.
+"""Whole CSV files held in one text column: splitting them into records, and writing lines.
 
 Spark's CSV reader needs one header for all files and cannot tell a file that was cut off inside
 quotes, so files whose columns vary are split with regular expressions instead.
@@ -58,3 +58,13 @@ def split_csv(text: Column) -> Column:
     # The added line break ends up in the last line only if a quote was left open.
     lines = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_LINE), 1)
     return let(lines, lambda lines: let(F.transform(lines, _fields), lambda rows: _file(lines, rows)))
+
+
+def csv_line(fields: Column) -> Column:
+    """An array of texts as one CSV line, quoted where needed. Nulls become empty fields."""
+
+    def quoted(field: Column) -> Column:
+        doubled = F.replace(field, F.lit('"'), F.lit('""'))
+        return F.when(field.rlike('[",\\r\\n]'), F.concat(F.lit('"'), doubled, F.lit('"'))).otherwise(field)
+
+    return F.concat(F.array_join(F.transform(fields, quoted), ",", ""), F.lit("\n"))

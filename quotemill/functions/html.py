@@ -10,8 +10,12 @@ Arrow batches. Scoring, choosing and cleaning the tables is left to Spark expres
 
 import re
 import sys
+from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Callable
+from functools import cache
 from html import unescape
+from itertools import compress, count
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,17 +28,20 @@ from quotemill.functions.text import WHITE_SPACE
 # Executors receive this module with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Patterns in the syntax that Python and Java share. Markup is a comment, a script, a style, a tag,
+# or anything else that starts like one: a declaration, or a tag cut off by the end of the page.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-
-# One piece of markup, in the syntax that Python and Java share. For a tag, group 2 is the slash
-# of an end tag and group 3 the name. The last branch takes declarations and a tag left unfinished.
-_MARKUP = (
-    r"(?is)<(?:!--.*?(?:-->|$)"
-    rf"|(script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*+>|$)"
-    rf"|(/?)([a-z][^\s/>]*+){_ATTRIBUTES}>"
-    r"|[!?/a-z][^>]*+>?)"
+_RAW_TEXT = "|".join(
+    rf"{name}(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</{name}(?=[\s/>])[^>]*+>|$)"
+    for name in ("script", "style")
 )
-_find_markup = re.compile(_MARKUP, re.ASCII).finditer
+_TAG = rf"/?[a-z][^\s/>]*+(?:>|{_ATTRIBUTES}>)"
+_MARKUP = rf"<(?:!--.*?(?:-->|$)|{_RAW_TEXT}|{_TAG}|[!?/a-z][^>]*+>?)"
+_TABLE_TAG = rf"<table(?=[\s/>]){_ATTRIBUTES}>"
+_UP_TO_A_TABLE = rf"(?is)\G(?:[^<]++|(?!{_TABLE_TAG})(?:{_MARKUP}|<))*+{_TABLE_TAG}"
+
+_split_at_markup = re.compile(f"(?ais)({_MARKUP})").split
+_match_tag = re.compile(rf"(?ais)<(/?)([a-z][^\s/>]*+){_ATTRIBUTES}>").fullmatch
 
 # The HTML elements that have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -43,79 +50,69 @@ _TEXTS = pa.list_(pa.string())
 _ROW = pa.struct({"markup": pa.string(), "texts": _TEXTS, "header_cols": pa.list_(pa.int32())})
 _TABLES = pa.list_(pa.struct({"heading": pa.string(), "headers": _TEXTS, "rows": pa.list_(_ROW)}))
 
-# A mark says how much of the page lies before a point.
-_CHARACTERS, _PIECES, _CELLS, _ROWS, _HEADINGS = range(5)
-
-
-def _outline(html: str) -> tuple[list, list, list, list, list]:
-    """The page's text pieces, and its cells, rows, tables and headings as [name, start, end]."""
-    pieces, cells, rows, tables, headings = [], [], [], [], []
-    kept = {"td": cells, "th": cells, "tr": rows, "table": tables, "h2": headings, "h3": headings}
-    stack, open_count = [], defaultdict(int)
-    text_from = 0
-    for markup in _find_markup(html):
-        start, end = markup.span()
-        if start > text_from:
-            pieces.append(unescape(html[text_from:start]))
-        text_from = end
-        _, is_end_tag, name = markup.groups()
-        if name is None:
-            continue
-        name = name.lower()
-        mark = (start, len(pieces), len(cells), len(rows), len(headings))
-        if is_end_tag:
-            while open_count[name]:
-                element = stack.pop()
-                element[2] = mark
-                open_count[element[0]] -= 1
-                if element[0] == name:
-                    break
-        elif name not in _VOID:
-            element = [name, mark, mark]
-            if name in kept:
-                kept[name].append(element)
-            if html[end - 2] != "/":
-                stack.append(element)
-                open_count[name] += 1
-    pieces.append(unescape(html[text_from:]))
-    for element in stack:
-        element[2] = (len(html), len(pieces), len(cells), len(rows), len(headings))
-    return pieces, cells, rows, tables, headings
-
-
-def scan_tables(html: str | None, with_markup: bool = True) -> list[tuple]:
+
+def _read_tag(markup: str) -> tuple[str, int]:
+    """A tag's name, with 1 if it opens an element, -1 if it closes one, and otherwise 0."""
+    tag = _match_tag(markup)
+    if tag is None:
+        return "", 0
+    name = tag[2].lower()
+    return name, -1 if tag[1] else int(name not in _VOID and not markup.endswith("/>"))
+
+
+def _element_ends(tags: list[tuple[str, int]]) -> list[int]:
+    """For each tag, the position of the tag at which its element ends."""
+    ends, stack, open_count = list(range(len(tags))), [], defaultdict(int)
+    for at, (name, step) in enumerate(tags):
+        if step > 0:
+            stack.append((name, at))
+            open_count[name] += 1
+        elif step and open_count[name]:
+            closed = None
+            while closed != name:
+                closed, start = stack.pop()
+                ends[start] = at
+                open_count[closed] -= 1
+    for _, start in stack:
+        ends[start] = len(tags)
+    return ends
+
+
+def scan_tables(html: str | None, with_markup: bool = True, read_tag: Callable = _read_tag) -> list:
     """The tables of one page, in the shape that :func:`html_tables` describes."""
-    pieces, cells, rows, tables, headings = _outline(html or "")
+    # Text and markup alternate, so tag n is part 2n + 1, and piece n is the text before it.
+    parts = _split_at_markup(html or "")
+    pieces = [unescape(piece) if "&" in piece else piece for piece in parts[::2]]
+    tags = list(map(read_tag, parts[1::2]))
+    ends = _element_ends(tags)
+
+    cells, rows, tables, headings = [], [], [], []
+    starts = {"td": cells, "th": cells, "tr": rows, "table": tables, "h2": headings, "h3": headings}
+    for at, (name, step) in enumerate(tags):
+        if step >= 0 and name in starts:
+            starts[name].append(at)
 
-    def texts_of(elements: list) -> list[str]:
-        return [
-            "".join(pieces[start[_PIECES] : end[_PIECES]]).strip(WHITE_SPACE)
-            for _, start, end in elements
-        ]
+    def texts_of(elements: list[int]) -> list[str]:
+        return ["".join(pieces[at + 1 : ends[at] + 1]).strip(WHITE_SPACE) for at in elements]
+
+    def inside(at: int, elements: list[int]) -> slice:
+        return slice(bisect_left(elements, at), bisect_left(elements, ends[at]))
 
     texts, heading_texts = texts_of(cells), ["", *texts_of(headings)]
-    tags = [name for name, _, _ in cells]
-
-    def header_cols(start: tuple, end: tuple) -> list[int]:
-        inside = tags[start[_CELLS] : end[_CELLS]]
-        return [col for col, tag in enumerate(inside) if tag == "th"] if "th" in inside else []
-
-    table_rows = [
-        (
-            unescape(html[start[_CHARACTERS] : end[_CHARACTERS]]) if with_markup else None,
-            texts[start[_CELLS] : end[_CELLS]],
-            header_cols(start, end),
-        )
-        for _, start, end in rows
-    ]
-    return [
-        (
-            heading_texts[start[_HEADINGS]],
-            [texts[start[_CELLS] + col] for col in header_cols(start, end)],
-            table_rows[start[_ROWS] : end[_ROWS]],
-        )
-        for _, start, end in tables
-    ]
+    is_header = [tags[at][0] == "th" for at in cells]
+
+    def row(at: int) -> tuple:
+        own = inside(at, cells)
+        markup = unescape("".join(parts[2 * at + 1 : 2 * ends[at] + 2])) if with_markup else None
+        return markup, texts[own], list(compress(count(), is_header[own]))
+
+    def table(at: int, all_rows: list[tuple]) -> tuple:
+        own = inside(at, cells)
+        headers = list(compress(texts[own], is_header[own]))
+        return heading_texts[bisect_left(headings, at)], headers, all_rows[inside(at, rows)]
+
+    all_rows = list(map(row, rows))
+    return [table(at, all_rows) for at in tables]
 
 
 def html_tables(html: Column, with_markup: bool = True) -> Column:
@@ -131,8 +128,9 @@ def html_tables(html: Column, with_markup: bool = True) -> Column:
 
     @F.arrow_udf(from_arrow_type(_TABLES))
     def tables_of(pages: pa.Array) -> pa.Array:
-        scanned = (pa.array([scan_tables(page.as_py(), with_markup)], _TABLES) for page in pages)
-        return pa.chunked_array(scanned, _TABLES).combine_chunks()
+        read_tag = cache(_read_tag)
+        scanned = (scan_tables(page.as_py(), with_markup, read_tag) for page in pages)
+        return pa.array(scanned, _TABLES, size=len(pages))
 
     # The flag keeps the optimizer from copying the call into filters and scanning pages twice.
     return tables_of.asNondeterministic()(html)
@@ -140,6 +138,5 @@ def html_tables(html: Column, with_markup: bool = True) -> Column:
 
 def count_tables(html: Column) -> Column:
     """The number of tables on a page. Start tags can be counted without a stack or Python."""
-    tag_names = F.regexp_replace(html, _MARKUP, "<$2$3>")
-    count = F.regexp_count(tag_names, F.lit("(?i)<table>"))
-    return F.when(html.rlike("(?i)<table"), count).otherwise(0).cast("long")
+    found = F.regexp_count(html, F.lit(_UP_TO_A_TABLE))
+    return F.when(F.lower(html).contains("<table"), found).otherwise(0).cast("long")

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from quotemill.functions.arrays import let
 from quotemill.functions.text import first_match
 
+_PLAIN = r"\A[+-]?+[0-9]++\.?+[0-9]*+\z"
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _INFINITY = r"[+-]?(?i:inf(?:inity)?)"
 _PADDING = r"\p{IsWhite_Space}*+"
 
 
-def _read(text: Column, pattern: str) -> Column:
-    return unsigned_zero(first_match(text, rf"\A{_PADDING}({pattern}){_PADDING}\z").cast("double"))
+def _read(text: Column, pattern: str, tidied: Column) -> Column:
+    """Most cells are plain decimals and are cast at once. The rest must match once ``tidied``."""
+    plain = F.when(text.rlike(_PLAIN), text)
+    number = plain.otherwise(first_match(tidied, rf"\A{_PADDING}({pattern}){_PADDING}\z"))
+    return unsigned_zero(number.cast("double"))
 
 
 def unsigned_zero(number: Column) -> Column:
@@ -33,17 +37,17 @@ def if_finite(number: Column) -> Column:
 
 def read_number(text: Column) -> Column:
     """An ASCII decimal or a spelt-out infinity, padding allowed; null for anything else."""
-    return _read(text, f"{_DECIMAL}|{_INFINITY}")
+    return _read(text, f"{_DECIMAL}|{_INFINITY}", text)
 
 
 def read_finite_number(text: Column) -> Column:
     """An ASCII decimal that fits a double, padding allowed; null for anything else."""
-    return let(_read(text, _DECIMAL), if_finite)
+    return let(_read(text, _DECIMAL, text), if_finite)
 
 
 def read_digits(text: Column) -> Column:
     """The number left once everything but digits, '.' and '-' is gone, as in ``KRN 1,204.50``."""
-    return _read(F.regexp_replace(text, "[^0-9.-]", ""), _DECIMAL)
+    return _read(text, _DECIMAL, F.regexp_replace(text, "[^0-9.-]", ""))
 
 
 def percent_to_fraction(percent: Column) -> Column:

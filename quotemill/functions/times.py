@@ -9,8 +9,6 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemill.functions.text import first_match
-
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
@@ -20,7 +18,7 @@ DAY = timedelta(days=1)
 # How often a board is scraped and its dashboard refreshed.
 RUN_PERIOD = timedelta(minutes=30)
 
-_STAMP = r"\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\z"
+_STAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _STAMP_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
@@ -51,7 +49,7 @@ def slot_start(time: Column, length: timedelta) -> Column:
 
 def read_stamp(text: Column) -> Column:
     """A valid ``yyyy-MM-dd HH:mm:ss`` as a timestamp; null for every other text."""
-    return first_match(text, _STAMP).try_cast("timestamp_ntz")
+    return F.when(text.rlike(_STAMP), text.try_cast("timestamp_ntz"))
 
 
 def stamp_text(time: Column) -> Column:

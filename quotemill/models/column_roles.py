@@ -60,4 +60,4 @@ def column_examples(grids: DataFrame) -> DataFrame:
 
 def learn_roles(grids: DataFrame) -> Evaluation:
     """Predict every column's role from what earlier tables with headers looked like."""
-    return classify(column_examples(grids), ("other", *ROLES), max_depth=7, min_leaf_rows=2)
+    return classify(column_examples(grids), ("other", *ROLES), max_depth=7, min_leaf_share=0.001)

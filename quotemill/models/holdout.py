@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import interval
-from quotemill.workspace import checkpoint
+from quotemill.workspace import checkpoint, materialize
 
 HELD_OUT_SPAN = timedelta(hours=72)
 
@@ -39,37 +39,49 @@ def is_held_out(table: DataFrame, time: str) -> Column:
 
 
 def classify(
-    examples: DataFrame, classes: Sequence[str], max_depth: int, min_leaf_rows: int
+    examples: DataFrame, classes: Sequence[str], max_depth: int, min_leaf_share: float
 ) -> Evaluation:
     """Fit a decision tree and add its answer to every example as ``predicted``.
 
     ``examples`` has ``features`` (an array of doubles), ``label`` (one of ``classes`` or null) and
     ``held_out``. Only labelled rows that are not held out are learnt from. If there are none, the
     answer is always the first class. The baseline always answers the commonest held-out label.
+
+    Features take few distinct values, so the tree is fitted and scored on weighted distinct
+    examples and does not pass over all rows once per level.
     """
-    names, held_out = F.lit(list(classes)), F.col("held_out")
-    examples = checkpoint(examples)
-    vectors = examples.withColumn("features", array_to_vector(F.col("features")))
-    class_index = (F.array_position(names, F.col("label")) - 1).cast("double")
+    names, label = F.lit(list(classes)), F.col("label")
+    examples = materialize(examples, "examples")
+    labelled = examples.where(label.isNotNull())
+    cases = checkpoint(labelled.groupBy("features", "label", "held_out").count())
+
+    def with_vector(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("features", array_to_vector(F.col("features")))
+
+    class_index = (F.array_position(names, label) - 1).cast("double")
     metadata = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    training = vectors.where(~held_out & F.col("label").isNotNull()).select(
-        "features", class_index.alias("label", metadata=metadata)
+    training = with_vector(cases.where("NOT held_out")).select(
+        "features", "count", class_index.alias("label", metadata=metadata)
     )
-    if training.isEmpty():
-        predictions = examples.withColumn("predicted", F.lit(classes[0]))
-    else:
-        tree = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=min_leaf_rows, seed=0)
+    tree = DecisionTreeClassifier(
+        maxDepth=max_depth, weightCol="count", minWeightFractionPerNode=min_leaf_share, seed=0
+    )
+    model = None if training.isEmpty() else tree.fit(training)
+
+    def predict(rows: DataFrame) -> DataFrame:
+        if model is None:
+            return rows.withColumn("predicted", F.lit(classes[0])).drop("features")
         answer = F.get(names, F.col("prediction").cast("int")).alias("predicted")
-        predictions = tree.fit(training).transform(vectors).select(*examples.columns, answer)
-    return _evaluate(predictions.drop("features"))
+        return model.transform(with_vector(rows)).select(*rows.columns, answer).drop("features")
+
+    return _evaluate(predict(examples), predict(cases.where("held_out")))
 
 
-def _evaluate(predictions: DataFrame) -> Evaluation:
-    label = F.col("label")
+def _evaluate(predictions: DataFrame, held_out_cases: DataFrame) -> Evaluation:
+    errors = F.when(F.col("label") != F.col("predicted"), F.col("count")).otherwise(0)
     per_class = (
-        predictions.where(F.col("held_out") & label.isNotNull())
-        .groupBy(label)
-        .agg(F.count("*").alias("n"), F.count_if(label != F.col("predicted")).alias("errors"))
+        held_out_cases.groupBy("label")
+        .agg(F.sum("count").alias("n"), F.sum(errors).alias("errors"))
         .collect()
     )
     n_held_out = sum(row.n for row in per_class)

@@ -53,4 +53,4 @@ def direction_examples(raw: DataFrame) -> DataFrame:
 
 def learn_directions(raw: DataFrame) -> Evaluation:
     """Predict every tick's direction from the ticks before it."""
-    return classify(direction_examples(raw), DIRECTIONS, max_depth=6, min_leaf_rows=30)
+    return classify(direction_examples(raw), DIRECTIONS, max_depth=6, min_leaf_share=0.002)

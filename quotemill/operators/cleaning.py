@@ -1,11 +1,14 @@
 """From scraped rows, whose cells are still text, to typed quotes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import percent_to_fraction
 from quotemill.functions.times import read_stamp
-from quotemill.profiles import NULL_KEEP, Rules
+from quotemill.operators.group_sizes import by_group_size, large_groups
+from quotemill.profiles import BY_SETTINGS, NULL_KEEP, PROFILES, Rules
 
 RUN = ("source_id", "run_at")
 ROW = (*RUN, "row_idx")
@@ -67,6 +70,31 @@ def clean_quotes(raw: DataFrame, rules: Rules = NULL_KEEP, with_profile: bool =
     return collapse_repeats(typed if with_profile else typed.drop("rule_profile"))
 
 
+def clean_both_ways(raw: DataFrame) -> DataFrame:
+    """The cleaned quotes under each ``rule_profile``, from a single reading of the rows."""
+    doubled = raw.withColumn("rule_profile", F.explode(F.lit(list(PROFILES))))
+    return clean_quotes(doubled, BY_SETTINGS, with_profile=True)
+
+
+def per_run(
+    raw: DataFrame,
+    operator: Callable[[DataFrame], DataFrame],
+    for_large: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Apply an operator that treats each run on its own, with one shuffle for all its steps.
+
+    Runs proven small are partitioned by run, which every later step keyed by the run reuses. Any
+    others go, unpartitioned, through ``for_large`` or else through the same operator, whose steps
+    then aggregate first and shuffle by their own, finer keys.
+    """
+    return by_group_size(
+        raw,
+        large_groups(raw, RUN),
+        lambda rows: operator(rows.repartition(*RUN)),
+        for_large or operator,
+    )
+
+
 def newest_runs(rows: DataFrame) -> DataFrame:
     """The ``source_id`` and ``run_at`` of each source's latest run."""
     return rows.groupBy("source_id").agg(F.max("run_at").alias("run_at"))

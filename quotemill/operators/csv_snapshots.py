@@ -1,14 +1,14 @@
-"""Saved CSV snapshots, one file per row, read into typed records."""
+"""The CSV files that runs hand to their dashboards, one file per row."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import count_where, index_of, length, let, record
-from quotemill.functions.csv_text import split_csv
+from quotemill.functions.arrays import count_where, index_of, length, let, once, record
+from quotemill.functions.csv_text import csv_line, split_csv
 from quotemill.functions.numbers import read_finite_number
-from quotemill.functions.times import read_stamp
+from quotemill.functions.times import read_stamp, stamp_text
 from quotemill.operators.cleaning import PLAIN_TEXTS
 from quotemill.profiles import NULL_KEEP, Profile
 
@@ -31,9 +31,7 @@ _READERS: dict[str, Callable[[Column], Column]] = {
 
 def with_split_file(files: DataFrame) -> DataFrame:
     """Replace ``csv_text`` by ``file``, the struct of :func:`split_csv`."""
-    # Behind explode, the file is split once however many expressions go on to use it.
-    file = F.explode(F.array(split_csv(F.col("csv_text"))))
-    return files.withColumn("file", file).drop("csv_text")
+    return files.withColumn("file", once(split_csv(F.col("csv_text")))).drop("csv_text")
 
 
 def typed_records(file: Column, profile: Profile = NULL_KEEP) -> Column:
@@ -76,3 +74,20 @@ def check_files(files: DataFrame) -> DataFrame:
         count_where(records, lambda fields: F.size(fields) < F.size(header)).alias("short_records"),
         F.array_join(absent, ",").alias("absent_columns"),
     )
+
+
+def render_files(runs: DataFrame) -> DataFrame:
+    """Each scraped run as a row of ``csv_files``, its board's other columns under their names."""
+
+    def line(quote: Column) -> Column:
+        values = [quote[name].cast("string") for name in ("commodity", "price", "change_frac")]
+        essentials = F.array(*values, stamp_text(F.col("fetched_at")))
+        return csv_line(F.concat(essentials, quote["other_cells"]))
+
+    header = csv_line(F.concat(F.lit(list(ESSENTIAL_HEADERS)), "other_names"))
+    return runs.select(
+        F.col("page_id").alias("file_id"),
+        "source_id",
+        F.col("fetched_at").alias("written_at"),
+        F.concat_ws("", header, F.transform("quotes", line)).alias("csv_text"),
+    )

@@ -77,7 +77,8 @@ def frequent_names(raw: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
             F.call_function("approx_top_k_accumulate", "commodity_name", tracked).alias("sketch"),
         )
     )
-    whole = parts.agg(
+    # Grouping by a constant gives no row for empty input, where a global merge of sketches fails.
+    whole = parts.groupBy(F.lit("all")).agg(
         F.sum("n_rows").alias("n_rows"),
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
     )

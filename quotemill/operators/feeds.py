@@ -7,8 +7,8 @@ from quotemill.functions import labels
 from quotemill.functions.commodities import is_crop
 from quotemill.functions.numbers import percent_label
 from quotemill.functions.times import SECOND, whole_units
-from quotemill.operators.cleaning import PLAIN_TEXTS, RUN, clean_quotes, has_commodity
-from quotemill.operators.filters import crops_or_all
+from quotemill.operators.cleaning import PLAIN_TEXTS, RUN, has_commodity
+from quotemill.operators.filters import crops_or_all, matching_or_all_of_runs
 from quotemill.operators.timelines import Timeline, running_max
 from quotemill.profiles import NULL_KEEP, Profile
 
@@ -33,7 +33,7 @@ def price_bars(stored: DataFrame) -> DataFrame:
     bars = stored.groupBy(*bar).agg(
         F.min("row_idx").alias("row_idx"), F.sum("price").alias("bar_total")
     )
-    shown_bars = crops_or_all(bars, ["source_id"]).drop("row_idx")
+    shown_bars = crops_or_all(bars).drop("row_idx")
     return stored.join(shown_bars, bar).select(
         "source_id",
         "row_idx",
@@ -48,7 +48,7 @@ def price_bars(stored: DataFrame) -> DataFrame:
 def change_bars(stored: DataFrame, profile: Profile = NULL_KEEP) -> DataFrame:
     """The rows of each change chart, coloured by direction and labelled in percent."""
     change = F.col("change_frac")
-    return crops_or_all(stored, ["source_id"]).select(
+    return crops_or_all(stored).select(
         "source_id",
         "row_idx",
         "commodity",
@@ -79,7 +79,7 @@ def status_lines(stored: DataFrame, sources: DataFrame) -> DataFrame:
 def display_pages(stored: DataFrame) -> DataFrame:
     """One row per page of each display table: its column ``labels`` and its JSON ``records``."""
     line = F.struct("position", labels.display_record(F.struct(*labels.DISPLAY_LABELS)).alias("line"))
-    pages = crops_or_all(stored, ["source_id"]).groupBy("source_id", _page_no())
+    pages = crops_or_all(stored).groupBy("source_id", _page_no())
     return pages.agg(
         F.lit(list(labels.DISPLAY_LABELS.values())).alias("labels"),
         F.to_json(F.sort_array(F.collect_list(line))["line"]).alias("records"),
@@ -114,15 +114,17 @@ def replay_requests(requests: DataFrame, raw: DataFrame) -> DataFrame:
         .with_running(events, served_run_at=running_max(F.col("run_at")))
         .dropna(subset="request_id")
     )
-    pages = (
-        crops_or_all(clean_quotes(raw), RUN)
-        .groupBy("source_id", F.col("run_at").alias("served_run_at"), _page_no())
-        .agg(F.count("*").alias("page_rows"), F.min_by("commodity", "position").alias("first"))
-    )
+    pages = matching_or_all_of_runs(raw, is_crop("commodity"), _page_summaries)
     return served.join(pages, ["source_id", "served_run_at", "page_no"], "left").select(
         "request_id",
         "served_run_at",
         whole_units(F.col("requested_at") - F.col("served_run_at"), SECOND).alias("age_seconds"),
         F.zeroifnull("page_rows").alias("page_rows"),
-        F.col("first").alias("first_commodity"),
+        "first_commodity",
+    )
+
+
+def _page_summaries(shown: DataFrame) -> DataFrame:
+    return shown.groupBy("source_id", F.col("run_at").alias("served_run_at"), _page_no()).agg(
+        F.count("*").alias("page_rows"), F.min_by("commodity", "position").alias("first_commodity")
     )

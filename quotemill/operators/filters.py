@@ -1,13 +1,13 @@
 """Narrowing a board to the commodities of interest, and showing all of it if it lists none."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.commodities import commodity_name, is_crop
 from quotemill.functions.text import fold
-from quotemill.operators.cleaning import ROW, RUN, has_commodity
+from quotemill.operators.cleaning import ROW, RUN, clean_quotes, has_commodity, per_run
 
 _ROWS_PER_BLOCK_BITS = 16
 _ANCHOR_LENGTH = 4
@@ -38,16 +38,38 @@ def matching_or_all(rows: DataFrame, board: Sequence[str], matches: Column) -> D
     return kept.select(*rows.columns, is_fallback, (F.col("_before") + rank - 1).alias("position"))
 
 
-def crops_or_all(rows: DataFrame, board: Sequence[str]) -> DataFrame:
-    """The rows that a dashboard shows: those whose whole commodity cell is a crop, else all."""
-    return matching_or_all(rows, board, is_crop("commodity"))
+def matching_or_all_of_runs(
+    raw: DataFrame, matches: Column, then: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Clean each run strictly, narrow it like :func:`matching_or_all`, and pass it to ``then``."""
+
+    def in_one_task(quotes: DataFrame) -> DataFrame:
+        run = Window.partitionBy(*RUN).orderBy("row_idx")
+        whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        kept = (
+            quotes.withColumn("_matches", matches)
+            .withColumn("is_fallback", ~F.bool_or("_matches").over(whole_run))
+            .where("_matches OR is_fallback")
+        )
+        return kept.withColumn("position", F.row_number().over(run) - 1).drop("_matches")
+
+    return per_run(
+        raw,
+        lambda rows: then(in_one_task(clean_quotes(rows))),
+        lambda rows: then(matching_or_all(clean_quotes(rows), RUN, matches)),
+    )
+
+
+def crops_or_all(stored: DataFrame) -> DataFrame:
+    """The rows that each source's dashboard shows: those whose whole cell is a crop, else all."""
+    return matching_or_all(stored, ["source_id"], is_crop("commodity"))
 
 
-def crops_by_name(quotes: DataFrame) -> DataFrame:
+def crops_by_name(raw: DataFrame) -> DataFrame:
     """Each run's crops, matched on the name even where a unit shares its cell, else all rows."""
-    named = quotes.withColumn("commodity_name", commodity_name("commodity"))
-    kept = matching_or_all(named, RUN, is_crop("commodity_name"))
-    return kept.select(*ROW, "commodity_name", "price", "change_frac", "is_fallback")
+    name = commodity_name("commodity")
+    columns = [*ROW, name.alias("commodity_name"), "price", "change_frac", "is_fallback"]
+    return matching_or_all_of_runs(raw, is_crop(name), lambda kept: kept.select(*columns))
 
 
 def tidy_terms(watch_terms: DataFrame) -> DataFrame:

@@ -5,11 +5,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import record
+from quotemill.functions.arrays import once, record
 from quotemill.functions.commodities import CROPS, commodity_name
 from quotemill.operators.cleaning import RUN, has_commodity, run_date, type_quotes
-from quotemill.operators.quantiles import LOWER_MEDIAN, MAX_ARRAY_GROUP, large_groups, quantiles
-from quotemill.operators.ticks import to_ticks
+from quotemill.operators.quantiles import LOWER_MEDIAN, quantiles
 from quotemill.profiles import NULL_KEEP
 from quotemill.workspace import materialize
 
@@ -20,19 +19,17 @@ OUTLIER_FACTOR = 2
 def _named_changes(raw: DataFrame) -> DataFrame:
     """Strictly typed rows. Callers take a run's lowest row, so repeats need not be removed."""
     typed = type_quotes(raw, NULL_KEEP).where(has_commodity())
-    name = F.explode(F.array(commodity_name("commodity"))).alias("commodity_name")
+    name = once(commodity_name("commodity")).alias("commodity_name")
     return typed.select(*RUN, "row_idx", "change_frac", name)
 
 
-def top_movers(
-    raw: DataFrame, places: int = TOP_PLACES, max_array_group: int = MAX_ARRAY_GROUP
-) -> DataFrame:
+def top_movers(raw: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """Each day's strongest gainers and losers, by the median of the sources' closing changes."""
     keys = ["run_date", "commodity_name"]
     rows = _named_changes(raw).where(F.col("commodity_name") != "").select("*", run_date())
     last = F.max(F.struct("run_at", F.bitwise_not("row_idx"), "change_frac"))["change_frac"]
     closes = rows.groupBy(*keys, "source_id").agg(last.alias("value"))
-    medians = quantiles(closes, keys, LOWER_MEDIAN, large_groups(rows, keys, max_array_group))
+    medians = quantiles(materialize(closes, "closing-changes"), keys, LOWER_MEDIAN)
 
     change = F.col("median")
     movers = medians.where(change != 0).withColumn(
@@ -50,19 +47,16 @@ def top_movers(
     return ranked.where(F.col("place") <= places)
 
 
-def stray_prices(raw: DataFrame, max_array_group: int = MAX_ARRAY_GROUP) -> DataFrame:
+def stray_prices(ticks: DataFrame) -> DataFrame:
     """Ticks far from their commodity's consensus of the day: the median of the sources' medians."""
-    day, source_day = ["commodity", "run_date"], ["commodity", "run_date", "source_id"]
-    ticks = to_ticks(raw).select("*", run_date())
-    rows = raw.where(has_commodity()).select("*", run_date())
-    large_days = large_groups(rows, day, max_array_group)
-    large_source_days = large_days and large_groups(rows, source_day, max_array_group)
+    day = ["commodity", "run_date"]
 
-    prices = ticks.select(*source_day, F.col("price").alias("value"))
-    per_source = quantiles(prices, source_day, LOWER_MEDIAN, large_source_days)
-    medians = per_source.select(*day, F.col("median").alias("value"))
-    consensus = materialize(quantiles(medians, day, LOWER_MEDIAN, large_days), "consensus")
+    def medians(rows: DataFrame, value: str, keys: list[str]) -> DataFrame:
+        values = rows.select(*keys, F.col(value).alias("value"))
+        return materialize(quantiles(values, keys, LOWER_MEDIAN), "medians")
 
+    ticks = materialize(ticks.select("*", run_date()), "ticks")
+    consensus = medians(medians(ticks, "price", [*day, "source_id"]), "median", day)
     price, median = F.col("price"), F.col("median")
     return (
         ticks.join(consensus, day)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import record
+from quotemill.functions.arrays import once, record
 from quotemill.functions.commodities import commodity_name, commodity_unit, is_crop
 from quotemill.operators.cleaning import RUN, has_commodity
 from quotemill.operators.components import connected_components
@@ -18,8 +18,7 @@ _WHOLE = -1
 
 def named_rows(raw: DataFrame) -> DataFrame:
     """The rows whose commodity is not blank, with its ``commodity_name``."""
-    # Behind explode, the name is worked out once and not again in the filter.
-    name = F.explode(F.array(commodity_name("commodity"))).alias("commodity_name")
+    name = once(commodity_name("commodity")).alias("commodity_name")
     return raw.where(has_commodity()).select("*", name).where(F.col("commodity_name") != "")
 
 

@@ -9,13 +9,14 @@ from quotemill.functions.times import RUN_PERIOD, SECOND, interval, read_stamp,
 from quotemill.operators.cleaning import (
     ROW,
     RUN,
-    clean_quotes,
+    clean_both_ways,
     collapse_repeats,
     has_commodity,
+    per_run,
     type_quotes,
 )
 from quotemill.operators.timelines import Timeline, running_min
-from quotemill.profiles import NULL_KEEP, ZERO_FILL
+from quotemill.profiles import NULL_KEEP, PROFILES, ZERO_FILL
 
 PREVIEW_ROWS = 2
 
@@ -88,14 +89,16 @@ def count_run_rows(raw: DataFrame) -> DataFrame:
 def profile_differences(raw: DataFrame) -> DataFrame:
     """Per source, how far strict and lenient cleaning of the same rows disagree."""
     compared = {"price": "price_differs", "change_frac": "change_differs", "quoted_at": "time_differs"}
-    strict_rows, lenient_rows = (
-        clean_quotes(raw, profile).select(*ROW, F.struct(*compared).alias(profile.name))
-        for profile in (NULL_KEEP, ZERO_FILL)
-    )
+    values, profile = F.struct(*compared), F.col("rule_profile")
+
+    def side_by_side(rows: DataFrame) -> DataFrame:
+        sides = [F.first(F.when(profile == name, values), True).alias(name) for name in PROFILES]
+        return clean_both_ways(rows).groupBy(*ROW).agg(*sides)
+
     strict, lenient = F.col(NULL_KEEP.name), F.col(ZERO_FILL.name)
     paired = strict.isNotNull() & lenient.isNotNull()
     return (
-        strict_rows.join(lenient_rows, list(ROW), "full")
+        per_run(raw, side_by_side)
         .groupBy("source_id")
         .agg(
             F.count(strict).alias("null_keep_rows"),

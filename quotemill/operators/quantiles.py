@@ -5,7 +5,7 @@ Those proven small are sorted as arrays. The others are reduced to counts per va
 range of values, and only the few ranges that hold a wanted rank are sorted.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -13,10 +13,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.group_sizes import by_group_size, large_groups
 from quotemill.workspace import materialize
 
-MAX_ARRAY_GROUP = 50_000
-
 # Ranges are a ten-thousandth of their value wide, so that any scale of price splits evenly.
 _RANGES_PER_LOG_UNIT = 10_000
 
@@ -48,51 +47,24 @@ QUARTILES = Quantiles({"p25": 0.25, "p50": 0.5, "p75": 0.75}, interpolate=True)
 LOWER_MEDIAN = Quantiles({"median": 0.5}, interpolate=False)
 
 
-def large_groups(rows: DataFrame, keys: Sequence[Column | str], limit: int) -> DataFrame | None:
-    """The keys that have more than ``limit`` rows, or None if there are none.
-
-    ``rows`` may be any cheap superset of the rows that will be grouped, such as their raw input.
-    """
-    sizes = rows.groupBy(*keys).count()
-    large = materialize(sizes.where(F.col("count") > limit).drop("count"), "large-groups")
-    return None if large.isEmpty() else large
-
-
-def by_group_size(
-    rows: DataFrame,
-    large: DataFrame | None,
-    for_small: Callable[[DataFrame], DataFrame],
-    for_large: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Send the rows of the ``large`` groups through one function and the rest through the other."""
-    if large is None:
-        return for_small(rows)
-    small_result = for_small(rows.join(large, large.columns, "left_anti"))
-    return small_result.unionByName(for_large(rows.join(large, large.columns, "left_semi")))
-
-
-def quantiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    wanted: Quantiles,
-    large: DataFrame | None,
-    also: Sequence[Column] = (),
-) -> DataFrame:
-    """Per group, ``n_values``, the aggregates in ``also`` and the quantiles of column ``value``.
+def quantiles(values: DataFrame, keys: Sequence[str], wanted: Quantiles) -> DataFrame:
+    """Per group, ``n_values`` and the quantiles of column ``value``.
 
-    Null values are ignored; keys must not be null. ``large`` comes from :func:`large_groups`.
+    Null values are ignored, and keys must not be null. ``values`` is read more than once, so pass
+    saved rows.
     """
     return by_group_size(
         values,
-        large,
-        lambda rows: _quantiles_by_sorting(rows, keys, wanted, also),
-        lambda rows: quantiles_by_counting(rows, keys, wanted, also),
+        large_groups(values, keys),
+        lambda rows: quantiles_by_sorting(rows.repartition(*keys), keys, wanted),
+        lambda rows: quantiles_by_counting(count_values(rows, keys), keys, wanted),
     )
 
 
-def _quantiles_by_sorting(
-    values: DataFrame, keys: Sequence[str], wanted: Quantiles, also: Sequence[Column]
+def quantiles_by_sorting(
+    values: DataFrame, keys: Sequence[str], wanted: Quantiles, also: Sequence[Column] = ()
 ) -> DataFrame:
+    """:func:`quantiles`, and the aggregates in ``also``, for groups that are known to be small."""
     groups = values.groupBy(*keys).agg(
         F.count("value").alias("n_values"),
         *also,
@@ -103,18 +75,17 @@ def _quantiles_by_sorting(
     return groups.select("*", *wanted.columns(count, ranked)).drop("ordered")
 
 
-def quantiles_by_counting(
-    values: DataFrame, keys: Sequence[str], wanted: Quantiles, also: Sequence[Column] = ()
-) -> DataFrame:
-    """:func:`quantiles` for groups that may be far too large for one task."""
+def count_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A saved histogram: each ``value`` of a group and its count as ``weight``, 0 for null."""
+    counts = values.groupBy(*keys, "value").agg(F.count("value").alias("weight"))
+    return materialize(counts, "histogram")
+
+
+def quantiles_by_counting(histogram: DataFrame, keys: Sequence[str], wanted: Quantiles) -> DataFrame:
+    """:func:`quantiles` from a histogram, for groups that may be far too large for one task."""
     value, weight, before, count = map(F.col, ("value", "weight", "before", "n_values"))
     in_range = [*keys, "value_range"]
-    histogram = (
-        values.where(value.isNotNull())
-        .groupBy(*keys, "value")
-        .agg(F.count("*").alias("weight"))
-        .withColumn("value_range", _value_range(value))
-    )
+    histogram = histogram.withColumn("value_range", _value_range(value))
     holds = [(before <= rank) & (rank < before + weight) for rank in wanted.ranks(count)]
 
     group = Window.partitionBy(*keys)
@@ -123,18 +94,17 @@ def quantiles_by_counting(
         .agg(F.sum(weight).alias("weight"))
         .withColumn("before", F.sum(weight).over(group.orderBy("value_range")) - weight)
         .withColumn("n_values", F.sum(weight).over(group))
-        .where(reduce(or_, holds))
+        .where(reduce(or_, holds) | (count == 0))
         .drop("weight")
     )
     up_to_value = Window.partitionBy(*in_range).orderBy("value")
-    found = (
+    ranked = [F.max(F.when(here, value)) for here in holds]
+    return (
         histogram.join(wanted_ranges, in_range)
         .withColumn("before", before + F.sum(weight).over(up_to_value) - weight)
-        .groupBy(*keys)
-        .agg(*wanted.columns(F.max(count), [F.max(F.when(here, value)) for here in holds]))
+        .groupBy(*keys, count)
+        .agg(*wanted.columns(count, ranked))
     )
-    totals = values.groupBy(*keys).agg(F.count("value").alias("n_values"), *also)
-    return totals.join(found, list(keys), "left")
 
 
 def _value_range(value: Column) -> Column:

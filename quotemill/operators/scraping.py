@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import count_where, let, record
+from quotemill.functions.arrays import count_where, let, once, record
 from quotemill.functions.commodities import is_crop
 from quotemill.functions.times import SECOND, slot_start
 from quotemill.operators.grids import MIN_CROP_ROWS, clean_grid, commodity_cells, fits_header
@@ -69,7 +69,7 @@ def judge_pages(pages: DataFrame, rules: Rules = NULL_KEEP) -> DataFrame:
     """One row per page with the chosen ``grid`` and an ``outcome``: 'accepted' or why it is not."""
     tables, verdict = F.col("tables"), F.col("verdict")
     judged = with_tables(pages, with_markup=rules is not ZERO_FILL).withColumn(
-        "verdict", rules.apply(lambda profile: _VERDICTS[profile](tables))
+        "verdict", once(rules.apply(lambda profile: _VERDICTS[profile](tables)))
     )
     outcome = (
         F.when(~F.col("fetched"), "fetch_failed")

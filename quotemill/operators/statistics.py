@@ -1,18 +1,20 @@
 """Summary statistics and column profiles of typed quotes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.cleaning import RUN, clean_quotes
+from quotemill.functions.arrays import record
+from quotemill.operators.cleaning import RUN, clean_both_ways, clean_quotes, per_run
 from quotemill.operators.quantiles import (
-    MAX_ARRAY_GROUP,
     QUARTILES,
-    large_groups,
-    quantiles,
+    count_values,
     quantiles_by_counting,
+    quantiles_by_sorting,
 )
+from quotemill.profiles import PROFILES
+from quotemill.workspace import materialize
 
 # The six summary statistics and their labels in reports.
 STATISTIC_LABELS = {
@@ -52,41 +54,73 @@ def as_labelled_rows(statistics: DataFrame) -> DataFrame:
     return statistics.unpivot(keys, metrics, "metric", "metric_value")
 
 
-def describe_runs(raw: DataFrame, max_array_group: int = MAX_ARRAY_GROUP) -> DataFrame:
+def summarize_by_profile(raw: DataFrame) -> DataFrame:
+    """The six statistics of all rows under each profile: always one row per profile."""
+    profiles = _one_row_each(raw, "rule_profile", PROFILES)
+    quotes = per_run(raw, clean_both_ways).unionByName(profiles, allowMissingColumns=True)
+    return summarize(quotes, ["rule_profile"])
+
+
+def describe_runs(raw: DataFrame) -> DataFrame:
     """Count, mean, spread and exact quartiles of price and change in each cleaned run."""
     keys = [*RUN, "column_name"]
-    values = clean_quotes(raw).unpivot(list(RUN), list(_PROFILED_COLUMNS), "column_name", "value")
-    large = large_groups(raw, RUN, max_array_group)
-    return _tidy_profile(quantiles(values, keys, QUARTILES, large, _moments()), keys)
+    moments = [
+        F.avg("value").alias("mean_value"),
+        F.stddev_samp("value").alias("std_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    ]
+    profile = per_run(
+        raw,
+        lambda rows: quantiles_by_sorting(_values(clean_quotes(rows)), keys, QUARTILES, moments),
+        lambda rows: _describe_large(_values(clean_quotes(rows)), keys),
+    )
+    return _tidy_profile(profile, keys)
 
 
 def describe(quotes: DataFrame) -> DataFrame:
     """The same description over all quotes together: always one row for each of the two columns."""
     keys = ["column_name"]
-    placeholders = quotes.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(_PROFILED_COLUMNS))).alias("column_name"),
-        F.lit(None).cast("double").alias("value"),
+    columns = _one_row_each(quotes, "column_name", _PROFILED_COLUMNS)
+    profile = columns.join(_describe_large(_values(quotes), keys), keys, "left")
+    return _tidy_profile(profile.fillna({"n_values": 0}), keys)
+
+
+def _one_row_each(like: DataFrame, name: str, values: Iterable[str]) -> DataFrame:
+    single_row = like.sparkSession.range(1, numPartitions=1)
+    return single_row.select(F.explode(F.lit(list(values))).alias(name))
+
+
+def _values(quotes: DataFrame) -> DataFrame:
+    """One row per quote and profiled column. Unlike ``unpivot``, this keeps the partitioning."""
+    cells = [record(column_name=F.lit(name), value=F.col(name)) for name in _PROFILED_COLUMNS]
+    return quotes.select(*RUN, F.inline(F.array(*cells)))
+
+
+def _describe_large(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    histogram, value, weight = count_values(values, keys), F.col("value"), F.col("weight")
+    quartiles = quantiles_by_counting(histogram, keys, QUARTILES)
+    # The median lies within one deviation of the mean, so sums around it keep their precision.
+    offset, n = value - F.col("p50"), F.col("n_values")
+    squares = F.sum(weight * offset * offset) - F.try_divide(F.sum(weight * offset) ** 2, n)
+    return (
+        histogram.join(materialize(quartiles, "quartiles"), list(keys))
+        .groupBy(*quartiles.columns)
+        .agg(
+            F.try_divide(F.sum(weight * value), n).alias("mean_value"),
+            F.sqrt(F.try_divide(squares, n - 1)).alias("std_value"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
     )
-    values = quotes.unpivot([], list(_PROFILED_COLUMNS), "column_name", "value")
-    profile = quantiles_by_counting(values.unionByName(placeholders), keys, QUARTILES, _moments())
-    return _tidy_profile(profile, keys)
-
-
-def _moments() -> list[Column]:
-    low, high = F.min("value"), F.max("value")
-    all_equal = (low == high) & (F.count("value") > 1)
-    return [
-        F.avg("value").alias("mean_value"),
-        F.when(all_equal, 0.0).otherwise(F.stddev_samp("value")).alias("std_value"),
-        low.alias("min_value"),
-        high.alias("max_value"),
-    ]
 
 
 def _tidy_profile(profile: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Show the residue of values that cancel out as 0, and undefined measures as null."""
+    """Show what is only rounding residue as 0, and undefined measures as null."""
+    all_equal = (F.col("min_value") == F.col("max_value")) & (F.col("n_values") > 1)
+    spread = F.when(all_equal, 0.0).otherwise(F.col("std_value"))
     measures = [
         F.when(F.abs(name) < _ROUNDING_NOISE, 0.0).when(~F.isnan(name), F.col(name)).alias(name)
         for name in _PROFILE_MEASURES
     ]
-    return profile.select(*keys, "n_values", *measures)
+    return profile.withColumn("std_value", spread).select(*keys, "n_values", *measures)

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import let, record
+from quotemill.functions.arrays import let, once, record
 from quotemill.functions.commodities import CROPS
 from quotemill.operators.page_tables import (
     data_cells,
@@ -84,17 +84,18 @@ def best_choices(pages: DataFrame) -> DataFrame:
 
 
 def _picks(scanned: DataFrame, pick: Column, *fields: str) -> DataFrame:
-    picks = scanned.select("page_id", F.inline(F.array(pick)))
-    return picks.where(F.col("table_idx").isNotNull()).select("page_id", *fields)
+    picks = scanned.withColumn("pick", once(pick)).where(F.col("pick").isNotNull())
+    return picks.select("page_id", *(f"pick.{field}" for field in fields))
 
 
 def differing_choices(pages: DataFrame) -> DataFrame:
     """The pages on which the lenient and the strict rule don't pick the same table."""
     tables, first, best = map(F.col, ("tables", "first_idx", "best_idx"))
-    both = record(
-        first_idx=first_fitting(tables)["table_idx"], best_idx=best_matching(tables)["table_idx"]
+    picks = (
+        with_tables(pages)
+        .withColumn("first_idx", once(first_fitting(tables)["table_idx"]))
+        .withColumn("best_idx", once(best_matching(tables)["table_idx"]))
     )
-    picks = with_tables(pages).select("page_id", "source_id", "tables", F.inline(F.array(both)))
     difference = (
         F.when(best.isNull(), "only_first").when(first.isNull(), "only_best").otherwise("other_table")
     )

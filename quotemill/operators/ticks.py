@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.arrays import once
 from quotemill.functions.times import RUN_PERIOD, slot_start
 from quotemill.operators.cleaning import ROW, has_commodity
 from quotemill.profiles import NULL_KEEP
@@ -12,8 +13,7 @@ SERIES = ("source_id", "commodity")
 
 def priced_rows(raw: DataFrame) -> DataFrame:
     """The scraped rows that have a commodity and a price above zero, repeats included."""
-    # Behind explode, the price is read once. The optimizer would copy a projection into the filter.
-    price = F.explode(F.array(NULL_KEEP.read_price(F.col("price_text")))).alias("price")
+    price = once(NULL_KEEP.read_price(F.col("price_text"))).alias("price")
     return raw.where(has_commodity()).select(*ROW, "commodity", price).where(F.col("price") > 0)
 
 

@@ -12,16 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import let, record, total
-from quotemill.operators.quantiles import MAX_ARRAY_GROUP, by_group_size, large_groups
+from quotemill.operators.group_sizes import by_group_size, large_groups
 from quotemill.workspace import checkpoint, materialize
 
 MAX_DEVIATIONS = 3
 
 
-def trimmed_statistics(ticks: DataFrame, max_array_group: int = MAX_ARRAY_GROUP) -> DataFrame:
+def trimmed_statistics(ticks: DataFrame) -> DataFrame:
     """Per commodity, the ticks before and after trimming, the cuts made, and the prices kept."""
     histogram = checkpoint(ticks.groupBy("commodity", "price").agg(F.count("*").alias("weight")))
-    large = large_groups(histogram, ["commodity"], max_array_group)
+    large = large_groups(histogram, ["commodity"])
     return by_group_size(histogram, large, _trim_in_arrays, _trim_in_jobs)
 
 

@@ -1,9 +1,11 @@
 """Queries that clean scraped rows and account for what cleaning does to them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.operators import board_texts, names, quality
-from quotemill.operators.cleaning import clean_quotes
+from quotemill.operators.cleaning import clean_quotes, per_run
+from quotemill.operators.flat_tables import clean_table
 from quotemill.outputs import Outputs
 from quotemill.profiles import NULL_KEEP, ZERO_FILL
 from quotemill.sources.tables import read_table
@@ -11,12 +13,21 @@ from quotemill.sources.tables import read_table
 
 def clean_quotes_null_keep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed quotes by the strict rules: bad prices are null, changes clipped, repeats gone."""
-    return clean_quotes(read_table(spark, data_dir, "raw_quotes"), NULL_KEEP)
+    raw = read_table(spark, data_dir, "raw_quotes")
+    return per_run(raw, lambda rows: clean_quotes(rows, NULL_KEEP))
 
 
 def clean_quotes_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed quotes by the lenient rules: gaps are zero, nothing is clipped, repeats are gone."""
-    return clean_quotes(read_table(spark, data_dir, "raw_quotes"), ZERO_FILL)
+    raw = read_table(spark, data_dir, "raw_quotes")
+    return per_run(raw, lambda rows: clean_quotes(rows, ZERO_FILL))
+
+
+def reclean_stored_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table, which both profiles wrote to, brought under the strict rules."""
+    stored = read_table(spark, data_dir, "stored_quotes").drop("row_idx")
+    table = stored.withColumnRenamed("quoted_at", "timestamp")
+    return clean_table(table, NULL_KEEP, clock=F.col("run_at"), in_percent=False)
 
 
 def commodity_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +42,7 @@ def group_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the removal of repeats takes away: rows delivered twice and rows listed twice."""
-    return quality.find_repeats(read_table(spark, data_dir, "raw_quotes"))
+    return per_run(read_table(spark, data_dir, "raw_quotes"), quality.find_repeats)
 
 
 def quarantine_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +53,7 @@ def quarantine_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each run that were read, dropped, repaired and kept."""
-    return quality.count_run_rows(read_table(spark, data_dir, "raw_quotes"))
+    return per_run(read_table(spark, data_dir, "raw_quotes"), quality.count_run_rows)
 
 
 def compare_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +73,8 @@ def resolve_quote_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first two cleaned rows of every run, as a spot check."""
-    return quality.first_rows(clean_quotes_null_keep(spark, data_dir))
+    raw = read_table(spark, data_dir, "raw_quotes")
+    return per_run(raw, lambda rows: quality.first_rows(clean_quotes(rows)))
 
 
 def schedule_audit(spark: SparkSession, data_dir: str) -> DataFrame:

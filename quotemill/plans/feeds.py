@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import feeds, filters
-from quotemill.operators.cleaning import clean_quotes
 from quotemill.outputs import Outputs
 from quotemill.sources.tables import read_table
 
 
 def filter_agricultural_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's crops, matched by name whatever the unit, or the whole run if it has none."""
-    return filters.crops_by_name(clean_quotes(read_table(spark, data_dir, "raw_quotes")))
+    return filters.crops_by_name(read_table(spark, data_dir, "raw_quotes"))
 
 
 def filter_by_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_source_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices that the other boards contradict, such as slipped digits and decimal commas."""
-    return markets.stray_prices(read_table(spark, data_dir, "raw_quotes"))
+    return markets.stray_prices(to_ticks(read_table(spark, data_dir, "raw_quotes")))
 
 
 def agricultural_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

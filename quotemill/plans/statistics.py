@@ -1,31 +1,23 @@
 """Queries that sum up quotes, exactly or from sketches."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotemill.operators import estimates, statistics
-from quotemill.operators.cleaning import RUN, clean_quotes
+from quotemill.operators.cleaning import RUN, clean_quotes, per_run
 from quotemill.operators.ticks import to_ticks
 from quotemill.operators.trimming import trimmed_statistics
-from quotemill.profiles import NULL_KEEP, ZERO_FILL
 from quotemill.sources.tables import read_table
 
 
 def overall_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six summary statistics of all quotes, once under each profile."""
-    raw = read_table(spark, data_dir, "raw_quotes")
-    strict, lenient = (
-        statistics.summarize(clean_quotes(raw, profile)).select(
-            F.lit(profile.name).alias("rule_profile"), "*"
-        )
-        for profile in (NULL_KEEP, ZERO_FILL)
-    )
-    return strict.union(lenient)
+    return statistics.summarize_by_profile(read_table(spark, data_dir, "raw_quotes"))
 
 
 def run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six summary statistics of every run, under the strict rules."""
-    return statistics.summarize(clean_quotes(read_table(spark, data_dir, "raw_quotes")), RUN)
+    raw = read_table(spark, data_dir, "raw_quotes")
+    return per_run(raw, lambda rows: statistics.summarize(clean_quotes(rows), RUN))
 
 
 def snapshot_statistics_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +33,7 @@ def run_column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of price and change over the whole history."""
-    return statistics.describe(clean_quotes(read_table(spark, data_dir, "raw_quotes")))
+    return statistics.describe(per_run(read_table(spark, data_dir, "raw_quotes"), clean_quotes))
 
 
 def trimmed_price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

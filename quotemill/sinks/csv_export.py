@@ -10,6 +10,7 @@ CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from quotemill import filesystem
 from quotemill.sinks.versioned import no_rows
@@ -30,10 +31,17 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_flat_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files that share one header, of any size, as a table of text columns.
+    """CSV files that share one header, of any size, as one table.
 
-    A missing path gives an empty table with only a ``commodity`` column.
+    A first pass finds the columns that hold only numbers, which must not go through the rules for
+    text. All others are read as text. A missing path gives an empty table.
     """
     if not filesystem.exists(spark, path):
         return no_rows(spark, "commodity string")
-    return spark.read.csv(path, header=True, multiLine=True, escape='"')
+    options = {"header": True, "multiLine": True, "escape": '"'}
+    inferred = spark.read.csv(path, inferSchema=True, **options).schema
+    fields = [
+        field if isinstance(field.dataType, NumericType) else StructField(field.name, StringType())
+        for field in inferred
+    ]
+    return spark.read.csv(path, StructType(fields), **options)
