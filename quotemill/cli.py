@@ -2,10 +2,10 @@
 
 import argparse
 import importlib
-import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from inspect import getdoc, getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in modules
         if not module.endswith("_sql")
-        for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
+        for name, function in getmembers(importlib.import_module(module), isfunction)
         if function.__module__ == module and not name.startswith("_")
     }
 
@@ -119,7 +119,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in named_queries().items():
-            print(f"{name:30}{inspect.getdoc(query)}")
+            print(f"{name:30}{getdoc(query)}")
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

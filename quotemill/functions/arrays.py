@@ -27,7 +27,7 @@ def once(value: Column) -> Column:
 
 def record(**fields: Column) -> Column:
     """A struct with the given field names."""
-    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def length(items: Column | str) -> Column:

@@ -4,6 +4,8 @@ Spark's CSV reader needs one header for all files and cannot tell a file that wa
 quotes, so files whose columns vary are split with regular expressions instead.
 """
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,11 +55,12 @@ def split_csv(text: Column) -> Column:
 
     The status is 'missing', 'empty', 'malformed' (the file ends inside quotes or a record is
     longer than the header), 'header_only' or 'ok'. The header is trimmed and lower-cased, and null
-    for the first three. Only 'ok' files have records. A byte-order mark and empty lines are ignored.
+    for the first three. Only 'ok' files have records. A byte-order mark and empty lines are
+    ignored.
     """
     # The added line break ends up in the last line only if a quote was left open.
     lines = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_LINE), 1)
-    return let(lines, lambda lines: let(F.transform(lines, _fields), lambda rows: _file(lines, rows)))
+    return let(lines, lambda lines: let(F.transform(lines, _fields), partial(_file, lines)))
 
 
 def csv_line(fields: Column) -> Column:
@@ -65,6 +68,7 @@ def csv_line(fields: Column) -> Column:
 
     def quoted(field: Column) -> Column:
         doubled = F.replace(field, F.lit('"'), F.lit('""'))
-        return F.when(field.rlike('[",\\r\\n]'), F.concat(F.lit('"'), doubled, F.lit('"'))).otherwise(field)
+        enclosed = F.concat(F.lit('"'), doubled, F.lit('"'))
+        return F.when(field.rlike(r'[",\r\n]'), enclosed).otherwise(field)
 
     return F.concat(F.array_join(F.transform(fields, quoted), ",", ""), F.lit("\n"))

@@ -22,7 +22,7 @@ def _read(text: Column, pattern: str, tidied: Column) -> Column:
     """Most cells are plain decimals and are cast at once. The rest must match once ``tidied``."""
     plain = F.when(text.rlike(_PLAIN), text)
     number = plain.otherwise(first_match(tidied, rf"\A{_PADDING}({pattern}){_PADDING}\z"))
-    return unsigned_zero(number.cast("double"))
+    return number.cast("double")
 
 
 def unsigned_zero(number: Column) -> Column:
@@ -37,7 +37,7 @@ def if_finite(number: Column) -> Column:
 
 def read_number(text: Column) -> Column:
     """An ASCII decimal or a spelt-out infinity, padding allowed; null for anything else."""
-    return _read(text, f"{_DECIMAL}|{_INFINITY}", text)
+    return unsigned_zero(_read(text, f"{_DECIMAL}|{_INFINITY}", text))
 
 
 def read_finite_number(text: Column) -> Column:

@@ -13,7 +13,7 @@ WHITE_SPACE = (
 
 def trim(text: Column | str) -> Column:
     """Strip white space from both ends. Spark's own ``trim`` strips plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?Us)\S(?:.*\S)?", 0)
 
 
 def fold(text: Column | str) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import DAY, slot_number
-from quotemill.operators.cleaning import RUN, clean_quotes, run_date
-from quotemill.profiles import BY_SETTINGS, with_rule_profile
+from quotemill.operators.cleaning import RUN, clean_quotes, run_date, with_rule_profile
+from quotemill.profiles import BY_SETTINGS
 from quotemill.sinks.versioned import DailyTable
 
 DAYS_PER_LOAD = 7
@@ -22,7 +22,12 @@ def history_rows(raw: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def load_days(
-    raw: DataFrame, sources: DataFrame, history: DailyTable, first: date, last: date, label: str = ""
+    raw: DataFrame,
+    sources: DataFrame,
+    history: DailyTable,
+    first: date,
+    last: date,
+    label: str = "",
 ) -> None:
     """Load the runs from day ``first`` to day ``last``, replacing those days and no others."""
     start, end = (F.lit(day).cast("timestamp_ntz") for day in (first, last + DAY))

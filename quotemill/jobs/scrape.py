@@ -47,7 +47,7 @@ class ScrapeResult:
 
 
 def scrape_and_save(pages: DataFrame, rules: Rules, outputs: Outputs) -> ScrapeResult:
-    """Scrape the pages and update the saved snapshots. If none is accepted, these stay untouched."""
+    """Scrape the pages and update the saved snapshots, unless no page is accepted."""
     counters = Observation()
     invalid_prices = count_where(F.col("quotes"), lambda quote: quote["price"].isNull())
     observed = scrape_pages(pages, rules).observe(

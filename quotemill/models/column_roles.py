@@ -55,7 +55,8 @@ def column_examples(grids: DataFrame) -> DataFrame:
     )
     label = F.when(F.col("roles").isNotNull(), role_of(col, F.col("roles")))
     columns = tables.withColumn("col_idx", F.explode(positions(F.size(shapes))))
-    return columns.select("grid_id", col, "held_out", label.alias("label"), features.alias("features"))
+    examples = columns.withColumns({"label": label, "features": features})
+    return examples.select("grid_id", col, "held_out", "label", "features")
 
 
 def learn_roles(grids: DataFrame) -> Evaluation:

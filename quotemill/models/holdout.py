@@ -33,7 +33,7 @@ class Evaluation:
 
 
 def is_held_out(table: DataFrame, time: str) -> Column:
-    """Whether column ``time`` lies within the held-out span before its latest value in ``table``."""
+    """Whether column ``time`` is within the held-out span of its latest value in ``table``."""
     latest = table.agg(F.max(time)).scalar()
     return F.col(time) > latest - interval(HELD_OUT_SPAN)
 

@@ -33,11 +33,11 @@ def direction_examples(raw: DataFrame) -> DataFrame:
         second_last=Lag("price", 2),
         third_last=Lag("price", 3),
     )
-    price, last, second_last, third_last = map(F.col, ("price", "last", "second_last", "third_last"))
+    price, last, second_last = map(F.col, ("price", "last", "second_last"))
     minutes_since = whole_units(F.col("run_at") - F.col("last_at"), MINUTE)
     features = [
         _move(last, second_last),
-        _move(second_last, third_last),
+        _move(second_last, F.col("third_last")),
         F.floor(F.log2(1 + minutes_since)),
         F.weekday(F.col("run_at").cast("date")) >= _SATURDAY,
         F.weekday(F.col("last_at").cast("date")) >= _SATURDAY,

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import percent_to_fraction
 from quotemill.functions.times import read_stamp
 from quotemill.operators.group_sizes import by_group_size, large_groups
-from quotemill.profiles import BY_SETTINGS, NULL_KEEP, PROFILES, Rules
+from quotemill.operators.joins import skew_join
+from quotemill.profiles import BY_SETTINGS, NULL_KEEP, PROFILES, ZERO_FILL, Rules
 
 RUN = ("source_id", "run_at")
 ROW = (*RUN, "row_idx")
@@ -24,19 +25,23 @@ def run_date() -> Column:
     return F.col("run_at").cast("date").alias("run_date")
 
 
-def type_quotes(raw: DataFrame, rules: Rules) -> DataFrame:
-    """Read every row's cells by the given rules. No row is dropped."""
+def with_rule_profile(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add each row's ``rule_profile``: lenient where its source asks for that, else strict."""
+    lenient = sources.where(F.col("rule_profile") == ZERO_FILL.name)
+    joined = skew_join(rows, lenient.select("source_id", "rule_profile"), ["source_id"], "left")
+    return joined.fillna({"rule_profile": NULL_KEEP.name})
 
-    def filled(name: str) -> Column:
-        return rules.apply(lambda profile: profile.fill(F.col(name)))
 
-    percent = rules.apply(lambda profile: profile.read_percent(filled("change_text")))
-    read = raw.withColumns(
+def type_quotes(raw: DataFrame, rules: Rules) -> DataFrame:
+    """Read every row's cells by the given rules. No row is dropped."""
+    texts = ("commodity", "price_text", "change_text", *PLAIN_TEXTS)
+    gap = rules.apply(lambda profile: profile.fill(F.lit(None)))
+    percent = rules.apply(lambda profile: profile.read_percent(F.col("change_text")))
+    read = raw.withColumns({name: F.coalesce(name, gap) for name in texts}).withColumns(
         {
-            "price": rules.apply(lambda profile: profile.read_price(filled("price_text"))),
+            "price": rules.apply(lambda profile: profile.read_price(F.col("price_text"))),
             "change_frac": percent_to_fraction(percent),
             "quoted_at": read_stamp(F.col("stamp_text")),
-            **{name: filled(name) for name in ("commodity", *PLAIN_TEXTS)},
         }
     )
     price, change, quoted_at, clock = map(F.col, ("price", "change_frac", "quoted_at", "run_at"))
@@ -102,4 +107,4 @@ def newest_runs(rows: DataFrame) -> DataFrame:
 
 def rows_of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows that belong to one of the given runs."""
-    return rows.join(runs, list(RUN), "left_semi")
+    return skew_join(rows, runs, RUN, "left_semi")

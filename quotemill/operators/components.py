@@ -1,27 +1,21 @@
 """Connected components by alternating large-star and small-star steps.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
-needs a number of steps logarithmic in the size of a component, even for long chains.
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
+number of steps grows with the logarithm of a component's size, even for long chains.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.group_sizes import max_group_rows
 from quotemill.workspace import checkpoint
 
-_SALTS = 256
-
+_SALTS = 1024
 
-def _with_least(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Add ``least``, the least ``value`` among the rows of the same key.
-
-    Each key is salted into parts. Only the parts' minima meet in one task, and they return to the
-    rows by a join on key and salt, which is even however large the key.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(value), F.lit(_SALTS)))
-    parts = salted.groupBy(key, "salt").agg(F.min(value).alias("least"))
-    parts = parts.withColumn("least", F.min("least").over(Window.partitionBy(key)))
-    return salted.join(parts, [key, "salt"]).drop("salt")
+# Takes links as ``centre`` and ``other`` and adds ``least``, the least other of the same centre.
+_WithLeast = Callable[[DataFrame], DataFrame]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,32 +25,47 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    edges = checkpoint(edges.where(F.col("node") != F.col("root")).distinct())
-    while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
-    return edges
+    edges = edges.where("node <> root")
+    while True:
+        edges = checkpoint(edges.distinct())
+        is_unfinished, max_degree = _progress(edges)
+        if not is_unfinished:
+            return edges
+        has_hubs = max_degree > max_group_rows(links.sparkSession)
+        with_least = _with_least_salted if has_hubs else _with_least
+        edges = _small_star(_large_star(edges, with_least), with_least)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.toDF("centre", "other").union(edges.select("root", "node"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _progress(edges: DataFrame) -> tuple[bool | None, int | None]:
+    """Whether some node has a lesser neighbour and another link too, and the greatest degree."""
+    nodes = _both_ways(edges).groupBy("centre")
+    degrees = nodes.agg(F.count("*").alias("degree"), F.min("other").alias("least"))
+    return degrees.agg(F.bool_or(F.expr("degree > 1 AND least < centre")), F.max("degree")).first()
+
+
+def _large_star(edges: DataFrame, with_least: _WithLeast) -> DataFrame:
     """Link every node's greater neighbours to the least node of its neighbourhood."""
-    greater = _with_least(_both_ways(edges), "centre", "other").where("other > centre")
+    greater = with_least(_both_ways(edges)).where("other > centre")
     return greater.select(F.col("other").alias("node"), F.least("least", "centre").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, with_least: _WithLeast) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    linked = _with_least(edges, "node", "root")
-    return linked.select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    moved = F.when(F.col("other") == F.col("least"), F.col("centre")).otherwise(F.col("other"))
+    lesser = with_least(edges.toDF("centre", "other"))
+    return lesser.select(moved.alias("node"), F.col("least").alias("root"))
+
+
+def _with_least(links: DataFrame) -> DataFrame:
+    return links.withColumn("least", F.min("other").over(Window.partitionBy("centre")))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a root has no other link."""
-    nodes = _both_ways(edges).groupBy("centre").agg(
-        F.count("*").alias("degree"), F.min("other").alias("least")
-    )
-    return nodes.where("degree > 1 AND least < centre").isEmpty()
+def _with_least_salted(links: DataFrame) -> DataFrame:
+    """Split each centre into parts. Only their minima meet, and return by centre and salt."""
+    salted = links.withColumn("salt", F.pmod(F.xxhash64("other"), F.lit(_SALTS)))
+    parts = _with_least(salted.groupBy("centre", "salt").agg(F.min("other").alias("other")))
+    return salted.join(parts.drop("other").hint("merge"), ["centre", "salt"]).drop("salt")

@@ -59,7 +59,8 @@ def typed_records(file: Column, profile: Profile = NULL_KEEP) -> Column:
 def read_records(files: DataFrame) -> DataFrame:
     """One typed row per record of every usable file."""
     records = F.posexplode(typed_records(F.col("file"))).alias("record_idx", "quote")
-    return with_split_file(files).select("file_id", records).select("file_id", "record_idx", "quote.*")
+    rows = with_split_file(files).select("file_id", records)
+    return rows.select("file_id", "record_idx", "quote.*")
 
 
 def check_files(files: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ FILE = ("file_id", "source_id", "written_at")
 
 
 def file_dashboards(files: DataFrame, profile: Profile) -> DataFrame:
-    """The dashboard of each saved CSV file. A missing or broken file gives a status, not an error."""
+    """The dashboard of each CSV file. A missing or broken file gives a status, not an error."""
     file = F.col("file")
 
     def settle(quote: Column) -> Column:

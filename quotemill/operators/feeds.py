@@ -9,6 +9,7 @@ from quotemill.functions.numbers import percent_label
 from quotemill.functions.times import SECOND, whole_units
 from quotemill.operators.cleaning import PLAIN_TEXTS, RUN, has_commodity
 from quotemill.operators.filters import crops_or_all, matching_or_all_of_runs
+from quotemill.operators.joins import skew_join
 from quotemill.operators.timelines import Timeline, running_max
 from quotemill.profiles import NULL_KEEP, Profile
 
@@ -34,7 +35,7 @@ def price_bars(stored: DataFrame) -> DataFrame:
         F.min("row_idx").alias("row_idx"), F.sum("price").alias("bar_total")
     )
     shown_bars = crops_or_all(bars).drop("row_idx")
-    return stored.join(shown_bars, bar).select(
+    return skew_join(stored, shown_bars, bar).select(
         "source_id",
         "row_idx",
         "commodity",
@@ -72,13 +73,14 @@ def status_lines(stored: DataFrame, sources: DataFrame) -> DataFrame:
         of_shown_rows(F.max(F.when(crop, quoted_at)), F.max(quoted_at)).alias("last_quoted_at"),
     )
     labelled = snapshots.withColumn("last_update", labels.last_update(F.col("last_quoted_at")))
-    no_data = {"status": "no_data", "stored_rows": 0, "shown_rows": 0, "last_update": labels.NO_DATA}
-    return sources.select("source_id").join(labelled, "source_id", "full").fillna(no_data)
+    no_data = {"status": "no_data", "last_update": labels.NO_DATA}
+    return sources.select("source_id").join(labelled, "source_id", "full").fillna(no_data).fillna(0)
 
 
 def display_pages(stored: DataFrame) -> DataFrame:
     """One row per page of each display table: its column ``labels`` and its JSON ``records``."""
-    line = F.struct("position", labels.display_record(F.struct(*labels.DISPLAY_LABELS)).alias("line"))
+    record = labels.display_record(F.struct(*labels.DISPLAY_LABELS))
+    line = F.struct("position", record.alias("line"))
     pages = crops_or_all(stored).groupBy("source_id", _page_no())
     return pages.agg(
         F.lit(list(labels.DISPLAY_LABELS.values())).alias("labels"),
@@ -115,7 +117,7 @@ def replay_requests(requests: DataFrame, raw: DataFrame) -> DataFrame:
         .dropna(subset="request_id")
     )
     pages = matching_or_all_of_runs(raw, is_crop("commodity"), _page_summaries)
-    return served.join(pages, ["source_id", "served_run_at", "page_no"], "left").select(
+    return skew_join(served, pages, ["source_id", "served_run_at", "page_no"], "left").select(
         "request_id",
         "served_run_at",
         whole_units(F.col("requested_at") - F.col("served_run_at"), SECOND).alias("age_seconds"),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from quotemill.functions.commodities import commodity_name, is_crop
 from quotemill.functions.text import fold
 from quotemill.operators.cleaning import ROW, RUN, clean_quotes, has_commodity, per_run
+from quotemill.operators.joins import skew_join
 
-_ROWS_PER_BLOCK_BITS = 16
+_ROWS_PER_BLOCK_BITS = 10
 _ANCHOR_LENGTH = 4
 
 
@@ -17,7 +18,7 @@ def matching_or_all(rows: DataFrame, board: Sequence[str], matches: Column) -> D
     """Each board's matching rows, or all its rows, marked ``is_fallback``, if none matches.
 
     ``position`` numbers the kept rows of a board from 0 in ``row_idx`` order. Boards are cut into
-    blocks of 65,536 row numbers, and only the blocks' counts meet in one task.
+    blocks of 1,024 row numbers, and only the blocks' counts meet in one task.
     """
     in_block = [*board, "_block"]
     blocked = rows.withColumns(
@@ -33,7 +34,7 @@ def matching_or_all(rows: DataFrame, board: Sequence[str], matches: Column) -> D
         .withColumn("_before", F.sum(n_kept).over(whole.orderBy("_block")) - n_kept)
         .select(*in_block, "is_fallback", "_before")
     )
-    kept = blocked.join(blocks, in_block).where(F.col("_matches") | is_fallback)
+    kept = blocked.join(blocks.hint("merge"), in_block).where(F.col("_matches") | is_fallback)
     rank = F.row_number().over(Window.partitionBy(*in_block).orderBy("row_idx"))
     return kept.select(*rows.columns, is_fallback, (F.col("_before") + rank - 1).alias("position"))
 
@@ -81,11 +82,9 @@ def tidy_terms(watch_terms: DataFrame) -> DataFrame:
 def by_watchlist(stored: DataFrame, sources: DataFrame, watch_terms: DataFrame) -> DataFrame:
     """Each snapshot narrowed to its source's own list of names, or to the crops if it has none."""
     watched = tidy_terms(watch_terms).withColumn("is_watched", F.lit(True))
-    rows = (
-        stored.withColumn("term", commodity_name("commodity"))
-        .join(sources.select("source_id", "list_id"), "source_id", "left")
-        .join(watched, ["list_id", "term"], "left")
-    )
+    listed = skew_join(stored, sources.select("source_id", "list_id"), ["source_id"], "left")
+    named = listed.withColumn("term", commodity_name("commodity"))
+    rows = skew_join(named, watched, ["list_id", "term"], "left")
     matches = F.when(F.col("list_id").isNull(), is_crop("term")).otherwise(
         F.col("is_watched").isNotNull()
     )
@@ -101,7 +100,7 @@ def term_hits(raw: DataFrame, watch_terms: DataFrame) -> DataFrame:
     per_source = rows.distinct().groupBy("text", "source_id").agg(F.count("*").alias("n"))
     contained = substring_join(rows.select("text").distinct(), listed.select("term").distinct())
     hits = (
-        per_source.join(contained, "text")
+        skew_join(per_source, contained, ["text"])
         .groupBy("term")
         .agg(
             F.sum("n").alias("substring_rows"),
@@ -119,7 +118,9 @@ def substring_join(texts: DataFrame, terms: DataFrame) -> DataFrame:
     their short substrings and meet only those terms, in an equi-join, before the full test.
     """
     characters, width = F.col("characters"), F.col("width")
-    anchors = F.transform(characters, lambda _, at: F.array_join(F.slice(characters, at + 1, width), ""))
+    anchors = F.transform(
+        characters, lambda _, at: F.array_join(F.slice(characters, at + 1, width), "")
+    )
     anchored_texts = (
         texts.withColumn("characters", F.split("text", ""))
         .withColumn("width", F.explode(F.sequence(F.lit(1), F.lit(_ANCHOR_LENGTH))))

@@ -40,7 +40,9 @@ def _suited_role(name: str, profile: Profile) -> str | None:
     return next(suited, None)
 
 
-def clean_table(table: DataFrame, profile: Profile, clock: Column, in_percent: bool = True) -> DataFrame:
+def clean_table(
+    table: DataFrame, profile: Profile, clock: Column, in_percent: bool = True
+) -> DataFrame:
     """The table's distinct rows with typed ``commodity``, ``price`` and ``change`` columns.
 
     Other columns keep their place, and one named ``timestamp`` becomes a time, for which ``clock``

@@ -167,7 +167,8 @@ def repair_headers(grids: DataFrame) -> DataFrame:
         .when(given > width, "truncated")
         .otherwise("none")
     )
-    return aligned.select("grid_id", width.alias("width"), "aligned_headers", repair.alias("repair"))
+    described = aligned.withColumns({"width": width, "repair": repair})
+    return described.select("grid_id", "width", "aligned_headers", "repair")
 
 
 def named_cells(grids: DataFrame) -> DataFrame:

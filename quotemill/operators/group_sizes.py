@@ -2,24 +2,29 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.workspace import checkpoint, materialize
+from quotemill.operators.joins import measured_lookup, skew_join
 
 MAX_GROUP_ROWS_SETTING = "spark.quotemill.maxGroupRows"
 
 _DEFAULT_MAX_GROUP_ROWS = "20000"
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows that a group may have if it is to be sorted or collected in one task."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, _DEFAULT_MAX_GROUP_ROWS))
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that have more rows than the session allows in one group, or None if none has.
+    """The keys that have more than :func:`max_group_rows` rows, or None if none has.
 
     This runs a job, which reads the key columns only and counts them before the shuffle.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, _DEFAULT_MAX_GROUP_ROWS))
-    large = checkpoint(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
-    return materialize(large, "large-groups") if large.count() else None
+    limit = max_group_rows(rows.sparkSession)
+    sizes = rows.groupBy(*keys).count()
+    return measured_lookup(sizes.where(F.col("count") > limit).drop("count"))
 
 
 def by_group_size(
@@ -31,5 +36,5 @@ def by_group_size(
     """Send the rows of the ``large`` groups through one function and the rest through the other."""
     if large is None:
         return for_small(rows)
-    small_result = for_small(rows.join(large, large.columns, "left_anti"))
-    return small_result.unionByName(for_large(rows.join(large, large.columns, "left_semi")))
+    small_result = for_small(skew_join(rows, large, large.columns, "left_anti"))
+    return small_result.unionByName(for_large(skew_join(rows, large, large.columns, "left_semi")))

@@ -15,7 +15,7 @@ def latest_per_source(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def replacing_runs(stored: DataFrame, raw: DataFrame) -> DataFrame:
-    """Each source's newest run that strict cleaning leaves rows of, if newer than what is stored."""
+    """Each source's newest run that has a commodity, if it is newer than what is stored."""
     stored_at = F.col("stored_at")
     held = newest_runs(stored).withColumnRenamed("run_at", "stored_at")
     offered = newest_runs(raw.where(has_commodity())).join(held, "source_id", "left")
@@ -36,7 +36,10 @@ def merge_prices(known: DataFrame, offered: DataFrame) -> DataFrame:
         offered.select(*SERIES, tick.alias("new")), list(SERIES), "full"
     )
     outcome = (
-        F.when(old.isNull(), "inserted").when(new["run_at"] > old["run_at"], "updated").otherwise("kept")
+        F.when(old.isNull(), "inserted")
+        .when(new["run_at"] > old["run_at"], "updated")
+        .otherwise("kept")
     )
-    merged = both.withColumns({"outcome": outcome, "tick": F.when(outcome == "kept", old).otherwise(new)})
+    winner = F.when(outcome == "kept", old).otherwise(new)
+    merged = both.withColumns({"outcome": outcome, "tick": winner})
     return merged.select(*SERIES, "tick.*", "outcome")

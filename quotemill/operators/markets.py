@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.arrays import once, record
 from quotemill.functions.commodities import CROPS, commodity_name
 from quotemill.operators.cleaning import RUN, has_commodity, run_date, type_quotes
+from quotemill.operators.joins import skew_join
 from quotemill.operators.quantiles import LOWER_MEDIAN, quantiles
 from quotemill.profiles import NULL_KEEP
 from quotemill.workspace import materialize
@@ -59,7 +60,7 @@ def stray_prices(ticks: DataFrame) -> DataFrame:
     consensus = medians(medians(ticks, "price", [*day, "source_id"]), "median", day)
     price, median = F.col("price"), F.col("median")
     return (
-        ticks.join(consensus, day)
+        skew_join(ticks, consensus, day)
         .where((price > median * OUTLIER_FACTOR) | (price < median / OUTLIER_FACTOR))
         .withColumnsRenamed({"median": "consensus_price", "n_values": "n_sources"})
         .select(*RUN, "commodity", "price", "consensus_price", "n_sources")
@@ -74,11 +75,15 @@ def crop_correlations(raw: DataFrame) -> DataFrame:
     """
     name, change = F.col("commodity_name"), F.col("change_frac")
     crops = sorted(CROPS)
+
+    def first_change(crop: str) -> Column:
+        return F.min_by(change, F.when(name == crop, F.col("row_idx"))).alias(crop)
+
     runs = (
         _named_changes(raw)
         .where(name.isin(crops) & (F.abs(change) < 1))
         .groupBy(*RUN)
-        .agg(*(F.min_by(change, F.when(name == crop, F.col("row_idx"))).alias(crop) for crop in crops))
+        .agg(*map(first_change, crops))
     )
     # A run without values makes every pair show up, even if the input is empty.
     blank_run = raw.sparkSession.range(1, numPartitions=1).select()
@@ -96,5 +101,6 @@ def crop_correlations(raw: DataFrame) -> DataFrame:
 
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     return paired.groupBy("term_a", "term_b").agg(
-        F.count_if(both).alias("n_runs"), F.when(varies(a) & varies(b), pearson).alias("correlation")
+        F.count_if(both).alias("n_runs"),
+        F.when(varies(a) & varies(b), pearson).alias("correlation"),
     )

@@ -7,7 +7,8 @@ from quotemill.functions.arrays import once, record
 from quotemill.functions.commodities import commodity_name, commodity_unit, is_crop
 from quotemill.operators.cleaning import RUN, has_commodity
 from quotemill.operators.components import connected_components
-from quotemill.workspace import checkpoint, materialize
+from quotemill.operators.joins import skew_join
+from quotemill.workspace import checkpoint
 
 # Shorter names differ by one letter too easily to be called variants.
 MIN_VARIANT_LENGTH = 4
@@ -56,7 +57,7 @@ def spelling_groups(raw: DataFrame) -> DataFrame:
     groups = members.groupBy("root").agg(
         best.alias("canonical_name"), F.count("*").alias("group_size")
     )
-    return members.join(materialize(groups, "spelling-groups"), "root").drop("root", "node")
+    return skew_join(members, groups, ["root"]).drop("root", "node")
 
 
 def _node(name: Column) -> Column:

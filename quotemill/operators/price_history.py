@@ -1,4 +1,4 @@
-"""How each source's prices move over time. Every function takes ticks."""
+"""How each source's prices move over time."""
 
 from datetime import timedelta
 
@@ -14,7 +14,7 @@ from quotemill.functions.times import (
     slot_number,
 )
 from quotemill.operators.cleaning import RUN, run_date
-from quotemill.operators.ticks import SERIES
+from quotemill.operators.ticks import SERIES, priced_rows, to_ticks
 from quotemill.operators.timelines import Lag, Timeline
 
 MIN_TREND_TICKS = 3
@@ -22,10 +22,10 @@ MIN_TREND_TICKS = 3
 _BLOCKS_PER_WINDOW = 144
 
 
-def changes_between_runs(ticks: DataFrame) -> DataFrame:
+def changes_between_runs(raw: DataFrame) -> DataFrame:
     """The commodities that each run added, removed or repriced against its source's run before."""
     pairs = Timeline(["source_id"], "run_at").with_lags(
-        ticks.select(*RUN).distinct(), previous_run_at=Lag("run_at")
+        priced_rows(raw).select(*RUN).distinct(), previous_run_at=Lag("run_at")
     )
     sides = pairs.dropna(subset="previous_run_at").withColumn(
         "tick_at", F.explode(F.array("previous_run_at", "run_at"))
@@ -35,8 +35,9 @@ def changes_between_runs(ticks: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("tick_at") == F.col(run), F.col("price")))
 
     prices = (
-        ticks.withColumnRenamed("run_at", "tick_at")
-        .join(sides, ["source_id", "tick_at"])
+        to_ticks(raw)
+        .withColumnRenamed("run_at", "tick_at")
+        .join(sides.hint("merge"), ["source_id", "tick_at"])
         .groupBy(*RUN, "commodity", "previous_run_at")
         .agg(price_at("previous_run_at").alias("old_price"), price_at("run_at").alias("new_price"))
     )
@@ -123,7 +124,7 @@ def rolling_statistics(ticks: DataFrame, span: timedelta = DAY) -> DataFrame:
     middles = (
         placed.groupBy(*in_block)
         .agg(*(measure("price").alias(name) for name, measure in measures.items()))
-        .withColumns({f"middle_{name}": merge(name).over(between) for name, merge in merges.items()})
+        .withColumns({f"middle_{name}": merges[name](name).over(between) for name in merges})
         .drop(*measures)
     )
 
@@ -138,7 +139,7 @@ def rolling_statistics(ticks: DataFrame, span: timedelta = DAY) -> DataFrame:
     for name, measure in measures.items():
         ends[f"head_{name}"] = measure(F.when(~is_echo, price)).over(head)
         ends[f"tail_{name}"] = measure(F.when(is_echo, price)).over(tail)
-    windows = echoed.join(middles, in_block).withColumns(ends).where(~is_echo)
+    windows = echoed.join(middles.hint("merge"), in_block).withColumns(ends).where(~is_echo)
 
     def parts(name: str) -> list[Column]:
         return [F.col(f"{part}_{name}") for part in ("tail", "middle", "head")]

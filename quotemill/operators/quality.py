@@ -88,7 +88,11 @@ def count_run_rows(raw: DataFrame) -> DataFrame:
 
 def profile_differences(raw: DataFrame) -> DataFrame:
     """Per source, how far strict and lenient cleaning of the same rows disagree."""
-    compared = {"price": "price_differs", "change_frac": "change_differs", "quoted_at": "time_differs"}
+    compared = {
+        "price": "price_differs",
+        "change_frac": "change_differs",
+        "quoted_at": "time_differs",
+    }
     values, profile = F.struct(*compared), F.col("rule_profile")
 
     def side_by_side(rows: DataFrame) -> DataFrame:
@@ -123,7 +127,7 @@ def first_rows(quotes: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def audit_schedule(raw: DataFrame) -> DataFrame:
-    """Per source, the scheduled runs it missed, its longest gap and the runs that were overtaken."""
+    """Per source, the scheduled runs it missed, its longest gap and its overtaken runs."""
     runs = raw.groupBy(*RUN).agg(F.min("landed_at").alias("landed_at"))
     runs = Timeline(["source_id"], "run_at", backwards=True).with_running(
         runs,

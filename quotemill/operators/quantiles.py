@@ -81,7 +81,9 @@ def count_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(counts, "histogram")
 
 
-def quantiles_by_counting(histogram: DataFrame, keys: Sequence[str], wanted: Quantiles) -> DataFrame:
+def quantiles_by_counting(
+    histogram: DataFrame, keys: Sequence[str], wanted: Quantiles
+) -> DataFrame:
     """:func:`quantiles` from a histogram, for groups that may be far too large for one task."""
     value, weight, before, count = map(F.col, ("value", "weight", "before", "n_values"))
     in_range = [*keys, "value_range"]
@@ -108,6 +110,6 @@ def quantiles_by_counting(histogram: DataFrame, keys: Sequence[str], wanted: Qua
 
 
 def _value_range(value: Column) -> Column:
-    """A whole number that never falls as the value rises. The logarithm of a double exceeds -750."""
+    """A whole number that never falls as the value rises. No double's logarithm is below -750."""
     size = F.floor((F.log(F.abs(value)) + 750) * _RANGES_PER_LOG_UNIT)
     return F.when(value > 0, size).when(value < 0, -size).otherwise(0)

@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import record
 from quotemill.operators.cleaning import RUN, clean_both_ways, clean_quotes, per_run
+from quotemill.operators.joins import measured_lookup, skew_join
 from quotemill.operators.quantiles import (
     QUARTILES,
     count_values,
@@ -14,7 +15,6 @@ from quotemill.operators.quantiles import (
     quantiles_by_sorting,
 )
 from quotemill.profiles import PROFILES
-from quotemill.workspace import materialize
 
 # The six summary statistics and their labels in reports.
 STATISTIC_LABELS = {
@@ -104,7 +104,7 @@ def _describe_large(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     offset, n = value - F.col("p50"), F.col("n_values")
     squares = F.sum(weight * offset * offset) - F.try_divide(F.sum(weight * offset) ** 2, n)
     return (
-        histogram.join(materialize(quartiles, "quartiles"), list(keys))
+        skew_join(histogram, measured_lookup(quartiles) or quartiles, keys)
         .groupBy(*quartiles.columns)
         .agg(
             F.try_divide(F.sum(weight * value), n).alias("mean_value"),

@@ -97,7 +97,9 @@ def differing_choices(pages: DataFrame) -> DataFrame:
         .withColumn("best_idx", once(best_matching(tables)["table_idx"]))
     )
     difference = (
-        F.when(best.isNull(), "only_first").when(first.isNull(), "only_best").otherwise("other_table")
+        F.when(best.isNull(), "only_first")
+        .when(first.isNull(), "only_best")
+        .otherwise("other_table")
     )
     return picks.where(~first.eqNullSafe(best)).select(
         "page_id",

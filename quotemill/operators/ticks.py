@@ -1,4 +1,4 @@
-"""Ticks: the one valid price that a run gives for a commodity. Price histories are built on them."""
+"""Ticks, on which price histories are built: a run's one valid price for a commodity."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ def to_ticks(raw: DataFrame) -> DataFrame:
 def latest_ticks(raw: DataFrame) -> DataFrame:
     """The last tick of every series."""
     latest = F.max(F.struct("run_at", F.bitwise_not("row_idx"), "price")).alias("tick")
-    return priced_rows(raw).groupBy(*SERIES).agg(latest).select(*SERIES, "tick.price", "tick.run_at")
+    series = priced_rows(raw).groupBy(*SERIES).agg(latest)
+    return series.select(*SERIES, "tick.price", "tick.run_at")
 
 
 def window_prices(rows: DataFrame) -> DataFrame:

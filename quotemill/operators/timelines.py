@@ -1,9 +1,9 @@
 """Looking back along a key's rows in time order, without putting the key into one task.
 
 A plain window sorts all rows of a key in a single task, and one busy source can own a third of a
-table. Here each key's timeline is cut into blocks of a minute. Windows run within a block, and
-only the rows at a block's edges meet those of other blocks. So the largest group is one minute of
-one key, or a few rows for each minute of the time span.
+table. Here each key's timeline is cut into blocks of ten minutes. Windows run within a block, and
+only the rows at a block's edges meet those of other blocks. So the largest group is one block of
+one key, or a few rows for each block of the time span.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.times import MINUTE, slot_number
 
+BLOCK_LENGTH = 10 * MINUTE
+
 
 class Lag(NamedTuple):
     """The value that ``column`` had ``steps`` rows earlier."""
@@ -54,7 +56,7 @@ class Timeline:
 
     def in_blocks(self, rows: DataFrame) -> DataFrame:
         """Add the ``_block`` column that the windows below need."""
-        return rows.withColumn("_block", slot_number(F.col(self.time), MINUTE))
+        return rows.withColumn("_block", slot_number(F.col(self.time), BLOCK_LENGTH))
 
     def within_block(self) -> WindowSpec:
         return self._window("_block")

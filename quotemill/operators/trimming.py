@@ -2,7 +2,7 @@
 
 The work is done on counts per distinct price. A commodity with few distinct prices is trimmed to
 the end inside one array expression. One with too many for an array stays spread over the cluster,
-at the cost of two small jobs for each cut.
+at the cost of a few small jobs for each cut.
 """
 
 from functools import reduce
@@ -11,8 +11,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import let, record, total
+from quotemill.functions.arrays import let, once, record, total
 from quotemill.operators.group_sizes import by_group_size, large_groups
+from quotemill.operators.joins import measured_lookup, skew_join
 from quotemill.workspace import checkpoint, materialize
 
 MAX_DEVIATIONS = 3
@@ -51,20 +52,30 @@ def _cut_once(bins: Column) -> Column:
 
 
 def _trim_in_arrays(histogram: DataFrame) -> DataFrame:
-    def step(state: Column, _: Column) -> Column:
-        def after(kept: Column) -> Column:
-            was_cut = F.size(kept) < F.size(state["kept"])
-            return record(kept=kept, cuts=state["cuts"] + was_cut.cast("int"), done=~was_cut)
+    bins, kept = F.col("bins"), F.col("kept")
 
-        return F.when(state["done"], state).otherwise(let(_cut_once(state["kept"]), after))
+    def within(bounds: Column) -> Column:
+        return F.filter(bins, lambda entry: entry["price"].between(bounds["low"], bounds["high"]))
 
-    bins, kept = F.col("bins"), F.col("end.kept")
-    start = record(kept=bins, cuts=F.lit(0), done=F.size(bins) == 1)
-    # Every cut takes away a price, so one step per price is always enough.
+    def state(left: Column, cuts: Column, done: Column) -> Column:
+        low, high = (F.element_at(left, end)["price"] for end in (1, -1))
+        return record(low=low, high=high, size=F.size(left), cuts=cuts, done=done)
+
+    def step(before: Column, _: Column) -> Column:
+        def after(left: Column) -> Column:
+            was_cut = F.size(left) < before["size"]
+            return state(left, before["cuts"] + was_cut.cast("int"), ~was_cut)
+
+        cut = let(let(within(before), _cut_once), after)
+        return F.when(before["done"], before).otherwise(cut)
+
+    # Every cut takes away a price, so one step per price is always enough. Spark copies the state
+    # at each step, which is why it holds the bounds of the prices left and not the prices.
     trimmed = (
         histogram.groupBy("commodity")
         .agg(F.sort_array(F.collect_list(F.struct("price", "weight"))).alias("bins"))
-        .withColumn("end", F.aggregate(bins, start, step))
+        .withColumn("end", once(F.aggregate(bins, state(bins, F.lit(0), F.size(bins) == 1), step)))
+        .withColumn("kept", within(F.col("end")))
     )
     return trimmed.select(
         "commodity",
@@ -88,9 +99,9 @@ def _trim_in_jobs(histogram: DataFrame) -> DataFrame:
             F.min(price).alias("min_price"),
             F.max(price).alias("max_price"),
         )
-        stages.append(materialize(sizes, "trim-means"))
+        stages.append(measured_lookup(sizes))
         spreads = (
-            histogram.join(stages[-1], "commodity")
+            skew_join(histogram, stages[-1], ["commodity"])
             .groupBy(*sizes.columns)
             .agg(F.sum(weight * F.pow(price - mean, 2)).alias("squares"))
         )
@@ -98,10 +109,10 @@ def _trim_in_jobs(histogram: DataFrame) -> DataFrame:
             _is_wild(F.col(name), mean, F.col("squares"), n)
             for name in ("min_price", "max_price", "price")
         )
-        unsettled = materialize(spreads.where(too_low | too_high), "trim-spreads")
-        if unsettled.isEmpty():
+        unsettled = measured_lookup(spreads.where(too_low | too_high))
+        if unsettled is None:
             break
-        kept = histogram.join(unsettled, "commodity").where(~is_wild)
+        kept = skew_join(histogram, unsettled, ["commodity"]).where(~is_wild)
         histogram = materialize(kept.select(*histogram.columns), "trim-kept")
 
     last_stage = F.min(F.struct(*sizes.columns[1:])).alias("last")

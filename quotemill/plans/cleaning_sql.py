@@ -57,12 +57,14 @@ WITH scraped AS (
         count(commodity) FILTER (price IS NULL) AS invalid_prices
     FROM {sql.STRICT_ROWS} GROUP BY ALL
 ), cleaned AS (
-    SELECT source_id, run_at, count(*) AS kept, count(*) FILTER ({sql.is_crop("commodity")}) AS crops
+    SELECT source_id, run_at, count(*) AS kept,
+        count(*) FILTER ({sql.is_crop("commodity")}) AS crops
     FROM {sql.STRICT_QUOTES} GROUP BY ALL
 )
 SELECT scraped.*, rows_in - null_commodities - coalesce(kept, 0) AS repeats_removed,
     coalesce(kept, 0) AS rows_out, coalesce(crops, 0) AS agricultural_rows,
-    CASE WHEN kept IS NULL THEN 'empty' WHEN crops = 0 THEN 'no_agricultural' ELSE 'ok' END AS status
+    CASE WHEN kept IS NULL THEN 'empty' WHEN crops = 0 THEN 'no_agricultural'
+        ELSE 'ok' END AS status
 FROM scraped LEFT JOIN cleaned USING (source_id, run_at)"""
 
 COMPARE_PROFILES = f"""
@@ -103,7 +105,7 @@ FROM cells LEFT JOIN calendar USING (run_date, spelling) GROUP BY source_id, run
 
 PREVIEW_RUNS = f"""
 SELECT source_id, run_at,
-    CAST(row_number() OVER (PARTITION BY source_id, run_at ORDER BY row_idx) AS INTEGER) AS sample_no,
+    CAST(row_number() OVER (PARTITION BY source_id, run_at ORDER BY row_idx) AS INT) AS sample_no,
     row_idx, commodity, price, change_frac
 FROM {sql.STRICT_QUOTES} QUALIFY sample_no <= 2"""
 

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import csv_snapshots
+from quotemill.operators.cleaning import with_rule_profile
 from quotemill.operators.dashboards import file_dashboards, shown_records
 from quotemill.operators.scraping import is_accepted, scrape_pages
 from quotemill.outputs import Outputs
-from quotemill.profiles import BY_SETTINGS, NULL_KEEP, ZERO_FILL, Profile, with_rule_profile
+from quotemill.profiles import BY_SETTINGS, NULL_KEEP, ZERO_FILL, Profile
 from quotemill.sources.tables import read_documents, read_table
 
 
 def render_csv_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV file of every accepted page, cleaned by its source's rules, for the dashboard jobs."""
+    """The CSV file that each accepted page, cleaned by its source's rules, hands to a dashboard."""
     sources = read_table(spark, data_dir, "quote_sources")
     pages = with_rule_profile(read_documents(spark, data_dir, "raw_pages"), sources)
     return csv_snapshots.render_files(scrape_pages(pages, BY_SETTINGS).where(is_accepted()))
@@ -19,7 +20,7 @@ def render_csv_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all usable files as one typed table, whatever their columns."""
-    return csv_snapshots.read_records(read_table(spark, data_dir, "csv_files"))
+    return csv_snapshots.read_records(read_documents(spark, data_dir, "csv_files"))
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ FROM {sql.matching_or_all("named", "source_id, run_at", sql.is_crop("commodity_n
 
 FILTER_BY_WATCHLIST = f"""
 WITH lists AS (
-    SELECT list_id, list(nullif(lower({sql.trim("term")}), '')) AS terms FROM watch_terms GROUP BY ALL
+    SELECT list_id, list(nullif(lower({sql.trim("term")}), '')) AS terms
+    FROM watch_terms GROUP BY ALL
 ), judged AS (
     SELECT *, coalesce(
         list_contains(if(list_id IS NULL, {sql.CROPS}, terms), {sql.name("commodity")}), false

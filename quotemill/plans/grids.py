@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import grids
 from quotemill.profiles import NULL_KEEP, ZERO_FILL
-from quotemill.sources.tables import read_table
+from quotemill.sources.tables import read_documents, read_table
 
 
 def align_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +29,12 @@ def map_roles_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_quotes_null_keep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed quotes from tables of any layout, with gaps kept as nulls."""
-    return grids.grid_quotes(read_table(spark, data_dir, "raw_grids"), NULL_KEEP)
+    return grids.grid_quotes(read_documents(spark, data_dir, "raw_grids"), NULL_KEEP)
 
 
 def grid_quotes_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed quotes from the tables that fit their header, with gaps filled by zero."""
-    return grids.grid_quotes(read_table(spark, data_dir, "raw_grids"), ZERO_FILL)
+    return grids.grid_quotes(read_documents(spark, data_dir, "raw_grids"), ZERO_FILL)
 
 
 def validate_grids(spark: SparkSession, data_dir: str) -> DataFrame:

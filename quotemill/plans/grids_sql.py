@@ -76,7 +76,8 @@ FROM aligned"""
 
 NAME_GRID_CELLS = f"""
 WITH {_GRIDS}, placed AS (
-    SELECT *, CAST(unnest(range(width)) AS INTEGER) AS col_idx FROM aligned JOIN body USING (grid_id)
+    SELECT *, CAST(unnest(range(width)) AS INTEGER) AS col_idx
+    FROM aligned JOIN body USING (grid_id)
 )
 SELECT grid_id, row_idx, col_idx, aligned_headers[col_idx + 1] AS col_name,
     cells[col_idx + 1] AS cell_text, {sql.stamp_text("fetched_at")} AS stamp_text

@@ -10,7 +10,7 @@ from quotemill.sources.tables import read_table
 
 def run_to_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commodities that each run added to, removed from or repriced in its snapshot."""
-    return price_history.changes_between_runs(to_ticks(read_table(spark, data_dir, "raw_quotes")))
+    return price_history.changes_between_runs(read_table(spark, data_dir, "raw_quotes"))
 
 
 def price_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:

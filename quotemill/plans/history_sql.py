@@ -104,4 +104,5 @@ WITH changes AS (
 )
 SELECT term_a, term_b, count(x) AS n_runs,
     CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
-FROM pairs LEFT JOIN together USING (term_a, term_b) WHERE term_a < term_b GROUP BY term_a, term_b"""
+FROM pairs LEFT JOIN together USING (term_a, term_b)
+WHERE term_a < term_b GROUP BY term_a, term_b"""

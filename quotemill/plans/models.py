@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.models.column_roles import learn_roles
 from quotemill.models.price_direction import learn_directions
-from quotemill.sources.tables import read_table
+from quotemill.sources.tables import read_documents, read_table
 
 
 def learn_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role of every column as guessed from its cells, beside the one its header gives it."""
-    predictions = learn_roles(read_table(spark, data_dir, "raw_grids")).predictions
+    predictions = learn_roles(read_documents(spark, data_dir, "raw_grids")).predictions
     return predictions.withColumnsRenamed({"label": "header_role", "predicted": "predicted_role"})
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from quotemill.jobs.fetch import land_pages
 from quotemill.jobs.scrape import scrape_and_save
+from quotemill.operators.cleaning import with_rule_profile
 from quotemill.operators.scraping import PAGE_QUOTE_VALUES, is_accepted, run_quotes, summarize_runs
 from quotemill.outputs import Outputs
-from quotemill.profiles import BY_SETTINGS, NULL_KEEP, ZERO_FILL, Profile, with_rule_profile
+from quotemill.profiles import BY_SETTINGS, NULL_KEEP, ZERO_FILL, Profile
 from quotemill.sources.tables import read_documents, read_table
 
 

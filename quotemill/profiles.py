@@ -9,7 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import read_digits, read_number
@@ -116,7 +116,7 @@ class _ZeroFill(Profile):
 
 
 class BySettings:
-    """Stands in for a profile where rows name their own, see :func:`with_rule_profile`."""
+    """Stands in for a profile where each row names its own in ``rule_profile``."""
 
     def apply(self, rule: Callable[[Profile], Column]) -> Column:
         """The expression that ``rule`` builds for each row's profile."""
@@ -130,10 +130,3 @@ BY_SETTINGS = BySettings()
 PROFILES = {profile.name: profile for profile in (NULL_KEEP, ZERO_FILL)}
 
 Rules = Profile | BySettings
-
-
-def with_rule_profile(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add each row's ``rule_profile``: lenient where its source asks for that, else strict."""
-    lenient = sources.where(F.col("rule_profile") == ZERO_FILL.name)
-    joined = rows.join(lenient.select("source_id", "rule_profile"), "source_id", "left")
-    return joined.fillna({"rule_profile": NULL_KEEP.name})

@@ -15,6 +15,12 @@ from quotemill.sinks.versioned import VersionedTable
 _log = logging.getLogger(__name__)
 
 _LOAD_ATTEMPTS = 3
+_DEFAULT_OPTIONS = {
+    "numPartitions": "8",
+    "batchsize": "10000",
+    "fetchsize": "10000",
+    "preferTimestampNTZ": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,8 @@ _DIALECTS = {"mysql": _MYSQL, "mariadb": _MYSQL, "derby": _DERBY}
 
 def _storable(rows: DataFrame) -> DataFrame:
     """Turn infinities into nulls, since SQL's DOUBLE cannot hold them."""
-    return rows.withColumns({name: if_finite(rows[name]) for name, kind in rows.dtypes if kind == "double"})
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.withColumns({name: if_finite(rows[name]) for name in doubles})
 
 
 @dataclass(frozen=True)
@@ -105,8 +112,7 @@ class JdbcTable:
 
     @property
     def _options(self) -> dict[str, str]:
-        tuning = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
-        return {**tuning, "preferTimestampNTZ": "true", **self._dialect.create_database, **self.options}
+        return {**_DEFAULT_OPTIONS, **self._dialect.create_database, **self.options}
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:

@@ -19,7 +19,11 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     if not filesystem.exists(spark, path):
         return no_rows(spark, SCHEMAS["csv_files"])
     files = spark.read.load(
-        path, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True, ignoreMissingFiles=True
+        path,
+        "binaryFile",
+        pathGlobFilter="*.csv",
+        recursiveFileLookup=True,
+        ignoreMissingFiles=True,
     )
     since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros("modificationTime")
     return files.select(

@@ -51,5 +51,5 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of whole pages or files, whose rows cost far more to parse than to read."""
+    """Read a table of whole pages, grids or files, which cost far more to parse than to read."""
     return use_all_cores(read_table(spark, data_dir, name))

@@ -44,7 +44,8 @@ class Fetcher:
             except HTTPError as error_page:
                 response = error_page
             with response:
-                return response.status, _decode(response.read(), response.headers.get_content_charset())
+                charset = response.headers.get_content_charset()
+                return response.status, _decode(response.read(), charset)
         except (OSError, HTTPException, ValueError):
             return None, None
 
@@ -56,7 +57,7 @@ def _decode(body: bytes, charset: str | None) -> str:
         return body.decode("utf-8", errors="replace")
 
 
-def fetch_pages(sources: DataFrame, first_page_id: int = 1, fetcher: Fetcher = Fetcher()) -> DataFrame:
+def fetch_pages(sources: DataFrame, first_page_id: int, fetcher: Fetcher) -> DataFrame:
     """One ``raw_pages`` row per source, with distinct ids from ``first_page_id`` upwards.
 
     Every action on the result fetches anew, so write it once and read that.

@@ -88,7 +88,8 @@ class SnapshotStatisticsService(Service):
         self.outputs.table("statistics").publish(summarize(table.replace(quotes.distinct()), RUN))
 
     def current(self) -> DataFrame:
-        return self.outputs.table("statistics").read(summarize(_quotes(self.no_input()), RUN).schema)
+        schema = summarize(_quotes(self.no_input()), RUN).schema
+        return self.outputs.table("statistics").read(schema)
 
 
 class WindowPriceService(Service):

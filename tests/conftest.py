@@ -55,12 +55,16 @@ def outputs(spark, tmp_path):
 @pytest.fixture
 def settings(spark):
     """Sets session settings for the length of one test."""
-    keys = []
+    earlier = spark.conf.getAll
+    changed = set()
 
     def apply(key, value):
-        keys.append(key)
+        changed.add(key)
         spark.conf.set(key, value)
 
     yield apply
-    for key in keys:
-        spark.conf.unset(key)
+    for key in changed:
+        if key in earlier:
+            spark.conf.set(key, earlier[key])
+        else:
+            spark.conf.unset(key)

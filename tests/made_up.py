@@ -35,8 +35,12 @@ STAMPS = [
 DATES = ["Dec/31", "mar/29", " MAR/30 ", "Mar/31", "Apr/1", "Feb/29", "Feb/30", "Mai/04", "", None]
 HEADERS = [
     *("Commodity", "Name", "Unit name", "Item", "Product", "Energy", "Price", " Last Price "),
-    *("Commodity Price", "%", "Chg %", "Exchange lot", "Weekly", "Weekly", "", f"Day{NBSP}", "Ware"),
+    *("Commodity Price", "%", "Chg %", "Exchange lot", "Weekly", "Weekly", "", f"Day{NBSP}"),
+    "Ware",
 ]
+PERIODS = ["weekly", "monthly", "ytd", "yoy"]
+STORED_PRICES = [12.5, 0.0, -7.25, 4e-05, 3.2e21]
+URL = "https://board.test/"
 SOURCE_IDS = [1, 1, 1, 1, 2, 3, 4, 5, 6, 2**40]
 
 # The runs straddle a change to daylight saving time, and lie on and beside round times.
@@ -64,12 +68,14 @@ class Inventor(random.Random):
 
     def raw_quotes(self):
         rows = []
-        for source_id, run_at in sorted({(self.choice(SOURCE_IDS), self.time()) for _ in range(300)}):
+        runs = {(self.choice(SOURCE_IDS), self.time()) for _ in range(300)}
+        for source_id, run_at in sorted(runs):
             run = {"source_id": source_id, "run_at": run_at}
             crop_share, null_share = self.choice([0, 0.8, 0.8]), self.choice([0.1] * 9 + [1])
-            board = [self._raw_cells(crop_share, null_share) for _ in range(self.choice([1, 4, 15]))]
+            size = self.choice([1, 4, 15])
+            board = [self._raw_cells(crop_share, null_share) for _ in range(size)]
             rows += [
-                {**run, **cells, "row_idx": place * 9000, "landed_at": self.time()}
+                {**run, **cells, "row_idx": place * 150, "landed_at": self.time()}
                 for place, cells in enumerate(self.with_repeats(board))
             ]
         rows = self.with_repeats(rows)
@@ -86,7 +92,7 @@ class Inventor(random.Random):
         }
 
     def _plain_texts(self):
-        periods = {f"{name}_text": self.choice(CHANGES) for name in ("weekly", "monthly", "ytd", "yoy")}
+        periods = {f"{name}_text": self.choice(CHANGES) for name in PERIODS}
         return {**periods, "day_text": self.choice(["0", None]), "date_text": self.choice(DATES)}
 
     def stored_quotes(self):
@@ -97,9 +103,9 @@ class Inventor(random.Random):
             rows += [
                 {
                     **run,
-                    "row_idx": place * 7000 - 20000,
+                    "row_idx": place * 110 - 300,
                     "commodity": self.commodity(crop_share),
-                    "price": self.or_none(self.choice([12.5, 0.0, -7.25, 4e-05, 3.2e21]), null_share),
+                    "price": self.or_none(self.choice(STORED_PRICES), null_share),
                     "change_frac": self.choice([None, 0.0, 0.00125, -0.01005, -4e-05, 3.4, 1e9]),
                     "quoted_at": self.or_none(self.time(), null_share),
                     **self._plain_texts(),
@@ -164,8 +170,9 @@ class Inventor(random.Random):
         lines = ["".join(self._cell_html("th", header) for header in headers)]
         lines += ["".join(self._cell_html("td", cell) for cell in row) for row in rows]
         before = [
-            *("", "", "<h2> Agricultural&nbsp;</h2>", "<h3><i>Soft</i>ware</h3>", "<H2>Energy</H2>"),
-            *("<h4>Softs</h4>", "<!-- <table> -->", "<style>a{content:'<table>'}</style>", "</table>"),
+            *("", "", "<h2> Agricultural&nbsp;</h2>", "<h3><i>Soft</i>ware</h3>"),
+            *("<H2>Energy</H2>", "<h4>Softs</h4>", "<!-- <table> -->"),
+            *("<style>a{content:'<table>'}</style>", "</table>"),
             *('<p title="<table>">', "<tablet>", "<table><tr><th>Corn price</th></tr></table>"),
         ]
         body = "".join(f"<tr>{line}" + self.choice(["</tr>\n"] * 30 + [""]) for line in lines)
@@ -175,14 +182,16 @@ class Inventor(random.Random):
     def raw_pages(self):
         pages = []
         for page_id in self.sample(range(10_000), 250):
-            html = "<!DOCTYPE html>" + "".join(self._table_html() for _ in range(self.randint(0, 4)))
+            n_tables = self.randint(0, 4)
+            html = "<!DOCTYPE html>" + "".join(self._table_html() for _ in range(n_tables))
             if self.random() < 0.1:
-                html = html[: html.rfind("</t", 0, self.randint(0, len(html))) + 1].removesuffix("<")
+                cut_at = html.rfind("</t", 0, self.randint(0, len(html)))
+                html = html[: max(cut_at, 0)]
             pages.append(
                 {
                     "page_id": page_id,
                     "source_id": self.choice([*SOURCE_IDS, self.randint(20, 50)]),
-                    "url": "https://board.test/",
+                    "url": URL,
                     "fetched_at": self.time(),
                     "http_status": self.choice([200] * 12 + [399, 400, None]),
                     "html": self.or_none(html, 0.05),
@@ -207,14 +216,16 @@ class Inventor(random.Random):
             for _ in range(self.choice([0, 1, 6, 6]))
         ]
         buffer = io.StringIO()
-        quoting, line_end = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), self.choice(["\n", "\r\n"])
+        quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        line_end = self.choice(["\n", "\r\n"])
         header = [self.choice([name, name, f" {name.title()}{NBSP}"]) for name in names]
         writer = csv.writer(buffer, quoting=quoting, lineterminator=line_end)
         writer.writerows([header, *self.with_repeats(records)])
         last_line = self.choice(["", "", "", "\r\n\n", '5" pipe\n', '"Tin"foil "x"', '""\n'])
         text = self.choice(["", "", BOM, "\n", f"{BOM}\r\n"]) + buffer.getvalue() + last_line
         cut = text[: self.randint(0, len(text))].removesuffix("\r")
-        return self.choice([text] * 12 + [cut, cut, cut, None, "", BOM, "\n\r\n", "commodity,price\n,1"])
+        unusable = [None, "", BOM, "\n\r\n", "commodity,price\n,1"]
+        return self.choice([text] * 12 + [cut] * 3 + unusable)
 
     def csv_files(self):
         return [
@@ -241,7 +252,7 @@ def tables(seed):
     raw_pages = invent.raw_pages()
     return {
         "quote_sources": [
-            {"source_id": source, "url": "https://board.test/", "rule_profile": rule, "list_id": listed}
+            {"source_id": source, "url": URL, "rule_profile": rule, "list_id": listed}
             for source, rule, listed in settings
         ],
         "watch_terms": [{"list_id": key, "term": term} for key in terms for term in terms[key]],

@@ -53,6 +53,10 @@ def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def rule_profiles(data_dir):
+    return {row["source_id"]: row["rule_profile"] for row in table_rows(data_dir, "quote_sources")}
+
+
 def rows_of(result):
     return [row.asDict(recursive=True) for row in result.collect()]
 

@@ -118,6 +118,6 @@ def test_flat_text_table(spark):
 def test_flat_numbers_bypass_the_text_rules_and_absent_columns_are_added(spark):
     rows = [("big", 1e7), ("tiny", 1e-5), ("gap", math.nan)]
     table = spark.createDataFrame(rows, "name string, price double")
-    strict, lenient = (clean_table(table, profile, F.lit(None)) for profile in (NULL_KEEP, ZERO_FILL))
+    strict, lenient = (clean_table(table, rules, F.lit(None)) for rules in (NULL_KEEP, ZERO_FILL))
     assert set(strict.collect()) == {("big", 1e7, 0.0), ("tiny", 1e-5, 0.0), ("gap", None, 0.0)}
     assert set(lenient.collect()) == {("big", 1e7, 0.0), ("tiny", 1e-5, 0.0), ("gap", 0.0, 0.0)}

@@ -11,7 +11,7 @@ from quotemill.plans import csv_files
 from quotemill.profiles import NULL_KEEP
 from quotemill.sources.csv_folder import read_csv_folder
 from tests.brute_force import csv_records, file_dashboard, finite, page_quotes, split_csv
-from tests.support import assert_same_rows, frame, pick, rows_of, table_rows
+from tests.support import assert_same_rows, frame, pick, rows_of, rule_profiles, table_rows
 
 
 def test_records(spark, data_dir):
@@ -109,14 +109,15 @@ def test_an_empty_or_missing_folder_gives_no_rows(spark, tmp_path, name):
 
 
 def test_rendered_files_read_back_as_the_quotes_of_their_pages(spark, data_dir):
-    settings = {row["source_id"]: row["rule_profile"] for row in table_rows(data_dir, "quote_sources")}
-    files = {file["file_id"]: file for file in rows_of(csv_files.render_csv_snapshots(spark, data_dir))}
+    settings = rule_profiles(data_dir)
+    files = {row.file_id: row for row in csv_files.render_csv_snapshots(spark, data_dir).collect()}
     for page in table_rows(data_dir, "raw_pages"):
         quotes = page_quotes(page, strict=settings.get(page["source_id"]) != "zero_fill")
         if quotes is None:
             continue
         text = files.pop(page["page_id"])["csv_text"]
-        for quote, record, fields in zip(quotes, csv_records(text), split_csv(text)[2], strict=True):
+        _, _, lines = split_csv(text)
+        for quote, record, fields in zip(quotes, csv_records(text), lines, strict=True):
             assert pick(record, "price", "change_frac") == {
                 name: finite(str(quote[name])) for name in ("price", "change_frac")
             }

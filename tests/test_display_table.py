@@ -1,4 +1,4 @@
-"""The paged display table. The notation of its numbers is free, so they are read back to compare."""
+"""The paged display table. Its numbers are read back to compare them, whatever their notation."""
 
 import json
 

@@ -21,7 +21,8 @@ def test_price_quartiles(spark, data_dir):
     assert sorted(row.commodity for row in result) == sorted(truth)
     for row in result:
         prices = truth[row.commodity]
-        assert (row.n_prices, row.min_price, row.max_price) == (len(prices), min(prices), max(prices))
+        assert row.n_prices == len(prices)
+        assert (row.min_price, row.max_price) == (min(prices), max(prices))
         assert row.p25 <= row.p50 <= row.p75
         for fraction, value in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
             assert value in prices

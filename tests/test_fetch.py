@@ -30,7 +30,7 @@ def made_up_web(request, timeout):
 def test_status_and_body_are_landed_whatever_the_answer(spark, tmp_path):
     answers = {
         "https://board.test/latin-1": (200, "Café for tester within 10"),
-        "https://board.test/no-such-charset": (200, "Caf\N{REPLACEMENT CHARACTER} for tester within 10"),
+        "https://board.test/nonesuch": (200, "Caf\N{REPLACEMENT CHARACTER} for tester within 10"),
         "https://board.test/busy": (503, "Try later"),
         "https://board.test/slow": (None, None),
         "file:///board/latin-1": (None, None),
@@ -44,8 +44,10 @@ def test_status_and_body_are_landed_whatever_the_answer(spark, tmp_path):
 
 
 def test_each_visit_adds_pages_with_new_ids(spark, tmp_path):
-    sources = [{"source_id": source_id, "url": "http://board.test/latin-1"} for source_id in range(500)]
+    rows = [{"source_id": number, "url": "http://board.test/latin-1"} for number in range(500)]
+    sources = frame(spark, "quote_sources", rows)
     for _ in range(2):
-        pages = land_pages(frame(spark, "quote_sources", sources), str(tmp_path), Fetcher(open_url=made_up_web))
+        pages = land_pages(sources, str(tmp_path), Fetcher(open_url=made_up_web))
         assert pages.count() == 500
-    assert read_table(spark, str(tmp_path), "raw_pages").select("page_id").distinct().count() == 1000
+    landed = read_table(spark, str(tmp_path), "raw_pages")
+    assert landed.select("page_id").distinct().count() == 1000

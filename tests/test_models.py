@@ -49,7 +49,8 @@ def test_directions_beat_the_commonest_direction(spark, sample_dir):
 
 def test_held_out_headers_do_not_change_any_role(spark, sample_dir):
     grids = read_table(spark, sample_dir, "raw_grids")
-    is_recent = F.col("fetched_at") > grids.agg(F.max("fetched_at")).scalar() - F.expr("INTERVAL 3 DAY")
+    latest = grids.agg(F.max("fetched_at")).scalar()
+    is_recent = F.col("fetched_at") > latest - F.expr("INTERVAL 3 DAY")
     headers = F.when(is_recent, F.reverse("headers")).otherwise(F.col("headers"))
     plain, scrambled = (
         learn_roles(tables).predictions.drop("label")
@@ -69,7 +70,8 @@ def test_features_do_not_depend_on_the_price_they_forecast_or_later_ones(spark,
     prices = F.when(F.col("run_at") >= cut, F.translate("price_text", "12", "98"))
     altered = raw.withColumn("price_text", prices.otherwise(F.col("price_text")))
     before, after = (
-        direction_examples(rows).where(F.col("run_at") <= cut).drop("label") for rows in (raw, altered)
+        direction_examples(rows).where(F.col("run_at") <= cut).drop("label")
+        for rows in (raw, altered)
     )
     assert not before.where(F.col("run_at") == cut).isEmpty()
     assert_same_rows(after, rows_of(before))

@@ -4,7 +4,10 @@ import os
 import random
 from itertools import combinations
 
+import pytest
+
 from quotemill.operators.components import connected_components
+from quotemill.operators.group_sizes import MAX_GROUP_ROWS_SETTING
 from quotemill.operators.names import one_edit_links, spelling_groups
 from quotemill.plans import shared_sql
 from quotemill.plans.cleaning import group_name_variants
@@ -60,10 +63,14 @@ def test_names_that_all_resemble_each_other_are_not_linked_pairwise(spark):
     assert one_edit_links(names).where("node <> partner").count() == 1999
 
 
-def test_long_chains_form_one_component_each(spark):
+@pytest.mark.parametrize("max_group_rows", ["1000", "10"])
+def test_long_chains_form_one_component_each(spark, settings, max_group_rows):
+    settings(MAX_GROUP_ROWS_SETTING, max_group_rows)
     nodes = random.Random(0).sample(range(1000), 300)
     chains = [nodes[:200], nodes[200:]]
     links = [link for chain in chains for link in zip(chain, chain[1:])]
     roots = connected_components(spark.createDataFrame(links, "a int, b int"))
-    expected = [{"node": node, "root": min(chain)} for chain in chains for node in sorted(chain)[1:]]
+    expected = [
+        {"node": node, "root": min(chain)} for chain in chains for node in sorted(chain)[1:]
+    ]
     assert_same_rows(roots, expected)

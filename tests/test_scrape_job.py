@@ -9,7 +9,7 @@ from quotemill.jobs.scrape import ScrapeReport, scrape_and_save
 from quotemill.plans import scraping
 from quotemill.profiles import NULL_KEEP, ZERO_FILL
 from tests.brute_force import accepted_pages, latest, page_quotes, six_statistics
-from tests.support import assert_same_rows, frame, pick, rows_of, table_rows
+from tests.support import assert_same_rows, frame, pick, rows_of, rule_profiles, table_rows
 
 HEADER = "<tr><th>Name</th><th>Price</th><th>Weekly</th><th>Weekly</th></tr>"
 
@@ -57,20 +57,21 @@ def test_quotes_of_accepted_pages(spark, data_dir, strict):
 
 
 def test_each_source_runs_under_its_own_rules(spark, data_dir):
-    settings = {row["source_id"]: row["rule_profile"] for row in table_rows(data_dir, "quote_sources")}
+    settings = rule_profiles(data_dir)
     expected = []
     for row in table_rows(data_dir, "raw_pages"):
         strict = settings.get(row["source_id"]) != "zero_fill"
         quotes = page_quotes(row, strict)
         if quotes is not None:
             profile = {"rule_profile": "null_keep" if strict else "zero_fill"}
-            expected.append({**pick(row, "page_id", "source_id"), **profile, **six_statistics(quotes)})
+            expected.append(pick(row, "page_id", "source_id") | profile | six_statistics(quotes))
     assert_same_rows(scraping.scrape_job_by_settings(spark, data_dir), expected)
 
 
 def test_snapshot_is_saved_with_its_column_names_statistics_and_report(outputs):
     failed = page(3, 1, 11, "5", "6", status=503)
-    result = scrape(outputs, NULL_KEEP, page(1, 1, 10, "2", "n/a", "4"), page(2, 1, 9, "7", "8"), failed)
+    newer, older = page(1, 1, 10, "2", "n/a", "4"), page(2, 1, 9, "7", "8")
+    result = scrape(outputs, NULL_KEEP, newer, older, failed)
 
     assert result.report == ScrapeReport(
         pages_accepted=2, pages_skipped=1, tables_seen=2, invalid_prices=1, rows_written=3

@@ -31,7 +31,8 @@ NOON = datetime(2026, 1, 2, 12)
 
 
 def current_runs(data_dir, strict):
-    return latest(accepted_pages(table_rows(data_dir, "raw_pages"), strict), "fetched_at", "page_id")
+    runs = accepted_pages(table_rows(data_dir, "raw_pages"), strict)
+    return latest(runs, "fetched_at", "page_id")
 
 
 def test_strict_snapshots(spark, data_dir):
@@ -135,7 +136,8 @@ def test_a_running_service_processes_what_has_landed_at_once(outputs, tmp_path):
 def test_each_batch_reports_its_rows_and_invalid_prices(outputs, tmp_path, caplog):
     row = {"source_id": 1, "run_at": NOON, "commodity": "Corn"}
     prices = ["5", "n/a", "0"]
-    land(tmp_path, "raw_quotes", [{**row, "row_idx": i, "price_text": p} for i, p in enumerate(prices)])
+    rows = [{**row, "row_idx": i, "price_text": price} for i, price in enumerate(prices)]
+    land(tmp_path, "raw_quotes", rows)
     with caplog.at_level(logging.INFO, "quotemill"):
         QuoteHistoryService(outputs).catch_up(str(tmp_path))
     assert "batch 0: 3 rows read, 2 invalid prices" in caplog.text

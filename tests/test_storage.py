@@ -141,11 +141,13 @@ def test_upserting_the_same_ticks_again_keeps_every_price(spark, outputs, awkwar
     target.publish(stored_prices(read_table(spark, awkward_dir, "stored_quotes")))
     first = rows_of(storage.upsert_prices(raw, target))
     assert {row["outcome"] for row in first} == {"inserted", "updated", "kept"}
-    assert_same_rows(storage.upsert_prices(raw, target), [{**row, "outcome": "kept"} for row in first])
+    unchanged = [{**row, "outcome": "kept"} for row in first]
+    assert_same_rows(storage.upsert_prices(raw, target), unchanged)
 
 
 def test_backfill_resumes_after_a_stop_and_picks_up_late_rows(spark, awkward_dir, tmp_path):
-    raw, sources = (read_table(spark, awkward_dir, name) for name in ("raw_quotes", "quote_sources"))
+    raw = read_table(spark, awkward_dir, "raw_quotes")
+    sources = read_table(spark, awkward_dir, "quote_sources")
     loads = []
 
     class StopsOnce(DailyTable):
@@ -166,7 +168,8 @@ def test_backfill_resumes_after_a_stop_and_picks_up_late_rows(spark, awkward_dir
 
 
 def test_reloading_a_day_replaces_that_day_only(spark, outputs, awkward_dir):
-    raw, sources = (read_table(spark, awkward_dir, name) for name in ("raw_quotes", "quote_sources"))
+    raw = read_table(spark, awkward_dir, "raw_quotes")
+    sources = read_table(spark, awkward_dir, "quote_sources")
     history, day = outputs.daily_table("history"), date(2026, 3, 29)
     before = rows_of(backfill(raw, sources, history))
     load_days(raw.where("source_id = 1"), sources, history, day, day)
