@@ -70,10 +70,14 @@ def validity_periods(ticks: DataFrame) -> DataFrame:
 
 
 def _merge_stretches(stretches: DataFrame, window: WindowSpec, part: str) -> DataFrame:
-    """Merge neighbours of equal price. The aggregate reuses the window's partitioning."""
+    """Merge neighbours of equal price. The aggregate reuses the window's partitioning.
+
+    A stretch that already has its ``valid_to`` was ended by another price, and merges no further.
+    """
+    open_price = F.when(F.col("valid_to").isNull(), F.col("price"))
     marked = stretches.withColumns(
         {
-            "is_start": ~F.col("price").eqNullSafe(F.lag("price").over(window)),
+            "is_start": ~F.col("price").eqNullSafe(F.lag(open_price).over(window)),
             "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(window)),
         }
     )

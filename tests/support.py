@@ -70,8 +70,11 @@ def sql_rows(data_dir, query):
 
 
 def _order(row):
-    exact = [repr(value) for _, value in sorted(row.items()) if not isinstance(value, float)]
-    return exact, [f"{value:.6e}" for _, value in sorted(row.items()) if isinstance(value, float)]
+    """Sort by doubles last, and by their leading digits first, as they may differ by rounding."""
+    values = [row[name] for name in sorted(row)]
+    doubles = [value for value in values if isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in values]
+    return exact, [f"{value:.6e}" for value in doubles], doubles
 
 
 def _same(a, b):
