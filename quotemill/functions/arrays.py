@@ -57,21 +57,19 @@ def total(items: Column, amount: Callable[[Column], Column], data_type: str = "l
 def first_occurrences(items: Column, position_name: str) -> Column:
     """The distinct non-null structs of an array, in order, each with the place it first stood at.
 
-    Sorting brings equal structs together, where ``array_distinct`` would compare all pairs.
+    Sorting brings equal structs together, where ``array_distinct`` would compare all pairs. The
+    position is added as a last field, since Spark compares nested structs far more slowly.
     """
 
-    def starts(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda entry, rank: ~F.equal_null(entry["item"], F.get(ordered, rank - 1)["item"]),
-        )
-
-    numbered = F.transform(items, lambda item, position: record(item=item, position=position))
-    firsts = F.transform(
-        let(F.sort_array(numbered), starts),
-        lambda entry: record(position=entry["position"], item=entry["item"]),
-    )
-    return F.transform(
-        F.sort_array(firsts),
-        lambda entry: entry["item"].withField(position_name, entry["position"]),
-    )
+    def first_positions(ordered: Column) -> Column:
+        def is_new(item: Column, rank: Column) -> Column:
+            before = F.get(ordered, rank - 1)
+            return ~item.dropFields(position_name).eqNullSafe(before.dropFields(position_name))
+
+        return F.sort_array(F.filter(ordered, is_new)[position_name])
+
+    def firsts(numbered: Column) -> Column:
+        kept = let(F.sort_array(numbered), first_positions)
+        return F.transform(kept, lambda position: F.get(numbered, position))
+
+    return let(F.transform(items, lambda item, at: item.withField(position_name, at)), firsts)

@@ -9,7 +9,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import let
 from quotemill.functions.text import first_match
 
 _PLAIN = r"\A[+-]?+[0-9]++\.?+[0-9]*+\z"
@@ -32,7 +31,8 @@ def unsigned_zero(number: Column) -> Column:
 
 def if_finite(number: Column) -> Column:
     """The number, or null if it is infinite or NaN."""
-    return F.when(F.abs(number) < math.inf, number)
+    # The remainder is the number itself if that is finite and NaN if not, in one evaluation.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def read_number(text: Column) -> Column:
@@ -42,7 +42,7 @@ def read_number(text: Column) -> Column:
 
 def read_finite_number(text: Column) -> Column:
     """An ASCII decimal that fits a double, padding allowed; null for anything else."""
-    return let(_read(text, _DECIMAL, text), if_finite)
+    return if_finite(_read(text, _DECIMAL, text))
 
 
 def read_digits(text: Column) -> Column:

@@ -117,16 +117,11 @@ def substring_join(texts: DataFrame, terms: DataFrame) -> DataFrame:
     A text that contains a term contains the term's opening characters. So texts are exploded to
     their short substrings and meet only those terms, in an equi-join, before the full test.
     """
-    characters, width = F.col("characters"), F.col("width")
-    anchors = F.transform(
-        characters, lambda _, at: F.array_join(F.slice(characters, at + 1, width), "")
-    )
-    anchored_texts = (
-        texts.withColumn("characters", F.split("text", ""))
-        .withColumn("width", F.explode(F.sequence(F.lit(1), F.lit(_ANCHOR_LENGTH))))
-        .withColumn("anchor", F.explode(F.array_distinct(anchors)))
-        .where(F.length("anchor") == width)
-    )
+    substrings = [
+        F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{width}}}))."), 1)
+        for width in range(1, _ANCHOR_LENGTH + 1)
+    ]
+    anchored_texts = texts.withColumn("anchor", F.explode(F.array_distinct(F.concat(*substrings))))
     anchored_terms = terms.withColumn("anchor", F.substring("term", 1, _ANCHOR_LENGTH))
     candidates = anchored_texts.join(anchored_terms, "anchor")
     return candidates.where(F.col("text").contains(F.col("term"))).select("text", "term")

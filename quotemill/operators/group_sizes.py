@@ -17,12 +17,13 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, _DEFAULT_MAX_GROUP_ROWS))
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def large_groups(rows: DataFrame, keys: Sequence[str], scale: int = 1) -> DataFrame | None:
     """The keys that have more than :func:`max_group_rows` rows, or None if none has.
 
     This runs a job, which reads the key columns only and counts them before the shuffle.
+    ``scale`` multiplies the limit, for rows much narrower than a quote.
     """
-    limit = max_group_rows(rows.sparkSession)
+    limit = scale * max_group_rows(rows.sparkSession)
     sizes = rows.groupBy(*keys).count()
     return measured_lookup(sizes.where(F.col("count") > limit).drop("count"))
 

@@ -18,11 +18,14 @@ from quotemill.workspace import checkpoint, materialize
 
 MAX_DEVIATIONS = 3
 
+# A price and its count take about a tenth of the room of a quote.
+_BINS_PER_ROW = 10
+
 
 def trimmed_statistics(ticks: DataFrame) -> DataFrame:
     """Per commodity, the ticks before and after trimming, the cuts made, and the prices kept."""
     histogram = checkpoint(ticks.groupBy("commodity", "price").agg(F.count("*").alias("weight")))
-    large = large_groups(histogram, ["commodity"])
+    large = large_groups(histogram, ["commodity"], scale=_BINS_PER_ROW)
     return by_group_size(histogram, large, _trim_in_arrays, _trim_in_jobs)
 
 

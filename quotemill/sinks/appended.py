@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotemill import filesystem
-from quotemill.sinks.versioned import no_rows
+from quotemill.sources.tables import no_rows
 
 
 @dataclass(frozen=True)

@@ -14,15 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotemill import filesystem
+from quotemill.sources.tables import no_rows
 
 _VERSION = re.compile(r"v(?P<number>[0-9]{8})(?:-(?P<label>.+))?")
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 @dataclass(frozen=True)
 class VersionedTable:
     """A table in ``path`` that each write replaces as a whole. It takes one writer at a time."""

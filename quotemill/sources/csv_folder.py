@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from quotemill import filesystem
-from quotemill.sinks.versioned import no_rows
-from quotemill.sources.tables import SCHEMAS
+from quotemill.sources.tables import SCHEMAS, no_rows
 
 
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:

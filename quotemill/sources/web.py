@@ -30,7 +30,7 @@ class Fetcher:
 
     user_agent: str = "Mozilla/5.0 (compatible; quotemill)"
     timeout_seconds: float = 10
-    requests_per_task: int = 8
+    requests_per_task: int = 16
     open_url: Callable = urlopen
 
     def get(self, url: str) -> tuple[int | None, str | None]:

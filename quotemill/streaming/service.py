@@ -14,8 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.times import MINUTE, RUN_PERIOD
 from quotemill.outputs import Outputs
-from quotemill.sinks.versioned import no_rows
-from quotemill.sources.tables import SCHEMAS, stream_table
+from quotemill.sources.tables import SCHEMAS, no_rows, stream_table
 
 
 @dataclass
