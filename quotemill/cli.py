@@ -15,7 +15,7 @@ from quotemill.jobs.fetch import land_pages
 from quotemill.operators.dashboards import file_dashboards
 from quotemill.operators.flat_tables import clean_table
 from quotemill.outputs import JDBC_SETTINGS, OUTPUT_DIR_SETTING, PASSWORD_VARIABLE, Outputs
-from quotemill.profiles import NULL_KEEP, PROFILES
+from quotemill.profiles import BY_SETTINGS, NULL_KEEP, PROFILES
 from quotemill.session import build_session
 from quotemill.sources.csv_folder import read_csv_folder, read_flat_csv
 from quotemill.sources.tables import read_table
@@ -61,7 +61,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {"profile": PROFILES[args.profile]} if args.service == "snapshots" else {}
+    rules = BY_SETTINGS if args.settings else PROFILES[args.profile]
+    options = {"rules": rules, "settings_dir": args.settings} if args.service == "snapshots" else {}
     service = SERVICES[args.service](Outputs.for_job(spark, args.service), **options)
     service.start(args.input, args.once, args.max_files_per_batch).awaitTermination()
 
@@ -105,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     serve = command("serve", _serve, "run a service every 30 minutes", database, profile)
     serve.add_argument("service", choices=SERVICES)
     serve.add_argument("--once", action="store_true", help="process what has landed and stop")
+    serve.add_argument("--settings", help="a folder whose quote_sources overrule --profile")
     serve.add_argument("--max-files-per-batch", type=int)
     fetch = command("fetch", _fetch, "fetch every source's page into OUTPUT/raw_pages.parquet")
     fetch.add_argument("--user-agent", default=Fetcher.user_agent)

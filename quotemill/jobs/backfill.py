@@ -1,17 +1,25 @@
-"""The backfill job: clean all past runs into a history table that is kept by day."""
+"""The backfill job: clean all past runs into a ``history`` table that is kept by day.
+
+Beside it, ``loaded_days`` records how many input rows each day had when it was loaded.
+"""
 
 import logging
-from datetime import date, timedelta
+import math
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import DAY, slot_number
 from quotemill.operators.cleaning import RUN, clean_quotes, run_date, with_rule_profile
+from quotemill.outputs import Outputs
 from quotemill.profiles import BY_SETTINGS
-from quotemill.sinks.versioned import DailyTable
+from quotemill.sources.tables import SCHEMAS
+from quotemill.workspace import checkpoint
+
+MAX_LOADS = 2
 
-DAYS_PER_LOAD = 7
+_HISTORY_SCHEMA = f"rule_profile string, {SCHEMAS['stored_quotes']}"
 
 _log = logging.getLogger(__name__)
 
@@ -21,37 +29,30 @@ def history_rows(raw: DataFrame, sources: DataFrame) -> DataFrame:
     return clean_quotes(with_rule_profile(raw, sources), BY_SETTINGS, with_profile=True)
 
 
-def load_days(
-    raw: DataFrame,
-    sources: DataFrame,
-    history: DailyTable,
-    first: date,
-    last: date,
-    label: str = "",
-) -> None:
-    """Load the runs from day ``first`` to day ``last``, replacing those days and no others."""
-    start, end = (F.lit(day).cast("timestamp_ntz") for day in (first, last + DAY))
-    runs = raw.where((F.col("run_at") >= start) & (F.col("run_at") < end))
-    history.replace_days(history_rows(runs, sources), "run_at", label)
+def load_days(raw: DataFrame, sources: DataFrame, outputs: Outputs, days: Sequence[date]) -> None:
+    """Load the runs of the given days, replacing those days of the history and no others."""
+    runs = raw.where(run_date().isin(list(days)))
+    outputs.daily_table("history").replace_days(history_rows(runs, sources), "run_at")
+    _log.info("loaded %d days from %s to %s", len(days), min(days), max(days))
 
 
 def backfill(
-    raw: DataFrame, sources: DataFrame, history: DailyTable, days_per_load: int = DAYS_PER_LOAD
+    raw: DataFrame, sources: DataFrame, outputs: Outputs, max_loads: int = MAX_LOADS
 ) -> DataFrame:
-    """Load all days, several at a time, and return the history.
+    """Load the days that are new or have gained rows since their last load; return the history.
 
-    Each load is labelled with its days and its number of input rows. A second call skips the loads
-    that finished, and repeats those for which rows have landed since.
+    The days are shared out over at most ``max_loads`` loads. Each scans the input once, and is
+    kept if the job stops after it. After a change of rules, reload with :func:`load_days`.
     """
-    loads = raw.groupBy(slot_number(F.col("run_at"), timedelta(days_per_load))).agg(
-        F.min(run_date()), F.max(run_date()), F.count("*")
-    )
-    for _, first, last, n_rows in sorted(loads.collect()):
-        label = f"{first}_{last}_{n_rows}"
-        if not history.has_version(label):
-            load_days(raw, sources, history, first, last, label)
-            _log.info("loaded %s to %s from %d rows", first, last, n_rows)
-    return history.read(history_rows(raw, sources).schema)
+    days = checkpoint(raw.groupBy(run_date()).agg(F.count("*").alias("input_rows")))
+    loaded = outputs.table("loaded_days")
+    pending = sorted(day.run_date for day in days.subtract(loaded.read(days.schema)).collect())
+    days_per_load = math.ceil(len(pending) / max_loads)
+    while pending:
+        load_days(raw, sources, outputs, pending[:days_per_load])
+        pending = pending[days_per_load:]
+        loaded.publish(days.where(~F.col("run_date").isin(pending)))
+    return outputs.daily_table("history").read(_HISTORY_SCHEMA)
 
 
 def describe_history(quotes: DataFrame) -> DataFrame:

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.sinks.appended import AppendedTable
-from quotemill.sources.tables import SCHEMAS
-from quotemill.sources.web import Fetcher, fetch_pages
+from quotemill.sources.web import LANDED_SCHEMA, Fetcher, fetch_pages
 
 
 def land_pages(sources: DataFrame, data_dir: str, fetcher: Fetcher = Fetcher()) -> DataFrame:
     """Add one page per source to the ``raw_pages`` table in ``data_dir``; return the new pages."""
     landed = AppendedTable(sources.sparkSession, f"{data_dir}/raw_pages.parquet")
-    last_id = landed.read(SCHEMAS["raw_pages"]).agg(F.max("page_id")).first()[0] or 0
+    last_id = landed.read(LANDED_SCHEMA).agg(F.max("page_id")).first()[0] or 0
     landed.append(fetch_pages(sources, last_id + 1, fetcher))
-    return landed.read(SCHEMAS["raw_pages"]).where(F.col("page_id") > last_id)
+    return landed.read(LANDED_SCHEMA).where(F.col("page_id") > last_id)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.commodities import is_crop
 from quotemill.operators.scraping import PAGE_QUOTE_VALUES, run_quotes
 from quotemill.outputs import Outputs
-from quotemill.profiles import NULL_KEEP, ZERO_FILL
+from quotemill.profiles import BY_SETTINGS, NULL_KEEP, ZERO_FILL
 from quotemill.streaming.csv_files import DashboardStatusService
 from quotemill.streaming.pages import SnapshotService, UptimeService
 from quotemill.streaming.quotes import (
@@ -39,6 +39,12 @@ def recurring_service_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def recurring_service_by_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six statistics of each source's snapshot, kept current under the source's own rules."""
+    outputs = Outputs.for_job(spark, "recurring_service_by_settings")
+    return SnapshotService(outputs, BY_SETTINGS, data_dir).catch_up(data_dir).statistics()
+
+
 def recurring_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message and last-update label of each dashboard, for its newest CSV file."""
     service = DashboardStatusService(Outputs.for_job(spark, "recurring_dashboard_refresh"))

@@ -17,6 +17,9 @@ class AppendedTable:
     partition_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame) -> None:
+        if self.partition_by:
+            # Otherwise every task would leave a tiny file in the folder of each day with late rows.
+            rows = rows.hint("rebalance", *self.partition_by)
         rows.write.parquet(self.path, mode="append", partitionBy=list(self.partition_by))
 
     def read(self, schema: StructType | str) -> DataFrame:

@@ -37,9 +37,9 @@ class VersionedTable:
         writer.save(folder, partitionBy=list(partition_by))
         return folder
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` and return them as read back."""
-        return self._load([self.publish(rows, label)], rows.schema)
+        return self._load([self.publish(rows)], rows.schema)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current rows. Given a schema, a table that was never written reads as empty."""
@@ -73,9 +73,10 @@ class VersionedTable:
 class DailyTable(VersionedTable):
     """A table in which each write replaces only the days that it has rows for."""
 
-    def replace_days(self, rows: DataFrame, time: str, label: str = "") -> None:
+    def replace_days(self, rows: DataFrame, time: str) -> None:
         """Publish ``rows``, divided by the date of column ``time``."""
-        self.publish(rows.withColumn("run_date", rows[time].cast("date")), label, ["run_date"])
+        dated = rows.withColumn("run_date", rows[time].cast("date"))
+        self.publish(dated, partition_by=["run_date"])
 
     def day_folders(self) -> dict[date, str]:
         """For every day, the folder of the newest version that has it."""

@@ -1,8 +1,14 @@
 """The input tables: their schemas, and readers for a folder that holds each as ``NAME.parquet``."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quotemill import filesystem
+
+_log = logging.getLogger(__name__)
+
 SCHEMAS = {
     "quote_sources": "source_id bigint, url string, rule_profile string, list_id bigint",
     "watch_terms": "list_id bigint, term string",
@@ -43,6 +49,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of the files that land in it."""
+    if not filesystem.exists(spark, f"{data_dir}/{name}.parquet"):
+        _log.warning("%s has no table %s so far", data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

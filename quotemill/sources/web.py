@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
+from urllib.response import addinfourl
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,6 +22,8 @@ from quotemill.sources.tables import SCHEMAS
 # Executors receive this module with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LANDED_SCHEMA = f"{SCHEMAS['raw_pages']}, fetch_error string"
+
 _PAGES_PER_BATCH = 256
 
 
@@ -33,21 +36,24 @@ class Fetcher:
     requests_per_task: int = 16
     open_url: Callable = urlopen
 
-    def get(self, url: str) -> tuple[int | None, str | None]:
-        """The status and body of a page, error pages included. Both are None if no answer came."""
+    def visit(self, url: str) -> dict:
+        """When a page was requested, and its status and body, or the reason that none came."""
+        started = {"fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+        try:
+            with self._open(url) as response:
+                html = _decode(response.read(), response.headers.get_content_charset())
+                return {**started, "http_status": response.status, "html": html}
+        except (OSError, HTTPException, ValueError) as error:
+            return {**started, "fetch_error": f"{type(error).__name__}: {error}"}
+
+    def _open(self, url: str) -> addinfourl:
         if not url.lower().startswith(("http://", "https://")):
-            return None, None
+            raise ValueError("not an http or https address")
+        request = Request(url, headers={"User-Agent": self.user_agent})
         try:
-            request = Request(url, headers={"User-Agent": self.user_agent})
-            try:
-                response = self.open_url(request, timeout=self.timeout_seconds)
-            except HTTPError as error_page:
-                response = error_page
-            with response:
-                charset = response.headers.get_content_charset()
-                return response.status, _decode(response.read(), charset)
-        except (OSError, HTTPException, ValueError):
-            return None, None
+            return self.open_url(request, timeout=self.timeout_seconds)
+        except HTTPError as error_page:
+            return error_page
 
 
 def _decode(body: bytes, charset: str | None) -> str:
@@ -60,15 +66,14 @@ def _decode(body: bytes, charset: str | None) -> str:
 def fetch_pages(sources: DataFrame, first_page_id: int, fetcher: Fetcher) -> DataFrame:
     """One ``raw_pages`` row per source, with distinct ids from ``first_page_id`` upwards.
 
-    Every action on the result fetches anew, so write it once and read that.
+    ``fetch_error`` says why a page has no status. Every action on the result fetches anew, so
+    write it once and read that.
     """
-    schema = StructType.fromDDL(SCHEMAS["raw_pages"])
+    schema = StructType.fromDDL(LANDED_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def visit(page: dict) -> dict:
-        fetched_at = datetime.now(UTC).replace(tzinfo=None)
-        status, html = fetcher.get(page["url"])
-        return {**page, "fetched_at": fetched_at, "http_status": status, "html": html}
+        return {**page, **fetcher.visit(page["url"])}
 
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(fetcher.requests_per_task) as pool:

@@ -5,23 +5,37 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from quotemill.jobs.scrape import scrape_and_save
+from quotemill.operators.cleaning import with_rule_profile
 from quotemill.operators.dashboards import snapshot_dashboards
-from quotemill.operators.scraping import RUNS_SCHEMA
+from quotemill.operators.scraping import RUNS_SCHEMA, summarize_runs
 from quotemill.operators.uptime import merge_sessions, page_sessions
-from quotemill.profiles import NULL_KEEP, Profile
-from quotemill.sources.tables import use_all_cores
+from quotemill.profiles import BY_SETTINGS, NULL_KEEP, Rules
+from quotemill.sources.tables import read_table, use_all_cores
 from quotemill.streaming.service import Service
 
 
 @dataclass
 class SnapshotService(Service):
-    """Runs the scrape job on each batch of pages, and redraws the ``dashboards`` table after it."""
+    """Runs the scrape job on each batch of pages, and redraws the ``dashboards`` table after it.
+
+    Under ``BY_SETTINGS``, the ``quote_sources`` table in ``settings_dir`` is read anew for each
+    batch, so that a source can change its rules while the service runs.
+    """
 
     input_table = "raw_pages"
-    profile: Profile = NULL_KEEP
+    rules: Rules = NULL_KEEP
+    settings_dir: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.rules is BY_SETTINGS and self.settings_dir is None:
+            raise ValueError("BY_SETTINGS needs a settings_dir")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        result = scrape_and_save(use_all_cores(batch), self.profile, self.outputs)
+        pages = use_all_cores(batch)
+        if self.rules is BY_SETTINGS:
+            sources = read_table(batch.sparkSession, self.settings_dir, "quote_sources")
+            pages = with_rule_profile(pages, sources)
+        result = scrape_and_save(pages, self.rules, self.outputs)
         if result.report.pages_accepted:
             self.outputs.table("dashboards").publish(snapshot_dashboards(result.snapshots))
 
@@ -29,6 +43,9 @@ class SnapshotService(Service):
         """The run of each source's latest accepted page."""
         return self.outputs.table("snapshots").read(RUNS_SCHEMA)
 
+    def statistics(self) -> DataFrame:
+        return self.outputs.table("statistics").read(summarize_runs(self.current()).schema)
+
     def dashboards(self) -> DataFrame:
         return self.outputs.table("dashboards").read(snapshot_dashboards(self.current()).schema)
 

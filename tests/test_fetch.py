@@ -41,6 +41,7 @@ def test_status_and_body_are_landed_whatever_the_answer(spark, tmp_path):
     pages = land_pages(frame(spark, "quote_sources", sources), str(tmp_path), fetcher).collect()
     assert {page.url: (page.http_status, page.html) for page in pages} == answers
     assert all(page.fetched_at is not None for page in pages)
+    assert all((page.fetch_error is None) != (page.http_status is None) for page in pages)
 
 
 def test_each_visit_adds_pages_with_new_ids(spark, tmp_path):

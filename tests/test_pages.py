@@ -4,6 +4,7 @@ import re
 from itertools import groupby
 
 import pytest
+from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from quotemill.functions.html import count_tables, scan_tables
@@ -164,6 +165,23 @@ def test_broken_markup(html, expected):
     assert [[texts for _, texts, _ in rows] for _, _, rows in scan_tables(html)] == expected
 
 
+FRAGMENTS = [
+    *(f"<{slash}{name}>" for name in ("table", "tr", "td", "TH", "h2", "b") for slash in ("", "/")),
+    *("<td/>", "<td a='>'>", "<br>", "<!--<tr>-->", "<script><td></script>", "x", " ", "&amp;"),
+]
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(strategies.lists(strategies.sampled_from(FRAGMENTS), min_size=15, max_size=60))
+def test_any_tag_soup_scans_like_the_tree(fragments):
+    html = "<table><tr>" + "".join(fragments)
+    scanned = [(h, headers, [row[1] for row in rows]) for h, headers, rows in scan_tables(html)]
+    assert scanned == [
+        (t.heading, t.headers, [[cell.text for cell in row.find("td", "th")] for row in t.rows])
+        for t in Page(html).tables
+    ]
+
+
 def test_tables_are_counted_as_they_are_scanned(spark):
     long_tag = "<p " + "a='>' " * 50_000 + "><table>"
     cases = [*((html, len(tables)) for html, tables in BROKEN_MARKUP.items()), (long_tag, 1)]

@@ -16,8 +16,15 @@ from quotemill.streaming.quotes import (
     SnapshotStatisticsService,
     WindowPriceService,
 )
-from tests.brute_force import accepted_pages, crops_among, csv_records, file_dashboard, latest
-from tests.support import assert_same_rows, land, pick, rows_of, table_rows
+from tests.brute_force import (
+    accepted_pages,
+    crops_among,
+    csv_records,
+    file_dashboard,
+    latest,
+    six_statistics,
+)
+from tests.support import assert_same_rows, land, pick, rows_of, rule_profiles, table_rows
 
 SERVICES = [
     SnapshotService,
@@ -69,6 +76,17 @@ def test_lenient_dashboards(spark, data_dir):
     assert_same_rows(streams.recurring_service_zero_fill(spark, data_dir), expected)
 
 
+def test_snapshots_under_each_sources_own_rules(spark, data_dir):
+    settings = rule_profiles(data_dir)
+    expected = [
+        {**pick(run, "page_id", "source_id"), "rule_profile": name, **six_statistics(run["quotes"])}
+        for name, strict in (("null_keep", True), ("zero_fill", False))
+        for run in current_runs(data_dir, strict)
+        if strict == (settings.get(run["source_id"]) != "zero_fill")
+    ]
+    assert_same_rows(streams.recurring_service_by_settings(spark, data_dir), expected)
+
+
 def test_dashboard_statuses(spark, data_dir):
     expected = []
     for file in latest(table_rows(data_dir, "csv_files"), "written_at", "file_id"):

@@ -12,7 +12,6 @@ from quotemill.jobs.backfill import backfill, history_rows, load_days
 from quotemill.operators.latest import stored_prices
 from quotemill.outputs import Outputs
 from quotemill.sinks.database import CatalogTable, JdbcTable
-from quotemill.sinks.versioned import DailyTable
 from quotemill.sources.tables import read_table
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -145,34 +144,33 @@ def test_upserting_the_same_ticks_again_keeps_every_price(spark, outputs, awkwar
     assert_same_rows(storage.upsert_prices(raw, target), unchanged)
 
 
-def test_backfill_resumes_after_a_stop_and_picks_up_late_rows(spark, awkward_dir, tmp_path):
-    raw = read_table(spark, awkward_dir, "raw_quotes")
-    sources = read_table(spark, awkward_dir, "quote_sources")
+def test_backfill_resumes_after_a_stop_and_picks_up_late_rows(outputs, awkward_dir, monkeypatch):
+    raw = read_table(outputs.spark, awkward_dir, "raw_quotes")
+    sources = read_table(outputs.spark, awkward_dir, "quote_sources")
     loads = []
 
-    class StopsOnce(DailyTable):
-        def replace_days(self, rows, time, label=""):
-            loads.append(label[:10])
-            if len(loads) == 3:
-                raise RuntimeError("made-up stop")
-            super().replace_days(rows, time, label)
+    def stop_at_the_third_load(raw, sources, outputs, days):
+        loads.append([day.day for day in days])
+        if len(loads) == 3:
+            raise RuntimeError("made-up stop")
+        load_days(raw, sources, outputs, days)
 
-    history = StopsOnce(spark, str(tmp_path))
+    monkeypatch.setattr("quotemill.jobs.backfill.load_days", stop_at_the_third_load)
     on_time = raw.where("source_id <> 2 OR run_at >= TIMESTAMP_NTZ '2026-03-29'")
     with pytest.raises(RuntimeError, match="made-up stop"):
-        backfill(on_time, sources, history, days_per_load=1)
-    finished = backfill(raw, sources, history, days_per_load=1)
-
-    assert_same_rows(finished, rows_of(history_rows(raw, sources)))
-    assert loads[:5] == ["2026-03-28", "2026-03-29", "2026-03-30", "2026-03-28", "2026-03-30"]
+        backfill(on_time, sources, outputs, max_loads=100)
+    expected = rows_of(history_rows(raw, sources))
+    for _ in range(2):
+        assert_same_rows(backfill(raw, sources, outputs), expected)
+    assert loads == [[28], [29], [30], [28, 30, 31], [2, 3]]
 
 
 def test_reloading_a_day_replaces_that_day_only(spark, outputs, awkward_dir):
     raw = read_table(spark, awkward_dir, "raw_quotes")
     sources = read_table(spark, awkward_dir, "quote_sources")
     history, day = outputs.daily_table("history"), date(2026, 3, 29)
-    before = rows_of(backfill(raw, sources, history))
-    load_days(raw.where("source_id = 1"), sources, history, day, day)
+    before = rows_of(backfill(raw, sources, outputs))
+    load_days(raw.where("source_id = 1"), sources, outputs, [day])
     expected = [row for row in before if row["run_at"].date() != day or row["source_id"] == 1]
     assert_same_rows(history.read(), expected)
     assert {row.run_at.date() for row in history.read(days=[day]).collect()} == {day}
