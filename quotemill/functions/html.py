@@ -13,7 +13,7 @@ import sys
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 from html import unescape
 from itertools import compress, count
 
@@ -46,6 +46,9 @@ _match_tag = re.compile(rf"(?ais)<(/?)([a-z][^\s/>]*+){_ATTRIBUTES}>").fullmatch
 # The HTML elements that have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Python objects take many times the room of a page, so they go into Arrow a few pages at a time.
+_PAGES_AT_ONCE = 32
+
 _TEXTS = pa.list_(pa.string())
 _ROW = pa.struct({"markup": pa.string(), "texts": _TEXTS, "header_cols": pa.list_(pa.int32())})
 _TABLES = pa.list_(pa.struct({"heading": pa.string(), "headers": _TEXTS, "rows": pa.list_(_ROW)}))
@@ -128,9 +131,10 @@ def html_tables(html: Column, with_markup: bool = True) -> Column:
 
     @F.arrow_udf(from_arrow_type(_TABLES))
     def tables_of(pages: pa.Array) -> pa.Array:
-        read_tag = cache(_read_tag)
-        scanned = (scan_tables(page.as_py(), with_markup, read_tag) for page in pages)
-        return pa.array(scanned, _TABLES, size=len(pages))
+        scan = partial(scan_tables, with_markup=with_markup, read_tag=cache(_read_tag))
+        slices = (pages.slice(at, _PAGES_AT_ONCE) for at in range(0, len(pages), _PAGES_AT_ONCE))
+        scanned = [pa.array(map(scan, part.to_pylist()), _TABLES) for part in slices]
+        return pa.chunked_array(scanned, _TABLES).combine_chunks()
 
     # The flag keeps the optimizer from copying the call into filters and scanning pages twice.
     return tables_of.asNondeterministic()(html)

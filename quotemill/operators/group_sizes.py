@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import measured_lookup, skew_join
+from quotemill.operators.joins import as_lookup_or_none, skew_join
 
 MAX_GROUP_ROWS_SETTING = "spark.quotemill.maxGroupRows"
 
@@ -25,7 +25,7 @@ def large_groups(rows: DataFrame, keys: Sequence[str], scale: int = 1) -> DataFr
     """
     limit = scale * max_group_rows(rows.sparkSession)
     sizes = rows.groupBy(*keys).count()
-    return measured_lookup(sizes.where(F.col("count") > limit).drop("count"))
+    return as_lookup_or_none(sizes.where(F.col("count") > limit).drop("count"))
 
 
 def by_group_size(

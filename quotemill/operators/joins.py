@@ -26,11 +26,16 @@ def skew_join(
     return joined.withColumn(key, restated)
 
 
-def measured_lookup(rows: DataFrame) -> DataFrame | None:
-    """Compute ``rows`` now, as the small side of later joins; None if there are none.
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, as the small side of later joins.
 
     They are broadcast if their size, measured as JSON, allows it, and are shuffled otherwise.
     """
+    return as_lookup_or_none(rows) or rows.limit(0)
+
+
+def as_lookup_or_none(rows: DataFrame) -> DataFrame | None:
+    """Like :func:`as_lookup`, but None if there are no rows."""
     saved = checkpoint(rows)
     size = saved.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     if size is None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.arrays import once, record
 from quotemill.functions.commodities import CROPS, commodity_name
 from quotemill.operators.cleaning import RUN, has_commodity, run_date, type_quotes
-from quotemill.operators.joins import skew_join
+from quotemill.operators.joins import as_lookup, skew_join
 from quotemill.operators.quantiles import LOWER_MEDIAN, quantiles
 from quotemill.profiles import NULL_KEEP
 from quotemill.workspace import materialize
@@ -54,10 +54,11 @@ def stray_prices(ticks: DataFrame) -> DataFrame:
 
     def medians(rows: DataFrame, value: str, keys: list[str]) -> DataFrame:
         values = rows.select(*keys, F.col(value).alias("value"))
-        return materialize(quantiles(values, keys, LOWER_MEDIAN), "medians")
+        return quantiles(values, keys, LOWER_MEDIAN)
 
     ticks = materialize(ticks.select("*", run_date()), "ticks")
-    consensus = medians(medians(ticks, "price", [*day, "source_id"]), "median", day)
+    per_source = materialize(medians(ticks, "price", [*day, "source_id"]), "source-medians")
+    consensus = as_lookup(medians(per_source, "median", day))
     price, median = F.col("price"), F.col("median")
     return (
         skew_join(ticks, consensus, day)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import record
 from quotemill.operators.cleaning import RUN, clean_both_ways, clean_quotes, per_run
-from quotemill.operators.joins import measured_lookup, skew_join
+from quotemill.operators.joins import as_lookup, skew_join
 from quotemill.operators.quantiles import (
     QUARTILES,
     count_values,
@@ -104,7 +104,7 @@ def _describe_large(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     offset, n = value - F.col("p50"), F.col("n_values")
     squares = F.sum(weight * offset * offset) - F.try_divide(F.sum(weight * offset) ** 2, n)
     return (
-        skew_join(histogram, measured_lookup(quartiles) or quartiles, keys)
+        skew_join(histogram, as_lookup(quartiles), keys)
         .groupBy(*quartiles.columns)
         .agg(
             F.try_divide(F.sum(weight * value), n).alias("mean_value"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import let, once, record, total
 from quotemill.operators.group_sizes import by_group_size, large_groups
-from quotemill.operators.joins import measured_lookup, skew_join
+from quotemill.operators.joins import as_lookup, as_lookup_or_none, skew_join
 from quotemill.workspace import checkpoint, materialize
 
 MAX_DEVIATIONS = 3
@@ -102,7 +102,7 @@ def _trim_in_jobs(histogram: DataFrame) -> DataFrame:
             F.min(price).alias("min_price"),
             F.max(price).alias("max_price"),
         )
-        stages.append(measured_lookup(sizes))
+        stages.append(as_lookup(sizes))
         spreads = (
             skew_join(histogram, stages[-1], ["commodity"])
             .groupBy(*sizes.columns)
@@ -112,7 +112,7 @@ def _trim_in_jobs(histogram: DataFrame) -> DataFrame:
             _is_wild(F.col(name), mean, F.col("squares"), n)
             for name in ("min_price", "max_price", "price")
         )
-        unsettled = measured_lookup(spreads.where(too_low | too_high))
+        unsettled = as_lookup_or_none(spreads.where(too_low | too_high))
         if unsettled is None:
             break
         kept = skew_join(histogram, unsettled, ["commodity"]).where(~is_wild)

@@ -17,6 +17,7 @@ from quotemill.operators.cleaning import (
     run_date,
     type_quotes,
 )
+from quotemill.operators.joins import as_lookup
 from quotemill.operators.statistics import summarize
 from quotemill.operators.ticks import priced_rows, window_prices
 from quotemill.profiles import NULL_KEEP
@@ -83,7 +84,7 @@ class SnapshotStatisticsService(Service):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         table = self.outputs.table("newest_runs")
         saved, rows = table.read(_quotes(batch).schema), batch.where(has_commodity())
-        newest = newest_runs(rows.select(*RUN).union(saved.select(*RUN)))
+        newest = as_lookup(newest_runs(rows.select(*RUN).union(saved.select(*RUN))))
         quotes = _quotes(rows_of_runs(rows, newest)).union(rows_of_runs(saved, newest))
         self.outputs.table("statistics").publish(summarize(table.replace(quotes.distinct()), RUN))
 

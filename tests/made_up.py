@@ -43,7 +43,7 @@ STORED_PRICES = [12.5, 0.0, -7.25, 4e-05, 3.2e21]
 URL = "https://board.test/"
 SOURCE_IDS = [1, 1, 1, 1, 2, 3, 4, 5, 6, 2**40]
 
-# The runs straddle a change to daylight saving time, and lie on and beside round times.
+# The runs straddle a change to daylight saving time, and lie on and beside whole minutes.
 _START = datetime(2026, 3, 28, 23, 30)
 _OFFSETS = [
     timedelta(days=day, minutes=minute, microseconds=micro)

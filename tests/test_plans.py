@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.operators import grids, scraping
 from quotemill.operators.dashboards import file_dashboards
 from quotemill.operators.joins import skew_join
+from quotemill.operators.latest import latest_per_source
 from quotemill.plans import cleaning, feeds, history, statistics
 from quotemill.profiles import NULL_KEEP
 from quotemill.sources.tables import read_table
@@ -51,6 +52,12 @@ def test_work_on_small_runs_takes_one_shuffle(spark, awkward_dir, final_plan, qu
     assert final_plan(query(spark, awkward_dir)).count("Exchange") == 1
 
 
+def test_each_task_keeps_only_its_latest_row_of_a_source(spark, awkward_dir, final_plan):
+    files = read_table(spark, awkward_dir, "csv_files")
+    before_shuffle = final_plan(latest_per_source(files, "written_at")).split("Exchange")[1]
+    assert "WindowGroupLimit" in before_shuffle
+
+
 def test_price_histories_read_only_the_columns_they_need(spark, awkward_dir, final_plan):
     columns = "source_id:bigint,run_at:timestamp_ntz,row_idx:int,commodity:string,price_text:string"
     plan = final_plan(history.daily_price_bars(spark, awkward_dir))
