@@ -46,6 +46,7 @@ def index_of(items: Column, value: str | bool) -> Column:
 
 
 def count_where(items: Column, condition: Callable[[Column], Column]) -> Column:
+    """The number of elements that meet the condition, 0 for a null array."""
     return length(F.filter(items, lambda item: condition(item))).cast("long")
 
 

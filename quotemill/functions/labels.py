@@ -30,6 +30,7 @@ DISPLAY_LABELS = {
 
 
 def last_update(time: Column) -> Column:
+    """The label that says how recent the data is, also when the time is null."""
     return F.concat(F.lit("Last Updated: "), F.coalesce(stamp_text(time), F.lit("Unknown")))
 
 

@@ -32,6 +32,8 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ScrapeReport:
+    """What one call saw in its pages, and the rows of all snapshots that it then wrote."""
+
     pages_accepted: int
     pages_skipped: int
     tables_seen: int
@@ -41,6 +43,8 @@ class ScrapeReport:
 
 @dataclass(frozen=True)
 class ScrapeResult:
+    """The ``runs`` and ``snapshots`` tables as they were saved, and the report."""
+
     runs: DataFrame
     snapshots: DataFrame
     report: ScrapeReport
@@ -63,8 +67,7 @@ def scrape_and_save(pages: DataFrame, rules: Rules, outputs: Outputs) -> ScrapeR
     saved = outputs.table("snapshots")
     snapshots, rows_written = saved.read(runs.schema), 0
     if counts["pages_accepted"]:
-        candidates = snapshots.unionByName(runs.where(is_accepted()))
-        snapshots = saved.replace(latest_per_source(candidates, "fetched_at", "page_id"))
+        snapshots = saved.replace(_merge_snapshots(snapshots, runs.where(is_accepted())))
         rows = export_rows(snapshots)
         outputs.csv.publish(rows)
         rows_written = outputs.database.replace(rows)
@@ -76,6 +79,12 @@ def scrape_and_save(pages: DataFrame, rules: Rules, outputs: Outputs) -> ScrapeR
     return ScrapeResult(runs, snapshots, report)
 
 
+def _merge_snapshots(saved: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Each source's latest run. A page scraped again wins, since its rules may have changed."""
+    old, new = saved.withColumn("is_new", F.lit(False)), accepted.withColumn("is_new", F.lit(True))
+    return latest_per_source(old.unionByName(new), "fetched_at", "page_id", "is_new").drop("is_new")
+
+
 def export_rows(snapshots: DataFrame) -> DataFrame:
     """Snapshots as flat rows. Each board has its own roleless columns, so these become JSON."""
     names = F.col("other_names")

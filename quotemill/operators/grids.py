@@ -37,6 +37,7 @@ def as_grid() -> Column:
 
 
 def widest_row(body_rows: Column) -> Column:
+    """The number of cells in the longest row, 0 if there are no rows."""
     return F.coalesce(F.array_max(F.transform(body_rows, length)), F.lit(0))
 
 

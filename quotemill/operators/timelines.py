@@ -34,14 +34,17 @@ class Running(NamedTuple):
 
 
 def running_min(value: Column) -> Running:
+    """The least earlier value, null if there is none."""
     return Running(value, F.min, F.least)
 
 
 def running_max(value: Column) -> Running:
+    """The greatest earlier value, null if there is none."""
     return Running(value, F.max, F.greatest)
 
 
 def running_count(condition: Column) -> Running:
+    """The number of earlier rows that meet the condition."""
     return Running(condition.cast("long"), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 

@@ -12,6 +12,8 @@ from quotemill.sources.tables import no_rows
 
 @dataclass(frozen=True)
 class AppendedTable:
+    """A Parquet table in ``path``, in subfolders by the ``partition_by`` columns, if any."""
+
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()

@@ -98,6 +98,12 @@ def test_later_calls_replace_only_the_sources_with_a_newer_accepted_page(outputs
         ]
 
 
+def test_a_page_scraped_again_under_other_rules_replaces_its_snapshot(outputs):
+    for profile, price in ((NULL_KEEP, 2.0), (ZERO_FILL, None), (NULL_KEEP, 2.0)):
+        scrape(outputs, profile, page(1, 1, 10, "$2", "3"))
+        assert saved_prices(outputs) == {(1, "Corn"): price, (1, "Wheat"): 3.0}
+
+
 def test_nothing_is_saved_without_an_accepted_page(outputs):
     assert scrape(outputs, NULL_KEEP, page(1, 1, 10)).report.rows_written == 0
     assert outputs.csv.current_folder() is None

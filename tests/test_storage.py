@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from quotemill.jobs import storage
 from quotemill.jobs.backfill import backfill, history_rows, load_days
 from quotemill.operators.latest import stored_prices
 from quotemill.outputs import Outputs
+from quotemill.plans.storage import load_relational_table
 from quotemill.sinks.database import CatalogTable, JdbcTable
 from quotemill.sources.tables import read_table
 from tests.support import assert_same_rows, frame, rows_of
@@ -119,6 +121,20 @@ def test_a_cluster_without_a_database_uses_the_catalog(spark, outputs, monkeypat
     assert held(outputs.database) == [3]
 
 
+def test_the_catalog_holds_the_same_load_as_a_database(spark, awkward_dir, monkeypatch):
+    in_database = rows_of(load_relational_table(spark, awkward_dir))
+    monkeypatch.setattr(filesystem, "is_single_process", lambda spark: False)
+    assert_same_rows(load_relational_table(spark, awkward_dir), in_database)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(cluster)
+
+
 def test_jobs_keep_their_folder_only_if_one_is_configured(spark, settings, tmp_path):
     first, second = (Outputs.for_job(spark, "job").folder for _ in range(2))
     assert first != second and workspace.shared_folder(spark) in first
