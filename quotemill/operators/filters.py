@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.commodities import commodity_name, is_crop
 from quotemill.functions.text import fold
 from quotemill.operators.cleaning import ROW, RUN, clean_quotes, has_commodity, per_run
-from quotemill.operators.joins import skew_join
+from quotemill.operators.joins import as_lookup, skew_join
 
 _ROWS_PER_BLOCK_BITS = 10
 _ANCHOR_LENGTH = 4
@@ -81,8 +81,9 @@ def tidy_terms(watch_terms: DataFrame) -> DataFrame:
 
 def by_watchlist(stored: DataFrame, sources: DataFrame, watch_terms: DataFrame) -> DataFrame:
     """Each snapshot narrowed to its source's own list of names, or to the crops if it has none."""
-    watched = tidy_terms(watch_terms).withColumn("is_watched", F.lit(True))
-    listed = skew_join(stored, sources.select("source_id", "list_id"), ["source_id"], "left")
+    watched = as_lookup(tidy_terms(watch_terms).withColumn("is_watched", F.lit(True)))
+    lists = as_lookup(sources.select("source_id", "list_id").dropna())
+    listed = skew_join(stored, lists, ["source_id"], "left")
     named = listed.withColumn("term", commodity_name("commodity"))
     rows = skew_join(named, watched, ["list_id", "term"], "left")
     matches = F.when(F.col("list_id").isNull(), is_crop("term")).otherwise(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators import grids, scraping
 from quotemill.operators.dashboards import file_dashboards
-from quotemill.operators.joins import skew_join
+from quotemill.operators.joins import as_lookup, skew_join
 from quotemill.operators.latest import latest_per_source
 from quotemill.plans import cleaning, feeds, history, statistics
 from quotemill.profiles import NULL_KEEP
@@ -64,6 +64,15 @@ def test_price_histories_read_only_the_columns_they_need(spark, awkward_dir, fin
     assert f"ReadSchema: struct<{columns}>" in plan and plan.count("regexp_replace") == 1
 
 
+@pytest.mark.parametrize(
+    ("max_bytes", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")]
+)
+def test_a_lookup_is_broadcast_only_if_it_is_small(spark, monkeypatch, final_plan, max_bytes, join):
+    monkeypatch.setattr("quotemill.operators.joins.MAX_BROADCAST_BYTES", max_bytes)
+    joined = skew_join(spark.range(1000), as_lookup(spark.range(100)), ["id"])
+    assert join in final_plan(joined) and joined.count() == 100
+
+
 def test_a_hot_key_is_split_between_two_groupings_on_that_key(spark, settings, final_plan):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
