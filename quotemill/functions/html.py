@@ -5,17 +5,19 @@ that was opened inside it, stray end tags are ignored, and whatever is still ope
 page ends. Comments, scripts and styles hold neither elements nor text.
 
 Matching end tags needs a stack, which SQL expressions lack, so this one step runs in Python on
-Arrow batches. Scoring, choosing and cleaning the tables is left to Spark expressions.
+Arrow batches. Where end tags are left out, every cell holds all later ones. The scanner therefore
+copies no text: it returns the page's text once, with offsets. Spark expressions score and choose
+the tables by those, and cut out only the cells that a result needs.
 """
 
 import re
 import sys
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
 from html import unescape
-from itertools import compress, count
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -49,9 +51,21 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Python objects take many times the room of a page, so they go into Arrow a few pages at a time.
 _PAGES_AT_ONCE = 32
 
-_TEXTS = pa.list_(pa.string())
-_ROW = pa.struct({"markup": pa.string(), "texts": _TEXTS, "header_cols": pa.list_(pa.int32())})
-_TABLES = pa.list_(pa.struct({"heading": pa.string(), "headers": _TEXTS, "rows": pa.list_(_ROW)}))
+_INT = pa.int32()
+_SPAN = pa.struct({"start": _INT, "end": _INT})
+_ROW = pa.struct({"data_cells": _SPAN, "header_cells": _SPAN})
+_COUNTS = dict.fromkeys(("terms_in_markup", "terms_in_cells", "terms_as_words"), pa.int64())
+_TABLE = pa.struct({"heading": _SPAN, "header_cells": _SPAN, "rows": _SPAN, **_COUNTS})
+_CELLS = pa.list_(pa.struct({"tag_no": _INT, "start": _INT, "end": _INT}))
+_PAGE = pa.struct(
+    {
+        "text": pa.binary(),
+        "data_cells": _CELLS,
+        "header_cells": _CELLS,
+        "rows": pa.list_(_ROW),
+        "tables": pa.list_(_TABLE),
+    }
+)
 
 
 def _read_tag(markup: str) -> tuple[str, int]:
@@ -81,63 +95,105 @@ def _element_ends(tags: list[tuple[str, int]]) -> list[int]:
     return ends
 
 
-def scan_tables(html: str | None, with_markup: bool = True, read_tag: Callable = _read_tag) -> list:
-    """The tables of one page, in the shape that :func:`html_tables` describes."""
-    # Text and markup alternate, so tag n is part 2n + 1, and piece n is the text before it.
-    parts = _split_at_markup(html or "")
-    pieces = [unescape(piece) if "&" in piece else piece for piece in parts[::2]]
-    tags = list(map(read_tag, parts[1::2]))
+def _occurrences(term: bytes, lowered: bytes) -> Iterator[int]:
+    at = lowered.find(term)
+    while at >= 0:
+        yield at
+        at = lowered.find(term, at + 1)
+
+
+def _cells_with(term: bytes, lowered: bytes, cells: list[tuple]) -> tuple[list[int], list[int]]:
+    """The tags of the innermost cells that hold the term anywhere, and as a word of its own."""
+    anywhere, as_word, around, n_opened = [], [], [], 0
+    for start in _occurrences(term, lowered):
+        end, earlier = start + len(term), n_opened
+        n_opened = bisect_left(cells, start + 1, key=lambda cell: cell[1])
+        around += cells[earlier:n_opened]
+        while around and around[-1][2] < end:
+            around.pop()
+        if around:
+            tag_no, low, high = around[-1]
+            before = lowered[max(low, start - 4) : start].decode(errors="ignore")[-1:]
+            after = lowered[end : min(high, end + 4)].decode(errors="ignore")[:1]
+            anywhere.append(tag_no)
+            if not (before.isalpha() or after.isalpha()):
+                as_word.append(tag_no)
+    return sorted(anywhere), sorted(as_word)
+
+
+def _running_hits(spans: list[tuple[int, int]], places_by_term: list[list[int]]) -> list[int]:
+    """A running total, over the spans, of the terms that have one of their places in the span."""
+    hits = [0] * len(spans)
+    for places in filter(None, places_by_term):
+        for at, (start, end) in enumerate(spans):
+            hits[at] += bisect_left(places, start) < bisect_left(places, end)
+    return [0, *accumulate(hits)]
+
+
+def _scan(html: str | None, terms: Sequence[bytes], read_tag: Callable) -> tuple:
+    """One page in the shape that :func:`scan_page` describes."""
+    # Text and markup alternate, so tag n is part 2n + 1, and part 2n is the text before it.
+    written = _split_at_markup(html or "")
+    tags = list(map(read_tag, written[1::2]))
     ends = _element_ends(tags)
+    parts = [(unescape(part) if "&" in part else part).encode() for part in written]
+    text, text_at = b"".join(parts[::2]), list(accumulate(map(len, parts[::2])))
 
-    cells, rows, tables, headings = [], [], [], []
-    starts = {"td": cells, "th": cells, "tr": rows, "table": tables, "h2": headings, "h3": headings}
+    tds, ths, trs, tables, headings = [], [], [], [], []
+    starts = {"td": tds, "th": ths, "tr": trs, "table": tables, "h2": headings, "h3": headings}
     for at, (name, step) in enumerate(tags):
         if step >= 0 and name in starts:
             starts[name].append(at)
-
-    def texts_of(elements: list[int]) -> list[str]:
-        return ["".join(pieces[at + 1 : ends[at] + 1]).strip(WHITE_SPACE) for at in elements]
-
-    def inside(at: int, elements: list[int]) -> slice:
-        return slice(bisect_left(elements, at), bisect_left(elements, ends[at]))
-
-    texts, heading_texts = texts_of(cells), ["", *texts_of(headings)]
-    is_header = [tags[at][0] == "th" for at in cells]
-
-    def row(at: int) -> tuple:
-        own = inside(at, cells)
-        markup = unescape("".join(parts[2 * at + 1 : 2 * ends[at] + 2])) if with_markup else None
-        return markup, texts[own], list(compress(count(), is_header[own]))
-
-    def table(at: int, all_rows: list[tuple]) -> tuple:
-        own = inside(at, cells)
-        headers = list(compress(texts[own], is_header[own]))
-        return heading_texts[bisect_left(headings, at)], headers, all_rows[inside(at, rows)]
-
-    all_rows = list(map(row, rows))
-    return [table(at, all_rows) for at in tables]
-
-
-def html_tables(html: Column, with_markup: bool = True) -> Column:
-    """The tables of a page in start-tag order, each a struct of
-
-    * ``heading``: the text of the last h2 or h3 before the table, '' if there is none;
-    * ``headers``: the texts of all its th;
-    * ``rows``: per tr, its ``markup`` with entities decoded (null unless ``with_markup``), the
-      ``texts`` of its cells, and ``header_cols``, the positions of those cells that are th.
-
-    The rows and cells of a nested table also count for the table and the row around it.
+    data_cells, header_cells, titles = (
+        [(at, text_at[at], text_at[ends[at]]) for at in found] for found in (tds, ths, headings)
+    )
+
+    markup, markup_at = b"".join(parts).lower(), list(accumulate(map(len, parts)))[::2]
+    in_markup = [list(_occurrences(term, markup)) for term in terms]
+    in_cells = [_cells_with(term, text.lower(), data_cells) for term in terms]
+    row_tags = [(at, ends[at]) for at in trs]
+    totals = (
+        _running_hits([(markup_at[start], markup_at[end]) for start, end in row_tags], in_markup),
+        _running_hits(row_tags, [anywhere for anywhere, _ in in_cells]),
+        _running_hits(row_tags, [as_word for _, as_word in in_cells]),
+    )
+
+    def inside(at: int, elements: list[int]) -> tuple[int, int]:
+        return bisect_left(elements, at), bisect_left(elements, ends[at])
+
+    def table(at: int) -> tuple:
+        n_before, (first, last) = bisect_left(headings, at), inside(at, trs)
+        title = titles[n_before - 1][1:] if n_before else (0, 0)
+        return title, inside(at, ths), (first, last), *(hits[last] - hits[first] for hits in totals)
+
+    rows = [(inside(at, tds), inside(at, ths)) for at in trs]
+    return text, data_cells, header_cells, rows, list(map(table, tables))
+
+
+def scan_page(html: Column, terms: Sequence[str] = ()) -> Column:
+    """A page as a struct whose size is linear in the page's, however its elements nest.
+
+    * ``text``: all its text as UTF-8, with entities decoded.
+    * ``data_cells``, ``header_cells``: per td and th, its ``tag_no`` and its span in ``text``.
+    * ``rows``: per tr, the spans of ``data_cells`` and ``header_cells`` that lie inside it.
+    * ``tables``: per table, the span in ``text`` of the last h2 or h3 before it, the spans of
+      ``header_cells`` and ``rows`` inside it, and three counts of pairs of a row and one of the
+      lower-case ASCII ``terms``: in the row's markup, in a td's text, and as a word in a td's text.
+
+    Spans have a ``start`` and an exclusive ``end``, and all lists are in start-tag order. The rows
+    and cells of a nested table also count for the table and the row around it.
     """
+    encoded = [term.encode() for term in terms]
 
-    @F.arrow_udf(from_arrow_type(_TABLES))
-    def tables_of(pages: pa.Array) -> pa.Array:
-        scan = partial(scan_tables, with_markup=with_markup, read_tag=cache(_read_tag))
+    @F.arrow_udf(from_arrow_type(_PAGE))
+    def scan_pages(pages: pa.Array) -> pa.Array:
+        scan = partial(_scan, terms=encoded, read_tag=cache(_read_tag))
         slices = (pages.slice(at, _PAGES_AT_ONCE) for at in range(0, len(pages), _PAGES_AT_ONCE))
-        scanned = [pa.array(map(scan, part.to_pylist()), _TABLES) for part in slices]
-        return pa.chunked_array(scanned, _TABLES).combine_chunks()
+        scanned = [pa.array(map(scan, part.to_pylist()), _PAGE) for part in slices]
+        return pa.chunked_array(scanned, _PAGE).combine_chunks()
 
     # The flag keeps the optimizer from copying the call into filters and scanning pages twice.
-    return tables_of.asNondeterministic()(html)
+    return scan_pages.asNondeterministic()(html)
 
 
 def count_tables(html: Column) -> Column:

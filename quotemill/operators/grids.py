@@ -104,10 +104,15 @@ def role_of(col_idx: Column, roles: Column) -> Column:
     return F.coalesce(*(F.when(roles[role] == col_idx, role) for role in ROLES), F.lit("other"))
 
 
+def commodity_column(grid: Column) -> Column:
+    """The position of the column that the strict rules read as the commodity."""
+    return role_columns(column_names(grid, NULL_KEEP), NULL_KEEP)["commodity"]
+
+
 def commodity_cells(grid: Column) -> Column:
-    """Each body row's cell in the column that the strict rules read as the commodity."""
+    """Each body row's cell in the :func:`commodity_column`."""
     return let(
-        role_columns(column_names(grid, NULL_KEEP), NULL_KEEP)["commodity"],
+        commodity_column(grid),
         lambda col: F.transform(grid["body_rows"], lambda cells: F.get(cells, col)),
     )
 

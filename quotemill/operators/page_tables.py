@@ -3,22 +3,24 @@
 A page is one row and everything about it is worked out inside that row, so nothing here shuffles.
 """
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from operator import add, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import let, record, total
+from quotemill.functions.arrays import let, record
 from quotemill.functions.commodities import CROPS
-from quotemill.functions.html import count_tables, html_tables
+from quotemill.functions.html import count_tables, scan_page
+from quotemill.functions.text import WHITE_SPACE
 from quotemill.operators.grids import widest_row
 
 # A heading that contains one of these announces an agricultural table.
 AGRICULTURAL_HEADING_WORDS = ("agricult", "soft")
 
 _FIRST_ERROR_STATUS = 400
-_CROP_WORD = rf"(?<!\p{{L}})({'|'.join(CROPS)})(?!\p{{L}})"
 
 
 def fetch_succeeded() -> Column:
@@ -27,97 +29,123 @@ def fetch_succeeded() -> Column:
     return F.col("html").isNotNull() & (status < _FIRST_ERROR_STATUS)
 
 
-def with_tables(pages: DataFrame, with_markup: bool = True) -> DataFrame:
-    """Replace ``html`` by ``fetched`` and the page's ``tables``. A failed fetch has no tables.
-
-    Row markup doubles what leaves the Python worker, and only term matches need it.
-    """
+def with_scan(pages: DataFrame, terms: Sequence[str] = CROPS) -> DataFrame:
+    """Replace ``html`` by ``fetched`` and the scanned ``page``. A failed fetch has no tables."""
     html = F.when(fetch_succeeded(), F.col("html"))
-    scanned = {"fetched": fetch_succeeded(), "tables": html_tables(html, with_markup)}
+    scanned = {"fetched": fetch_succeeded(), "page": scan_page(html, terms)}
     return pages.withColumns(scanned).drop("html")
 
 
-def data_cells(row: Column) -> Column:
-    """The texts of a row's td."""
-    texts, header_cols = row["texts"], row["header_cols"]
-    without_headers = F.filter(texts, lambda _, col: ~F.array_contains(header_cols, col))
-    return F.when(F.size(header_cols) == 0, texts).otherwise(without_headers)
+def span_size(span: Column) -> Column:
+    return span["end"] - span["start"]
+
+
+def _items(name: str, span: Column, shape: Callable[[Column], Column] = lambda x: x) -> Column:
+    """The entries of one of the page's lists in a span. ``slice`` would copy the whole list."""
+    entries, starts = F.col("page")[name], F.array_repeat(span["start"], span_size(span))
+    return F.transform(starts, lambda start, step: let(F.get(entries, start + step), shape))
+
 
+def body_spans(table: Column) -> Column:
+    """For each of a table's rows after the first that has data cells, the span of those cells."""
+    rows = _items("rows", table["rows"])["data_cells"]
+    return F.filter(rows, lambda cells, row_idx: (row_idx > 0) & (span_size(cells) > 0))
 
-def table_grid(table: Column) -> Column:
-    """A table as ``headers`` and ``body_rows``: its rows after the first that have data cells."""
-    rows = F.transform(table["rows"], data_cells)
-    body_rows = F.filter(rows, lambda cells, row_idx: (row_idx > 0) & (F.size(cells) > 0))
-    return record(headers=table["headers"], body_rows=body_rows)
 
+@dataclass(frozen=True)
+class PageText:
+    """Cuts texts out of the scanned ``page``. Get one from :func:`reading`."""
 
-def heading(table: Column) -> Column:
-    return F.lower(table["heading"])
+    encoded: Column
 
+    def of(self, span: Column) -> Column:
+        part = self.encoded.substr(span["start"] + 1, span_size(span))
+        return F.btrim(part.cast("string"), F.lit(WHITE_SPACE))
 
-def has_agricultural_heading(table: Column) -> Column:
-    return reduce(or_, (heading(table).contains(word) for word in AGRICULTURAL_HEADING_WORDS))
+    def cell(self, row: Column, col_idx: Column) -> Column:
+        """One cell of one of the :func:`body_spans`; null beyond the row's end."""
+        cell = F.get("page.data_cells", row["start"] + col_idx)
+        return F.when(col_idx < span_size(row), let(cell, self.of))
 
+    def headers(self, table: Column) -> Column:
+        return _items("header_cells", table["header_cells"], self.of)
 
-def term_matches(table: Column) -> Column:
-    """The number of (row, crop) pairs in which the row's markup contains the crop's name."""
+    def has_header(self, table: Column, lowered: str) -> Column:
+        def is_equal(cell: Column) -> Column:
+            return F.lower(self.of(cell)) == lowered
 
-    def crops_in(markup: Column) -> Column:
-        return reduce(add, (markup.contains(crop).cast("int") for crop in CROPS))
+        return F.array_contains(_items("header_cells", table["header_cells"], is_equal), True)
 
-    return total(table["rows"], lambda row: let(F.lower(row["markup"]), crops_in))
+    def grid(self, table: Column) -> Column:
+        """A table as ``headers`` and ``body_rows``."""
+        body_rows = F.transform(body_spans(table), lambda row: _items("data_cells", row, self.of))
+        return record(headers=self.headers(table), body_rows=body_rows)
 
+    def heading(self, table: Column) -> Column:
+        return F.lower(self.of(table["heading"]))
 
-def _word_matches(table: Column) -> Column:
-    def crop_words(row: Column) -> Column:
-        text = F.lower(F.concat_ws("\n", data_cells(row)))
-        return F.size(F.array_distinct(F.regexp_extract_all(text, F.lit(_CROP_WORD), 1)))
 
-    return total(table["rows"], crop_words)
+def reading(body: Callable[[PageText], Column]) -> Column:
+    """The expression that ``body`` builds from the page's text, which is fetched only once."""
+    return let(F.col("page.text"), lambda encoded: body(PageText(encoded)))
 
 
-def _each_table(pages: DataFrame, with_markup: bool = False) -> DataFrame:
-    tables = F.posexplode("tables").alias("table_idx", "table")
-    return with_tables(pages, with_markup).select("page_id", tables)
+def is_agricultural(heading: Column) -> Column:
+    return reduce(or_, (heading.contains(word) for word in AGRICULTURAL_HEADING_WORDS))
+
+
+def _each_table(
+    scanned: DataFrame, name: str, describe: Callable[[PageText, Column], Column]
+) -> DataFrame:
+    """``page_id``, ``table_idx`` and, as column ``name``, what ``describe`` makes of the table."""
+    described = reading(lambda text: F.transform("page.tables", lambda t: describe(text, t)))
+    return scanned.select("page_id", F.posexplode(described).alias("table_idx", name))
 
 
 def list_cells(pages: DataFrame) -> DataFrame:
     """One row per td or th, with its place and its plain text."""
-    rows = _each_table(pages).select(
-        "page_id", "table_idx", F.posexplode("table.rows").alias("row_idx", "row")
-    )
-    cells = rows.select("*", F.posexplode("row.texts").alias("col_idx", "cell_text"))
-    tag = F.when(F.array_contains("row.header_cols", F.col("col_idx")), "th").otherwise("td")
-    return cells.select("page_id", "table_idx", "row_idx", "col_idx", tag.alias("tag"), "cell_text")
+
+    def cells_of(text: PageText, row: Column) -> Column:
+        def tagged(name: str, tag: str) -> Column:
+            def shape(cell: Column) -> Column:
+                return record(tag_no=cell["tag_no"], tag=F.lit(tag), cell_text=text.of(cell))
+
+            return _items(name, row[name], shape)
+
+        return F.sort_array(F.concat(tagged("header_cells", "th"), tagged("data_cells", "td")))
+
+    def rows_of(text: PageText, table: Column) -> Column:
+        return _items("rows", table["rows"], lambda row: cells_of(text, row))
+
+    table = ["page_id", "table_idx"]
+    tables = _each_table(with_scan(pages, terms=()), "rows", rows_of)
+    rows = tables.select(*table, F.posexplode("rows").alias("row_idx", "cells"))
+    cells = rows.select(*table, "row_idx", F.posexplode("cells").alias("col_idx", "cell"))
+    return cells.select(*table, "row_idx", "col_idx", "cell.tag", "cell.cell_text")
 
 
 def list_grids(pages: DataFrame) -> DataFrame:
     """One row per table, as headers and ragged body rows."""
-    tables = _each_table(pages).withColumn("grid", table_grid(F.col("table")))
+    tables = _each_table(with_scan(pages, terms=()), "grid", PageText.grid)
     grids = tables.select("page_id", "table_idx", "grid.*")
     return grids.withColumn("max_cells", widest_row(F.col("body_rows")))
 
 
 def list_headings(pages: DataFrame) -> DataFrame:
     """One row per table, with the nearest heading before it."""
-    table = F.col("table")
-    return _each_table(pages).select(
-        "page_id",
-        "table_idx",
-        heading(table).alias("heading"),
-        has_agricultural_heading(table).alias("agricultural_heading"),
-    )
+    headings = _each_table(with_scan(pages, terms=()), "heading", PageText.heading)
+    return headings.withColumn("agricultural_heading", is_agricultural(F.col("heading")))
 
 
 def list_term_matches(pages: DataFrame) -> DataFrame:
     """One row per table, with its crop matches in the markup and as whole words in its cells."""
-    table = F.col("table")
-    return _each_table(pages, with_markup=True).select(
+    tables = with_scan(pages).select("page_id", F.posexplode("page.tables").alias("table_idx", "t"))
+    return tables.select(
         "page_id",
         "table_idx",
-        F.size(table["rows"]).cast("long").alias("n_rows"),
-        term_matches(table).alias("n_matches"),
-        _word_matches(table).alias("word_matches"),
+        span_size(F.col("t.rows")).cast("long").alias("n_rows"),
+        F.col("t.terms_in_markup").alias("n_matches"),
+        F.col("t.terms_as_words").alias("word_matches"),
     )
 
 

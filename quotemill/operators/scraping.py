@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from quotemill.functions.arrays import count_where, let, once, record
 from quotemill.functions.commodities import is_crop
 from quotemill.functions.times import SECOND, slot_start
-from quotemill.operators.grids import MIN_CROP_ROWS, clean_grid, commodity_cells, fits_header
-from quotemill.operators.page_tables import table_grid, with_tables
+from quotemill.operators.grids import MIN_CROP_ROWS, clean_grid, commodity_column
+from quotemill.operators.page_tables import PageText, body_spans, reading, span_size, with_scan
 from quotemill.operators.statistics import summarize
 from quotemill.operators.table_choice import best_matching, first_fitting
 from quotemill.operators.timelines import Timeline, running_count
@@ -27,49 +27,65 @@ def is_accepted() -> Column:
     return F.col("outcome") == "accepted"
 
 
-def _picked_grid(tables: Column, pick: Column) -> Column:
-    return let(
-        F.get(tables, pick["table_idx"]), lambda table: F.when(table.isNotNull(), table_grid(table))
-    )
+def _body_width(table: Column) -> Column:
+    return F.zeroifnull(F.array_max(F.transform(body_spans(table), span_size)))
+
+
+def _verdict(text: PageText, table: Column, outcome: Column, crop_rows: Column) -> Column:
+    """Tables are judged by their offsets, and only an accepted one is cut out of the page."""
+
+    def with_grid(outcome: Column) -> Column:
+        grid = F.when(outcome == "accepted", text.grid(table))
+        return record(outcome=outcome, agricultural_rows=crop_rows, grid=grid)
 
+    return let(outcome, with_grid)
 
-def _strict_verdict(tables: Column) -> Column:
-    def verdict(grid: Column, crop_rows: Column) -> Column:
+
+def _strict_verdict(text: PageText) -> Column:
+    def count_crops(table: Column) -> Column:
+        blank_row = F.array_repeat(F.lit(""), _body_width(table))
+        outline = record(headers=text.headers(table), body_rows=F.array(blank_row))
+        return let(
+            let(outline, commodity_column),
+            lambda col: count_where(body_spans(table), lambda row: is_crop(text.cell(row, col))),
+        )
+
+    def judge(table: Column, crop_rows: Column) -> Column:
         outcome = (
-            F.when(grid.isNull(), "few_matches")
-            .when(F.size(grid["body_rows"]) == 0, "empty_table")
-            .when(crop_rows < MIN_CROP_ROWS, "few_agricultural")
-            .otherwise("accepted")
+            F.when(table.isNull(), "few_matches")
+            .when(crop_rows >= MIN_CROP_ROWS, "accepted")
+            .when(_body_width(table) == 0, "empty_table")
+            .otherwise("few_agricultural")
         )
-        return record(outcome=outcome, agricultural_rows=crop_rows, grid=grid)
+        return _verdict(text, table, outcome, crop_rows)
 
-    def check(grid: Column) -> Column:
-        crop_rows = F.when(grid.isNotNull(), count_where(commodity_cells(grid), is_crop))
-        return let(crop_rows, lambda crop_rows: verdict(grid, crop_rows))
+    def check(table: Column) -> Column:
+        return let(F.when(table.isNotNull(), count_crops(table)), lambda n: judge(table, n))
 
-    return let(_picked_grid(tables, best_matching(tables)), check)
+    return let(F.get("page.tables", best_matching(text)["table_idx"]), check)
 
 
-def _lenient_verdict(tables: Column) -> Column:
-    def check(grid: Column) -> Column:
+def _lenient_verdict(text: PageText) -> Column:
+    def check(table: Column) -> Column:
+        fits_header = _body_width(table).isin(F.lit(0), span_size(table["header_cells"]))
         outcome = (
-            F.when(grid.isNull(), "no_fitting_table")
-            .when(~fits_header(grid), "header_mismatch")
-            .otherwise("accepted")
+            F.when(table.isNull(), "no_fitting_table")
+            .when(fits_header, "accepted")
+            .otherwise("header_mismatch")
         )
-        return record(outcome=outcome, agricultural_rows=F.lit(None).cast("long"), grid=grid)
+        return _verdict(text, table, outcome, F.lit(None).cast("long"))
 
-    return let(_picked_grid(tables, first_fitting(tables)), check)
+    return let(F.get("page.tables", first_fitting(text)["table_idx"]), check)
 
 
 _VERDICTS = {NULL_KEEP: _strict_verdict, ZERO_FILL: _lenient_verdict}
 
 
 def judge_pages(pages: DataFrame, rules: Rules = NULL_KEEP) -> DataFrame:
-    """One row per page with the chosen ``grid`` and an ``outcome``: 'accepted' or why it is not."""
-    tables, verdict = F.col("tables"), F.col("verdict")
-    judged = with_tables(pages, with_markup=rules is not ZERO_FILL).withColumn(
-        "verdict", once(rules.apply(lambda profile: _VERDICTS[profile](tables)))
+    """One row per page with an ``outcome``, 'accepted' or why not, and an accepted ``grid``."""
+    tables, verdict = F.col("page.tables"), F.col("verdict")
+    judged = with_scan(pages).withColumn(
+        "verdict", once(rules.apply(lambda profile: reading(_VERDICTS[profile])))
     )
     outcome = (
         F.when(~F.col("fetched"), "fetch_failed")

@@ -1,40 +1,23 @@
 """Choosing the one table of a page that holds its quotes."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import let, once, record
-from quotemill.functions.commodities import CROPS
-from quotemill.operators.page_tables import (
-    data_cells,
-    has_agricultural_heading,
-    heading,
-    term_matches,
-    with_tables,
-)
+from quotemill.operators.page_tables import PageText, is_agricultural, reading, with_scan
 
 # The strict rule refuses a table with fewer term matches than this.
 MIN_TERM_MATCHES = 2
 
 
-def first_fitting(tables: Column) -> Column:
+def first_fitting(text: PageText) -> Column:
     """The lenient pick, a struct of ``table_idx`` and ``chosen_by``, or null.
 
     It is the first table with a crop anywhere in a data cell, else the first with a price header.
     """
-
-    def mentions_crop(row: Column) -> Column:
-        return let(
-            F.lower(F.concat_ws("\n", data_cells(row))),
-            lambda text: reduce(or_, (text.contains(crop) for crop in CROPS)),
-        )
-
     tests = {
-        "term": lambda table: F.exists(table["rows"], mentions_crop),
-        "price_header": lambda table: F.exists(table["headers"], lambda h: F.lower(h) == "price"),
+        "term": lambda table: table["terms_in_cells"] > 0,
+        "price_header": lambda table: text.has_header(table, "price"),
     }
 
     def first_by(reason: str) -> Column:
@@ -42,12 +25,12 @@ def first_fitting(tables: Column) -> Column:
             pick = record(table_idx=table_idx, chosen_by=F.lit(reason))
             return F.when(tests[reason](table), pick)
 
-        return F.array_min(F.transform(tables, candidate))
+        return F.array_min(F.transform("page.tables", candidate))
 
     return F.coalesce(*map(first_by, tests))
 
 
-def best_matching(tables: Column) -> Column:
+def best_matching(text: PageText) -> Column:
     """The strict pick, a struct of ``table_idx``, ``n_matches``, ``agricultural_heading``, or null.
 
     A table with an agricultural heading and any match rules out all tables before it. Of those
@@ -56,10 +39,10 @@ def best_matching(tables: Column) -> Column:
 
     def score(table: Column, table_idx: Column) -> Column:
         return record(
-            n_matches=term_matches(table),
+            n_matches=table["terms_in_markup"],
             earliness=-table_idx,
             table_idx=table_idx,
-            agricultural_heading=has_agricultural_heading(table),
+            agricultural_heading=let(text.heading(table), is_agricultural),
         )
 
     def winner(scores: Column) -> Column:
@@ -68,19 +51,18 @@ def best_matching(tables: Column) -> Column:
         contenders = F.slice(scores, start + 1, F.size(scores))
         return F.array_max(F.filter(contenders, lambda s: s["n_matches"] >= MIN_TERM_MATCHES))
 
-    return let(F.transform(tables, score), winner)
+    return let(F.transform("page.tables", score), winner)
 
 
 def first_choices(pages: DataFrame) -> DataFrame:
     """The lenient pick of every page that has one."""
-    scanned = with_tables(pages, with_markup=False)
-    return _picks(scanned, first_fitting(F.col("tables")), "table_idx", "chosen_by")
+    return _picks(with_scan(pages), reading(first_fitting), "table_idx", "chosen_by")
 
 
 def best_choices(pages: DataFrame) -> DataFrame:
     """The strict pick of every page that has one."""
     fields = ("table_idx", "n_matches", "agricultural_heading")
-    return _picks(with_tables(pages), best_matching(F.col("tables")), *fields)
+    return _picks(with_scan(pages), reading(best_matching), *fields)
 
 
 def _picks(scanned: DataFrame, pick: Column, *fields: str) -> DataFrame:
@@ -90,11 +72,11 @@ def _picks(scanned: DataFrame, pick: Column, *fields: str) -> DataFrame:
 
 def differing_choices(pages: DataFrame) -> DataFrame:
     """The pages on which the lenient and the strict rule don't pick the same table."""
-    tables, first, best = map(F.col, ("tables", "first_idx", "best_idx"))
+    tables, first, best = map(F.col, ("page.tables", "first_idx", "best_idx"))
     picks = (
-        with_tables(pages)
-        .withColumn("first_idx", once(first_fitting(tables)["table_idx"]))
-        .withColumn("best_idx", once(best_matching(tables)["table_idx"]))
+        with_scan(pages)
+        .withColumn("first_idx", once(reading(first_fitting)["table_idx"]))
+        .withColumn("best_idx", once(reading(best_matching)["table_idx"]))
     )
     difference = (
         F.when(best.isNull(), "only_first")
@@ -107,6 +89,6 @@ def differing_choices(pages: DataFrame) -> DataFrame:
         first,
         best,
         difference.alias("difference"),
-        heading(F.get(tables, first)).alias("first_heading"),
-        heading(F.get(tables, best)).alias("best_heading"),
+        reading(lambda text: text.heading(F.get(tables, first))).alias("first_heading"),
+        reading(lambda text: text.heading(F.get(tables, best))).alias("best_heading"),
     )

@@ -1,16 +1,42 @@
 """Table extraction and choice, against a tree built by the standard library's HTML parser."""
 
+import random
 import re
+from datetime import datetime
 from itertools import groupby
 
 import pytest
-from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from quotemill.functions.html import count_tables, scan_tables
-from quotemill.plans import pages
+from quotemill.functions.html import count_tables, scan_page
+from quotemill.plans import pages, scraping, streams
 from tests.brute_force import CROPS, Page, strict_run
-from tests.support import assert_same_rows, pick, table_rows
+from tests.support import assert_same_rows, pick, rows_of, table_rows, write_tables
+
+FRAGMENTS = [
+    *(f"<{slash}{name}>" for name in ("table", "tr", "td", "TH", "h2", "b") for slash in ("", "/")),
+    *("<td/>", "<td a='>'>", "<br>", "<!--<tr>-->", "<script><td></script>", "x", " ", "&amp;"),
+    *("Corn", "co", "rn", "é", "Price", "<i title=wheat>", "ri&#99;e", "soft", "&nbsp;"),
+]
+
+
+def landed(*bodies):
+    page = {"fetched_at": datetime(2026, 1, 2), "http_status": 200}
+    return [{**page, "page_id": n, "source_id": n, "html": html} for n, html in enumerate(bodies)]
+
+
+@pytest.fixture(scope="module")
+def soup_dir(tmp_path_factory):
+    rng = random.Random(0)
+    soups = ["".join(rng.choices(FRAGMENTS, k=rng.randint(15, 60))) for _ in range(1000)]
+    raw_pages = landed(*(f"<table><tr>{soup}" for soup in soups))
+    return write_tables(tmp_path_factory.mktemp("soup"), raw_pages=raw_pages)
+
+
+@pytest.fixture(params=["sample", "awkward", "empty", "soup"])
+def data_dir(request):
+    """The usual tables, and pages of made-up tag soup."""
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 def each_table(data_dir):
@@ -160,26 +186,34 @@ BROKEN_MARKUP = {
 }
 
 
-@pytest.mark.parametrize(("html", "expected"), BROKEN_MARKUP.items())
-def test_broken_markup(html, expected):
-    assert [[texts for _, texts, _ in rows] for _, _, rows in scan_tables(html)] == expected
+def test_broken_markup(spark):
+    def texts(page, row):
+        cells = page.data_cells[slice(*row.data_cells)]
+        return [page.text[cell.start : cell.end].decode().strip() for cell in cells]
 
+    markup = spark.createDataFrame([(html,) for html in BROKEN_MARKUP], "html string")
+    for html, page in markup.select("html", scan_page(F.col("html"))).collect():
+        found = [[texts(page, row) for row in page.rows[slice(*t.rows)]] for t in page.tables]
+        assert found == BROKEN_MARKUP[html]
 
-FRAGMENTS = [
-    *(f"<{slash}{name}>" for name in ("table", "tr", "td", "TH", "h2", "b") for slash in ("", "/")),
-    *("<td/>", "<td a='>'>", "<br>", "<!--<tr>-->", "<script><td></script>", "x", " ", "&amp;"),
-]
 
+def test_a_long_page_without_end_tags_stops_nothing(spark, tmp_path):
+    header = "<tr><th>Name</th><th>Price</th>" + "<th>More</th>" * 6 + "</tr>"
+    unclosed = "<h2>Softs</h2><table>" + header + ("<tr><td>Corn" + "<td>1,204.50" * 7) * 2000
+    rows = (f"<tr><td>{crop}</td>{'<td>2</td>' * 7}</tr>" for crop in ("Corn", "Rice"))
+    data_dir = write_tables(tmp_path, raw_pages=landed(unclosed, f"<table>{header}{''.join(rows)}"))
 
-@settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(strategies.lists(strategies.sampled_from(FRAGMENTS), min_size=15, max_size=60))
-def test_any_tag_soup_scans_like_the_tree(fragments):
-    html = "<table><tr>" + "".join(fragments)
-    scanned = [(h, headers, [row[1] for row in rows]) for h, headers, rows in scan_tables(html)]
-    assert scanned == [
-        (t.heading, t.headers, [[cell.text for cell in row.find("td", "th")] for row in t.rows])
-        for t in Page(html).tables
-    ]
+    def answer(query):
+        return tuple(query(spark, data_dir).where("page_id = 0").first())[1:]
+
+    assert answer(pages.table_headings) == (0, "softs", True)
+    assert answer(pages.table_term_matches) == (0, 2001, 2001, 2000)
+    assert answer(pages.choose_table_first) == (0, "term")
+    assert answer(pages.choose_table_best) == (0, 2001, True)
+    # Each first cell holds all the text after it, so none equals a crop, and no row fits the header.
+    assert answer(pages.page_outcomes) == (0, "few_agricultural", 1, 0)
+    for job in (scraping.scrape_job_zero_fill, streams.recurring_service_null_keep):
+        assert [quote["page_id"] for quote in rows_of(job(spark, data_dir))] == [1, 1]
 
 
 def test_tables_are_counted_as_they_are_scanned(spark):
