@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import percent_to_fraction
 from quotemill.functions.times import read_stamp
 from quotemill.operators.group_sizes import by_group_size, large_groups
-from quotemill.operators.joins import as_lookup, skew_join
+from quotemill.operators.joins import attach, skew_join
 from quotemill.profiles import BY_SETTINGS, NULL_KEEP, PROFILES, ZERO_FILL, Rules
 
 RUN = ("source_id", "run_at")
@@ -27,10 +27,10 @@ def run_date() -> Column:
 
 def with_rule_profile(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Add each row's ``rule_profile``: lenient where its source asks for that, else strict."""
-    profiles = sources.select("source_id", "rule_profile")
-    lenient = as_lookup(profiles.where(F.col("rule_profile") == ZERO_FILL.name))
-    joined = skew_join(rows, lenient, ["source_id"], "left")
-    return joined.fillna({"rule_profile": NULL_KEEP.name})
+    lenient = sources.where(F.col("rule_profile") == ZERO_FILL.name)
+    flagged = attach(rows, lenient.select("source_id", F.lit(True).alias("rule_profile")), "source_id")
+    profile = F.when(F.col("rule_profile"), ZERO_FILL.name).otherwise(NULL_KEEP.name)
+    return flagged.withColumn("rule_profile", profile)
 
 
 def type_quotes(raw: DataFrame, rules: Rules) -> DataFrame:

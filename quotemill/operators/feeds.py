@@ -8,10 +8,11 @@ from quotemill.functions.commodities import is_crop
 from quotemill.functions.numbers import percent_label
 from quotemill.functions.times import SECOND, whole_units
 from quotemill.operators.cleaning import PLAIN_TEXTS, RUN, has_commodity
-from quotemill.operators.filters import crops_or_all, matching_or_all_of_runs
+from quotemill.operators.filters import crops_or_all, matching_or_all, matching_or_all_of_runs
 from quotemill.operators.joins import skew_join
 from quotemill.operators.timelines import Timeline, running_max
 from quotemill.profiles import NULL_KEEP, Profile
+from quotemill.workspace import materialize
 
 PAGE_SIZE = 10
 
@@ -34,7 +35,7 @@ def price_bars(stored: DataFrame) -> DataFrame:
     bars = stored.groupBy(*bar).agg(
         F.min("row_idx").alias("row_idx"), F.sum("price").alias("bar_total")
     )
-    shown_bars = crops_or_all(bars).drop("row_idx")
+    shown_bars = crops_or_all(materialize(bars, "price-bars")).drop("row_idx")
     return skew_join(stored, shown_bars, bar).select(
         "source_id",
         "row_idx",
@@ -49,7 +50,7 @@ def price_bars(stored: DataFrame) -> DataFrame:
 def change_bars(stored: DataFrame, profile: Profile = NULL_KEEP) -> DataFrame:
     """The rows of each change chart, coloured by direction and labelled in percent."""
     change = F.col("change_frac")
-    return crops_or_all(stored).select(
+    return matching_or_all(stored, ["source_id"], is_crop("commodity")).select(
         "source_id",
         "row_idx",
         "commodity",
@@ -107,8 +108,9 @@ def replay_requests(requests: DataFrame, raw: DataFrame) -> DataFrame:
     runs = raw.where(has_commodity()).select(*RUN).distinct()
 
     # An as-of join: runs and requests share one timeline, on which a run, having no request id,
-    # sorts ahead of a request made at the same instant.
-    events = requests.unionByName(
+    # sorts ahead of a request made at the same instant. Requests without a source pass it by.
+    has_source = F.col("source_id").isNotNull()
+    events = requests.where(has_source).unionByName(
         runs.withColumn("requested_at", F.col("run_at")), allowMissingColumns=True
     )
     served = (
@@ -117,7 +119,8 @@ def replay_requests(requests: DataFrame, raw: DataFrame) -> DataFrame:
         .dropna(subset="request_id")
     )
     pages = matching_or_all_of_runs(raw, is_crop("commodity"), _page_summaries)
-    return skew_join(served, pages, ["source_id", "served_run_at", "page_no"], "left").select(
+    answered = skew_join(served, pages, ["source_id", "served_run_at", "page_no"], "left")
+    return answered.unionByName(requests.where(~has_source), allowMissingColumns=True).select(
         "request_id",
         "served_run_at",
         whole_units(F.col("requested_at") - F.col("served_run_at"), SECOND).alias("age_seconds"),

@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from quotemill.functions.commodities import commodity_name, is_crop
 from quotemill.functions.text import fold
 from quotemill.operators.cleaning import ROW, RUN, clean_quotes, has_commodity, per_run
-from quotemill.operators.joins import as_lookup, skew_join
+from quotemill.operators.joins import as_lookup, attach, skew_join
 
 _ROWS_PER_BLOCK_BITS = 10
 _ANCHOR_LENGTH = 4
 
 
 def matching_or_all(rows: DataFrame, board: Sequence[str], matches: Column) -> DataFrame:
-    """Each board's matching rows, or all its rows, marked ``is_fallback``, if none matches.
+    """Each board's matching rows, or all its rows, marked ``is_fallback``, if none matches."""
+    boards = rows.groupBy(*board).agg((~F.bool_or(matches)).alias("is_fallback"))
+    return skew_join(rows, boards, board).where(matches | F.col("is_fallback"))
 
-    ``position`` numbers the kept rows of a board from 0 in ``row_idx`` order. Boards are cut into
-    blocks of 1,024 row numbers, and only the blocks' counts meet in one task.
+
+def numbered_matching_or_all(rows: DataFrame, board: Sequence[str], matches: Column) -> DataFrame:
+    """Like :func:`matching_or_all`, with each kept row's ``position``, from 0 in board order.
+
+    Boards are cut into blocks of 1,024 row numbers, and only the blocks' counts meet in one task.
     """
     in_block = [*board, "_block"]
     blocked = rows.withColumns(
@@ -42,7 +47,7 @@ def matching_or_all(rows: DataFrame, board: Sequence[str], matches: Column) -> D
 def matching_or_all_of_runs(
     raw: DataFrame, matches: Column, then: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Clean each run strictly, narrow it like :func:`matching_or_all`, and pass it to ``then``."""
+    """Clean each run strictly, narrow and number its rows, and pass them to ``then``."""
 
     def in_one_task(quotes: DataFrame) -> DataFrame:
         run = Window.partitionBy(*RUN).orderBy("row_idx")
@@ -57,13 +62,13 @@ def matching_or_all_of_runs(
     return per_run(
         raw,
         lambda rows: then(in_one_task(clean_quotes(rows))),
-        lambda rows: then(matching_or_all(clean_quotes(rows), RUN, matches)),
+        lambda rows: then(numbered_matching_or_all(clean_quotes(rows), RUN, matches)),
     )
 
 
 def crops_or_all(stored: DataFrame) -> DataFrame:
     """The rows that each source's dashboard shows: those whose whole cell is a crop, else all."""
-    return matching_or_all(stored, ["source_id"], is_crop("commodity"))
+    return numbered_matching_or_all(stored, ["source_id"], is_crop("commodity"))
 
 
 def crops_by_name(raw: DataFrame) -> DataFrame:
@@ -82,8 +87,7 @@ def tidy_terms(watch_terms: DataFrame) -> DataFrame:
 def by_watchlist(stored: DataFrame, sources: DataFrame, watch_terms: DataFrame) -> DataFrame:
     """Each snapshot narrowed to its source's own list of names, or to the crops if it has none."""
     watched = as_lookup(tidy_terms(watch_terms).withColumn("is_watched", F.lit(True)))
-    lists = as_lookup(sources.select("source_id", "list_id").dropna())
-    listed = skew_join(stored, lists, ["source_id"], "left")
+    listed = attach(stored, sources.select("source_id", "list_id").dropna(), "source_id")
     named = listed.withColumn("term", commodity_name("commodity"))
     rows = skew_join(named, watched, ["list_id", "term"], "left")
     matches = F.when(F.col("list_id").isNull(), is_crop("term")).otherwise(

@@ -41,13 +41,18 @@ def _suited_role(name: str, profile: Profile) -> str | None:
 
 
 def clean_table(
-    table: DataFrame, profile: Profile, clock: Column, in_percent: bool = True
+    table: DataFrame,
+    profile: Profile,
+    clock: Column,
+    in_percent: bool = True,
+    order: str | None = None,
 ) -> DataFrame:
     """The table's distinct rows with typed ``commodity``, ``price`` and ``change`` columns.
 
     Other columns keep their place, and one named ``timestamp`` becomes a time, for which ``clock``
     may stand in. Numeric columns are taken as they are and not through their text, in which an
     exponent would be misread. Pass ``in_percent=False`` if changes are fractions already.
+    Of rows that differ only in the column ``order``, the first in that order is kept.
     """
     named = table.toDF(*name_columns(table.columns, profile))
     absent = [role for role in profile.role_words if role not in named.columns]
@@ -55,7 +60,7 @@ def clean_table(
     readers = {"price": profile.read_price, "change": profile.read_percent, "timestamp": read_stamp}
     cells = {}
     for field in named.schema:
-        cell = F.col("`" + field.name.replace("`", "``") + "`")
+        cell = _column(field.name)
         if field.name == "commodity" or isinstance(field.dataType, StringType):
             cell = profile.fill(cell.cast("string"))
             cell = readers[field.name](cell) if field.name in readers else cell
@@ -71,4 +76,12 @@ def clean_table(
     }
     if "timestamp" in cells:
         settled["timestamp"] = profile.settle_time(F.col("timestamp").cast("timestamp_ntz"), clock)
-    return named.select(*cells.values()).withColumns(settled).where(has_commodity()).distinct()
+    rows = named.select(*cells.values()).withColumns(settled).where(has_commodity())
+    if order is None:
+        return rows.distinct()
+    equal_rows = rows.groupBy(*(_column(name) for name in rows.columns if name != order))
+    return equal_rows.agg(F.min(order).alias(order)).select(*map(_column, rows.columns))
+
+
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")

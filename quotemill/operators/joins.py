@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_HOT_KEYS = 1000
 
 
 def skew_join(
@@ -29,15 +30,36 @@ def skew_join(
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, as the small side of later joins.
 
-    They are broadcast if their size, measured as JSON, allows it, and are shuffled otherwise.
+    They are broadcast if their measured size allows it, and are shuffled otherwise.
     """
     return as_lookup_or_none(rows) or rows.limit(0)
 
 
 def as_lookup_or_none(rows: DataFrame) -> DataFrame | None:
     """Like :func:`as_lookup`, but None if there are no rows."""
-    saved = checkpoint(rows)
-    size = saved.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    if size is None:
+    saved, size = _measured(rows)
+    if not size:
         return None
     return F.broadcast(saved) if size <= MAX_BROADCAST_BYTES else saved.hint("merge")
+
+
+def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join a lookup that has one row per ``key``, without gathering a busy key's rows.
+
+    A lookup that is too large to broadcast is split. Its rows for the ``MAX_HOT_KEYS`` busiest keys
+    are broadcast all the same, and only the rows of all other keys are shuffled.
+    """
+    saved, size = _measured(lookup)
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(saved), key, "left")
+    busiest = rows.groupBy(key).count().dropna().orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
+    is_hot = F.col(key).isin([row[key] for row in busiest.collect()]).eqNullSafe(True)
+    in_place = rows.where(is_hot).join(F.broadcast(saved.where(is_hot)), key, "left")
+    return in_place.union(skew_join(rows.where(~is_hot), saved.hint("merge"), [key], "left"))
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, computed now, and their bytes: eight for each value, and the length of each text."""
+    saved = checkpoint(rows)
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    return saved, saved.agg(F.sum(sum(texts, F.lit(8 * len(rows.columns))))).first()[0] or 0

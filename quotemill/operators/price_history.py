@@ -14,18 +14,20 @@ from quotemill.functions.times import (
     slot_number,
 )
 from quotemill.operators.cleaning import RUN, run_date
-from quotemill.operators.ticks import SERIES, priced_rows, to_ticks
+from quotemill.operators.ticks import SERIES
 from quotemill.operators.timelines import Lag, Timeline
+from quotemill.workspace import materialize
 
 MIN_TREND_TICKS = 3
 
 _BLOCKS_PER_WINDOW = 144
 
 
-def changes_between_runs(raw: DataFrame) -> DataFrame:
+def changes_between_runs(ticks: DataFrame) -> DataFrame:
     """The commodities that each run added, removed or repriced against its source's run before."""
+    ticks = materialize(ticks, "ticks")
     pairs = Timeline(["source_id"], "run_at").with_lags(
-        priced_rows(raw).select(*RUN).distinct(), previous_run_at=Lag("run_at")
+        ticks.select(*RUN).distinct(), previous_run_at=Lag("run_at")
     )
     sides = pairs.dropna(subset="previous_run_at").withColumn(
         "tick_at", F.explode(F.array("previous_run_at", "run_at"))
@@ -35,8 +37,7 @@ def changes_between_runs(raw: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("tick_at") == F.col(run), F.col("price")))
 
     prices = (
-        to_ticks(raw)
-        .withColumnRenamed("run_at", "tick_at")
+        ticks.withColumnRenamed("run_at", "tick_at")
         .join(sides.hint("merge"), ["source_id", "tick_at"])
         .groupBy(*RUN, "commodity", "previous_run_at")
         .agg(price_at("previous_run_at").alias("old_price"), price_at("run_at").alias("new_price"))
@@ -114,7 +115,7 @@ def rolling_statistics(ticks: DataFrame, span: timedelta = DAY) -> DataFrame:
     block_micros, remainder = divmod(span // MICROSECOND, _BLOCKS_PER_WINDOW)
     if remainder or block_micros <= 0:
         raise ValueError(f"the span must divide into {_BLOCKS_PER_WINDOW} equal blocks: {span}")
-    placed = ticks.withColumns(
+    placed = materialize(ticks, "ticks").withColumns(
         {
             "block": slot_number(F.col("run_at"), block_micros * MICROSECOND),
             "offset": F.pmod(slot_number(F.col("run_at"), MICROSECOND), F.lit(block_micros)),

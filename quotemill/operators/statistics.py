@@ -57,7 +57,7 @@ def as_labelled_rows(statistics: DataFrame) -> DataFrame:
 def summarize_by_profile(raw: DataFrame) -> DataFrame:
     """The six statistics of all rows under each profile: always one row per profile."""
     profiles = _one_row_each(raw, "rule_profile", PROFILES)
-    quotes = per_run(raw, clean_both_ways).unionByName(profiles, allowMissingColumns=True)
+    quotes = clean_both_ways(raw).unionByName(profiles, allowMissingColumns=True)
     return summarize(quotes, ["rule_profile"])
 
 

@@ -13,21 +13,20 @@ from quotemill.sources.tables import read_table
 
 def clean_quotes_null_keep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed quotes by the strict rules: bad prices are null, changes clipped, repeats gone."""
-    raw = read_table(spark, data_dir, "raw_quotes")
-    return per_run(raw, lambda rows: clean_quotes(rows, NULL_KEEP))
+    return clean_quotes(read_table(spark, data_dir, "raw_quotes"), NULL_KEEP)
 
 
 def clean_quotes_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed quotes by the lenient rules: gaps are zero, nothing is clipped, repeats are gone."""
-    raw = read_table(spark, data_dir, "raw_quotes")
-    return per_run(raw, lambda rows: clean_quotes(rows, ZERO_FILL))
+    return clean_quotes(read_table(spark, data_dir, "raw_quotes"), ZERO_FILL)
 
 
 def reclean_stored_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table, which both profiles wrote to, brought under the strict rules."""
-    stored = read_table(spark, data_dir, "stored_quotes").drop("row_idx")
+    stored = read_table(spark, data_dir, "stored_quotes")
     table = stored.withColumnRenamed("quoted_at", "timestamp")
-    return clean_table(table, NULL_KEEP, clock=F.col("run_at"), in_percent=False)
+    cleaned = clean_table(table, NULL_KEEP, F.col("run_at"), in_percent=False, order="row_idx")
+    return cleaned.toDF(*stored.columns)
 
 
 def commodity_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

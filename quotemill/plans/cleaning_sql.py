@@ -7,10 +7,12 @@ CLEAN_QUOTES_NULL_KEEP = f"SELECT * FROM {sql.STRICT_QUOTES}"
 CLEAN_QUOTES_ZERO_FILL = f"SELECT * FROM {sql.LENIENT_QUOTES}"
 
 RECLEAN_STORED_QUOTES = f"""
-SELECT DISTINCT source_id, run_at, commodity, CASE WHEN price > 0 THEN price END AS price,
-    greatest(-1, least(1, coalesce(change_frac, 0))) AS change,
-    coalesce(quoted_at, run_at) AS "timestamp", {sql.TEXTS}
-FROM stored_quotes"""
+SELECT source_id, run_at, min(row_idx) AS row_idx, commodity,
+    CASE WHEN price > 0 THEN price END AS price,
+    greatest(-1, least(1, coalesce(change_frac, 0))) AS change_frac,
+    coalesce(quoted_at, run_at) AS quoted_at, {sql.TEXTS}
+FROM stored_quotes
+GROUP BY ALL"""
 
 COMMODITY_CATALOG = f"""
 WITH cells AS (

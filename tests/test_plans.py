@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.operators import grids, scraping
+from quotemill.operators.cleaning import with_rule_profile
 from quotemill.operators.dashboards import file_dashboards
 from quotemill.operators.joins import as_lookup, skew_join
 from quotemill.operators.latest import latest_per_source
@@ -52,6 +53,32 @@ def test_work_on_small_runs_takes_one_shuffle(spark, awkward_dir, final_plan, qu
     assert final_plan(query(spark, awkward_dir)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("query", [cleaning.clean_quotes_null_keep, cleaning.clean_quotes_zero_fill])
+def test_cleaning_is_one_scan_and_one_shuffle_and_starts_no_job(spark, awkward_dir, final_plan, query):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    n_jobs = scheduler.numTotalJobs()
+    result = query(spark, awkward_dir)
+    assert scheduler.numTotalJobs() == n_jobs
+    plan = final_plan(result)
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("query", [history.rolling_price_statistics, history.run_to_run_changes])
+def test_ticks_are_parsed_once_ahead_of_the_steps_that_share_them(spark, awkward_dir, final_plan, query):
+    assert "price_text" not in final_plan(query(spark, awkward_dir))
+
+
+def test_a_busy_source_is_not_shuffled_to_meet_large_settings(spark, monkeypatch):
+    monkeypatch.setattr("quotemill.operators.joins.MAX_BROADCAST_BYTES", 10)
+    monkeypatch.setattr("quotemill.operators.joins.MAX_HOT_KEYS", 1)
+    source_id = "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 1 THEN id END AS source_id"
+    rows = spark.range(300, numPartitions=6).selectExpr(source_id)
+    sources = spark.range(0, 300, 2).selectExpr("id AS source_id", "'zero_fill' AS rule_profile")
+    ruled = with_rule_profile(rows, sources).withColumn("task", F.spark_partition_id()).collect()
+    assert len(ruled) == 300 and len({row.task for row in ruled if row.source_id == 0}) == 6
+    assert all((row.rule_profile == "zero_fill") == (row.source_id in range(0, 300, 2)) for row in ruled)
+
+
 def test_each_task_keeps_only_its_latest_row_of_a_source(spark, awkward_dir, final_plan):
     files = read_table(spark, awkward_dir, "csv_files")
     before_shuffle = final_plan(latest_per_source(files, "written_at")).split("Exchange")[1]
