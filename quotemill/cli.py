@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 
 from quotemill import plans
 from quotemill.jobs.fetch import land_pages
-from quotemill.operators.dashboards import file_dashboards
+from quotemill.operators.dashboards import file_dashboards, saved_dashboards
 from quotemill.operators.flat_tables import clean_table
-from quotemill.outputs import JDBC_SETTINGS, OUTPUT_DIR_SETTING, PASSWORD_VARIABLE, Outputs
+from quotemill.outputs import (
+    DATABASE_KINDS,
+    DATABASE_SETTING,
+    JDBC_SETTINGS,
+    OUTPUT_DIR_SETTING,
+    PASSWORD_VARIABLE,
+    Outputs,
+)
 from quotemill.profiles import BY_SETTINGS, NULL_KEEP, PROFILES
 from quotemill.session import build_session
+from quotemill.sinks.dashboard_files import DashboardFiles
 from quotemill.sources.csv_folder import read_csv_folder, read_flat_csv
 from quotemill.sources.tables import read_table
 from quotemill.sources.web import Fetcher
@@ -74,8 +82,13 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _dashboards(spark: SparkSession, args: argparse.Namespace) -> None:
-    files = read_csv_folder(spark, args.input)
-    _save(spark, "dashboards", file_dashboards(files, PROFILES[args.profile]))
+    """Files that the scrape job saved are clean already, and only the current ones count."""
+    published = DashboardFiles(spark, args.input)
+    if published.current_folder():
+        dashboards = saved_dashboards(published.read())
+    else:
+        dashboards = file_dashboards(read_csv_folder(spark, args.input), PROFILES[args.profile])
+    _save(spark, "dashboards", dashboards)
 
 
 def _clean_csv(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     folders, database, profile = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     folders.add_argument("--input", required=True, help="the folder to read from")
     folders.add_argument("--output", required=True, help="the folder to save results under")
+    database.add_argument("--database", choices=DATABASE_KINDS, help="where database tables go")
     database.add_argument("--jdbc-url", help=f"the database; its password is ${PASSWORD_VARIABLE}")
     database.add_argument("--jdbc-table")
     database.add_argument("--jdbc-user")
@@ -131,4 +145,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     for option, value in vars(args).items():
         if option.startswith("jdbc_") and value:
             spark.conf.set(JDBC_SETTINGS + option.removeprefix("jdbc_"), value)
+    if getattr(args, "database", None):
+        spark.conf.set(DATABASE_SETTING, args.database)
     args.action(spark, args)

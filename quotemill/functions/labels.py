@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotemill.functions.arrays import distinct_names, let
 from quotemill.functions.times import stamp_text
 from quotemill.profiles import Profile
 
@@ -14,7 +15,7 @@ NOTHING_LEFT_MESSAGE = "Failed to process commodity data. Check logs for details
 NO_CROPS_MESSAGE = "No agricultural commodities found, showing all available data."
 MISSING_VALUE = "-"
 
-# The display table's columns in the order shown: the quote field behind each, and its heading.
+# The columns of the stored table's display, in order: the field behind each, and its heading.
 DISPLAY_LABELS = {
     "commodity": "Commodity",
     "price": "Price",
@@ -28,6 +29,8 @@ DISPLAY_LABELS = {
     "quoted_at": "Timestamp",
 }
 
+_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+
 
 def last_update(time: Column) -> Column:
     """The label that says how recent the data is, also when the time is null."""
@@ -59,3 +62,27 @@ def display_record(quote: Column) -> Column:
         return F.coalesce(text, F.lit(MISSING_VALUE))
 
     return F.struct(*(shown(name).alias(label) for name, label in DISPLAY_LABELS.items()))
+
+
+def column_labels(names: Column) -> Column:
+    """The names with each letter title-cased unless it follows a cased one: ``Prev_Price``."""
+
+    def label(name: Column) -> Column:
+        stretches = F.regexp_extract_all(name, F.lit(f"[{_CASED}]++|[^{_CASED}]++"), 0)
+        return F.array_join(F.transform(stretches, lambda stretch: F.initcap(stretch)), "")
+
+    return F.transform(names, label)
+
+
+def display_cells(fields: Column, labels: Column) -> Column:
+    """One text per label, with a dash for fields that are null, empty or absent."""
+    return F.zip_with(fields, labels, lambda field, _: F.when(field != "", field).otherwise(MISSING_VALUE))
+
+
+def display_table(records: Column, labels: Column) -> Column:
+    """Records of text fields as a JSON array of objects, keyed by the labels."""
+
+    def objects(keys: Column) -> Column:
+        return F.transform(records, lambda fields: F.map_from_arrays(keys, display_cells(fields, keys)))
+
+    return F.to_json(let(distinct_names(labels), objects))

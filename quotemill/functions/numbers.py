@@ -6,6 +6,7 @@ Texts are matched against a pattern before they are cast. A bare cast accepts to
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,3 +59,17 @@ def percent_label(fraction: Column) -> Column:
     """A fraction as a percentage with two decimals, halves rounded away from zero: ``0.42%``."""
     percent = unsigned_zero(F.round(fraction, 4) * 100)
     return F.when(fraction.isNotNull(), F.format_string("%.2f%%", percent))
+
+
+def shortest_texts(numbers: Column) -> Column:
+    """Each double of an array in the fewest digits that identify it: ``12.0``, ``2e-05``, ``-inf``.
+
+    Java before version 19 prints some doubles with a digit too many, so Python does this.
+    """
+
+    @F.arrow_udf("array<string>")
+    def print_numbers(lists: pa.Array) -> pa.Array:
+        texts = [[x if x is None else repr(x) for x in row or ()] for row in lists.to_pylist()]
+        return pa.array(texts, pa.list_(pa.string()))
+
+    return print_numbers(numbers)

@@ -1,11 +1,11 @@
 """The backfill job: clean all past runs into a ``history`` table that is kept by day.
 
-Beside it, ``loaded_days`` records how many input rows each day had when it was loaded.
+Each day is saved with a digest of the rows and rules that it was made from. A day is skipped only
+while that digest stays the same, so a late row, a corrected cell or a change of rules reloads it.
 """
 
 import logging
-import math
-from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,45 +14,47 @@ from pyspark.sql import functions as F
 from quotemill.operators.cleaning import RUN, clean_quotes, run_date, with_rule_profile
 from quotemill.outputs import Outputs
 from quotemill.profiles import BY_SETTINGS
+from quotemill.sinks.versioned import DailyTable
 from quotemill.sources.tables import SCHEMAS
-from quotemill.workspace import checkpoint
-
-MAX_LOADS = 2
+from quotemill.workspace import fresh_folder
 
 _HISTORY_SCHEMA = f"rule_profile string, {SCHEMAS['stored_quotes']}"
 
 _log = logging.getLogger(__name__)
 
 
-def history_rows(raw: DataFrame, sources: DataFrame) -> DataFrame:
-    """Every run cleaned by its source's rules, with the ``rule_profile`` that was applied."""
-    return clean_quotes(with_rule_profile(raw, sources), BY_SETTINGS, with_profile=True)
-
-
-def load_days(raw: DataFrame, sources: DataFrame, outputs: Outputs, days: Sequence[date]) -> None:
-    """Load the runs of the given days, replacing those days of the history and no others."""
-    runs = raw.where(run_date().isin(list(days)))
-    outputs.daily_table("history").replace_days(history_rows(runs, sources), "run_at")
-    _log.info("loaded %d days from %s to %s", len(days), min(days), max(days))
+def history_rows(ruled: DataFrame) -> DataFrame:
+    """Scraped rows that carry their ``rule_profile``, cleaned by it."""
+    return clean_quotes(ruled, BY_SETTINGS, with_profile=True)
 
 
 def backfill(
-    raw: DataFrame, sources: DataFrame, outputs: Outputs, max_loads: int = MAX_LOADS
+    raw: DataFrame, sources: DataFrame, outputs: Outputs, reload: Iterable[date] = ()
 ) -> DataFrame:
-    """Load the days that are new or have gained rows since their last load; return the history.
+    """Load the days whose rows or rules changed, and those to ``reload``; return the history.
 
-    The days are shared out over at most ``max_loads`` loads. Each scans the input once, and is
-    kept if the job stops after it. After a change of rules, reload with :func:`load_days`.
+    One pass sorts the rows of those days into a folder per day. Each day is then cleaned and saved
+    on its own, so a stop loses only the day under way. Days that ``raw`` no longer has are kept.
     """
-    days = checkpoint(raw.groupBy(run_date()).agg(F.count("*").alias("input_rows")))
-    loaded = outputs.table("loaded_days")
-    pending = sorted(day.run_date for day in days.subtract(loaded.read(days.schema)).collect())
-    days_per_load = math.ceil(len(pending) / max_loads)
-    while pending:
-        load_days(raw, sources, outputs, pending[:days_per_load])
-        pending = pending[days_per_load:]
-        loaded.publish(days.where(~F.col("run_date").isin(pending)))
-    return outputs.daily_table("history").read(_HISTORY_SCHEMA)
+    spark, history, forced = outputs.spark, outputs.daily_table("history"), set(reload)
+    ruled = with_rule_profile(raw.drop("landed_at"), sources)
+    digests, loaded = _day_digests(ruled), history.day_labels()
+    if pending := sorted(day for day in digests if day in forced or digests[day] != loaded.get(day)):
+        staged = DailyTable(spark, fresh_folder(spark, "backfill"))
+        staged.replace_days(ruled.where(run_date().isin(pending)), "run_at", pending)
+        for day in pending:
+            quotes = history_rows(staged.read(ruled.schema, [day]))
+            history.replace_days(quotes, "run_at", [day], label=digests[day])
+            _log.info("loaded %s", day)
+    return history.read(_HISTORY_SCHEMA)
+
+
+def _day_digests(rows: DataFrame) -> dict[date, str]:
+    """Per day, the count and the sum of its rows' hashes, which no order of rows changes."""
+    # The hash passes over nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20)")
+    days = rows.groupBy(run_date()).agg(F.concat_ws("/", F.count("*"), F.sum(row_hash)))
+    return {day: digest for day, digest in days.collect()}
 
 
 def describe_history(quotes: DataFrame) -> DataFrame:

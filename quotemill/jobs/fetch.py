@@ -1,15 +1,66 @@
-"""The fetch job: visit every source once and land the pages for the scrape job."""
+"""The fetch job: visit every source once and land the pages, alone or followed by the scrape job."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.jobs.scrape import scrape_and_save
+from quotemill.operators.cleaning import with_rule_profile
+from quotemill.operators.scraping import is_accepted, summarize_runs
+from quotemill.outputs import Outputs
+from quotemill.profiles import BY_SETTINGS
 from quotemill.sinks.appended import AppendedTable
-from quotemill.sources.web import LANDED_SCHEMA, Fetcher, fetch_pages
+from quotemill.sources.tables import use_all_cores
+from quotemill.sources.web import (
+    LANDED_SCHEMA,
+    Fetcher,
+    fetch_pages,
+    recorded_answers,
+    with_page_ids,
+)
+from quotemill.workspace import materialize
 
 
 def land_pages(sources: DataFrame, data_dir: str, fetcher: Fetcher = Fetcher()) -> DataFrame:
     """Add one page per source to the ``raw_pages`` table in ``data_dir``; return the new pages."""
-    landed = AppendedTable(sources.sparkSession, f"{data_dir}/raw_pages.parquet")
-    last_id = landed.read(LANDED_SCHEMA).agg(F.max("page_id")).first()[0] or 0
+    landed, last_id = _landed_pages(sources, data_dir)
     landed.append(fetch_pages(sources, last_id + 1, fetcher))
     return landed.read(LANDED_SCHEMA).where(F.col("page_id") > last_id)
+
+
+def land_recorded_pages(sources: DataFrame, data_dir: str, recording: DataFrame) -> DataFrame:
+    """Like :func:`land_pages`, with the pages of ``recording`` in place of the network.
+
+    A recorded page that a source has landed before is not landed again, and keeps its id.
+    """
+    landed, last_id = _landed_pages(sources, data_dir)
+    answers = materialize(recorded_answers(sources, recording), "recorded-answers")
+    earlier, answer = landed.read(LANDED_SCHEMA), ["source_id", "recorded_id"]
+    unseen = with_page_ids(answers.join(earlier, answer, "anti"), last_id + 1)
+    landed.append(unseen.select(earlier.columns))
+    new = landed.read(LANDED_SCHEMA).where(F.col("page_id") > last_id)
+    return new.unionByName(earlier.join(answers, answer, "semi"))
+
+
+def scrape_and_report(pages: DataFrame, sources: DataFrame, outputs: Outputs) -> DataFrame:
+    """Run the scrape job on just landed pages; return each one's outcome and six statistics.
+
+    The outcome is 'saved', 'rejected' or 'fetch_failed', and only the first has statistics.
+    """
+    ruled = with_rule_profile(use_all_cores(pages), sources)
+    runs = scrape_and_save(ruled, BY_SETTINGS, outputs).runs
+    outcome = (
+        F.when(is_accepted(), "saved")
+        .when(F.col("outcome") == "fetch_failed", "fetch_failed")
+        .otherwise("rejected")
+    )
+    answered_at = F.when(F.col("fetch_error").isNull(), F.col("fetched_at")).alias("fetched_at")
+    answers = pages.select("page_id", answered_at, "http_status")
+    outcomes = runs.drop("fetched_at").join(answers, "page_id").withColumn("outcome", outcome)
+    statistics = summarize_runs(runs.where(is_accepted())).drop("source_id", "rule_profile")
+    columns = ["page_id", "source_id", "rule_profile", "fetched_at", "http_status", "outcome"]
+    return outcomes.select(columns).join(statistics, "page_id", "left").drop("page_id")
+
+
+def _landed_pages(sources: DataFrame, data_dir: str) -> tuple[AppendedTable, int]:
+    landed = AppendedTable(sources.sparkSession, f"{data_dir}/raw_pages.parquet")
+    return landed, landed.read(LANDED_SCHEMA).agg(F.max("page_id")).first()[0] or 0

@@ -6,39 +6,57 @@ It keeps these tables in its outputs:
     One row per page of the last call, with its outcome and its cleaned quotes.
 ``snapshots``
     The run of each source's latest accepted page, over all calls so far.
-``csv`` and the database table
+``dashboard_files``
+    Each snapshot as a CSV file with its board's own columns, which the dashboards read.
+the database table
     The snapshots' quotes, one per row.
 ``statistics``
     The six statistics of each snapshot.
 
-Snapshots are merged by time and page id and all else is derived from them, so pages may come in any
-order and any number of times.
+Snapshots are merged by time and page id, so pages may come in any order and any number of times.
+Only the sources whose snapshot changes are written. ``snapshots`` is written last, so a call that
+stopped half way finds the same changes when it is repeated.
 """
 
 import logging
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import count_where
+from quotemill.operators.csv_snapshots import render_files
 from quotemill.operators.latest import latest_per_source
 from quotemill.operators.scraping import is_accepted, run_quotes, scrape_pages, summarize_runs
 from quotemill.outputs import Outputs
 from quotemill.profiles import Rules
+from quotemill.sinks.database import DatabaseTable
+from quotemill.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
+# By table name, how that table's rows follow from snapshots.
+Views = Mapping[str, Callable[[DataFrame], DataFrame]]
+
 
 @dataclass(frozen=True)
 class ScrapeReport:
-    """What one call saw in its pages, and the rows of all snapshots that it then wrote."""
+    """What one call saw in its pages, repeated rows included, and what it then wrote.
+
+    ``infinite_values`` are kept in the CSV files but null in the database, which cannot hold them.
+    """
 
     pages_accepted: int
     pages_skipped: int
     tables_seen: int
     invalid_prices: int
+    snapshots_replaced: int
     rows_written: int
+    infinite_values: int
 
 
 @dataclass(frozen=True)
@@ -50,39 +68,83 @@ class ScrapeResult:
     report: ScrapeReport
 
 
-def scrape_and_save(pages: DataFrame, rules: Rules, outputs: Outputs) -> ScrapeResult:
-    """Scrape the pages and update the saved snapshots, unless no page is accepted."""
-    counters = Observation()
-    invalid_prices = count_where(F.col("quotes"), lambda quote: quote["price"].isNull())
+def scrape_and_save(
+    pages: DataFrame, rules: Rules, outputs: Outputs, more_views: Views | None = None
+) -> ScrapeResult:
+    """Scrape the pages and replace the snapshots that they change, in every output."""
+    database, counters = outputs.database, Observation()
     observed = scrape_pages(pages, rules).observe(
         counters,
         F.count_if(is_accepted()).alias("pages_accepted"),
         F.count_if(~is_accepted()).alias("pages_skipped"),
         F.zeroifnull(F.sum("n_tables")).alias("tables_seen"),
-        F.zeroifnull(F.sum(invalid_prices)).alias("invalid_prices"),
+        F.zeroifnull(F.sum("invalid_prices")).alias("invalid_prices"),
     )
     runs = outputs.table("runs").replace(observed)
-    counts = counters.get
-
-    saved = outputs.table("snapshots")
-    snapshots, rows_written = saved.read(runs.schema), 0
-    if counts["pages_accepted"]:
-        snapshots = saved.replace(_merge_snapshots(snapshots, runs.where(is_accepted())))
-        rows = export_rows(snapshots)
-        outputs.csv.publish(rows)
-        rows_written = outputs.database.replace(rows)
-        statistics = outputs.table("statistics").publish(summarize_runs(snapshots))
-        _log.info("the statistics of each snapshot are in %s", statistics)
-
-    report = ScrapeReport(**counts, rows_written=rows_written)
+
+    table = outputs.source_table("snapshots")
+    offered = _with_digest(latest_per_source(runs.where(is_accepted()), "fetched_at", "page_id"))
+    saved = table.read(offered.schema)
+    changed = materialize(_replacing(offered, saved, runs), "changed-snapshots")
+    report = ScrapeReport(**counters.get, **_measure(changed))
+
+    if count := report.snapshots_replaced:
+        views = {"statistics": summarize_runs, **(more_views or {})}
+        derived = [(outputs.source_table(name), view(changed)) for name, view in views.items()]
+        derived.append((outputs.dashboard_files, render_files(changed).select("source_id", "csv_text")))
+        writes = [partial(target.replace_sources, rows, count) for target, rows in derived]
+        _side_by_side(outputs, partial(_update_database, database, changed, saved), *writes)
+        table.replace_sources(changed, count)
+
     _log.info("%s; the outcome of each page is in %s", report, outputs.path("runs"))
-    return ScrapeResult(runs, snapshots, report)
+    return ScrapeResult(runs, table.read(runs.schema), report)
+
+
+def _with_digest(runs: DataFrame) -> DataFrame:
+    """Saved beside a snapshot, the digest tells whether it changed without reading its quotes."""
+    return runs.withColumn("digest", F.md5(F.to_json(F.struct("*"))))
+
+
+def _replacing(offered: DataFrame, saved: DataFrame, runs: DataFrame) -> DataFrame:
+    """The offered snapshots that differ from the saved ones and outrank them.
+
+    A saved snapshot has no rank if its page is among the ``runs``: that page was judged anew,
+    perhaps by other rules that reject it.
+    """
+    age = F.struct("fetched_at", "page_id")
+    judged = saved.join(runs.select("page_id", F.lit(True).alias("is_judged")), "page_id", "left")
+    rank = F.when(F.col("is_judged").isNull(), age).alias("saved_rank")
+    held = judged.select("source_id", rank, F.col("digest").alias("saved_digest"))
+    outranks = F.col("saved_rank").isNull() | (age > F.col("saved_rank"))
+    differs = ~F.col("digest").eqNullSafe(F.col("saved_digest"))
+    return offered.join(held, "source_id", "left").where(outranks & differs).select(offered.columns)
+
+
+def _measure(snapshots: DataFrame) -> dict[str, int]:
+    numbers = F.concat("quotes.price", "quotes.change_frac")
+    n_infinite = count_where(numbers, lambda number: F.abs(number) == float("inf"))
+    totals = snapshots.agg(
+        F.count("*").alias("snapshots_replaced"),
+        F.zeroifnull(F.sum(F.size("quotes"))).alias("rows_written"),
+        F.zeroifnull(F.sum(n_infinite)).alias("infinite_values"),
+    )
+    return totals.first().asDict()
+
+
+def _side_by_side(outputs: Outputs, *writes: Callable[[], None]) -> None:
+    """Run writes to different tables at once, since each mostly waits for its storage."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        futures = [pool.submit(inheritable_thread_target(outputs.spark)(write)) for write in writes]
+    for future in futures:
+        future.result()
 
 
-def _merge_snapshots(saved: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Each source's latest run. A page scraped again wins, since its rules may have changed."""
-    old, new = saved.withColumn("is_new", F.lit(False)), accepted.withColumn("is_new", F.lit(True))
-    return latest_per_source(old.unionByName(new), "fetched_at", "page_id", "is_new").drop("is_new")
+def _update_database(database: DatabaseTable, changed: DataFrame, saved: DataFrame) -> None:
+    """A table that does not exist yet gets all snapshots, also those that did not change."""
+    if database.exists():
+        database.replace_sources(export_rows(changed), changed)
+    else:
+        database.replace(export_rows(changed.unionByName(saved.join(changed, "source_id", "anti"))))
 
 
 def export_rows(snapshots: DataFrame) -> DataFrame:

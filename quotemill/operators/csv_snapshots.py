@@ -5,9 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import count_where, index_of, length, let, once, record
+from quotemill.functions.arrays import (
+    count_where,
+    distinct_names,
+    index_of,
+    length,
+    let,
+    once,
+    record,
+)
 from quotemill.functions.csv_text import csv_line, split_csv
-from quotemill.functions.numbers import read_finite_number
+from quotemill.functions.numbers import read_finite_number, shortest_texts
 from quotemill.functions.times import read_stamp, stamp_text
 from quotemill.operators.cleaning import PLAIN_TEXTS
 from quotemill.profiles import NULL_KEEP, Profile
@@ -77,18 +85,53 @@ def check_files(files: DataFrame) -> DataFrame:
     )
 
 
-def render_files(runs: DataFrame) -> DataFrame:
-    """Each scraped run as a row of ``csv_files``, its board's other columns under their names."""
+def with_board(runs: DataFrame) -> DataFrame:
+    """Add ``board``: the ``header`` of each run's file and, per quote, its ``records`` of texts.
+
+    The board's own columns come first, in their order, named after their role if they have one.
+    Then follow the timestamp and the roles that the board lacks.
+    """
+    essentials = F.lit(list(ESSENTIAL_HEADERS))
+    lacking = F.array_except(F.lit(["timestamp", "commodity", "price", "change"]), "column_roles")
+    roles = F.concat("column_roles", lacking)
+
+    def field_numbers(roles: Column) -> Column:
+        """For each column, its place among the essential fields followed by the other cells."""
+        role_cols = F.transform(essentials, lambda role: F.array_position(roles, role) - 1)
+
+        def number(role: Column, col: Column, role_cols: Column) -> Column:
+            n_later = F.size(F.filter(role_cols, lambda role_col: role_col > col))
+            return F.coalesce(index_of(essentials, role), col + n_later)
+
+        return let(role_cols, lambda at: F.transform(roles, lambda role, col: number(role, col, at)))
+
+    def board(order: Column, numbers: Column) -> Column:
+        def arranged(fields: Column) -> Column:
+            return let(fields, lambda fields: F.transform(order, lambda at: F.get(fields, at)))
 
-    def line(quote: Column) -> Column:
-        values = [quote[name].cast("string") for name in ("commodity", "price", "change_frac")]
-        essentials = F.array(*values, stamp_text(F.col("fetched_at")))
-        return csv_line(F.concat(essentials, quote["other_cells"]))
+        def poses_as_essential(name: Column, col: Column) -> Column:
+            return (F.get(order, col) >= len(ESSENTIAL_HEADERS)) & name.isin(*ESSENTIAL_HEADERS)
 
-    header = csv_line(F.concat(F.lit(list(ESSENTIAL_HEADERS)), "other_names"))
-    return runs.select(
+        def fields(quote: Column, at: Column) -> Column:
+            price, change = F.get(numbers, at), F.get(numbers, at + F.size("quotes"))
+            essential = F.array(quote["commodity"], price, change, stamp_text(F.col("fetched_at")))
+            return arranged(F.concat(essential, quote["other_cells"]))
+
+        header = distinct_names(arranged(F.concat(essentials, "other_names")), poses_as_essential)
+        return record(header=header, records=F.transform("quotes", fields))
+
+    printed = runs.withColumn("board", shortest_texts(F.concat("quotes.price", "quotes.change_frac")))
+    return printed.withColumn(
+        "board", once(let(let(roles, field_numbers), lambda order: board(order, F.col("board"))))
+    )
+
+
+def render_files(runs: DataFrame) -> DataFrame:
+    """Each scraped run as a row of ``csv_files``, with the columns that :func:`with_board` gives."""
+    lines = F.transform("board.records", csv_line)
+    return with_board(runs).select(
         F.col("page_id").alias("file_id"),
         "source_id",
         F.col("fetched_at").alias("written_at"),
-        F.concat_ws("", header, F.transform("quotes", line)).alias("csv_text"),
+        F.concat_ws("", csv_line(F.col("board.header")), lines).alias("csv_text"),
     )

@@ -7,12 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions import labels
-from quotemill.functions.arrays import first_occurrences, length, record
+from quotemill.functions.arrays import first_occurrences, index_of, length, let, record
 from quotemill.functions.commodities import is_crop
 from quotemill.functions.numbers import percent_label
+from quotemill.functions.times import stamp_text
 from quotemill.operators.cleaning import PLAIN_TEXTS
-from quotemill.operators.csv_snapshots import typed_records, with_split_file
-from quotemill.profiles import BY_SETTINGS, Profile, Rules
+from quotemill.operators.csv_snapshots import (
+    ESSENTIAL_HEADERS,
+    typed_records,
+    with_board,
+    with_split_file,
+)
+from quotemill.operators.feeds import PAGE_SIZE
+from quotemill.profiles import BY_SETTINGS, NULL_KEEP, Profile, Rules
 
 FILE = ("file_id", "source_id", "written_at")
 
@@ -39,14 +46,66 @@ def file_dashboards(files: DataFrame, profile: Profile) -> DataFrame:
         has_records=length(file["records"]) > 0,
         updated_at=F.when(F.array_contains(file["header"], "timestamp"), latest),
     )
-    table = F.to_json(F.transform("shown", labels.display_record))
-    return dashboards.withColumn("display_table", table).drop("file")
+    return dashboards.withColumn("display_table", _cleaned_display(file)).drop("file")
+
+
+def _cleaned_display(file: Column) -> Column:
+    """All columns of a file and any essential one that it lacks, the essential ones as cleaned."""
+    header, essentials = file["header"], F.lit(list(ESSENTIAL_HEADERS))
+    first_renamed = F.concat(F.lit(["commodity"]), F.slice(header, 2, F.size(header)))
+    named = F.when(F.array_contains(header, "commodity"), header).otherwise(first_renamed)
+
+    def fields(quote: Column, sources: Column) -> Column:
+        numbers = (quote[name].cast("string") for name in ("price", "change_frac"))
+        cleaned = F.array(quote["commodity"], *numbers, stamp_text(quote["quoted_at"]))
+        texts = F.concat(cleaned, F.get(file["records"], quote["record_idx"]))
+        return let(texts, lambda texts: F.transform(sources, lambda at: F.get(texts, at)))
+
+    def table(names: Column) -> Column:
+        def source(name: Column, col: Column) -> Column:
+            essential = F.when(index_of(names, name) == col, index_of(essentials, name))
+            return F.coalesce(essential, col + len(ESSENTIAL_HEADERS))
+
+        records = let(
+            F.transform(names, source),
+            lambda sources: F.transform("shown", lambda quote: fields(quote, sources)),
+        )
+        return labels.display_table(records, labels.column_labels(names))
+
+    return let(F.concat(named, F.array_except(essentials, named)), table)
+
+
+def saved_dashboards(files: DataFrame) -> DataFrame:
+    """The dashboard of each file that the scrape job saved, whose records are clean already.
+
+    ``labels`` heads every column of the file, and each shown quote has its ``cells`` as saved.
+    """
+    file = F.col("file")
+
+    def with_cells(quote: Column, record_idx: Column) -> Column:
+        cells = labels.display_cells(F.get(file["records"], record_idx), file["header"])
+        return quote.withField("record_idx", record_idx).withField("cells", cells)
+
+    boards = with_split_file(files).withColumns(
+        {
+            "labels": labels.column_labels(file["header"]),
+            "quotes": F.transform(typed_records(file), with_cells),
+        }
+    )
+    drawn = _draw(boards, NULL_KEEP, length("quotes") > 0, F.array_max("shown.quoted_at"))
+    table = labels.display_table(F.col("shown.cells"), F.col("labels"))
+    return drawn.withColumn("display_table", table).drop("file")
 
 
 def snapshot_dashboards(snapshots: DataFrame) -> DataFrame:
     """The dashboard of each scraped snapshot, whose quotes are clean already."""
-    boards = snapshots.select("source_id", "page_id", "rule_profile", "fetched_at", "quotes")
-    return _draw(boards, BY_SETTINGS, length("quotes") > 0, F.col("fetched_at"))
+    quotes = F.zip_with("quotes", "board.records", lambda quote, cells: quote.withField("cells", cells))
+    boards = with_board(snapshots).select(
+        "source_id", "page_id", "rule_profile", "fetched_at", "board.header", quotes.alias("quotes")
+    )
+    drawn = _draw(boards, BY_SETTINGS, length("quotes") > 0, F.col("fetched_at"))
+    table = labels.display_table(F.col("shown.cells"), labels.column_labels(F.col("header")))
+    return drawn.withColumn("display_table", table).drop("header")
 
 
 def _draw(boards: DataFrame, rules: Rules, has_records: Column, updated_at: Column) -> DataFrame:
@@ -111,3 +170,19 @@ def shown_records(dashboards: DataFrame, *file_columns: str) -> DataFrame:
         "change_series.colour",
         *file_columns,
     )
+
+
+def display_records(dashboards: DataFrame) -> DataFrame:
+    """One row per record that one of the :func:`saved_dashboards` shows, with its page."""
+    records = dashboards.select("*", F.posexplode("shown").alias("position", "quote"))
+    return records.select(
+        "source_id",
+        "quote.record_idx",
+        F.floor(F.col("position") / PAGE_SIZE).cast("int").alias("page_no"),
+        "quote.commodity",
+        "quote.price",
+        "quote.change_frac",
+        "labels",
+        "quote.cells",
+        "last_update",
+    )

@@ -127,6 +127,7 @@ def clean_grid(grid: Column, profile: Profile) -> Column:
 
     A quote has ``commodity``, ``price``, ``change_frac``, ``other_cells`` and ``row_idx``. Equal
     quotes are kept once. Rules that don't repair headers refuse a table that doesn't fit its own.
+    ``column_roles`` has the role of each column, and ``invalid_prices`` counts repeats too.
     """
 
     def quote(cells: Column, roles: Column, other_cols: Column) -> Column:
@@ -148,9 +149,14 @@ def clean_grid(grid: Column, profile: Profile) -> Column:
         if not profile.repairs_headers:
             rows = F.when(fits_header(grid), rows)
         quotes = F.transform(rows, lambda cells: quote(cells, roles, other_cols))
-        return record(
-            other_names=F.transform(other_cols, lambda col: F.get(names, col)),
-            quotes=first_occurrences(quotes, "row_idx"),
+        return let(
+            quotes,
+            lambda quotes: record(
+                invalid_prices=count_where(quotes, lambda q: q.isNotNull() & q["price"].isNull()),
+                column_roles=F.transform(names, lambda _, col: role_of(col, roles)),
+                other_names=F.transform(other_cols, lambda col: F.get(names, col)),
+                quotes=first_occurrences(quotes, "row_idx"),
+            ),
         )
 
     def with_roles(names: Column, roles: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import let, record
 from quotemill.functions.commodities import CROPS
+from quotemill.functions.encodings import decoded
 from quotemill.functions.html import count_tables, scan_page
 from quotemill.functions.text import WHITE_SPACE
 from quotemill.operators.grids import widest_row
@@ -29,6 +30,13 @@ def fetch_succeeded() -> Column:
     return F.col("html").isNotNull() & (status < _FIRST_ERROR_STATUS)
 
 
+def decode_pages(bodies: DataFrame) -> DataFrame:
+    """Replace the binary ``body`` by its ``n_bytes``, how its encoding was found, and its text."""
+    sized = bodies.withColumn("n_bytes", F.length("body").cast("long"))
+    texts = sized.withColumn("body", decoded(F.col("body")))
+    return texts.select("*", "body.*").drop("body")
+
+
 def with_scan(pages: DataFrame, terms: Sequence[str] = CROPS) -> DataFrame:
     """Replace ``html`` by ``fetched`` and the scanned ``page``. A failed fetch has no tables."""
     html = F.when(fetch_succeeded(), F.col("html"))

@@ -17,7 +17,8 @@ PAGE = ("page_id", "source_id", "fetched_at")
 PAGE_QUOTE_VALUES = ("commodity", "price", "change_frac", "other_cells", "quoted_at")
 RUNS_SCHEMA = """
     page_id bigint, source_id bigint, fetched_at timestamp_ntz, rule_profile string,
-    outcome string, n_tables bigint, other_names array<string>,
+    outcome string, n_tables bigint, invalid_prices bigint, column_roles array<string>,
+    other_names array<string>,
     quotes array<struct<
         commodity string, price double, change_frac double, other_cells array<string>, row_idx int
     >>"""
@@ -103,7 +104,7 @@ def judge_pages(pages: DataFrame, rules: Rules = NULL_KEEP) -> DataFrame:
 
 
 def scrape_pages(pages: DataFrame, rules: Rules) -> DataFrame:
-    """One run per page: its outcome and, if accepted, its ``quotes`` and their ``other_names``."""
+    """One run per page: its outcome and, if accepted, the fields of :func:`clean_grid`."""
     cleaned = rules.apply(lambda profile: clean_grid(F.col("grid"), profile))
     runs = judge_pages(pages, rules).withColumn("cleaned", F.when(is_accepted(), cleaned))
     return runs.select(*PAGE, "rule_profile", "outcome", "n_tables", "cleaned.*")

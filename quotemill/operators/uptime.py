@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import interval, slot_number
+from quotemill.operators.joins import skew_join
 from quotemill.operators.page_tables import fetch_succeeded
 
 MAX_GAP = timedelta(minutes=45)
@@ -35,6 +36,18 @@ def merge_sessions(sessions: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFra
     return _join_by(marked, F.count_if("after_gap").over(in_order))
 
 
+def add_pages(sessions: DataFrame, pages: DataFrame) -> DataFrame:
+    """Merge pages into sessions. Those out of reach of their source's new pages are not sorted."""
+    reach = pages.groupBy("source_id").agg(
+        (F.min("fetched_at") - interval(MAX_GAP)).alias("reach_from"),
+        (F.max("fetched_at") + interval(MAX_GAP)).alias("reach_to"),
+    )
+    marked = skew_join(sessions, reach, ["source_id"], "left")
+    is_near = F.expr("coalesce(ended_at >= reach_from AND started_at <= reach_to, false)")
+    near, far = (marked.where(test).select(sessions.columns) for test in (is_near, ~is_near))
+    return merge_sessions(page_sessions(pages).union(near)).union(far)
+
+
 def _join_by(sessions: DataFrame, group: Column) -> DataFrame:
     joined = (
         sessions.withColumn("group", group)

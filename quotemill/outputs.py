@@ -3,6 +3,10 @@
 ``spark.quotemill.output.dir``
     Each job keeps its tables, and a service its progress, in a subfolder named after it. If unset,
     every call starts afresh in a new folder under ``spark.checkpoint.dir``.
+``spark.quotemill.database``
+    Where database tables go: ``jdbc``, the default if a URL is set; ``embedded``, the default
+    otherwise, a Derby database in the job's folder that only this process can open; or
+    ``catalog``, Parquet files registered in the session's catalog.
 ``spark.quotemill.jdbc.url``, ``spark.quotemill.jdbc.table``
     The database, and the table if it is not to be named after the job.
 ``spark.quotemill.jdbc.*``
@@ -11,6 +15,7 @@
     The database password, from the environment.
 """
 
+import logging
 import os
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,14 +24,19 @@ from pyspark.sql import SparkSession
 
 from quotemill import filesystem
 from quotemill.sinks.csv_export import csv_table
+from quotemill.sinks.dashboard_files import DashboardFiles
 from quotemill.sinks.database import CatalogTable, DatabaseTable, JdbcTable, embedded_table
-from quotemill.sinks.versioned import DailyTable, VersionedTable
+from quotemill.sinks.versioned import DailyTable, SourceTable, VersionedTable
 from quotemill.workspace import fresh_folder
 
 OUTPUT_DIR_SETTING = "spark.quotemill.output.dir"
+DATABASE_SETTING = "spark.quotemill.database"
+DATABASE_KINDS = ("jdbc", "embedded", "catalog")
 JDBC_SETTINGS = "spark.quotemill.jdbc."
 PASSWORD_VARIABLE = "QUOTEMILL_JDBC_PASSWORD"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class Outputs:
@@ -51,28 +61,39 @@ class Outputs:
     def daily_table(self, name: str) -> DailyTable:
         return DailyTable(self.spark, self.path(name))
 
+    def source_table(self, name: str) -> SourceTable:
+        return SourceTable(self.spark, self.path(name))
+
+    @property
+    def dashboard_files(self) -> DashboardFiles:
+        return DashboardFiles(self.spark, self.path("dashboard_files"))
+
     @property
     def csv(self) -> VersionedTable:
         return csv_table(self.spark, self.path("csv"))
 
     @cached_property
     def database(self) -> DatabaseTable:
-        """The configured database table.
-
-        Without a URL, a local session uses an embedded database in the job's folder. The executors
-        of a cluster could not open that, so there the table goes to the session's catalog.
-        """
+        """The database table that the settings name. The master has no say in the choice."""
         options = {
             key.removeprefix(JDBC_SETTINGS): value
             for key, value in self.spark.conf.getAll.items()
             if key.startswith(JDBC_SETTINGS)
         }
         url, table = options.pop("url", None), options.pop("table", self.job)
-        if url:
+        kind = self.spark.conf.get(DATABASE_SETTING, "jdbc" if url else "embedded")
+        _log.info("table %s is kept in the %s database", table, kind)
+        if kind == "catalog":
+            return CatalogTable(self.table("database"), "quotemill", table)
+        if kind == "jdbc" and url:
             if PASSWORD_VARIABLE in os.environ:
                 options["password"] = os.environ[PASSWORD_VARIABLE]
             return JdbcTable(self.spark, url, table, options)
         folder = filesystem.qualified(self.spark, self.path("database"))
-        if filesystem.is_single_process(self.spark) and folder.startswith("file:"):
+        is_local = filesystem.is_single_process(self.spark) and folder.startswith("file:")
+        if kind == "embedded" and is_local:
             return embedded_table(self.spark, folder.removeprefix("file:"), table)
-        return CatalogTable(self.table("database"), "quotemill", table)
+        raise ValueError(
+            f"the {kind} database cannot be used here: set {JDBC_SETTINGS}url, "
+            f"or set {DATABASE_SETTING} to 'catalog'"
+        )

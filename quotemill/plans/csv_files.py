@@ -2,9 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.jobs.scrape import scrape_and_save
 from quotemill.operators import csv_snapshots
 from quotemill.operators.cleaning import with_rule_profile
-from quotemill.operators.dashboards import file_dashboards, shown_records
+from quotemill.operators.dashboards import (
+    display_records,
+    file_dashboards,
+    saved_dashboards,
+    shown_records,
+)
+from quotemill.operators.reconciliation import compare_saved_snapshots
 from quotemill.operators.scraping import is_accepted, scrape_pages
 from quotemill.outputs import Outputs
 from quotemill.profiles import BY_SETTINGS, NULL_KEEP, ZERO_FILL, Profile
@@ -13,9 +20,31 @@ from quotemill.sources.tables import read_documents, read_table
 
 def render_csv_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV file that each accepted page, cleaned by its source's rules, hands to a dashboard."""
-    sources = read_table(spark, data_dir, "quote_sources")
-    pages = with_rule_profile(read_documents(spark, data_dir, "raw_pages"), sources)
-    return csv_snapshots.render_files(scrape_pages(pages, BY_SETTINGS).where(is_accepted()))
+    runs = scrape_pages(_ruled_pages(spark, data_dir), BY_SETTINGS)
+    return csv_snapshots.render_files(runs.where(is_accepted()))
+
+
+def publish_dashboard_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each source's snapshot as the CSV file its dashboard reads, and return the saved texts."""
+    outputs = Outputs.for_job(spark, "publish_dashboard_files")
+    snapshots = scrape_and_save(_ruled_pages(spark, data_dir), BY_SETTINGS, outputs).snapshots
+    files = outputs.dashboard_files.read().join(snapshots, "source_id")
+    return files.select("source_id", "page_id", "csv_text")
+
+
+def scrape_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scrape the pages, draw every source's dashboard from its saved file, and return what it shows."""
+    outputs = Outputs.for_job(spark, "scrape_to_dashboard_job")
+    scrape_and_save(_ruled_pages(spark, data_dir), BY_SETTINGS, outputs)
+    sources = read_table(spark, data_dir, "quote_sources").select("source_id")
+    files = outputs.dashboard_files.read().join(sources, "source_id", "full")
+    return display_records(outputs.table("dashboards").replace(saved_dashboards(files)))
+
+
+def reconcile_saved_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources whose CSV file and database rows have drifted apart, and which side is ahead."""
+    stored = read_table(spark, data_dir, "stored_quotes")
+    return compare_saved_snapshots(read_table(spark, data_dir, "csv_files"), stored)
 
 
 def read_csv_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +68,11 @@ def dashboard_job_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return shown_records(dashboards, "title_prefix", "last_update")
 
 
+def _ruled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    sources = read_table(spark, data_dir, "quote_sources")
+    return with_rule_profile(read_documents(spark, data_dir, "raw_pages"), sources)
+
+
 def _save_dashboards(spark: SparkSession, data_dir: str, profile: Profile) -> DataFrame:
     """Write one row per file with its status, labels, chart series and display table."""
     dashboards = file_dashboards(read_documents(spark, data_dir, "csv_files"), profile)

@@ -3,19 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.jobs.fetch import land_pages
+from quotemill.jobs.fetch import land_pages, land_recorded_pages, scrape_and_report
 from quotemill.jobs.scrape import scrape_and_save
 from quotemill.operators.cleaning import with_rule_profile
 from quotemill.operators.scraping import PAGE_QUOTE_VALUES, is_accepted, run_quotes, summarize_runs
 from quotemill.outputs import Outputs
 from quotemill.profiles import BY_SETTINGS, NULL_KEEP, ZERO_FILL, Profile
 from quotemill.sources.tables import read_documents, read_table
+from quotemill.sources.web import Fetcher
+
+ANSWERS_SETTING = "spark.quotemill.fetch.answers"
+USER_AGENT_SETTING = "spark.quotemill.fetch.userAgent"
 
 
 def fetch_source_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request every source's page and land it. A source that doesn't answer lands a null status."""
     outputs = Outputs.for_job(spark, "fetch_source_pages")
-    return land_pages(read_table(spark, data_dir, "quote_sources"), outputs.folder)
+    return land_pages(read_table(spark, data_dir, "quote_sources"), outputs.folder, _fetcher(spark))
+
+
+def fetch_to_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One whole run per source, from requesting its page, live or as recorded, to six statistics."""
+    outputs = Outputs.for_job(spark, "fetch_to_statistics_job")
+    sources = read_table(spark, data_dir, "quote_sources")
+    match spark.conf.get(ANSWERS_SETTING, "recorded"):
+        case "live":
+            pages = land_pages(sources, outputs.folder, _fetcher(spark))
+        case "recorded":
+            recording = read_table(spark, data_dir, "raw_pages")
+            pages = land_recorded_pages(sources, outputs.folder, recording)
+        case other:
+            raise ValueError(f"{ANSWERS_SETTING} must be 'live' or 'recorded', not {other!r}")
+    return scrape_and_report(pages, sources, outputs)
 
 
 def scrape_job_null_keep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +55,10 @@ def scrape_job_by_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_runs(result.runs.where(is_accepted()))
 
 
+def _fetcher(spark: SparkSession) -> Fetcher:
+    return Fetcher(user_agent=spark.conf.get(USER_AGENT_SETTING, Fetcher.user_agent))
+
+
 def _scrape(spark: SparkSession, data_dir: str, profile: Profile) -> DataFrame:
     """The job's quotes, with ``is_current`` on those that are in a saved snapshot."""
     outputs = Outputs.for_job(spark, f"scrape_job_{profile.name}")

@@ -1,4 +1,4 @@
-"""Database tables that a job replaces as a whole."""
+"""Database tables that a job replaces, as a whole or source by source."""
 
 import logging
 import uuid
@@ -10,6 +10,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.numbers import if_finite
+from quotemill.operators.joins import skew_join
 from quotemill.sinks.versioned import VersionedTable
 
 _log = logging.getLogger(__name__)
@@ -40,6 +41,7 @@ _ALTER = "ALTER TABLE {load} RENAME TO {table}"
 _MYSQL_SWAP = ("RENAME TABLE {table} TO {load}_old, {load} TO {table}", "DROP TABLE {load}_old")
 _MYSQL = _Dialect({"createDatabaseIfNotExist": "true"}, "`", _RENAME, _MYSQL_SWAP)
 _DERBY = _Dialect({"create": "true"}, '"', _RENAME, (_DROP, _RENAME))
+# Other servers have no such option. There the database must exist, and connecting fails if not.
 _STANDARD = _Dialect({}, '"', _ALTER, (_DROP, _ALTER))
 _DIALECTS = {"mysql": _MYSQL, "mariadb": _MYSQL, "derby": _DERBY}
 
@@ -63,12 +65,59 @@ class JdbcTable:
         if not self.table.isidentifier():
             raise ValueError(f"not a plain table name: {self.table!r}")
 
+    def exists(self) -> bool:
+        with self._transaction() as statement:
+            return _has_table(statement, self.table)
+
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's content, creating the database if need be; return their count.
 
-        The rows are loaded beside the table and swapped in at the end, so readers never see half a
-        load. An executor that is lost just after its commit leaves its rows in twice; the count
-        shows that, and the load starts over. ``rows`` is read more than once, so pass saved rows.
+        The rows are loaded beside the table, indexed by source and swapped in at the end, so
+        readers never see half a load. ``rows`` is read more than once, so pass saved rows.
+        """
+        with self._loaded(rows) as (load, n_rows), self._transaction() as statement:
+            statement.execute(f"CREATE INDEX {load}_key ON {load} ({self._key})")
+            for sql in self.swap_statements(load, _has_table(statement, self.table)):
+                statement.execute(sql)
+        _log.info("loaded %d rows into %s", n_rows, self.table)
+        return n_rows
+
+    def replace_sources(self, rows: DataFrame, sources: DataFrame) -> int:
+        """In one transaction, put ``rows`` in place of those that the ``sources`` have in the table."""
+        key, ids = self._key, sources.select("source_id")
+        with self._loaded(rows) as (load, n_rows), self._loaded(ids) as (replaced, _):
+            with self._transaction() as statement:
+                where = f"{key} IN (SELECT {key} FROM {replaced})"
+                statement.execute(f"DELETE FROM {self.table} WHERE {where}")
+                statement.execute(f"INSERT INTO {self.table} SELECT * FROM {load}")
+        _log.info("loaded %d rows into %s", n_rows, self.table)
+        return n_rows
+
+    def read(self) -> DataFrame:
+        """The table's rows, fetched in parallel over ranges of ``source_id``."""
+        key = self._key
+        with self._transaction() as statement:
+            low, high = _first_row(statement, f"SELECT MIN({key}), MAX({key}) FROM {self.table}")
+        reader = self.spark.read.format("jdbc").options(**self.connection_options)
+        ranges = {"partitionColumn": "source_id", "lowerBound": low, "upperBound": high}
+        return reader.load(url=self.url, dbtable=self.table, **ranges)
+
+    def swap_statements(self, load: str, table_exists: bool) -> list[str]:
+        """The SQL that puts table ``load`` in this table's place."""
+        steps = self._dialect.swap if table_exists else [self._dialect.rename]
+        return [step.format(table=self.table, load=load) for step in steps]
+
+    @property
+    def connection_options(self) -> dict[str, str]:
+        """The defaults, what makes this kind of server create a missing database, and ``options``."""
+        return {**_DEFAULT_OPTIONS, **self._dialect.create_database, **self.options}
+
+    @contextmanager
+    def _loaded(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
+        """A new table that holds exactly ``rows``, and their count. It is dropped unless renamed.
+
+        An executor that is lost just after its commit leaves its rows in twice. The count shows
+        that, and the load starts over.
         """
         expected = rows.count()
         for _ in range(_LOAD_ATTEMPTS):
@@ -77,11 +126,9 @@ class JdbcTable:
                 self._write(_storable(rows), load)
                 with self._transaction() as statement:
                     (loaded,) = _first_row(statement, f"SELECT COUNT(*) FROM {load}")
-                    if loaded == expected:
-                        for sql in self.swap_statements(load, _has_table(statement, self.table)):
-                            statement.execute(sql)
-                        _log.info("loaded %d rows into %s", loaded, self.table)
-                        return loaded
+                if loaded == expected:
+                    yield load, loaded
+                    return
                 _log.warning("%d rows arrived in %s instead of %d", loaded, load, expected)
             finally:
                 with self._transaction() as statement:
@@ -89,36 +136,22 @@ class JdbcTable:
                         statement.execute(_DROP.format(table=load))
         raise RuntimeError(f"could not load exactly {expected} rows into {self.table}")
 
-    def read(self) -> DataFrame:
-        """The table's rows, fetched in parallel over ranges of ``source_id``."""
-        key = f"{self._dialect.quote}source_id{self._dialect.quote}"
-        with self._transaction() as statement:
-            low, high = _first_row(statement, f"SELECT MIN({key}), MAX({key}) FROM {self.table}")
-        reader = self.spark.read.format("jdbc").options(**self._options)
-        ranges = {"partitionColumn": "source_id", "lowerBound": low, "upperBound": high}
-        return reader.load(url=self.url, dbtable=self.table, **ranges)
-
-    def swap_statements(self, load: str, table_exists: bool) -> list[str]:
-        """The SQL that puts table ``load`` in this table's place."""
-        steps = self._dialect.swap if table_exists else [self._dialect.rename]
-        return [step.format(table=self.table, load=load) for step in steps]
-
     def _write(self, rows: DataFrame, table: str) -> None:
-        rows.write.format("jdbc").options(**self._options).save(url=self.url, dbtable=table)
+        rows.write.format("jdbc").options(**self.connection_options).save(url=self.url, dbtable=table)
 
     @property
     def _dialect(self) -> _Dialect:
         return _DIALECTS.get(self.url.split(":")[1], _STANDARD)
 
     @property
-    def _options(self) -> dict[str, str]:
-        return {**_DEFAULT_OPTIONS, **self._dialect.create_database, **self.options}
+    def _key(self) -> str:
+        return f"{self._dialect.quote}source_id{self._dialect.quote}"
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
-        for name, value in self._options.items():
+        for name, value in self.connection_options.items():
             properties.setProperty(name, value)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
@@ -173,11 +206,20 @@ class CatalogTable:
     database: str
     table: str
 
+    def exists(self) -> bool:
+        return self.files.current_folder() is not None
+
+    def replace_sources(self, rows: DataFrame, sources: DataFrame) -> int:
+        """Put ``rows`` in place of those that the ``sources`` have. All files are written anew."""
+        others = skew_join(self.files.read(rows.schema), sources, ["source_id"], "left_anti")
+        self.replace(rows.unionByName(others))
+        return rows.count()
+
     def replace(self, rows: DataFrame) -> int:
         """Write ``rows`` to new files and point the table at them; return their count."""
         spark, name = self.files.spark, f"{self.database}.{self.table}"
-        folder = self.files.publish(_storable(rows))
-        home = _sql_text(self.files.path)
+        self.files.publish(_storable(rows))
+        folder, home = self.files.current_folder(), _sql_text(self.files.path)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {home}")
         if spark.catalog.tableExists(name):
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(folder)}")

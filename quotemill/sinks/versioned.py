@@ -1,97 +1,176 @@
-"""Tables that are replaced by writing a new numbered folder beside the old one.
+"""Tables that change by writing a new numbered folder beside the old ones.
 
-Readers take the newest folder that has Spark's ``_SUCCESS`` marker. So they never see half a
-write, a job may read the table that it replaces, and a failed write loses nothing. No file is ever
-deleted here; old folders are left to the storage's retention rules.
+A version counts once its manifest is written, which happens last and names all folders that then
+make up the table. So readers never see half a write, a job may read the table that it changes,
+and a failed write loses nothing. The file ``_latest`` points at a recent version, so finding the
+current one takes the same few calls however many there are. No file is ever deleted here; folders
+that the current manifest does not name are left to the storage's retention rules.
 """
 
+import json
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill import filesystem
+from quotemill.operators.joins import skew_join
 from quotemill.sources.tables import no_rows
 
-_VERSION = re.compile(r"v(?P<number>[0-9]{8})(?:-(?P<label>.+))?")
+_VERSION = re.compile(r"v([0-9]{8})")
+
+
+def _version_name(number: int) -> str:
+    return f"v{number:08d}"
 
 
 @dataclass(frozen=True)
-class VersionedTable:
-    """A table in ``path`` that each write replaces as a whole. It takes one writer at a time."""
+class _Versions:
+    """The numbered folders in ``path`` and their manifests. They take one writer at a time."""
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def publish(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> str:
-        """Write the next version and return its folder. ``label`` says what it was made from."""
-        number = max((int(version["number"]) for version in self._started()), default=0) + 1
-        folder = f"{self.path}/v{number:08d}" + (f"-{label}" if label else "")
-        writer = rows.write.format(self.file_format).options(**self.options)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, partitionBy=list(partition_by))
-        return folder
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Publish ``rows`` and return them as read back."""
-        return self._load([self.publish(rows)], rows.schema)
-
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The current rows. Given a schema, a table that was never written reads as empty."""
-        folder = self.current_folder()
-        return self._load([folder] if folder else [], schema)
-
     def current_folder(self) -> str | None:
-        return next(self._finished(self._started()), None)
+        """The folder of the last write that finished."""
+        name = self._manifest().get("version")
+        return name and f"{self.path}/{name}"
 
     def has_version(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(self._finished(v for v in self._started() if v["label"] == label))
-
-    def _started(self) -> list[re.Match]:
-        """Every version, newest first."""
-        names = reversed(filesystem.children(self.spark, self.path))
-        return [version for name in names if (version := _VERSION.fullmatch(name))]
-
-    def _finished(self, versions: Iterable[re.Match]) -> Iterator[str]:
-        folders = (f"{self.path}/{version[0]}" for version in versions)
-        return (folder for folder in folders if filesystem.exists(self.spark, f"{folder}/_SUCCESS"))
+        """Whether the last write that finished has this label."""
+        return self._manifest().get("label") == label
 
-    def _load(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
-        if folders:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write the rows into the next folder and return its name. Readers do not see them yet."""
+        name = _version_name(self._last_number() + 1)
+        writer = rows.write.format(self.file_format).options(**self.options)
+        writer.save(f"{self.path}/{name}", partitionBy=list(partition_by))
+        return name
+
+    def _commit(self, name: str, **contents: object) -> None:
+        manifest = json.dumps({"version": name, **contents})
+        filesystem.write_text(self.spark, f"{self.path}/{name}/_manifest.json", manifest)
+        filesystem.write_text(self.spark, f"{self.path}/_latest", name)
+
+    def _manifest(self) -> dict:
+        """The newest whole manifest, or an empty one."""
+        for number in range(self._last_number(), 0, -1):
+            file = f"{self.path}/{_version_name(number)}/_manifest.json"
+            try:
+                return json.loads(filesystem.read_text(self.spark, file))
+            except json.JSONDecodeError:
+                continue
+        return {}
+
+    def _last_number(self) -> int:
+        """The highest version that was begun. Folders are listed only if the pointer is unusable."""
+        names = [filesystem.read_text(self.spark, f"{self.path}/_latest")]
+        if not _VERSION.fullmatch(names[0]):
+            names = filesystem.children(self.spark, self.path)
+        number = max((int(found[1]) for found in map(_VERSION.fullmatch, names) if found), default=0)
+        while filesystem.exists(self.spark, f"{self.path}/{_version_name(number + 1)}"):
+            number += 1
+        return number
+
+    def _load(self, names: Sequence[str], schema: StructType | str | None) -> DataFrame:
+        if names:
+            folders = [f"{self.path}/{name}" for name in names]
             return self.spark.read.load(folders, self.file_format, schema, **self.options)
         if schema is None:
             raise FileNotFoundError(f"no rows have been written to {self.path}")
         return no_rows(self.spark, schema)
 
 
-class DailyTable(VersionedTable):
-    """A table in which each write replaces only the days that it has rows for."""
+class VersionedTable(_Versions):
+    """A table that each write replaces as a whole."""
 
-    def replace_days(self, rows: DataFrame, time: str) -> None:
-        """Publish ``rows``, divided by the date of column ``time``."""
-        dated = rows.withColumn("run_date", rows[time].cast("date"))
-        self.publish(dated, partition_by=["run_date"])
+    def publish(self, rows: DataFrame, label: str = "") -> None:
+        """Make ``rows`` the table's content. ``label`` says what they were made from."""
+        self._commit(self._write(rows), label=label)
 
-    def day_folders(self) -> dict[date, str]:
-        """For every day, the folder of the newest version that has it."""
-        folders = {}
-        for version in self._finished(self._started()):
-            for name in filesystem.children(self.spark, version):
-                if name.startswith("run_date="):
-                    day = date.fromisoformat(name.removeprefix("run_date="))
-                    folders.setdefault(day, f"{version}/{name}")
-        return folders
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Publish ``rows`` and return them as read back."""
+        self.publish(rows)
+        return self.read(rows.schema)
+
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The current rows. Given a schema, a table that was never written reads as empty."""
+        name = self._manifest().get("version")
+        return self._load([name] if name else [], schema)
+
+
+class DailyTable(_Versions):
+    """A table in which each write replaces some days and leaves the others as they are."""
+
+    def replace_days(self, rows: DataFrame, time: str, days: Iterable[date], label: str = "") -> None:
+        """Replace ``days``, and any other that column ``time`` falls on, by their ``rows``."""
+        # Without the hint, every task would leave a small file in the folder of every day.
+        dated = rows.withColumn("run_date", rows[time].cast("date")).hint("rebalance", "run_date")
+        name = self._write(dated, ["run_date"])
+        folders = dict.fromkeys(map(date.isoformat, days))
+        for child in filesystem.children(self.spark, f"{self.path}/{name}"):
+            if child.startswith("run_date="):
+                folders[child.removeprefix("run_date=")] = f"{name}/{child}"
+        replaced = {day: {"folder": folder, "label": label} for day, folder in folders.items()}
+        self._commit(name, label=label, days=self._manifest().get("days", {}) | replaced)
+
+    def day_labels(self) -> dict[date, str]:
+        """For every day, the label of the write that last replaced it."""
+        days = self._manifest().get("days", {})
+        return {date.fromisoformat(day): entry["label"] for day, entry in days.items()}
 
     def read(
         self, schema: StructType | str | None = None, days: Iterable[date] | None = None
     ) -> DataFrame:
         """The current rows of all days, or of the given ones only."""
-        folders = self.day_folders()
-        wanted = folders.keys() if days is None else folders.keys() & set(days)
-        return self._load([folders[day] for day in sorted(wanted)], schema)
+        held = self._manifest().get("days", {})
+        wanted = held.keys() if days is None else held.keys() & set(map(date.isoformat, days))
+        return self._load(sorted(filter(None, (held[day]["folder"] for day in wanted))), schema)
+
+
+class SourceTable(_Versions):
+    """A table in which each write replaces the rows of the sources that it has rows for.
+
+    A write adds a layer, and takes in the newest layers that are not at least twice its size. Thus
+    a small write leaves the bulk of the table alone, and the layers stay logarithmically few.
+    """
+
+    def replace_sources(self, rows: DataFrame, n_rows: int) -> None:
+        """Save ``rows``, of which there are about ``n_rows``, over the earlier ones of their sources."""
+        kept, absorbed = self._manifest().get("layers", []), []
+        while kept and kept[-1]["rows"] < 2 * n_rows:
+            absorbed.insert(0, kept.pop())
+            n_rows += absorbed[0]["rows"]
+        merged = _top_rows([*(self._read_layer(x["folder"], rows.schema) for x in absorbed), rows])
+        written = Observation()
+        name = self._write_layer(merged.observe(written, F.count("*").alias("rows")))
+        self._commit(name, layers=[*kept, {"folder": name, "rows": written.get.get("rows", 0)}])
+
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The current rows. Given a schema, a table that was never written reads as empty."""
+        layers = [self._read_layer(x["folder"], schema) for x in self._manifest().get("layers", [])]
+        return _top_rows(layers) if layers else self._load([], schema)
+
+    def _write_layer(self, rows: DataFrame) -> str:
+        return self._write(rows)
+
+    def _read_layer(self, name: str, schema: StructType | str | None) -> DataFrame:
+        return self._load([name], schema)
+
+
+def _top_rows(layers: Sequence[DataFrame]) -> DataFrame:
+    """Each source's rows from the last layer that has any."""
+    if len(layers) == 1:
+        return layers[0]
+    numbered = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
+    rows = reduce(DataFrame.unionByName, numbered)
+    tops = rows.where("_layer > 0").groupBy("source_id").agg(F.max("_layer").alias("_top"))
+    marked = skew_join(rows, tops, ["source_id"], "left")
+    return marked.where(F.col("_layer") == F.zeroifnull("_top")).select(layers[-1].columns)

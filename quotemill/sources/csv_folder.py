@@ -8,8 +8,8 @@ from quotemill import filesystem
 from quotemill.sources.tables import SCHEMAS, no_rows
 
 
-def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``*.csv`` files at or under ``path``, one per row, shaped like the ``csv_files`` table.
+def read_csv_folder(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+    """The matching files at or under ``path``, one per row, shaped like the ``csv_files`` table.
 
     ``file_id`` is a hash of the file's path and ``written_at`` its modification time in UTC.
     ``source_id`` comes from an enclosing folder named ``source_id=N``, if there is one. A missing
@@ -20,7 +20,7 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.load(
         path,
         "binaryFile",
-        pathGlobFilter="*.csv",
+        pathGlobFilter=pattern,
         recursiveFileLookup=True,
         ignoreMissingFiles=True,
     )

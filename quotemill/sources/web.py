@@ -1,11 +1,14 @@
-"""Fetching the sources' pages. Each task keeps several requests in flight."""
+"""Fetching the sources' pages, live or from a recording."""
 
 import sys
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+import time
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from http.client import HTTPException
+from http.client import HTTPException, IncompleteRead
+from threading import Thread
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 from urllib.response import addinfourl
@@ -17,34 +20,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quotemill.functions.encodings import decode_body
+from quotemill.operators.joins import skew_join
 from quotemill.sources.tables import SCHEMAS
 
 # Executors receive this module with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LANDED_SCHEMA = f"{SCHEMAS['raw_pages']}, fetch_error string"
+# ``fetch_error`` says why no answer came, and ``recorded_id`` which recorded page stood in for one.
+LANDED_SCHEMA = f"{SCHEMAS['raw_pages']}, fetch_error string, recorded_id bigint"
 
+_READ_BYTES = 2**16
+_CHARACTERS_PER_BATCH = 2**22
 _PAGES_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
 class Fetcher:
-    """How pages are requested. ``open_url`` has the signature of ``urllib.request.urlopen``."""
+    """How pages are requested. ``open_url`` has the signature of ``urllib.request.urlopen``.
+
+    ``timeout_seconds`` covers a whole request. ``requests_per_host`` holds across all tasks.
+    """
 
     user_agent: str = "Mozilla/5.0 (compatible; quotemill)"
     timeout_seconds: float = 10
     requests_per_task: int = 16
+    requests_per_host: int = 4
     open_url: Callable = urlopen
 
     def visit(self, url: str) -> dict:
         """When a page was requested, and its status and body, or the reason that none came."""
-        started = {"fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+        started, answers = {"fetched_at": datetime.now(UTC).replace(tzinfo=None)}, []
+        # A socket's timeout starts anew with every byte, so the request runs in a thread of its own.
+        request = Thread(target=lambda: answers.append(self._answer(url)), daemon=True)
+        request.start()
+        request.join(self.timeout_seconds)
+        return started | (answers[0] if answers else {"fetch_error": "TimeoutError: no whole answer"})
+
+    def _answer(self, url: str) -> dict:
+        deadline, body = time.monotonic() + self.timeout_seconds, bytearray()
         try:
             with self._open(url) as response:
-                html = _decode(response.read(), response.headers.get_content_charset())
-                return {**started, "http_status": response.status, "html": html}
+                while chunk := response.read1(_READ_BYTES):
+                    if time.monotonic() > deadline:
+                        raise TimeoutError("no whole answer")
+                    body += chunk
+                if len(body) < int(response.headers.get("Content-Length", 0)):
+                    raise IncompleteRead(bytes(body))
+                html = decode_body(bytes(body), response.headers.get_content_charset()).page_text
+                return {"http_status": response.status, "html": html}
         except (OSError, HTTPException, ValueError) as error:
-            return {**started, "fetch_error": f"{type(error).__name__}: {error}"}
+            return {"fetch_error": f"{type(error).__name__}: {error}"}
 
     def _open(self, url: str) -> addinfourl:
         if not url.lower().startswith(("http://", "https://")):
@@ -56,37 +82,69 @@ class Fetcher:
             return error_page
 
 
-def _decode(body: bytes, charset: str | None) -> str:
-    try:
-        return body.decode(charset or "utf-8", errors="replace")
-    except LookupError:
-        return body.decode("utf-8", errors="replace")
+def _visit_in_lanes(pages: Iterable[dict], fetcher: Fetcher) -> Iterator[dict]:
+    """Visit several pages at once, but those of one ``lane`` in turn, holding few bodies at a time."""
+
+    def visit(page: dict, earlier: list[Future]) -> dict:
+        wait(earlier)
+        return page | fetcher.visit(page["url"])
+
+    under_way: deque[tuple[int, Future]] = deque()
+    with ThreadPoolExecutor(fetcher.requests_per_task) as pool:
+        for page in pages:
+            if len(under_way) == 2 * fetcher.requests_per_task:
+                yield under_way.popleft()[1].result()
+            earlier = [future for lane, future in under_way if lane == page["lane"]]
+            under_way.append((page["lane"], pool.submit(visit, page, earlier)))
+        yield from (future.result() for _, future in under_way)
+
+
+def with_page_ids(requests: DataFrame, first_page_id: int) -> DataFrame:
+    """Give one row per source a distinct ``page_id``. Series n hands out n, n + series, ..."""
+    n_series = 16 * requests.sparkSession.sparkContext.defaultParallelism
+    series = F.pmod(F.xxhash64("source_id"), F.lit(n_series))
+    turn = F.row_number().over(Window.partitionBy(series).orderBy("source_id")).cast("long") - 1
+    return requests.withColumn("page_id", turn * n_series + series + first_page_id)
 
 
 def fetch_pages(sources: DataFrame, first_page_id: int, fetcher: Fetcher) -> DataFrame:
-    """One ``raw_pages`` row per source, with distinct ids from ``first_page_id`` upwards.
+    """One row of ``LANDED_SCHEMA`` per source, with distinct ids from ``first_page_id`` upwards.
 
-    ``fetch_error`` says why a page has no status. Every action on the result fetches anew, so
-    write it once and read that.
+    A host's sources are dealt into ``requests_per_host`` lanes, and a lane is one task's to work
+    through. Every action on the result fetches anew, so write it once and read that.
     """
     schema = StructType.fromDDL(LANDED_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
-    def visit(page: dict) -> dict:
-        return {**page, **fetcher.visit(page["url"])}
-
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(fetcher.requests_per_task) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), _PAGES_PER_BATCH):
-                    pages = pool.map(visit, batch.slice(start, _PAGES_PER_BATCH).to_pylist())
-                    yield pa.RecordBatch.from_pylist(list(pages), arrow_schema)
-
-    # Sources are dealt into lanes, several per core. Lane n hands out the ids n, n + lanes, ...
-    cores = sources.sparkSession.sparkContext.defaultParallelism
-    lanes = 16 * cores
-    dealt = sources.withColumn("lane", F.pmod(F.xxhash64("source_id"), F.lit(lanes)))
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("source_id")).cast("long") - 1
-    page_id = (turn * lanes + F.col("lane") + first_page_id).alias("page_id")
-    numbered = dealt.repartition(cores, "lane").select(page_id, "source_id", "url")
-    return numbered.mapInArrow(visit_all, schema)
+        held, size = [], 0
+        for page in _visit_in_lanes((p for batch in batches for p in batch.to_pylist()), fetcher):
+            held.append(page)
+            size += len(page.get("html", ""))
+            if size >= _CHARACTERS_PER_BATCH or len(held) == _PAGES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, arrow_schema)
+
+    host = F.lower(F.regexp_extract("url", r"//(?:[^/?#]*@)?([^/?#]*)", 1))
+    lane = F.xxhash64(host, F.pmod(F.xxhash64("source_id"), F.lit(fetcher.requests_per_host)))
+    requests = with_page_ids(sources.select("source_id", "url", lane.alias("lane")), first_page_id)
+    dealt = requests.repartition(sources.sparkSession.sparkContext.defaultParallelism, "lane")
+    return dealt.sortWithinPartitions("page_id").mapInArrow(visit_all, schema)
+
+
+def recorded_answers(sources: DataFrame, recording: DataFrame) -> DataFrame:
+    """Answer each source's request by the latest page with its address in ``recording``.
+
+    The rows have the columns of ``LANDED_SCHEMA`` except ``page_id``.
+    """
+    newest_first = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    latest = recording.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+    answers = latest.selectExpr("url", "fetched_at", "http_status", "html", "page_id AS recorded_id")
+    now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    return skew_join(sources.select("source_id", "url"), answers, ["url"], "left").withColumns(
+        {
+            "fetched_at": F.coalesce("fetched_at", now),
+            "fetch_error": F.when(F.col("recorded_id").isNull(), "no recorded answer"),
+        }
+    )

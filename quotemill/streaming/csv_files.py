@@ -21,8 +21,10 @@ class DashboardStatusService(Service):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         dashboards = file_dashboards(latest_per_source(batch, *_NEWEST), NULL_KEEP)
         statuses = dashboards.select(*FILE, "shown_rows", "message", "last_update", "show_alert")
-        merged = latest_per_source(statuses.unionByName(self.current()), *_NEWEST)
-        self.outputs.table("statuses").publish(merged)
+        saved = self.current().join(batch.select("source_id").distinct(), "source_id", "semi")
+        merged = materialize(latest_per_source(statuses.unionByName(saved), *_NEWEST), "statuses")
+        if n_sources := merged.count():
+            self.outputs.source_table("statuses").replace_sources(merged, n_sources)
 
     def current(self) -> DataFrame:
-        return self.outputs.table("statuses").read(_STATUS_SCHEMA)
+        return self.outputs.source_table("statuses").read(_STATUS_SCHEMA)

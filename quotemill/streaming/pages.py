@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.jobs.scrape import scrape_and_save
 from quotemill.operators.cleaning import with_rule_profile
 from quotemill.operators.dashboards import snapshot_dashboards
 from quotemill.operators.scraping import RUNS_SCHEMA, summarize_runs
-from quotemill.operators.uptime import merge_sessions, page_sessions
+from quotemill.operators.uptime import MAX_GAP, add_pages, page_sessions
 from quotemill.profiles import BY_SETTINGS, NULL_KEEP, Rules
 from quotemill.sources.tables import read_table, use_all_cores
 from quotemill.streaming.service import Service
@@ -16,7 +17,7 @@ from quotemill.streaming.service import Service
 
 @dataclass
 class SnapshotService(Service):
-    """Runs the scrape job on each batch of pages, and redraws the ``dashboards`` table after it.
+    """Runs the scrape job on each batch of pages, and redraws the ``dashboards`` that it changes.
 
     Under ``BY_SETTINGS``, the ``quote_sources`` table in ``settings_dir`` is read anew for each
     batch, so that a source can change its rules while the service runs.
@@ -35,31 +36,37 @@ class SnapshotService(Service):
         if self.rules is BY_SETTINGS:
             sources = read_table(batch.sparkSession, self.settings_dir, "quote_sources")
             pages = with_rule_profile(pages, sources)
-        result = scrape_and_save(pages, self.rules, self.outputs)
-        if result.report.pages_accepted:
-            self.outputs.table("dashboards").publish(snapshot_dashboards(result.snapshots))
+        scrape_and_save(pages, self.rules, self.outputs, {"dashboards": snapshot_dashboards})
 
     def current(self) -> DataFrame:
         """The run of each source's latest accepted page."""
-        return self.outputs.table("snapshots").read(RUNS_SCHEMA)
+        return self.outputs.source_table("snapshots").read(RUNS_SCHEMA)
 
     def statistics(self) -> DataFrame:
-        return self.outputs.table("statistics").read(summarize_runs(self.current()).schema)
+        return self.outputs.source_table("statistics").read(summarize_runs(self.current()).schema)
 
     def dashboards(self) -> DataFrame:
-        return self.outputs.table("dashboards").read(snapshot_dashboards(self.current()).schema)
+        schema = snapshot_dashboards(self.current()).schema
+        return self.outputs.source_table("dashboards").read(schema)
 
 
 class UptimeService(Service):
-    """Tracks the stretches during which each source's scraper was up."""
+    """Tracks the stretches during which each source's scraper was up.
+
+    Sessions are kept by the day on which they end, so those that ended before a batch's first page
+    could have joined them are neither read nor written again.
+    """
 
     input_table = "raw_pages"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Page counts add up, so a batch that runs again after a stop must not be merged again.
-        sessions, label = self.outputs.table("sessions"), f"batch{batch_id}"
-        if not sessions.has_version(label):
-            sessions.publish(merge_sessions(page_sessions(batch).union(self.current())), label)
+        sessions, label = self.outputs.daily_table("sessions"), f"batch{batch_id}"
+        first_at = batch.agg(F.min("fetched_at")).first()[0]
+        if first_at is not None and not sessions.has_version(label):
+            days = [day for day in sessions.day_labels() if day >= (first_at - MAX_GAP).date()]
+            recent = sessions.read(page_sessions(batch).schema, days)
+            sessions.replace_days(add_pages(recent, batch), "ended_at", days, label)
 
     def current(self) -> DataFrame:
-        return self.outputs.table("sessions").read(page_sessions(self.no_input()).schema)
+        return self.outputs.daily_table("sessions").read(page_sessions(self.no_input()).schema)

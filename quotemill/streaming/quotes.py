@@ -2,11 +2,12 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.times import RUN_PERIOD, slot_start
 from quotemill.operators.cleaning import (
     QUOTE_VALUES,
     ROW,
@@ -17,12 +18,13 @@ from quotemill.operators.cleaning import (
     run_date,
     type_quotes,
 )
-from quotemill.operators.joins import as_lookup
+from quotemill.operators.joins import as_lookup, skew_join
 from quotemill.operators.statistics import summarize
 from quotemill.operators.ticks import priced_rows, window_prices
 from quotemill.profiles import NULL_KEEP
 from quotemill.sinks.appended import AppendedTable
 from quotemill.streaming.service import Service
+from quotemill.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -36,6 +38,14 @@ def _on_days(table: AppendedTable, like: DataFrame, days: Sequence[date]) -> Dat
     return table.read(like.schema).where(F.col("run_date").isin(list(days)))
 
 
+def _in_windows(time: str, starts: Sequence[datetime]) -> Column:
+    """Whether a time lies in one of the half hours, as ranges by which Parquet files are skipped."""
+    ends = {start + RUN_PERIOD for start in starts}
+    ranges = zip(sorted(set(starts) - ends), sorted(ends - set(starts)))
+    tests = (f"{time} >= TIMESTAMP_NTZ '{a}' AND {time} < TIMESTAMP_NTZ '{b}'" for a, b in ranges)
+    return F.expr(" OR ".join(tests))
+
+
 def _append_unseen(
     rows: DataFrame, identity: Sequence[str], table: AppendedTable, days: Sequence[date]
 ) -> None:
@@ -76,38 +86,47 @@ class QuoteHistoryService(Service):
 class SnapshotStatisticsService(Service):
     """Keeps the six statistics of each source's newest run.
 
-    That run's quotes are saved too, since more of them, or the same again, may still come.
+    That run's quotes are saved too, since more of them, or the same again, may still come. A batch
+    reads and writes those of its own sources only.
     """
 
     input_table = "raw_quotes"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.outputs.table("newest_runs")
-        saved, rows = table.read(_quotes(batch).schema), batch.where(has_commodity())
+        table, rows = self.outputs.source_table("newest_runs"), batch.where(has_commodity())
+        sources = rows.select("source_id").distinct()
+        saved = skew_join(table.read(_quotes(batch).schema), sources, ["source_id"], "left_semi")
         newest = as_lookup(newest_runs(rows.select(*RUN).union(saved.select(*RUN))))
         quotes = _quotes(rows_of_runs(rows, newest)).union(rows_of_runs(saved, newest))
-        self.outputs.table("statistics").publish(summarize(table.replace(quotes.distinct()), RUN))
+        quotes = materialize(quotes.distinct(), "newest-runs")
+        if n_sources := newest.count():
+            table.replace_sources(quotes, quotes.count())
+            self.outputs.source_table("statistics").replace_sources(summarize(quotes, RUN), n_sources)
 
     def current(self) -> DataFrame:
         schema = summarize(_quotes(self.no_input()), RUN).schema
-        return self.outputs.table("statistics").read(schema)
+        return self.outputs.source_table("statistics").read(schema)
 
 
 class WindowPriceService(Service):
     """Keeps half-hourly price statistics per commodity.
 
-    Every priced row is recorded once, and the days that a batch touches are summed up anew.
+    Every priced row is recorded once, and the half hours that a batch touches are summed up anew.
     """
 
     input_table = "raw_quotes"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         recorded = AppendedTable(self.outputs.spark, self.outputs.path("priced_rows"), ["run_date"])
-        days = batch.agg(F.collect_set(run_date())).first()[0]
+        starts = batch.agg(F.collect_set(slot_start(F.col("run_at"), RUN_PERIOD))).first()[0]
+        if not starts:
+            return
+        days, table = sorted({start.date() for start in starts}), self.outputs.daily_table("windows")
         rows = priced_rows(batch).select("*", run_date())
         _append_unseen(rows, ROW, recorded, days)
-        windows = window_prices(_on_days(recorded, rows, days))
-        self.outputs.daily_table("windows").replace_days(windows, "window_start")
+        touched = window_prices(_on_days(recorded, rows, days).where(_in_windows("run_at", starts)))
+        others = table.read(touched.schema, days).where(~_in_windows("window_start", starts))
+        table.replace_days(touched.union(others), "window_start", days)
 
     def current(self) -> DataFrame:
         schema = window_prices(priced_rows(self.no_input())).schema

@@ -4,7 +4,7 @@ import pytest
 
 from quotemill.cli import main
 from quotemill.outputs import OUTPUT_DIR_SETTING
-from quotemill.sinks.versioned import VersionedTable
+from quotemill.sinks.versioned import DailyTable, VersionedTable
 
 
 @pytest.fixture
@@ -13,9 +13,9 @@ def run(spark, settings, tmp_path):
     output = str(tmp_path / "output")
     settings(OUTPUT_DIR_SETTING, output)
 
-    def command(*arguments, table):
+    def command(*arguments, table, table_type=VersionedTable):
         main([*arguments, "--output", output])
-        return VersionedTable(spark, f"{output}/{table}").read()
+        return table_type(spark, f"{output}/{table}").read()
 
     return command
 
@@ -33,7 +33,8 @@ def test_run_saves_the_result(run, awkward_dir):
 
 
 def test_serve_once(run, awkward_dir):
-    sessions = run("serve", "uptime", "--once", "--input", awkward_dir, table="uptime/sessions")
+    arguments = ("serve", "uptime", "--once", "--input", awkward_dir)
+    sessions = run(*arguments, table="uptime/sessions", table_type=DailyTable)
     assert sum(row.n_pages for row in sessions.collect()) == 250
 
 

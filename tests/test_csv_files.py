@@ -13,6 +13,8 @@ from quotemill.sources.csv_folder import read_csv_folder
 from tests.brute_force import csv_records, file_dashboard, finite, page_quotes, split_csv
 from tests.support import assert_same_rows, frame, pick, rows_of, rule_profiles, table_rows
 
+ESSENTIAL = ("commodity", "price", "change", "timestamp")
+
 
 def test_records(spark, data_dir):
     expected = [
@@ -27,14 +29,13 @@ def test_file_checks(spark, data_dir):
     expected = []
     for file in table_rows(data_dir, "csv_files"):
         status, header, records = split_csv(file["csv_text"])
-        essential = ("commodity", "price", "change", "timestamp")
         expected.append(
             {
                 **pick(file, "file_id", "source_id"),
                 "status": status,
                 "n_records": len(records),
                 "short_records": sum(len(record) < len(header) for record in records),
-                "absent_columns": header and ",".join(n for n in essential if n not in header),
+                "absent_columns": header and ",".join(n for n in ESSENTIAL if n not in header),
             }
         )
     assert_same_rows(csv_files.validate_csv_files(spark, data_dir), expected)
@@ -116,12 +117,13 @@ def test_rendered_files_read_back_as_the_quotes_of_their_pages(spark, data_dir):
         if quotes is None:
             continue
         text = files.pop(page["page_id"])["csv_text"]
-        _, _, lines = split_csv(text)
+        _, header, lines = split_csv(text)
         for quote, record, fields in zip(quotes, csv_records(text), lines, strict=True):
             assert pick(record, "price", "change_frac") == {
                 name: finite(str(quote[name])) for name in ("price", "change_frac")
             }
             assert record["quoted_at"] == page["fetched_at"].replace(microsecond=0)
-            assert fields[0] == quote["commodity"]
-            assert fields[4:] == [cell or "" for cell in quote["other_cells"]]
+            assert fields[header.index("commodity")] == quote["commodity"]
+            others = [field for name, field in zip(header, fields) if name not in ESSENTIAL]
+            assert others == [cell or "" for cell in quote["other_cells"]]
     assert not files

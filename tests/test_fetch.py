@@ -2,19 +2,35 @@
 
 import io
 import sys
+import time
 from email.message import Message
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
+import pytest
 from pyspark import cloudpickle
 
-from quotemill.jobs.fetch import land_pages
+from quotemill.functions.encodings import decode_body
+from quotemill.jobs.fetch import land_pages, scrape_and_report
+from quotemill.operators.page_tables import decode_pages
+from quotemill.outputs import OUTPUT_DIR_SETTING, Outputs
+from quotemill.plans.scraping import fetch_to_statistics_job
 from quotemill.sources.tables import read_table
 from quotemill.sources.web import Fetcher
-from tests.support import frame
+from tests.brute_force import page_quotes, six_statistics, was_fetched
+from tests.support import assert_same_rows, frame, pick, table_rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BOARD = """<meta charset="windows-1252"><table><tr><th>Name</th><th>Price</th></tr>
+<tr><td>Corn\xa0</td><td>2</td></tr><tr><td>Rice\xa0</td><td>€4</td></tr></table>"""
+
+
+class Trickle(io.BytesIO):
+    def read1(self, size):
+        time.sleep(0.02)
+        return b"x"
+
 
 def made_up_web(request, timeout):
     headers, url = Message(), request.full_url
@@ -22,6 +38,16 @@ def made_up_web(request, timeout):
         raise TimeoutError
     if url.endswith("/busy"):
         raise HTTPError(url, 503, "Service Unavailable", headers, io.BytesIO(b"Try later"))
+    if url.endswith("/board"):
+        return addinfourl(io.BytesIO(BOARD.encode("windows-1252")), headers, url, 200)
+    if url.endswith("/trickle"):
+        return addinfourl(Trickle(), headers, url, 200)
+    if url.endswith("/timed"):
+        began = time.time()
+        time.sleep(0.05)
+        return addinfourl(io.BytesIO(f"{began} {time.time()}".encode()), headers, url, 200)
+    if url.endswith("/cut"):
+        headers["Content-Length"] = "1000"
     headers["Content-Type"] = "text/html; charset=" + url.rpartition("/")[2]
     body = f"Café for {request.get_header('User-agent')} within {timeout}".encode("latin-1")
     return addinfourl(io.BytesIO(body), headers, url, 200)
@@ -30,9 +56,10 @@ def made_up_web(request, timeout):
 def test_status_and_body_are_landed_whatever_the_answer(spark, tmp_path):
     answers = {
         "https://board.test/latin-1": (200, "Café for tester within 10"),
-        "https://board.test/nonesuch": (200, "Caf\N{REPLACEMENT CHARACTER} for tester within 10"),
+        "https://board.test/nonesuch": (200, "Café for tester within 10"),
         "https://board.test/busy": (503, "Try later"),
         "https://board.test/slow": (None, None),
+        "https://board.test/cut": (None, None),
         "file:///board/latin-1": (None, None),
         "https://[broken": (None, None),
     }
@@ -52,3 +79,88 @@ def test_each_visit_adds_pages_with_new_ids(spark, tmp_path):
         assert pages.count() == 500
     landed = read_table(spark, str(tmp_path), "raw_pages")
     assert landed.select("page_id").distinct().count() == 1000
+
+
+def test_a_trickling_body_ends_at_the_deadline():
+    began = time.monotonic()
+    answer = Fetcher(timeout_seconds=0.3, open_url=made_up_web).visit("http://board.test/trickle")
+    assert answer["fetch_error"].startswith("TimeoutError") and time.monotonic() - began < 5
+
+
+def test_a_host_gets_no_more_requests_at_once_than_allowed(spark, tmp_path):
+    rows = [{"source_id": n, "url": f"http://Board.test/{n}/timed"} for n in range(40)]
+    fetcher = Fetcher(requests_per_host=3, open_url=made_up_web)
+    pages = land_pages(frame(spark, "quote_sources", rows), str(tmp_path), fetcher).collect()
+    spans = [tuple(map(float, page.html.split())) for page in pages]
+    assert 1 < max(sum(began <= at < ended for began, ended in spans) for at, _ in spans) <= 3
+
+
+@pytest.mark.parametrize(
+    ("body", "header", "expected"),
+    [
+        (b"", None, ("default", "utf-8", "")),
+        (b"\xc3\xa9", None, ("default", "utf-8", "é")),
+        (b"\xe9\x81", None, ("default", "windows-1252", "é\ufffd")),
+        (b"\xef\xbb\xbf\xff", "koi8-r", ("bom", "utf-8", "\ufffd")),
+        ("\ufeff<meta charset=utf-8>é".encode("utf-16le"), None, ("bom", "utf-16le", "é")),
+        (b"<meta charset=utf-8>\x80", "ISO-8859-1", ("header", "windows-1252", "€")),
+        (b"<meta charset=hex><META CHARSET=Windows-1251>\xe0", None, ("meta", "windows-1251", "а")),
+        (b"<meta content='a; charset=koi8-r' http-equiv=Content-Type>\xc1", None, ("meta", "koi8-r", "а")),
+        (b"<meta charset='utf-16'/>\xe9", None, ("meta", "utf-8", "\ufffd")),
+        (b"<!-- <meta charset=koi8-r> --><meta content='charset=koi8-r'>a", None, ("default", "utf-8", "a")),
+    ],
+)
+def test_bodies_are_decoded_as_they_declare(body, header, expected):
+    decided_by, encoding, text = decode_body(body, header)
+    assert (decided_by, encoding, text.rpartition(">")[2]) == expected
+
+
+def test_a_table_of_bodies_is_decoded(spark):
+    bodies = spark.createDataFrame([(1, b"\xe9"), (2, None)], "page_id long, body binary")
+    expected = [(1, 1, "default", "windows-1252", "é"), (2, None, None, None, None)]
+    assert sorted(decode_pages(bodies).collect()) == expected
+
+
+def test_one_live_run_from_fetch_to_statistics(spark, outputs):
+    settings = [("board", None), ("board", "zero_fill"), ("utf-8", None), ("busy", None), ("slow", None)]
+    rows = [
+        {"source_id": source_id, "url": f"http://board.test/{path}", "rule_profile": profile}
+        for source_id, (path, profile) in enumerate(settings)
+    ]
+    sources = frame(spark, "quote_sources", rows)
+    pages = land_pages(sources, outputs.folder, Fetcher(open_url=made_up_web))
+    report = scrape_and_report(pages, sources, outputs).orderBy("source_id")
+    assert report.selectExpr("outcome", "http_status", "max_price", "isnull(fetched_at)").collect() == [
+        ("saved", 200, 4.0, False),
+        ("saved", 200, 2.0, False),
+        ("rejected", 200, None, False),
+        ("fetch_failed", 503, None, False),
+        ("fetch_failed", None, None, True),
+    ]
+    assert outputs.database.read().count() == 4
+
+
+def test_a_recorded_run_can_be_repeated(spark, data_dir, settings, tmp_path):
+    recording = table_rows(data_dir, "raw_pages")
+    answers = {p["url"]: p for p in sorted(recording, key=lambda p: (p["fetched_at"], p["page_id"]))}
+    expected = []
+    for source in table_rows(data_dir, "quote_sources"):
+        page = answers.get(source["url"], dict.fromkeys(("fetched_at", "http_status", "html")))
+        strict = source["rule_profile"] != "zero_fill"
+        quotes = page_quotes(page, strict)
+        failure = "rejected" if was_fetched(page) else "fetch_failed"
+        expected.append(
+            {
+                **pick(source, "source_id"),
+                "rule_profile": "null_keep" if strict else "zero_fill",
+                **pick(page, "fetched_at", "http_status"),
+                "outcome": failure if quotes is None else "saved",
+                **(dict.fromkeys(six_statistics([])) if quotes is None else six_statistics(quotes)),
+            }
+        )
+    settings(OUTPUT_DIR_SETTING, str(tmp_path))
+    snapshots, versions = Outputs.for_job(spark, "fetch_to_statistics_job").source_table("snapshots"), set()
+    for _ in range(2):
+        assert_same_rows(fetch_to_statistics_job(spark, data_dir), expected)
+        versions.add(snapshots.current_folder())
+    assert len(versions) == 1

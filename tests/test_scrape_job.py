@@ -2,13 +2,15 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from quotemill.jobs.scrape import ScrapeReport, scrape_and_save
 from quotemill.plans import scraping
 from quotemill.profiles import NULL_KEEP, ZERO_FILL
-from tests.brute_force import accepted_pages, latest, page_quotes, six_statistics
+from quotemill.sinks.database import JdbcTable
+from tests.brute_force import accepted_pages, csv_records, latest, page_quotes, six_statistics
 from tests.support import assert_same_rows, frame, pick, rows_of, rule_profiles, table_rows
 
 HEADER = "<tr><th>Name</th><th>Price</th><th>Weekly</th><th>Weekly</th></tr>"
@@ -33,9 +35,15 @@ def scrape(outputs, profile, *pages):
 
 
 def saved_prices(outputs):
-    in_database = outputs.database.read()
-    assert_same_rows(outputs.csv.read(in_database.schema), rows_of(in_database))
-    return {(row.source_id, row.commodity): row.price for row in in_database.collect()}
+    in_database = outputs.database.read().collect()
+    in_files = [
+        (file.source_id, *pick(record, "commodity", "price", "change_frac", "quoted_at").values())
+        for file in outputs.dashboard_files.read().collect()
+        for record in csv_records(file.csv_text)
+    ]
+    values = [(r.source_id, r.commodity, r.price, r.change, r.timestamp) for r in in_database]
+    assert sorted(in_files) == sorted(values)
+    return {(row.source_id, row.commodity): row.price for row in in_database}
 
 
 @pytest.mark.parametrize("strict", [True, False], ids=["strict", "lenient"])
@@ -74,7 +82,13 @@ def test_snapshot_is_saved_with_its_column_names_statistics_and_report(outputs):
     result = scrape(outputs, NULL_KEEP, newer, older, failed)
 
     assert result.report == ScrapeReport(
-        pages_accepted=2, pages_skipped=1, tables_seen=2, invalid_prices=1, rows_written=3
+        pages_accepted=2,
+        pages_skipped=1,
+        tables_seen=2,
+        invalid_prices=1,
+        snapshots_replaced=1,
+        rows_written=3,
+        infinite_values=0,
     )
     assert saved_prices(outputs) == {(1, "Corn"): 2.0, (1, "Wheat"): None, (1, "Rice"): 4.0}
     other_columns = outputs.database.read().first().other_columns
@@ -106,7 +120,7 @@ def test_a_page_scraped_again_under_other_rules_replaces_its_snapshot(outputs):
 
 def test_nothing_is_saved_without_an_accepted_page(outputs):
     assert scrape(outputs, NULL_KEEP, page(1, 1, 10)).report.rows_written == 0
-    assert outputs.csv.current_folder() is None
+    assert outputs.dashboard_files.current_folder() is None and not outputs.database.exists()
 
 
 def test_lenient_rules_replace_a_snapshot_by_an_empty_one(outputs):
@@ -114,3 +128,33 @@ def test_lenient_rules_replace_a_snapshot_by_an_empty_one(outputs):
     assert saved_prices(outputs) == {(1, "Corn"): 2.0}
     scrape(outputs, ZERO_FILL, page(2, 1, 11))
     assert saved_prices(outputs) == {}
+
+
+def test_a_saved_page_that_other_rules_reject_gives_way_to_an_older_one(outputs):
+    pages = page(1, 1, 10, "2", "3"), page(2, 1, 11, "inf")
+    assert scrape(outputs, ZERO_FILL, *pages).report.infinite_values == 1
+    assert saved_prices(outputs) == {(1, "Corn"): None}
+    assert "Corn,inf," in outputs.dashboard_files.read().first().csv_text
+    scrape(outputs, NULL_KEEP, *pages)
+    assert saved_prices(outputs) == {(1, "Corn"): 2.0, (1, "Wheat"): 3.0}
+
+
+def test_invalid_prices_are_counted_before_repeats_are_removed(outputs):
+    repeated = {**page(1, 1, 10), "html": f"<table>{HEADER}{'<tr><td>Corn</td><td>n/a</td></tr>' * 3}"}
+    report = scrape(outputs, NULL_KEEP, repeated).report
+    assert (report.invalid_prices, report.rows_written) == (3, 1)
+
+
+def test_only_changed_sources_are_written_and_a_failed_call_is_made_good(outputs, monkeypatch):
+    scrape(outputs, NULL_KEEP, *(page(source, source, 10, "1", "2") for source in range(10, 17)))
+    first_version = outputs.source_table("snapshots").current_folder()
+    assert scrape(outputs, NULL_KEEP, page(4, 10, 9, "5", "6")).report.snapshots_replaced == 0
+    assert outputs.source_table("snapshots").current_folder() == first_version
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(JdbcTable, "replace_sources", None)
+        scrape(outputs, NULL_KEEP, page(5, 10, 11, "7", "8"))
+    assert scrape(outputs, NULL_KEEP, page(5, 10, 11, "7", "8")).report.rows_written == 2
+    written = Path(outputs.dashboard_files.current_folder()).glob("source_id=*")
+    assert [folder.name for folder in written] == ["source_id=10"]
+    assert [price for _, price in sorted(saved_prices(outputs).items())] == [7, 8] + [1, 2] * 6

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from quotemill.outputs import Outputs
 from quotemill.plans import streams
+from quotemill.profiles import BY_SETTINGS, ZERO_FILL
 from quotemill.streaming.csv_files import DashboardStatusService
 from quotemill.streaming.pages import SnapshotService, UptimeService
 from quotemill.streaming.quotes import (
@@ -24,7 +25,15 @@ from tests.brute_force import (
     latest,
     six_statistics,
 )
-from tests.support import assert_same_rows, land, pick, rows_of, rule_profiles, table_rows
+from tests.support import (
+    assert_same_rows,
+    land,
+    pick,
+    rows_of,
+    rule_profiles,
+    table_rows,
+    write_tables,
+)
 
 SERVICES = [
     SnapshotService,
@@ -127,6 +136,35 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, awkward_dir, tmp_pat
     assert_same_rows(in_pieces.current(), rows_of(at_once.current()))
 
 
+@pytest.mark.parametrize(
+    ("rules", "first_price"), [(ZERO_FILL, None), (BY_SETTINGS, 2.0)], ids=["lenient", "by_settings"]
+)
+def test_rules_hold_across_a_crash_and_settings_apply_to_the_next_batch(
+    outputs, tmp_path, rules, first_price
+):
+    class CrashesAfterSaving(SnapshotService):
+        def process(self, batch, batch_id):
+            super().process(batch, batch_id)
+            raise RuntimeError("made-up crash before the batch is marked as done")
+
+    def serve(service_type, source_id, profile):
+        html = "<table><tr><th>Name</th><th>Price</th></tr>" + "<tr><td>Corn</td><td>$2</td></tr>" * 2
+        page = {"page_id": source_id, "fetched_at": NOON, "http_status": 200, "html": html}
+        land(tmp_path / "landing", "raw_pages", [{**page, "source_id": source_id}])
+        sources = [{"source_id": source, "rule_profile": profile} for source in (1, 2, 3)]
+        service = service_type(outputs, rules, write_tables(tmp_path, quote_sources=sources))
+        return service.catch_up(str(tmp_path / "landing"))
+
+    serve(SnapshotService, 1, "null_keep")
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        serve(CrashesAfterSaving, 2, "zero_fill")
+    service = serve(SnapshotService, 3, "zero_fill")
+    expected = [(1, first_price), (2, None), (3, None)]
+    assert sorted(outputs.database.read().select("source_id", "price").collect()) == expected
+    assert sorted(service.statistics().select("source_id", "max_price").collect()) == expected
+    assert sorted(service.dashboards().selectExpr("source_id", "price_series[0].price").collect()) == expected
+
+
 def test_a_late_page_joins_two_sessions(outputs, tmp_path):
     def land_and_count(*minutes):
         pages = [{"source_id": 1, "fetched_at": NOON + timedelta(minutes=m)} for m in minutes]

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from quotemill import filesystem, workspace
 from quotemill.jobs import storage
-from quotemill.jobs.backfill import backfill, history_rows, load_days
+from quotemill.jobs.backfill import backfill, history_rows
+from quotemill.operators.cleaning import with_rule_profile
 from quotemill.operators.latest import stored_prices
-from quotemill.outputs import Outputs
+from quotemill.outputs import DATABASE_SETTING, Outputs
 from quotemill.plans.storage import load_relational_table
 from quotemill.sinks.database import CatalogTable, JdbcTable
+from quotemill.sinks.versioned import DailyTable
 from quotemill.sources.tables import read_table
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -42,6 +44,30 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, outputs):
     assert earlier_reader.count() == 1
 
 
+def test_finding_the_current_version_lists_nothing_unless_the_pointer_is_torn(outputs, monkeypatch):
+    table = outputs.table("ids")
+    for value in range(3):
+        table.publish(ids(outputs.spark, value))
+    with monkeypatch.context() as patch:
+        patch.setattr(filesystem, "children", None)
+        for pointer in ("v00000003", "v00000001"):
+            filesystem.write_text(outputs.spark, f"{table.path}/_latest", pointer)
+            assert held(table) == [2]
+    filesystem.write_text(outputs.spark, f"{table.path}/_latest", "v000")
+    assert held(table) == [2]
+
+
+def test_a_table_by_source_keeps_the_last_rows_of_each_in_few_layers(spark, outputs):
+    table, expected = outputs.source_table("rows"), {}
+    for step, sources in enumerate([range(20), [1], [2], [1, 30], [2], [3], [30]]):
+        rows = [(source, step) for source in sources for _ in range(2)]
+        table.replace_sources(spark.createDataFrame(rows, "source_id long, step int"), len(rows))
+        expected |= rows
+    assert sorted(table.read().collect()) == sorted(2 * list(expected.items()))
+    layers = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert "v00000001" in layers and len(layers) <= 3
+
+
 def test_an_unwritten_table_needs_a_schema_to_be_read(outputs):
     assert outputs.table("ids").read("source_id long").collect() == []
     with pytest.raises(FileNotFoundError):
@@ -113,17 +139,40 @@ def test_database_settings_come_from_outside(spark, outputs, settings, monkeypat
     ]
 
 
-def test_a_cluster_without_a_database_uses_the_catalog(spark, outputs, monkeypatch):
+@pytest.mark.parametrize(
+    ("dialect", "creating_option"),
+    [
+        ("mysql", {"createDatabaseIfNotExist": "true"}),
+        ("mariadb", {"createDatabaseIfNotExist": "true"}),
+        ("derby", {"create": "true"}),
+        ("postgresql", {}),
+    ],
+)
+def test_each_dialect_asks_for_a_missing_database_in_its_own_way(spark, dialect, creating_option):
+    options = JdbcTable(spark, f"jdbc:{dialect}://db.test/prices", "quotes").connection_options
+    assert {name: options[name] for name in options if "create" in name} == creating_option
+
+
+def test_a_cluster_without_a_database_is_told_to_choose(outputs, monkeypatch):
     monkeypatch.setattr(filesystem, "is_single_process", lambda spark: False)
-    assert isinstance(outputs.database, CatalogTable)
+    with pytest.raises(ValueError, match=DATABASE_SETTING):
+        outputs.database.exists()
+
+
+@pytest.mark.parametrize(("kind", "table_type"), [("catalog", CatalogTable), ("embedded", JdbcTable)])
+def test_the_chosen_database_replaces_all_rows_or_some_sources(outputs, settings, kind, table_type):
+    spark = outputs.spark
+    settings(DATABASE_SETTING, kind)
+    assert isinstance(outputs.database, table_type)
     assert outputs.database.replace(ids(spark, 1, 2)) == 2
-    assert outputs.database.replace(ids(spark, 3)) == 1
-    assert held(outputs.database) == [3]
+    assert outputs.database.replace(ids(spark, 3, 4, 4, 5)) == 4
+    assert outputs.database.replace_sources(ids(spark, 4, 6), ids(spark, 4, 5, 6)) == 2
+    assert held(outputs.database) == [3, 4, 6]
 
 
-def test_the_catalog_holds_the_same_load_as_a_database(spark, awkward_dir, monkeypatch):
+def test_the_catalog_holds_the_same_load_as_a_database(spark, awkward_dir, settings):
     in_database = rows_of(load_relational_table(spark, awkward_dir))
-    monkeypatch.setattr(filesystem, "is_single_process", lambda spark: False)
+    settings(DATABASE_SETTING, "catalog")
     assert_same_rows(load_relational_table(spark, awkward_dir), in_database)
 
 
@@ -160,25 +209,46 @@ def test_upserting_the_same_ticks_again_keeps_every_price(spark, outputs, awkwar
     assert_same_rows(storage.upsert_prices(raw, target), unchanged)
 
 
-def test_backfill_resumes_after_a_stop_and_picks_up_late_rows(outputs, awkward_dir, monkeypatch):
-    raw = read_table(outputs.spark, awkward_dir, "raw_quotes")
-    sources = read_table(outputs.spark, awkward_dir, "quote_sources")
-    loads = []
+@pytest.fixture
+def loaded_days(monkeypatch):
+    """The days of the month that the history is given. The job stops at the third."""
+    days_seen, replace_days = [], DailyTable.replace_days
+
+    def record(table, rows, time, days, label=""):
+        if table.path.endswith("/history"):
+            days_seen.extend(day.day for day in days)
+            if len(days_seen) == 3:
+                raise RuntimeError("made-up stop")
+        replace_days(table, rows, time, days, label)
+
+    monkeypatch.setattr(DailyTable, "replace_days", record)
+    return days_seen
 
-    def stop_at_the_third_load(raw, sources, outputs, days):
-        loads.append([day.day for day in days])
-        if len(loads) == 3:
-            raise RuntimeError("made-up stop")
-        load_days(raw, sources, outputs, days)
 
-    monkeypatch.setattr("quotemill.jobs.backfill.load_days", stop_at_the_third_load)
+def test_backfill_resumes_after_a_stop_and_picks_up_late_rows(outputs, awkward_dir, loaded_days):
+    raw = read_table(outputs.spark, awkward_dir, "raw_quotes")
+    sources = read_table(outputs.spark, awkward_dir, "quote_sources")
     on_time = raw.where("source_id <> 2 OR run_at >= TIMESTAMP_NTZ '2026-03-29'")
     with pytest.raises(RuntimeError, match="made-up stop"):
-        backfill(on_time, sources, outputs, max_loads=100)
-    expected = rows_of(history_rows(raw, sources))
-    for _ in range(2):
-        assert_same_rows(backfill(raw, sources, outputs), expected)
-    assert loads == [[28], [29], [30], [28, 30, 31], [2, 3]]
+        backfill(on_time, sources, outputs)
+    expected = rows_of(history_rows(with_rule_profile(raw, sources)))
+    for rows in (raw, raw.repartition(5)):
+        assert_same_rows(backfill(rows, sources, outputs), expected)
+    assert loaded_days == [28, 29, 30, 28, 30, 31, 2, 3]
+
+
+def test_backfill_follows_a_change_of_rules_and_a_corrected_cell(spark, outputs):
+    def history(profile, **cells):
+        row = {"source_id": 1, "run_at": datetime(2026, 1, 2), "row_idx": 0, **cells}
+        sources = frame(spark, "quote_sources", [{"source_id": 1, "rule_profile": profile}])
+        loaded = backfill(frame(spark, "raw_quotes", [row]), sources, outputs)
+        return loaded.select("rule_profile", "commodity", "price").collect()
+
+    assert history(None, commodity="Corn", price_text="$2") == [("null_keep", "Corn", 2.0)]
+    assert history("zero_fill", commodity="Corn", price_text="$2") == [("zero_fill", "Corn", None)]
+    assert history("zero_fill", commodity="3") == [("zero_fill", "3", 0.0)]
+    assert history("zero_fill", price_text="3") == [("zero_fill", "0", 3.0)]
+    assert history(None, price_text="3") == []
 
 
 def test_reloading_a_day_replaces_that_day_only(spark, outputs, awkward_dir):
@@ -186,7 +256,12 @@ def test_reloading_a_day_replaces_that_day_only(spark, outputs, awkward_dir):
     sources = read_table(spark, awkward_dir, "quote_sources")
     history, day = outputs.daily_table("history"), date(2026, 3, 29)
     before = rows_of(backfill(raw, sources, outputs))
-    load_days(raw.where("source_id = 1"), sources, outputs, [day])
+    backfill(raw.where(f"source_id = 1 AND to_date(run_at) = '{day}'"), sources, outputs)
     expected = [row for row in before if row["run_at"].date() != day or row["source_id"] == 1]
     assert_same_rows(history.read(), expected)
     assert {row.run_at.date() for row in history.read(days=[day]).collect()} == {day}
+
+    files = set(history.read().inputFiles())
+    backfill(raw.where(f"to_date(run_at) <> '{day}'"), sources, outputs, reload=[date(2026, 3, 30)])
+    new_files = set(history.read().inputFiles()) - files
+    assert {Path(file).parent.name for file in new_files} == {"run_date=2026-03-30"}
