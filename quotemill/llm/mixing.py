@@ -85,11 +85,12 @@ def fit_classifier(
     domains: Sequence[str],
     max_training_docs: int = 50_000,
     n_buckets: int = 2**16,
+    prior_words: int = 1000,
 ) -> DomainClassifier:
     """Count hashed words in at most ``max_training_docs`` documents labelled with the ``domains``.
 
-    Each domain's multinomial is smoothed towards that of all examples. Domains whose examples have
-    no word are left out.
+    Each domain's multinomial is smoothed by ``prior_words`` words spread like those of all
+    examples. Domains whose examples have no word are left out.
     """
     if len(domains) > MAX_DOMAINS:
         raise ValueError(f"at most {MAX_DOMAINS} domains can be mixed")
@@ -104,7 +105,10 @@ def fit_classifier(
 
     n_tokens = sum(totals.values())
     pooled = sum(map(F.col, columns.values())) / max(1, n_tokens)
-    ratios = [(F.col(columns[d]) / pooled + n_buckets) / (n + n_buckets) for d, n in totals.items()]
+    ratios = [
+        (F.col(columns[domain]) / pooled + prior_words) / (total + prior_words)
+        for domain, total in totals.items()
+    ]
     logs = [F.round(F.log(x) * _PER_NAT).cast("int").alias(f"w{i}") for i, x in enumerate(ratios)]
     log_priors = [float(np.log(total / n_tokens)) for total in totals.values()]
     return DomainClassifier(list(totals), log_priors, counts.select("bucket", *logs), n_buckets)
