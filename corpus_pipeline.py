@@ -44,7 +44,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ids, and tell whether decoding them gives the text back."""
-    return tokenization.encode_verified(docs.select(DOCUMENT_COLUMNS), tokenization.read_model())
+    return tokenization.encode(docs.select(DOCUMENT_COLUMNS), tokenization.read_model())
 
 
 STAGES = [

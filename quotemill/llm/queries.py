@@ -110,4 +110,4 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again and tell whether the text came back."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
-    return tokenization.encode_verified(docs, tokenization.read_model())
+    return tokenization.encode(docs, tokenization.read_model())

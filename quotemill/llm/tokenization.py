@@ -21,12 +21,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.llm import piece_model
-from quotemill.llm.dataflow import stage
+from quotemill.llm.dataflow import stage, use_small_batches
 from quotemill.llm.tables import whole_text
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -48,32 +49,41 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def encode(docs: DataFrame, model: bytes, chunk_chars: int = 16_384) -> DataFrame:
-    """Replace ``text`` by ``token_ids``, which also replaces a column of that name.
+    """Replace ``text`` by ``token_ids``, ``n_tokens`` and ``round_trips``: whether they decode to it.
 
-    Every row stays, with its other columns. Null and empty texts have no ids. Texts of more than
-    ``chunk_chars`` characters are encoded in chunks of that size. ``doc_id`` only spreads the work
-    and may be null or repeated.
+    Every row stays, with its other columns except any of those names. Null and empty texts have
+    no ids. Texts of more than ``chunk_chars`` characters are encoded in chunks of that size.
+    ``doc_id`` only spreads the work and may be null or repeated.
     """
     if chunk_chars < 2 * piece_model.load(model).max_piece_length:
         raise ValueError("a chunk must be at least twice as long as the longest piece")
+    use_small_batches(docs.sparkSession)
 
-    @F.arrow_udf("array<int>")
-    def encode_whole(texts: pa.Array) -> pa.Array:
-        return piece_model.load(model).encode(texts)
+    # One function does both directions, since a second would need a second worker in every task.
+    @F.arrow_udf("token_ids array<int>, round_trips boolean")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        pieces = piece_model.load(model)
+        ids = pieces.encode(texts)
+        fields = {"token_ids": ids, "round_trips": pc.equal(pieces.decode(ids), texts)}
+        return pa.record_batch(fields).to_struct_array()
 
     # One struct holds the other columns, so that none of their names can clash with those used here.
-    packed = docs.select(F.struct("*").dropFields("text", "token_ids").alias("row"), "text")
-    is_long = F.coalesce(F.length("text"), F.lit(0)) > chunk_chars
-    short = packed.where(~is_long).select("row", encode_whole(whole_text()).alias("token_ids"))
+    others = F.struct("*").dropFields("text", "token_ids", "n_tokens", "round_trips")
+    packed = docs.select(others.alias("row"), "text")
+    is_long = (F.zeroifnull(F.octet_length("text")) > chunk_chars) & (F.length("text") > chunk_chars)
+    short = packed.where(~is_long).select("row", encode_and_decode(whole_text()).alias("encoded"))
+
+    def key(text: Column) -> Column:
+        return F.unhex(F.sha2(F.concat_ws(" ", F.xxhash64("row.doc_id"), text), 256))
 
-    place = F.xxhash64("row.doc_id").cast("string")
-    key = F.unhex(F.sha2(F.concat_ws(" ", place, "text"), 256)).alias("key")
-    long = packed.where(is_long).select(key, "row", whole_text().alias("text"))
+    long = packed.where(is_long).withColumns({"text": whole_text(), "key": key(whole_text())})
     chunks = encode_chunks(long.select("key", "text"), model, chunk_chars)
     in_order = F.sort_array(F.collect_list(F.struct("chunk_no", "token_ids")))
     joined = chunks.groupBy("key").agg(F.flatten(in_order["token_ids"]).alias("token_ids"))
-    long = long.select("key", "row").join(joined, "key").select("row", "token_ids")
-    return short.union(long).select("row.*", "token_ids")
+    round_trips = key(decode(F.col("token_ids"), model)) == F.col("key")
+    long = long.select("key", "row").join(joined, "key").select("row", "token_ids", round_trips)
+    both = short.select("row", "encoded.*").union(long)
+    return both.select("row.*", "token_ids", F.size("token_ids").alias("n_tokens"), "round_trips")
 
 
 def decode(token_ids: Column, model: bytes) -> Column:
@@ -89,14 +99,6 @@ def decode(token_ids: Column, model: bytes) -> Column:
     return decode_ids(token_ids)
 
 
-def encode_verified(docs: DataFrame, model: bytes) -> DataFrame:
-    """As :func:`encode`, with ``n_tokens`` and ``round_trips``: whether the ids decode to the text."""
-    # Until the ids are there, the column holds the digest that their text must have.
-    encoded = encode(docs.withColumn("round_trips", F.sha2(whole_text(), 256)), model)
-    is_same = F.sha2(decode(F.col("token_ids"), model), 256) == F.col("round_trips")
-    return encoded.withColumns({"round_trips": is_same, "n_tokens": F.size("token_ids")})
-
-
 def encode_chunks(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
     """For each distinct binary ``key`` and its ``text``: ``key``, ``chunk_no`` and ``token_ids``."""
     margin = piece_model.load(model).max_piece_length

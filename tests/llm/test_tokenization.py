@@ -54,7 +54,7 @@ def test_chunks_give_the_ids_of_the_whole_text(spark, model, library):
 def test_every_row_stays_with_its_columns_and_round_trips(spark, model, library):
     long = prose(random.Random(2), 40_000)
     rows = [(1, long), (1, long), (None, long), (1, long + "!"), (2, None), (3, " a  b "), (4, "a▁b")]
-    result = tokenization.encode_verified(docs_frame(spark, rows), model)
+    result = tokenization.encode(docs_frame(spark, rows), model)
     assert set(CLASHING_NAMES) < set(result.columns)
     expected = [(doc_id, library.encode(text or ""), doc_id != 4) for doc_id, text in rows]
     found = map(tuple, result.select("doc_id", "token_ids", "round_trips").collect())
