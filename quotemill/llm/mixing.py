@@ -85,12 +85,12 @@ def fit_classifier(
     domains: Sequence[str],
     max_training_docs: int = 50_000,
     n_buckets: int = 2**16,
-    prior_words: int = 1000,
+    smoothing: float = 0.1,
 ) -> DomainClassifier:
     """Count hashed words in at most ``max_training_docs`` documents labelled with the ``domains``.
 
-    Each domain's multinomial is smoothed by ``prior_words`` words spread like those of all
-    examples. Domains whose examples have no word are left out.
+    Each domain's multinomial is blended with the mean of all, which gets the share ``smoothing``.
+    Domains whose examples have no word are left out.
     """
     if len(domains) > MAX_DOMAINS:
         raise ValueError(f"at most {MAX_DOMAINS} domains can be mixed")
@@ -103,14 +103,10 @@ def fit_classifier(
     sums = counts.agg(*(F.sum(column) for column in columns.values())).first()
     totals = {domain: total for domain, total in zip(domains, sums) if total}
 
-    n_tokens = sum(totals.values())
-    pooled = sum(map(F.col, columns.values())) / max(1, n_tokens)
-    ratios = [
-        (F.col(columns[domain]) / pooled + prior_words) / (total + prior_words)
-        for domain, total in totals.items()
-    ]
+    shares = [F.col(columns[domain]) / total for domain, total in totals.items()]
+    ratios = [(1 - smoothing) * len(shares) * share / sum(shares) + smoothing for share in shares]
     logs = [F.round(F.log(x) * _PER_NAT).cast("int").alias(f"w{i}") for i, x in enumerate(ratios)]
-    log_priors = [float(np.log(total / n_tokens)) for total in totals.values()]
+    log_priors = [float(np.log(total / sum(totals.values()))) for total in totals.values()]
     return DomainClassifier(list(totals), log_priors, counts.select("bucket", *logs), n_buckets)
 
 
