@@ -20,6 +20,7 @@ MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 SYMBOLS = "[#*$%&|<>]"
+PSEUDO_COUNT = 4
 
 # Weights and thresholds are whole thousandths of a nat, which makes every verdict reproducible.
 _PER_NAT = 1000
@@ -86,8 +87,8 @@ def text_statistics(text: Column, tokens: Column) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame, n_buckets: int) -> np.ndarray:
     """Per bucket, the log of its share in the ``trusted`` ids' texts over its share in all texts.
 
-    One scan counts both. The target is smoothed towards the raw corpus by one pseudo-count per
-    bucket, so a bucket on which it has no evidence weighs nothing.
+    One scan counts both. Each bucket of the target gets ``PSEUDO_COUNT`` more n-grams, and the
+    corpus as many in proportion. So rare n-grams weigh little, which spares the rarer languages.
     """
     flagged = trusted.select("doc_id", F.lit(True).alias("is_trusted"))
     texts = docs.select("doc_id", "text").join(flagged, "doc_id", "left")
@@ -96,10 +97,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, n_buckets: int) -> np.ndarra
     counts = ngrams.groupBy("bucket").agg(F.count("is_trusted"), F.count("*")).collect()
 
     seen, in_target, in_corpus = np.array(counts, np.int64).reshape(-1, 3).T
-    raw = in_corpus / max(1, in_corpus.sum())
-    target = (in_target + n_buckets * raw) / (in_target.sum() + n_buckets)
+    expected = in_corpus * (in_target.sum() / max(1, in_corpus.sum()))
     weights = np.zeros(n_buckets)
-    weights[seen] = np.log(target / raw)
+    weights[seen] = np.log((in_target + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
     return weights
 
 
