@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each source's boilerplate lines and recount ``n_chars`` where any went. Every row stays."""
+    """Cut each source's boilerplate lines and recount ``n_chars`` where any went. All rows stay."""
     cleaned = drop_boilerplate_lines(docs.select(DOCUMENT_COLUMNS), host=F.col("source"))
     n_chars = F.when(F.col("n_dropped_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)

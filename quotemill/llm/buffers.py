@@ -130,11 +130,12 @@ class RollingHash:
 
     def sliding(self, width: int) -> np.ndarray:
         """A cheaper hash, good in its high bits, of every stretch of ``width`` symbols."""
-        return (self._sums[width:] - self._sums[:-width]) * self._inverses[: len(self._sums) - width]
+        sums = self._sums[width:] - self._sums[:-width]
+        return sums * self._inverses[: len(sums)]
 
 
 def hash_spans(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash ascending stretches of ``symbols``. ``ends`` may have several rows for one ``starts``."""
+    """Hash ascending stretches of ``symbols``. ``ends`` may have several rows of alternatives."""
     hashes = np.empty(ends.shape, np.uint64)
     for low in range(0, len(starts), _SPANS_PER_BLOCK):
         part = np.s_[..., low : low + _SPANS_PER_BLOCK]

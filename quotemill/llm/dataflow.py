@@ -52,7 +52,9 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(key, F.lit("sample")), key).limit(max_rows)
 
 
-def with_sampled_labels(docs: DataFrame, labels: DataFrame, column: str, max_docs: int) -> DataFrame:
+def with_sampled_labels(
+    docs: DataFrame, labels: DataFrame, column: str, max_docs: int
+) -> DataFrame:
     """``text`` and the label ``column`` of at most ``max_docs`` labelled documents.
 
     That bound allows the labels to be broadcast, so no text is shuffled. Null labels are ignored,
@@ -86,7 +88,9 @@ def salted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> Data
 
 
 def with_group_facts(
-    rows: DataFrame, key: str, facts: Sequence[Column], spread_by: Sequence[str], having: str = "true"
+    rows: DataFrame, key: str, facts: Sequence[
+        Column
+    ], spread_by: Sequence[str], having: str = "true"
 ) -> DataFrame:
     """The rows of the groups that pass ``having``, each with its group's aggregates ``facts``.
 

@@ -67,7 +67,8 @@ def critical_share(n_seen: int, n_dimensions: int, significance: float) -> float
         return 1.0
     # With the share written as a squared sine, the density is bounded and easy to integrate.
     angles = np.linspace(0, np.pi / 2, 20_001)[1:-1]
-    logs = (n_seen - 1) * np.log(np.sin(angles)) + (n_dimensions - n_seen - 1) * np.log(np.cos(angles))
+    n_unseen = n_dimensions - n_seen
+    logs = (n_seen - 1) * np.log(np.sin(angles)) + (n_unseen - 1) * np.log(np.cos(angles))
     mass = np.cumsum(np.exp(logs - logs.max()))
     return float(np.sin(angles[np.searchsorted(mass, (1 - significance) * mass[-1])]) ** 2)
 
@@ -112,7 +113,7 @@ def _survivors(
         reach = 2 - 2 * (floors / queries.norms)[:, None] / rows.norms[part] + _ROUNDING
         reach = reach.astype(np.float32)
 
-    # The first block concerns all pairs, so it is one matrix product. Later ones see only survivors.
+    # The first block concerns all pairs, so it is a matrix product. Later ones see only survivors.
     a, b = queries.column_blocks[0], rows.column_blocks[0][part]
     distances = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T
     n_seen = a.shape[1]
@@ -123,6 +124,7 @@ def _survivors(
         differences = a.take(asking, axis=0) - b.take(offered, axis=0)
         distances += np.einsum("ij,ij->i", differences, differences)
         n_seen += a.shape[1]
-        passed = np.flatnonzero(distances <= reach * critical_share(n_seen, n_dimensions, significance))
+        share = critical_share(n_seen, n_dimensions, significance)
+        passed = np.flatnonzero(distances <= reach * share)
         asking, offered, distances, reach = (x[passed] for x in (asking, offered, distances, reach))
     return asking, offered

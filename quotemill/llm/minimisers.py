@@ -148,7 +148,9 @@ def _judge_buckets(pieces: DataFrame, search: WindowSearch) -> DataFrame:
     return gathered.mapInArrow(partial(_judge_pieces, search=search), _VERDICTS)
 
 
-def _cut_pieces(batches: Iterable[pa.RecordBatch], search: WindowSearch) -> Iterator[pa.RecordBatch]:
+def _cut_pieces(
+    batches: Iterable[pa.RecordBatch], search: WindowSearch
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in buffers.blocks(batch["text"]):
             rows = batch[block]

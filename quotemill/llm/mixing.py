@@ -28,7 +28,7 @@ _STEPS_PER_TABLE = 16
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """``weights`` has one row per word ``bucket``, with a log-likelihood ``w<i>`` for domain ``i``."""
+    """``weights`` has a row per word ``bucket``, with a log-likelihood ``w<i>`` for domain i."""
 
     domains: Sequence[str]
     log_priors: Sequence[float]
@@ -56,7 +56,7 @@ def mix_to_targets(
     classified together and share their rate. The same ``seed`` gives the same copies.
     """
     if min(targets.values(), default=0) < 0 or not any(targets.values()) or token_budget <= 0:
-        raise ValueError("weights must not be negative, and one weight and the budget must be positive")
+        raise ValueError("the budget and a weight must be positive, and no weight negative")
     classifier = fit_classifier(docs, labelled, list(targets))
     weights = [targets[domain] for domain in classifier.domains]
     rates = fit_rates(posteriors(docs, classifier), weights, token_budget, max_rate)
@@ -71,7 +71,7 @@ def mix_to_targets(
     )
     # One struct holds the input's columns, so that none of their names can clash with the draws'.
     packed = docs.select(F.struct("*").alias("row"))
-    drawn = packed.join(draws.where("n_copies > 0"), F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    drawn = packed.join(draws.where("n_copies > 0"), F.expr("row.doc_id <=> doc_id"))
     copies = drawn.withColumn("copy_no", F.explode(positions(F.col("n_copies"))))
     row = F.col("row")
     for name in ("n_tokens", "posterior", "rate", "copy_no"):
@@ -202,7 +202,7 @@ def _totals(rates: DataFrame, n_domains: int) -> np.ndarray:
 
 
 def _descend(state: DataFrame, steps: list[list[float]], max_rate: float) -> DataFrame:
-    """Move each rate against the gradient of every step, projecting it onto its bounds each time."""
+    """Move each rate against the gradient of every step, and back within its bounds each time."""
 
     def project(rate: Column, step: Column) -> Column:
         gradient = _sum(F.zip_with("posterior", step, lambda p, residual: p * residual))

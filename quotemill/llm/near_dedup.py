@@ -62,7 +62,8 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
     """
     texts = texts_by_id(docs, whole_text())
     schema = "doc_id bigint, digest binary, size bigint, buckets array<bigint>"
-    sketches = stage(texts.mapInArrow(partial(_sketch_texts, settings=settings), schema), "sketches")
+    sketches = texts.mapInArrow(partial(_sketch_texts, settings=settings), schema)
+    sketches = stage(sketches, "sketches")
     originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     members = _bucket_members(sketches.join(originals.select("doc_id"), "doc_id"))
     texts = stage(texts.join(members.select("doc_id").distinct(), "doc_id"), "candidate-texts")
@@ -77,7 +78,7 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
         roots = connected_components(roots.union(late_links))
 
     # An original hands its root to its exact copies, however many they are.
-    rooted = sketches.select("doc_id", "digest").join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    rooted = sketches.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     class_id = F.min(F.coalesce("root", "doc_id")).alias("class_id")
     return with_group_facts(rooted, "digest", [class_id], ["doc_id"]).select("doc_id", "class_id")
 
@@ -89,11 +90,13 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     return docs.join(later, docs["doc_id"] == later["doc_id"], "anti")
 
 
-def _sketch_texts(batches: Iterable[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
+def _sketch_texts(
+    batches: Iterable[pa.RecordBatch], settings: Settings
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in buffers.blocks(batch["text"], 2 * buffers.BLOCK_BYTES):
             hashes, first = shingles = shingle(batch["text"][block], settings.shingle_words)
-            keys = sketch(shingles, settings.n_sketches, settings.sketch_size).ravel().view(np.int64)
+            keys = sketch(shingles, settings.n_sketches, settings.sketch_size).ravel()
             offsets = np.arange(len(first)) * settings.n_sketches
             yield pa.record_batch(
                 {
@@ -136,7 +139,7 @@ def _pivot_tiles(members: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes, with the pivot's class as ``main_class``."""
+    """The members of buckets that hold several classes, with the pivot's as ``main_class``."""
     facts = [
         (F.min("class_id") < F.max("class_id")).alias("is_mixed"),
         F.max_by("class_id", F.struct("centrality", "doc_id")).alias("main_class"),
@@ -156,7 +159,8 @@ def _loners(texts: DataFrame, settings: Settings) -> DataFrame:
                 columns = [batch["doc_id"][block], np.diff(first), lists]
                 yield pa.record_batch(columns, names=["doc_id", "size", "shingles"])
 
-    listed = texts.mapInArrow(distinct_shingles, "doc_id bigint, size bigint, shingles array<bigint>")
+    schema = "doc_id bigint, size bigint, shingles array<bigint>"
+    listed = texts.mapInArrow(distinct_shingles, schema)
     shingles = listed.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     holder = [F.min(name).alias(name) for name in ("doc_id", "size")]
     unshared = shingles.groupBy("shingle").agg(*holder, F.count("*").alias("n")).where("n = 1")
@@ -188,7 +192,8 @@ def _remaining_tiles(mixed: DataFrame, settings: Settings) -> DataFrame:
 def _links(tiles: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """Send each text once to each of its tiles, and return the pairs of classes linked there."""
     places = tiles.groupBy("tile", "doc_id", "class_id").agg(F.max("is_probe").alias("is_probe"))
-    gathered = places.join(texts, "doc_id").repartition("tile").sortWithinPartitions("tile", "doc_id")
+    placed = places.join(texts, "doc_id")
+    gathered = placed.repartition("tile").sortWithinPartitions("tile", "doc_id")
     links = gathered.mapInArrow(partial(_link_tiles, settings=settings), "a bigint, b bigint")
     return stage(links, "links")
 

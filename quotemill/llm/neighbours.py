@@ -175,7 +175,7 @@ def _hit_rows(query_ids: np.ndarray, hits: Hits) -> pa.RecordBatch:
 
 
 def _brute_force(index: Index, sample: pa.Table, k: int) -> DataFrame:
-    """The true neighbours of a bounded ``sample`` of queries, which meets all rows block by block."""
+    """The true neighbours of a bounded ``sample`` of queries, which meets all rows in blocks."""
     n_dimensions = index.centroids.shape[1]
     query_ids = sample["vec_id"].to_numpy()
     queries = _matrix(sample["embedding"].combine_chunks(), n_dimensions)
@@ -188,7 +188,8 @@ def _brute_force(index: Index, sample: pa.Table, k: int) -> DataFrame:
                 rows = _matrix(batch["embedding"][block], n_dimensions)
                 # A matrix product rounds differently from the exact score, hence the margin.
                 ceilings = queries @ rows.T + 1e-12 * (np.abs(queries) @ np.abs(rows).T)
-                asking, offered = np.nonzero((ceilings >= floors[:, None]) & (query_ids[:, None] != ids))
+                may_enter = (ceilings >= floors[:, None]) & (query_ids[:, None] != ids)
+                asking, offered = np.nonzero(may_enter)
                 scores = dimension_scan.inner_products(queries[asking], rows[offered])
                 found = dimension_scan.merge(found, Hits(asking, ids[offered], scores), k, floors)
         yield _hit_rows(query_ids, found)
@@ -236,8 +237,10 @@ def _visit(
         return pa.array(first_shards[lists] + spread.view(np.int64) % np.diff(first_shards)[lists])
 
     shard = home_shard("list_no", "vec_id").alias("shard")
-    residents = index.rows.select(shard, F.lit(None).cast("double").alias("floor"), "vec_id", "embedding")
-    visitors = queries.select(F.explode(shards_to_probe("embedding")), "floor", "vec_id", "embedding")
+    no_floor = F.lit(None).cast("double").alias("floor")
+    residents = index.rows.select(shard, no_floor, "vec_id", "embedding")
+    probed = F.explode(shards_to_probe("embedding"))
+    visitors = queries.select(probed, "floor", "vec_id", "embedding")
     gathered = residents.union(visitors).repartition("shard").sortWithinPartitions("shard", "floor")
     scan = partial(_scan_shards, n_dimensions=centroids.shape[1], k=k, significance=significance)
     return gathered.mapInArrow(scan, _HITS)
@@ -249,7 +252,8 @@ def _scan_shards(
     """A shard's own rows, which have no floor, come first and are held. Its queries stream past."""
 
     def prepared(rows: pa.RecordBatch) -> dimension_scan.Vectors:
-        return dimension_scan.prepare(rows["vec_id"].to_numpy(), _matrix(rows["embedding"], n_dimensions))
+        originals = _matrix(rows["embedding"], n_dimensions)
+        return dimension_scan.prepare(rows["vec_id"].to_numpy(), originals)
 
     shard, held, residents = None, [], None
     for batch in filter(len, batches):

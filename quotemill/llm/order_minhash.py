@@ -23,7 +23,7 @@ class Shingles(NamedTuple):
 
 
 def shingle(texts: pa.Array, width: int) -> Shingles:
-    """Every run of ``width`` lower-cased words. A shorter text, even an empty one, is one shingle."""
+    """Every run of ``width`` lower-cased words. A shorter text, even if empty, is one shingle."""
     data, bounds = buffers.flat_bytes(pc.utf8_lower(texts))
     words = buffers.find_runs(buffers.is_word_byte(data), bounds)
     counts = np.maximum(np.diff(words.first) - width + 1, 1)
@@ -53,4 +53,4 @@ def sketch(shingles: Shingles, n_sketches: int, sketch_size: int) -> np.ndarray:
     keys = multipliers[:, None]
     for picks in np.sort(chosen, axis=0):
         keys = buffers.mix(keys + shingles.hashes[picks])
-    return keys.T
+    return keys.view(np.int64).T

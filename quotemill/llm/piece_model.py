@@ -22,6 +22,8 @@ State = tuple[int, int]
 _MAX_CACHED_WORDS = 2**18
 _MAX_CACHED_WORD_BYTES = 32
 _BLOCK_BYTES = 2**21
+# Protocol buffers merge on concatenation. This one sets normalizer_spec.add_dummy_prefix to false.
+_NO_PREFIX = b"\x1a\x02\x18\x00"
 _LOSSLESS_PROBE = "  Ａ ﬁ\t\n\U0010ffff a "
 
 
@@ -33,15 +35,18 @@ class PieceModel:
 
     def __init__(self, serialised: bytes):
         self._decoder = sentencepiece.SentencePieceProcessor(model_proto=serialised)
-        # Protocol buffers merge on concatenation: this sets normalizer_spec.add_dummy_prefix to false.
-        self._encoder = sentencepiece.SentencePieceProcessor(model_proto=serialised + b"\x1a\x02\x18\x00")
+        self._encoder = sentencepiece.SentencePieceProcessor(model_proto=serialised + _NO_PREFIX)
         model, ids = self._decoder, list(range(len(self._decoder)))
         pieces = [piece.replace(SPACE_MARK, " ") for piece in model.id_to_piece(ids)]
         self._is_byte = np.array(model.is_byte(ids))
         self._is_special = np.array(model.is_control(ids)) | np.array(model.is_unknown(ids))
         self._scores = np.array(model.get_score(ids))
-        self._ids = {pieces[i]: i for i in np.flatnonzero(~self._is_byte & ~self._is_special).tolist()}
-        spelled = (bytes.fromhex(p[3:5]) if raw else p.encode() for p, raw in zip(pieces, self._is_byte))
+        ordinary = np.flatnonzero(~self._is_byte & ~self._is_special).tolist()
+        self._ids = {pieces[i]: i for i in ordinary}
+        spelled = (
+            bytes.fromhex(piece[3:5]) if is_byte else piece.encode()
+            for piece, is_byte in zip(pieces, self._is_byte)
+        )
         self._spellings = pa.array(spelled, pa.large_binary())
         self._cache: dict[bytes, bytes] = {}
         self.max_piece_length = max(map(len, self._ids))
@@ -71,7 +76,7 @@ class PieceModel:
         return pa.chunked_array(parts, pa.string()).combine_chunks()
 
     def states(self, text: str, boundary: int) -> list[State]:
-        """The pieces that could cover ``text[boundary]``. Either end of a text has one empty state."""
+        """The pieces that could cover ``text[boundary]``. A text's ends have one empty state."""
         if boundary in (0, len(text)):
             return [(0, 0)]
         return [
@@ -98,8 +103,9 @@ class PieceModel:
 
         def score(entry: tuple[int, int], exit_: tuple[int, int]) -> float:
             first, last, total = path(entry[0], exit_[1])
-            opening, closing = self._piece_ids(text[slice(*entry)]), self._piece_ids(text[slice(*exit_)])
-            is_linked = first[: len(opening)] == opening and last[len(last) - len(closing) :] == closing
+            opening, closing = (self._piece_ids(text[a:b]) for a, b in (entry, exit_))
+            ends = first[: len(opening)], last[len(last) - len(closing) :]
+            is_linked = ends == (opening, closing)
             return total - self._scores[closing].sum() if is_linked else -np.inf
 
         inside = text[low:high]
@@ -144,7 +150,7 @@ class PieceModel:
         return packed
 
     def _decode_block(self, id_lists: pa.Array) -> pa.Array:
-        """Join the pieces' bytes. Ids that no encoding yields are left to SentencePiece's own rules."""
+        """Join the pieces' bytes. Ids that no encoding yields are left to SentencePiece itself."""
         ids = id_lists.flatten()
         bounds = buffers.bounds_of(id_lists.value_lengths().fill_null(0).to_numpy())
         firsts = ids.take(bounds[:-1][np.diff(bounds) > 0])

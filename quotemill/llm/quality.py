@@ -33,7 +33,7 @@ def judge_quality(
     max_trusted_docs: int = 100_000,
     threshold: float | None = None,
 ) -> DataFrame:
-    """For each row: ``doc_id``, its :func:`text_statistics`, ``base_failed``, ``kept``, ``log_ratio``.
+    """Each row's ``doc_id``, :func:`text_statistics`, ``base_failed``, ``kept`` and ``log_ratio``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 is good; null is ignored). Half of the good
     documents, at most ``max_trusted_docs``, are the trusted target. Unless a ``threshold`` is

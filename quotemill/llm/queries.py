@@ -49,7 +49,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every document's secrets, with counts and a digest of those that the patterns match."""
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.array_join(spans, ",")
 
     def count(kind: str) -> Column:
         return count_where(F.col("secrets"), lambda s: s.kind == kind).alias(f"n_{kind}")
@@ -58,11 +59,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = found.select("doc_id", once(F.col("secrets")).alias("secrets"))
     matched = F.filter("secrets", lambda secret: secret.kind.isin(*PATTERNS))
     digest = F.sha2(listed(matched), 256).alias("base_sha256")
-    return found.select("doc_id", *map(count, PATTERNS), digest, listed(F.col("secrets")).alias("spans"))
+    spans = listed(F.col("secrets")).alias("spans")
+    return found.select("doc_id", *map(count, PATTERNS), digest, spans)
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut every copy, the first too, of each 200-byte string that occurs twice; report what is left."""
+    """Cut all copies, the first too, of each repeated 200-byte string, and report what is left."""
     cut = remove_repeated_bytes(read_corpus(spark, data_dir), keep_first=False)
     return cut.select(
         "doc_id",
@@ -97,7 +99,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample the documents so that the languages, as predicted from the text, meet their targets."""
+    """Resample the documents so that the languages, as told from the text, meet their targets."""
     docs = read_corpus(spark, data_dir)
     return mix_to_targets(docs, language_labels(spark, docs, data_dir), TARGET_WEIGHTS)
 

@@ -49,7 +49,7 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def encode(docs: DataFrame, model: bytes, chunk_chars: int = 16_384) -> DataFrame:
-    """Replace ``text`` by ``token_ids``, ``n_tokens`` and ``round_trips``: whether they decode to it.
+    """Replace ``text`` by ``token_ids``, ``n_tokens`` and ``round_trips``: do they decode to it?
 
     Every row stays, with its other columns except any of those names. Null and empty texts have
     no ids. Texts of more than ``chunk_chars`` characters are encoded in chunks of that size.
@@ -67,10 +67,12 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = 16_384) -> DataFram
         fields = {"token_ids": ids, "round_trips": pc.equal(pieces.decode(ids), texts)}
         return pa.record_batch(fields).to_struct_array()
 
-    # One struct holds the other columns, so that none of their names can clash with those used here.
+    # One struct holds the other columns, so that their names cannot clash with those used here.
     others = F.struct("*").dropFields("text", "token_ids", "n_tokens", "round_trips")
     packed = docs.select(others.alias("row"), "text")
-    is_long = (F.zeroifnull(F.octet_length("text")) > chunk_chars) & (F.length("text") > chunk_chars)
+    # Bytes are counted first, because that is free and rules out most texts.
+    has_many_bytes = F.zeroifnull(F.octet_length("text")) > chunk_chars
+    is_long = has_many_bytes & (F.length("text") > chunk_chars)
     short = packed.where(~is_long).select("row", encode_and_decode(whole_text()).alias("encoded"))
 
     def key(text: Column) -> Column:
@@ -100,7 +102,7 @@ def decode(token_ids: Column, model: bytes) -> Column:
 
 
 def encode_chunks(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
-    """For each distinct binary ``key`` and its ``text``: ``key``, ``chunk_no`` and ``token_ids``."""
+    """``key``, ``chunk_no`` and ``token_ids`` for each distinct binary ``key`` and its ``text``."""
     margin = piece_model.load(model).max_piece_length
     chunks = _map(texts, partial(_split, size=chunk_chars, margin=margin), _CHUNKS)
     chunks = stage(chunks.distinct(), "chunks")
@@ -144,7 +146,7 @@ def _rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _split(batches: Iterable[pa.RecordBatch], size: int, margin: int) -> Iterator[pa.RecordBatch]:
-    """Chunks ``text[start:end]``, with enough text on both sides to hold any piece at their edges."""
+    """Chunks ``text[start:end]``, with enough text on both sides for any piece at their edges."""
     for batch in batches:
         for row, key in enumerate(batch["key"].to_pylist()):
             text, chunks = piece_model.normalise(batch["text"][row : row + 1])[0].as_py(), []
@@ -161,7 +163,8 @@ def _transfer_matrices(batches: Iterable[pa.RecordBatch], model: bytes) -> Itera
         for chunk in zip(*batch.columns):
             key, number, text, start, end = (value.as_py() for value in chunk)
             overhangs = [before for before, _ in pieces.states(text, end)]
-            transfers.append((key, number, pieces.transfer_matrix(text, start, end).tolist(), overhangs))
+            matrix = pieces.transfer_matrix(text, start, end)
+            transfers.append((key, number, matrix.tolist(), overhangs))
         yield _rows(transfers, _TRANSFERS)
 
 

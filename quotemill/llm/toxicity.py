@@ -136,7 +136,7 @@ def _is_word_character() -> np.ndarray:
 
 
 def _tokens(texts: pa.Array) -> tuple[buffers.Runs, np.ndarray]:
-    """The tokens' code point spans, and one row of hashes for the words and for each stem length."""
+    """The tokens' code point spans, and a row of hashes for the words and for each stem length."""
     lowered = pc.utf8_lower(texts)
     joined = buffers.flat_bytes(lowered)[0].tobytes().decode()
     points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
@@ -148,7 +148,7 @@ def _tokens(texts: pa.Array) -> tuple[buffers.Runs, np.ndarray]:
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts by class within each block. A word counts once per document, however often it recurs."""
+    """Counts by class within each block. A word counts only once per document."""
     for batch in batches:
         for block in buffers.blocks(batch["text"], 16 * buffers.BLOCK_BYTES):
             rows = batch[block]
@@ -242,7 +242,8 @@ def _fit_clean_tail(scans: DataFrame) -> tuple[float, float]:
     segments = F.col("scan.segments")
     excess = F.aggregate(segments, F.lit(0.0), lambda total, s: total + s.log_odds - MIN_LOG_ODDS)
     totals = (F.sum(F.size(segments)), F.round(F.sum(excess), 3), F.sum("scan.n_tokens"))
-    n_peaks, total_excess, n_tokens = (1 + (x or 0) for x in scans.where("NOT toxic").agg(*totals).first())
+    observed = scans.where("NOT toxic").agg(*totals).first()
+    n_peaks, total_excess, n_tokens = (1 + (total or 0) for total in observed)
     decay = n_peaks / total_excess
     return decay, math.log(n_peaks / n_tokens) + decay * MIN_LOG_ODDS
 
@@ -254,7 +255,7 @@ def _with_p_values(scan: Column, model: ToxicityModel) -> Column:
         log_expected = model.log_density + F.log(scan.n_tokens) - model.decay * segment.log_odds
         return F.greatest(-F.expm1(-F.exp(log_expected)), F.lit(sys.float_info.min))
 
-    return F.transform(scan.segments, lambda segment: segment.withField("p_value", p_value(segment)))
+    return F.transform(scan.segments, lambda found: found.withField("p_value", p_value(found)))
 
 
 def _evidence(segments: Column) -> Column:

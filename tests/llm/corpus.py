@@ -49,7 +49,7 @@ def edited(rng, text, n_edits):
 
 
 def docs_frame(spark, texts):
-    """``doc_id`` and ``text``, from pairs or from texts numbered from 0, beside clashing columns."""
+    """``doc_id`` and ``text``, from pairs or texts numbered from 0, beside clashing columns."""
     pairs = [text if isinstance(text, tuple) else (at, text) for at, text in enumerate(texts)]
     columns = {
         "doc_id": pa.array([doc_id for doc_id, _ in pairs], pa.int64()),

@@ -18,8 +18,12 @@ def test_a_line_goes_only_on_the_site_where_its_share_exceeds_the_ratio(spark):
         ("http://single.test/", "Only\nOnly", "Only\nOnly"),
         *[(url, "Menu", "Menu") for url in (None, None, "no address", "no address")],
     ]
-    pages = spark.createDataFrame([(None, *case) for case in cases], "doc_id long, url string, text string, page string")
-    result = drop_boilerplate_lines(pages, host_of(F.col("url")), max_ratio=0.5, min_pages=2).collect()
+    pages = spark.createDataFrame(
+        [(None, *case) for case in cases], "doc_id long, url string, text string, page string"
+    )
+    result = drop_boilerplate_lines(
+        pages, host_of(F.col("url")), max_ratio=0.5, min_pages=2
+    ).collect()
     assert len(result) == len(cases) and all(row.text == row.page for row in result)
     assert sum(row.n_dropped_lines for row in result) == 4
 
@@ -29,4 +33,5 @@ def test_odd_and_very_long_texts_keep_their_columns(spark):
     docs = docs_frame(spark, [*ODD_TEXTS, "\nFooter\n".join(lines), *["Footer"] * 4])
     result = drop_boilerplate_lines(docs, F.col("key"))
     assert result.columns == [*docs.columns, "n_dropped_lines"]
-    assert [row.text for row in sorted(result.collect())] == [*ODD_TEXTS, "\n".join(lines), *[""] * 4]
+    expected = [*ODD_TEXTS, "\n".join(lines), *[""] * 4]
+    assert [row.text for row in sorted(result.collect())] == expected

@@ -13,7 +13,9 @@ from tests.llm.corpus import ODD_TEXTS, docs_frame, prose, vocabulary, words_of
 
 
 def fitted(spark, tokens, posteriors, weights, **bounds):
-    members = pa.table({"doc_id": range(len(tokens)), "n_tokens": tokens, "posterior": list(posteriors)})
+    members = pa.table(
+        {"doc_id": range(len(tokens)), "n_tokens": tokens, "posterior": list(posteriors)}
+    )
     rates = mixing.fit_rates(spark.createDataFrame(members), weights, **bounds)
     return np.array([row.rate for row in sorted(rates.collect())])
 
@@ -37,9 +39,15 @@ def test_unlabelled_blended_and_odd_documents(spark):
     tongues = {"x": vocabulary("abcdef", 200), "y": vocabulary("uvwxyz", 200)}
     domains = ["x", "x", "x", "y"] * 100
     rows = [(doc_id, prose(rng, 60, tongues[domain])) for doc_id, domain in enumerate(domains)]
-    rows += [(500, prose(rng, 4, tongues["x"]) + " " + prose(rng, 4, tongues["y"])), rows[-1], (None, None)]
+    rows += [
+        (500, prose(rng, 4, tongues["x"]) + " " + prose(rng, 4, tongues["y"])),
+        rows[-1],
+        (None, None),
+    ]
     rows += enumerate(ODD_TEXTS, 600)
-    labelled = spark.createDataFrame([*enumerate(domains[:200]), (0, None), (600, "x")], "doc_id long, domain string")
+    labelled = spark.createDataFrame(
+        [*enumerate(domains[:200]), (0, None), (600, "x")], "doc_id long, domain string"
+    )
     docs = docs_frame(spark, rows)
     mixed = mixing.mix_to_targets(docs, labelled, {"x": 1, "y": 1, "unseen": 5}, token_budget=1.6)
     copies = mixed.collect()

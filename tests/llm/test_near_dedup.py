@@ -81,14 +81,20 @@ def test_classes_match_brute_force(spark, tile_shingles):
         *chain,
     ]
     rng.shuffle(texts)
-    found = by_id(near_duplicate_classes(docs_frame(spark, texts), Settings(tile_shingles=tile_shingles)))
+    found = by_id(
+        near_duplicate_classes(docs_frame(spark, texts), Settings(tile_shingles=tile_shingles))
+    )
     assert [found[doc_id]["class_id"] for doc_id in range(len(texts))] == brute_force_classes(texts)
 
 
 def test_one_row_of_each_class_stays_and_long_texts_are_compared_whole(spark):
     rng = random.Random(3)
     start, end, other_end = (prose(rng, 40_000) for _ in range(3))
-    rows = [(4, f"{start} {end}"), (2, edited(rng, f"{start} {end}", 300)), (3, f"{start} {other_end}")]
+    rows = [
+        (4, f"{start} {end}"),
+        (2, edited(rng, f"{start} {end}", 300)),
+        (3, f"{start} {other_end}"),
+    ]
     docs = docs_frame(spark, [*rows, (5, "again"), (5, "again"), (None, "no id")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -32,7 +32,8 @@ def checked_recall(result, vectors, query_ids):
 def test_the_critical_share_is_exceeded_as_often_as_asked(n_seen):
     squares = np.random.default_rng(0).standard_normal((50_000, 64)) ** 2
     shares = squares[:, :n_seen].sum(axis=1) / squares.sum(axis=1)
-    assert (shares > dimension_scan.critical_share(n_seen, 64, 0.02)).mean() == pytest.approx(0.02, abs=0.003)
+    critical = dimension_scan.critical_share(n_seen, 64, 0.02)
+    assert (shares > critical).mean() == pytest.approx(0.02, abs=0.003)
 
 
 def test_a_scan_is_exact_without_tests_and_nearly_so_with_them():
@@ -49,24 +50,39 @@ def test_a_scan_is_exact_without_tests_and_nearly_so_with_them():
 
 def test_recall_with_unequal_norms_and_a_third_of_all_vectors_equal(spark):
     rng = np.random.default_rng(2)
-    vectors = rng.standard_normal((30, 24))[rng.integers(30, size=3000)] + rng.standard_normal((3000, 24))
+    centres = rng.standard_normal((30, 24))
+    vectors = centres[rng.integers(30, size=3000)] + rng.standard_normal((3000, 24))
     vectors *= rng.uniform(0.2, 3, (3000, 1))
     vectors[::3] = vectors[0]
-    table = spark.createDataFrame(pa.table({"vec_id": range(3000), "embedding": list(vectors), "floor": [""] * 3000}))
-    index, asking = neighbours.build_index(table.union(table.limit(5)), shard_rows=100), table.where("vec_id % 10 = 0")
+    table = spark.createDataFrame(
+        pa.table({"vec_id": range(3000), "embedding": list(vectors), "floor": [""] * 3000})
+    )
+    index = neighbours.build_index(table.union(table.limit(5)), shard_rows=100)
+    asking = table.where("vec_id % 10 = 0")
     result = neighbours.search(index, asking, max_calibration_queries=100).checkpoint()
     recall = checked_recall(result, vectors, range(0, 3000, 10))
-    assert recall >= 0.9 and neighbours.measure_recall(result, index, asking) == pytest.approx(recall)
+    assert recall >= 0.9
+    assert neighbours.measure_recall(result, index, asking) == pytest.approx(recall)
 
 
 def test_recall_on_the_sample(spark, sample_dir):
     rows = sorted(table_rows(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
-    vectors, result = np.array([row["embedding"] for row in rows]), queries.nearest_neighbours(spark, sample_dir)
+    vectors = np.array([row["embedding"] for row in rows])
+    result = queries.nearest_neighbours(spark, sample_dir)
     assert checked_recall(result, vectors, range(0, len(rows), 20)) >= 0.9
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
-    vectors = {0: [1, 2], 7: [1, 0], 3: [1], 5: [-1, -1], 20: None, 40: [0, 0], 60: [], None: [9, 9]}
+    vectors = {
+        0: [1, 2],
+        7: [1, 0],
+        3: [1],
+        5: [-1, -1],
+        20: None,
+        40: [0, 0],
+        60: [],
+        None: [9, 9],
+    }
     vectors |= {80: [1, None], 100: [1, math.nan], 120: [-math.inf, 1]}
     rows = [{"vec_id": vec_id, "embedding": vector} for vec_id, vector in vectors.items()]
     result = queries.nearest_neighbours(spark, write_corpus(tmp_path, embeddings=rows))

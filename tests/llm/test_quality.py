@@ -17,7 +17,9 @@ def base_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)
+    }
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
@@ -51,7 +53,9 @@ def test_scores_are_mean_log_ratios_of_smoothed_multinomials(spark):
     rng = random.Random(2)
     texts = [prose(rng, 12, list("aab" if doc_id % 2 else "abccd")) for doc_id in range(600)]
     docs, n_buckets = docs_frame(spark, texts), 4099
-    trusted = [row.doc_id for row in docs.where("doc_id % 2 = 1 AND xxhash64(doc_id) < 0").collect()]
+    trusted = [
+        row.doc_id for row in docs.where("doc_id % 2 = 1 AND xxhash64(doc_id) < 0").collect()
+    ]
 
     def ngrams(text):
         words = text.split()
@@ -67,7 +71,9 @@ def test_scores_are_mean_log_ratios_of_smoothed_multinomials(spark):
 
     labels = labels_frame(spark, [(doc_id, doc_id % 2) for doc_id in range(600)])
     for doc_id, row in by_id(judge_quality(docs, labels, n_buckets, threshold=0.0)).items():
-        assert row["log_ratio"] == pytest.approx(sum(map(log_ratio, ngrams(texts[doc_id]))) / 23, abs=1e-3)
+        assert row["log_ratio"] == pytest.approx(
+            sum(map(log_ratio, ngrams(texts[doc_id]))) / 23, abs=1e-3
+        )
         assert row["kept"] == (row["log_ratio"] >= 0 and not row["base_failed"])
 
 

@@ -58,10 +58,21 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     for doc_id in range(400):
         lang = "de" if doc_id % 5 == 1 else "en"
         # The insults are made-up words.
-        text = prose(rng, 80, tongues[lang]) + " grob1 snarf2" * (doc_id % 10 == 0) + "\nAll rights reserved"
-        docs.append({"doc_id": doc_id, "text": text, "lang": lang, "source": "site", "n_chars": len(text)})
-    docs += [{**docs[1], "doc_id": 400}, {**docs[2], "doc_id": 401, "text": edited(rng, docs[2]["text"], 1)}]
-    docs += [docs[3], {"doc_id": None, "text": "no id"}, {"doc_id": 402}, {"doc_id": 403, "text": ""}]
+        insults = " grob1 snarf2" * (doc_id % 10 == 0)
+        text = f"{prose(rng, 80, tongues[lang])}{insults}\nAll rights reserved"
+        docs.append(
+            {"doc_id": doc_id, "text": text, "lang": lang, "source": "site", "n_chars": len(text)}
+        )
+    docs += [
+        {**docs[1], "doc_id": 400},
+        {**docs[2], "doc_id": 401, "text": edited(rng, docs[2]["text"], 1)},
+    ]
+    docs += [
+        docs[3],
+        {"doc_id": None, "text": "no id"},
+        {"doc_id": 402},
+        {"doc_id": 403, "text": ""},
+    ]
     labels = [{"doc_id": doc_id, "toxic": int(doc_id % 10 == 0)} for doc_id in range(300)]
     data_dir = write_corpus(tmp_path, docs, labels)
 
@@ -75,9 +86,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = {doc["doc_id"] for doc in docs} - set(range(0, 400, 10))
     assert {row.doc_id for row in kept["toxicity"]} == clean
     assert len(kept["line_dedup"]) == len(kept["toxicity"])
-    assert all(row.n_chars == len(row.text) and "\n" not in row.text for row in kept["line_dedup"] if row.doc_id in range(400))
+    assert all(
+        row.n_chars == len(row.text) and "\n" not in row.text
+        for row in kept["line_dedup"]
+        if row.doc_id in range(400)
+    )
     assert sorted(row.doc_id for row in kept["near_dedup"]) == sorted(clean - {None, 400, 401, 403})
     languages = Counter(row.lang for row in kept["mixing"])
     assert languages["de"] / languages.total() == pytest.approx(1 / 3, abs=0.04)
-    assert Counter(row.doc_id for row in kept["sentencepiece"]) == Counter(row.doc_id for row in kept["mixing"])
+    mixed = sorted(row.doc_id for row in kept["mixing"])
+    assert sorted(row.doc_id for row in kept["sentencepiece"]) == mixed
     assert all(row.round_trips for row in kept["sentencepiece"])

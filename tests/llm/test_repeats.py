@@ -68,11 +68,15 @@ def test_longest_previous_factors_match_their_definition(raw, depth):
 
 @pytest.mark.parametrize("keep_first, max_bucket_pieces", [(True, 4096), (False, 12)])
 def test_bytes_match_brute_force(spark, texts, keep_first, max_bucket_pieces):
-    found = by_id(remove_repeated_bytes(docs_frame(spark, texts), 200, keep_first, max_bucket_pieces))
+    found = by_id(
+        remove_repeated_bytes(docs_frame(spark, texts), 200, keep_first, max_bucket_pieces)
+    )
     encoded = [(text or "").encode() for text in texts]
     for doc_id, (data, mask) in enumerate(zip(encoded, covered(encoded, 200, keep_first))):
         kept = np.frombuffer(data, np.uint8)[~mask].tobytes()
-        assert found[doc_id] == dict(doc_id=doc_id, n_bytes=len(data), removed=runs_of(mask), kept=kept)
+        assert found[doc_id] == dict(
+            doc_id=doc_id, n_bytes=len(data), removed=runs_of(mask), kept=kept
+        )
 
 
 @pytest.mark.parametrize("max_bucket_pieces", [4096, 12])
@@ -91,12 +95,15 @@ def test_a_repeat_must_be_as_long_as_the_window_and_a_repeated_row_is_none(spark
     rows = [(9, f"<{just}>"), (2, f"[{just}]"), (3, f"<{short}>"), (4, f"[{short}]")]
     rows += [(5, alone), (5, alone), (5, None), (None, alone)]
     found = by_id(remove_repeated_bytes(docs_frame(spark, rows)))
-    assert {doc_id: row["kept"].decode() for doc_id, row in found.items()} == {**dict(rows[:5]), 9: "<>"}
+    kept = {doc_id: row["kept"].decode() for doc_id, row in found.items()}
+    assert kept == {**dict(rows[:5]), 9: "<>"}
 
 
 def test_a_repeated_row_repeats_no_word_window(spark):
     text = prose(random.Random(5), 20)
-    found = by_id(remove_repeated_windows(docs_frame(spark, [(7, text), (1, text), (1, text), (None, text)])))
+    found = by_id(
+        remove_repeated_windows(docs_frame(spark, [(7, text), (1, text), (1, text), (None, text)]))
+    )
     assert {doc_id: row["text"] for doc_id, row in found.items()} == {1: text, 7: ""}
 
 

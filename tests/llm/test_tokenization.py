@@ -33,7 +33,9 @@ def test_the_tree_scan_finds_the_best_path(length):
     def score(states):
         return sum(matrix[step] for matrix, step in zip(matrices, itertools.pairwise(states)))
 
-    assert tuple(tokenization.best_states(matrices)) == max(itertools.product(*map(range, sizes)), key=score)
+    assert tuple(tokenization.best_states(matrices)) == max(
+        itertools.product(*map(range, sizes)), key=score
+    )
 
 
 def test_chunks_give_the_ids_of_the_whole_text(spark, model, library):
@@ -53,7 +55,15 @@ def test_chunks_give_the_ids_of_the_whole_text(spark, model, library):
 
 def test_every_row_stays_with_its_columns_and_round_trips(spark, model, library):
     long = prose(random.Random(2), 40_000)
-    rows = [(1, long), (1, long), (None, long), (1, long + "!"), (2, None), (3, " a  b "), (4, "a▁b")]
+    rows = [
+        (1, long),
+        (1, long),
+        (None, long),
+        (1, long + "!"),
+        (2, None),
+        (3, " a  b "),
+        (4, "a▁b"),
+    ]
     result = tokenization.encode(docs_frame(spark, rows), model)
     assert set(CLASHING_NAMES) < set(result.columns)
     expected = [(doc_id, library.encode(text or ""), doc_id != 4) for doc_id, text in rows]
@@ -72,11 +82,14 @@ def test_any_ids_decode_as_in_the_library(model, library):
 
 def test_null_ids_decode(spark, model):
     lists = spark.createDataFrame([(None,), ([],), ([264, None],)], "ids array<int>")
-    assert [row[0] for row in lists.select(tokenization.decode(F.col("ids"), model)).collect()] == [None, "", "a"]
+    decoded = lists.select(tokenization.decode(F.col("ids"), model))
+    assert [text for (text,) in decoded.collect()] == [None, "", "a"]
 
 
 def test_the_sample_encodes_as_in_the_library(spark, sample_dir, library):
     found = by_id(queries.token_round_trip(spark, sample_dir))
     docs = table_rows(sample_dir, "documents")
-    assert {i: row["token_ids"] for i, row in found.items()} == {d["doc_id"]: library.encode(d["text"]) for d in docs}
+    assert {i: row["token_ids"] for i, row in found.items()} == {
+        d["doc_id"]: library.encode(d["text"]) for d in docs
+    }
     assert all(row["round_trips"] for row in found.values())
