@@ -1,4 +1,4 @@
-"""Folders and small files on whichever file system the session reads: HDFS, object stores or disk."""
+"""Folders and small files on the session's file system: HDFS, an object store or a disk."""
 
 import re
 from contextlib import closing

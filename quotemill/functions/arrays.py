@@ -76,17 +76,20 @@ def first_occurrences(items: Column, position_name: str) -> Column:
     return let(F.transform(items, lambda item, at: item.withField(position_name, at)), firsts)
 
 
-def distinct_names(names: Column, is_barred: Callable[[Column, Column], Column] | None = None) -> Column:
+def distinct_names(
+    names: Column, is_barred: Callable[[Column, Column], Column] | None = None
+) -> Column:
     """Give each name that was used before the lowest free suffix of ``_2``, ``_3`` and so on.
 
     The same goes for a name that ``is_barred`` refuses, given the name and its position.
     """
 
     def add(used: Column, name: Column) -> Column:
-        numbered = F.transform(F.sequence(F.lit(2), F.size(used) + 2), lambda n: F.concat_ws("_", name, n))
+        suffixes = F.sequence(F.lit(2), F.size(used) + 2)
+        free = F.array_except(F.transform(suffixes, lambda n: F.concat_ws("_", name, n)), used)
         is_taken = F.array_contains(used, name)
         if is_barred:
             is_taken |= is_barred(name, F.size(used))
-        return F.array_append(used, F.when(is_taken, F.array_except(numbered, used)[0]).otherwise(name))
+        return F.array_append(used, F.when(is_taken, free[0]).otherwise(name))
 
     return F.aggregate(names, F.array().cast("array<string>"), add)

@@ -20,10 +20,12 @@ _BYTE_ORDER_MARKS = {
     codecs.BOM_UTF16_BE: "utf-16be",
 }
 # Python's names for the encodings of the web, and the labels that browsers read as a superset.
-_WEB_CODECS = r"utf-8|utf-16(-[lb]e)?|ascii|cp\d+|iso(8859|2022).*|koi8-.|euc_..|shift_jis|gb.*|big5.*"
+_WEB_CODECS = r"utf-(8|16.*)|ascii|cp\d+|iso(8859|2022).*|koi8-.|euc_..|shift_jis|gb.*|big5.*"
 _SUPERSETS = {"ascii": "cp1252", "iso8859-1": "cp1252", "gb2312": "gbk", "utf-16": "utf-16-le"}
 
-_COMMENT_OR_META = re.compile(rb"""(?is)<!--.*?(?:-->|$)|<meta[\s/]((?:"[^"]*+"|'[^']*+'|[^>])*+)""")
+_COMMENT_OR_META = re.compile(
+    rb"""(?is)<!--.*?(?:-->|$)|<meta[\s/]((?:"[^"]*+"|'[^']*+'|[^>])*+)"""
+)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _CHARSET_IN_CONTENT = re.compile(r"""charset\s*+=\s*+["']?([^\s"';]*)""")
 

@@ -76,13 +76,14 @@ def column_labels(names: Column) -> Column:
 
 def display_cells(fields: Column, labels: Column) -> Column:
     """One text per label, with a dash for fields that are null, empty or absent."""
-    return F.zip_with(fields, labels, lambda field, _: F.when(field != "", field).otherwise(MISSING_VALUE))
+    padded = F.zip_with(fields, labels, lambda field, _: field)
+    return F.transform(padded, lambda field: F.when(field != "", field).otherwise(MISSING_VALUE))
 
 
 def display_table(records: Column, labels: Column) -> Column:
     """Records of text fields as a JSON array of objects, keyed by the labels."""
 
     def objects(keys: Column) -> Column:
-        return F.transform(records, lambda fields: F.map_from_arrays(keys, display_cells(fields, keys)))
+        return F.transform(records, lambda row: F.map_from_arrays(keys, display_cells(row, keys)))
 
     return F.to_json(let(distinct_names(labels), objects))

@@ -39,7 +39,8 @@ def backfill(
     spark, history, forced = outputs.spark, outputs.daily_table("history"), set(reload)
     ruled = with_rule_profile(raw.drop("landed_at"), sources)
     digests, loaded = _day_digests(ruled), history.day_labels()
-    if pending := sorted(day for day in digests if day in forced or digests[day] != loaded.get(day)):
+    pending = sorted(day for day in digests if day in forced or digests[day] != loaded.get(day))
+    if pending:
         staged = DailyTable(spark, fresh_folder(spark, "backfill"))
         staged.replace_days(ruled.where(run_date().isin(pending)), "run_at", pending)
         for day in pending:

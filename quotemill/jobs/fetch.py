@@ -1,4 +1,4 @@
-"""The fetch job: visit every source once and land the pages, alone or followed by the scrape job."""
+"""The fetch job: visit every source once and land the pages, with or without scraping them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

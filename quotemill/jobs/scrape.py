@@ -91,7 +91,8 @@ def scrape_and_save(
     if count := report.snapshots_replaced:
         views = {"statistics": summarize_runs, **(more_views or {})}
         derived = [(outputs.source_table(name), view(changed)) for name, view in views.items()]
-        derived.append((outputs.dashboard_files, render_files(changed).select("source_id", "csv_text")))
+        files = render_files(changed).select("source_id", "csv_text")
+        derived.append((outputs.dashboard_files, files))
         writes = [partial(target.replace_sources, rows, count) for target, rows in derived]
         _side_by_side(outputs, partial(_update_database, database, changed, saved), *writes)
         table.replace_sources(changed, count)

@@ -28,7 +28,8 @@ def run_date() -> Column:
 def with_rule_profile(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Add each row's ``rule_profile``: lenient where its source asks for that, else strict."""
     lenient = sources.where(F.col("rule_profile") == ZERO_FILL.name)
-    flagged = attach(rows, lenient.select("source_id", F.lit(True).alias("rule_profile")), "source_id")
+    flags = lenient.select("source_id", F.lit(True).alias("rule_profile"))
+    flagged = attach(rows, flags, "source_id")
     profile = F.when(F.col("rule_profile"), ZERO_FILL.name).otherwise(NULL_KEEP.name)
     return flagged.withColumn("rule_profile", profile)
 

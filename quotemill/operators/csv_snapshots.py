@@ -103,7 +103,7 @@ def with_board(runs: DataFrame) -> DataFrame:
             n_later = F.size(F.filter(role_cols, lambda role_col: role_col > col))
             return F.coalesce(index_of(essentials, role), col + n_later)
 
-        return let(role_cols, lambda at: F.transform(roles, lambda role, col: number(role, col, at)))
+        return let(role_cols, lambda cols: F.transform(roles, lambda r, col: number(r, col, cols)))
 
     def board(order: Column, numbers: Column) -> Column:
         def arranged(fields: Column) -> Column:
@@ -120,14 +120,14 @@ def with_board(runs: DataFrame) -> DataFrame:
         header = distinct_names(arranged(F.concat(essentials, "other_names")), poses_as_essential)
         return record(header=header, records=F.transform("quotes", fields))
 
-    printed = runs.withColumn("board", shortest_texts(F.concat("quotes.price", "quotes.change_frac")))
-    return printed.withColumn(
-        "board", once(let(let(roles, field_numbers), lambda order: board(order, F.col("board"))))
-    )
+    numbers = F.concat("quotes.price", "quotes.change_frac")
+    printed = runs.withColumn("printed", shortest_texts(numbers))
+    laid_out = let(let(roles, field_numbers), lambda order: board(order, F.col("printed")))
+    return printed.withColumn("board", once(laid_out)).drop("printed")
 
 
 def render_files(runs: DataFrame) -> DataFrame:
-    """Each scraped run as a row of ``csv_files``, with the columns that :func:`with_board` gives."""
+    """Each scraped run as a row of ``csv_files``, with the columns of :func:`with_board`."""
     lines = F.transform("board.records", csv_line)
     return with_board(runs).select(
         F.col("page_id").alias("file_id"),

@@ -99,7 +99,7 @@ def saved_dashboards(files: DataFrame) -> DataFrame:
 
 def snapshot_dashboards(snapshots: DataFrame) -> DataFrame:
     """The dashboard of each scraped snapshot, whose quotes are clean already."""
-    quotes = F.zip_with("quotes", "board.records", lambda quote, cells: quote.withField("cells", cells))
+    quotes = F.zip_with("quotes", "board.records", lambda quote, row: quote.withField("cells", row))
     boards = with_board(snapshots).select(
         "source_id", "page_id", "rule_profile", "fetched_at", "board.header", quotes.alias("quotes")
     )

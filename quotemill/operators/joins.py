@@ -59,7 +59,7 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The rows, computed now, and their bytes: eight for each value, and the length of each text."""
+    """The rows, computed now, and their bytes: eight for each value, plus each text's length."""
     saved = checkpoint(rows)
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
     return saved, saved.agg(F.sum(sum(texts, F.lit(8 * len(rows.columns))))).first()[0] or 0

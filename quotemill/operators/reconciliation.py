@@ -1,4 +1,4 @@
-"""Comparing each source's CSV file with its rows in the database, which one run should have written."""
+"""Comparing each source's CSV file with its database rows, which one run should have written."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -25,7 +25,7 @@ def render_csv_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_dashboard_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save each source's snapshot as the CSV file its dashboard reads, and return the saved texts."""
+    """Save each source's snapshot as the CSV file its dashboard reads, and return the texts."""
     outputs = Outputs.for_job(spark, "publish_dashboard_files")
     snapshots = scrape_and_save(_ruled_pages(spark, data_dir), BY_SETTINGS, outputs).snapshots
     files = outputs.dashboard_files.read().join(snapshots, "source_id")
@@ -33,7 +33,7 @@ def publish_dashboard_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scrape_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scrape the pages, draw every source's dashboard from its saved file, and return what it shows."""
+    """Scrape the pages, draw each source's dashboard from its saved file, and return its rows."""
     outputs = Outputs.for_job(spark, "scrape_to_dashboard_job")
     scrape_and_save(_ruled_pages(spark, data_dir), BY_SETTINGS, outputs)
     sources = read_table(spark, data_dir, "quote_sources").select("source_id")

@@ -23,7 +23,7 @@ def fetch_source_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_to_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One whole run per source, from requesting its page, live or as recorded, to six statistics."""
+    """One run per source, from requesting its page, live or as recorded, to its statistics."""
     outputs = Outputs.for_job(spark, "fetch_to_statistics_job")
     sources = read_table(spark, data_dir, "quote_sources")
     match spark.conf.get(ANSWERS_SETTING, "recorded"):

@@ -1,4 +1,4 @@
-"""The CSV files that the scrape job hands to the dashboards: one per source, with its own header."""
+"""The CSV files that the scrape job hands to dashboards: one per source, with its own header."""
 
 from dataclasses import dataclass
 

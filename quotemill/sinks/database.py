@@ -83,7 +83,7 @@ class JdbcTable:
         return n_rows
 
     def replace_sources(self, rows: DataFrame, sources: DataFrame) -> int:
-        """In one transaction, put ``rows`` in place of those that the ``sources`` have in the table."""
+        """In one transaction, put ``rows`` in place of all that the ``sources`` have so far."""
         key, ids = self._key, sources.select("source_id")
         with self._loaded(rows) as (load, n_rows), self._loaded(ids) as (replaced, _):
             with self._transaction() as statement:
@@ -109,7 +109,7 @@ class JdbcTable:
 
     @property
     def connection_options(self) -> dict[str, str]:
-        """The defaults, what makes this kind of server create a missing database, and ``options``."""
+        """The defaults, what makes this server create a missing database, and ``options``."""
         return {**_DEFAULT_OPTIONS, **self._dialect.create_database, **self.options}
 
     @contextmanager
@@ -137,7 +137,8 @@ class JdbcTable:
         raise RuntimeError(f"could not load exactly {expected} rows into {self.table}")
 
     def _write(self, rows: DataFrame, table: str) -> None:
-        rows.write.format("jdbc").options(**self.connection_options).save(url=self.url, dbtable=table)
+        writer = rows.write.format("jdbc").options(**self.connection_options)
+        writer.save(url=self.url, dbtable=table)
 
     @property
     def _dialect(self) -> _Dialect:

@@ -70,11 +70,12 @@ class _Versions:
         return {}
 
     def _last_number(self) -> int:
-        """The highest version that was begun. Folders are listed only if the pointer is unusable."""
+        """The highest version begun. Folders are listed only if the pointer is unusable."""
         names = [filesystem.read_text(self.spark, f"{self.path}/_latest")]
         if not _VERSION.fullmatch(names[0]):
             names = filesystem.children(self.spark, self.path)
-        number = max((int(found[1]) for found in map(_VERSION.fullmatch, names) if found), default=0)
+        versions = filter(None, map(_VERSION.fullmatch, names))
+        number = max((int(version[1]) for version in versions), default=0)
         while filesystem.exists(self.spark, f"{self.path}/{_version_name(number + 1)}"):
             number += 1
         return number
@@ -109,7 +110,9 @@ class VersionedTable(_Versions):
 class DailyTable(_Versions):
     """A table in which each write replaces some days and leaves the others as they are."""
 
-    def replace_days(self, rows: DataFrame, time: str, days: Iterable[date], label: str = "") -> None:
+    def replace_days(
+        self, rows: DataFrame, time: str, days: Iterable[date], label: str = ""
+    ) -> None:
         """Replace ``days``, and any other that column ``time`` falls on, by their ``rows``."""
         # Without the hint, every task would leave a small file in the folder of every day.
         dated = rows.withColumn("run_date", rows[time].cast("date")).hint("rebalance", "run_date")
@@ -143,7 +146,7 @@ class SourceTable(_Versions):
     """
 
     def replace_sources(self, rows: DataFrame, n_rows: int) -> None:
-        """Save ``rows``, of which there are about ``n_rows``, over the earlier ones of their sources."""
+        """Save ``rows``, which number about ``n_rows``, over the earlier ones of their sources."""
         kept, absorbed = self._manifest().get("layers", []), []
         while kept and kept[-1]["rows"] < 2 * n_rows:
             absorbed.insert(0, kept.pop())

@@ -51,11 +51,11 @@ class Fetcher:
     def visit(self, url: str) -> dict:
         """When a page was requested, and its status and body, or the reason that none came."""
         started, answers = {"fetched_at": datetime.now(UTC).replace(tzinfo=None)}, []
-        # A socket's timeout starts anew with every byte, so the request runs in a thread of its own.
+        # A socket's timeout starts anew with every byte, so the request gets a thread of its own.
         request = Thread(target=lambda: answers.append(self._answer(url)), daemon=True)
         request.start()
         request.join(self.timeout_seconds)
-        return started | (answers[0] if answers else {"fetch_error": "TimeoutError: no whole answer"})
+        return started | next(iter(answers), {"fetch_error": "TimeoutError: no whole answer"})
 
     def _answer(self, url: str) -> dict:
         deadline, body = time.monotonic() + self.timeout_seconds, bytearray()
@@ -83,7 +83,7 @@ class Fetcher:
 
 
 def _visit_in_lanes(pages: Iterable[dict], fetcher: Fetcher) -> Iterator[dict]:
-    """Visit several pages at once, but those of one ``lane`` in turn, holding few bodies at a time."""
+    """Visit several pages at once, but those of one ``lane`` in turn. Few bodies are held."""
 
     def visit(page: dict, earlier: list[Future]) -> dict:
         wait(earlier)
@@ -140,7 +140,7 @@ def recorded_answers(sources: DataFrame, recording: DataFrame) -> DataFrame:
     """
     newest_first = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
     latest = recording.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-    answers = latest.selectExpr("url", "fetched_at", "http_status", "html", "page_id AS recorded_id")
+    answers = latest.drop("source_id", "age").withColumnRenamed("page_id", "recorded_id")
     now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
     return skew_join(sources.select("source_id", "url"), answers, ["url"], "left").withColumns(
         {

@@ -39,7 +39,7 @@ def _on_days(table: AppendedTable, like: DataFrame, days: Sequence[date]) -> Dat
 
 
 def _in_windows(time: str, starts: Sequence[datetime]) -> Column:
-    """Whether a time lies in one of the half hours, as ranges by which Parquet files are skipped."""
+    """Whether a time lies in one of the half hours, as ranges that let Parquet skip files."""
     ends = {start + RUN_PERIOD for start in starts}
     ranges = zip(sorted(set(starts) - ends), sorted(ends - set(starts)))
     tests = (f"{time} >= TIMESTAMP_NTZ '{a}' AND {time} < TIMESTAMP_NTZ '{b}'" for a, b in ranges)
@@ -101,7 +101,8 @@ class SnapshotStatisticsService(Service):
         quotes = materialize(quotes.distinct(), "newest-runs")
         if n_sources := newest.count():
             table.replace_sources(quotes, quotes.count())
-            self.outputs.source_table("statistics").replace_sources(summarize(quotes, RUN), n_sources)
+            statistics = summarize(quotes, RUN)
+            self.outputs.source_table("statistics").replace_sources(statistics, n_sources)
 
     def current(self) -> DataFrame:
         schema = summarize(_quotes(self.no_input()), RUN).schema
@@ -121,7 +122,8 @@ class WindowPriceService(Service):
         starts = batch.agg(F.collect_set(slot_start(F.col("run_at"), RUN_PERIOD))).first()[0]
         if not starts:
             return
-        days, table = sorted({start.date() for start in starts}), self.outputs.daily_table("windows")
+        days = sorted({start.date() for start in starts})
+        table = self.outputs.daily_table("windows")
         rows = priced_rows(batch).select("*", run_date())
         _append_unseen(rows, ROW, recorded, days)
         touched = window_prices(_on_days(recorded, rows, days).where(_in_windows("run_at", starts)))

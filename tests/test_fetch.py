@@ -105,9 +105,17 @@ def test_a_host_gets_no_more_requests_at_once_than_allowed(spark, tmp_path):
         ("\ufeff<meta charset=utf-8>é".encode("utf-16le"), None, ("bom", "utf-16le", "é")),
         (b"<meta charset=utf-8>\x80", "ISO-8859-1", ("header", "windows-1252", "€")),
         (b"<meta charset=hex><META CHARSET=Windows-1251>\xe0", None, ("meta", "windows-1251", "а")),
-        (b"<meta content='a; charset=koi8-r' http-equiv=Content-Type>\xc1", None, ("meta", "koi8-r", "а")),
+        (
+            b"<meta content='a; charset=koi8-r' http-equiv=Content-Type>\xc1",
+            None,
+            ("meta", "koi8-r", "а"),
+        ),
         (b"<meta charset='utf-16'/>\xe9", None, ("meta", "utf-8", "\ufffd")),
-        (b"<!-- <meta charset=koi8-r> --><meta content='charset=koi8-r'>a", None, ("default", "utf-8", "a")),
+        (
+            b"<!-- <meta charset=koi8-r> --><meta content='charset=koi8-r'>a",
+            None,
+            ("default", "utf-8", "a"),
+        ),
     ],
 )
 def test_bodies_are_decoded_as_they_declare(body, header, expected):
@@ -122,7 +130,13 @@ def test_a_table_of_bodies_is_decoded(spark):
 
 
 def test_one_live_run_from_fetch_to_statistics(spark, outputs):
-    settings = [("board", None), ("board", "zero_fill"), ("utf-8", None), ("busy", None), ("slow", None)]
+    settings = [
+        ("board", None),
+        ("board", "zero_fill"),
+        ("utf-8", None),
+        ("busy", None),
+        ("slow", None),
+    ]
     rows = [
         {"source_id": source_id, "url": f"http://board.test/{path}", "rule_profile": profile}
         for source_id, (path, profile) in enumerate(settings)
@@ -130,7 +144,8 @@ def test_one_live_run_from_fetch_to_statistics(spark, outputs):
     sources = frame(spark, "quote_sources", rows)
     pages = land_pages(sources, outputs.folder, Fetcher(open_url=made_up_web))
     report = scrape_and_report(pages, sources, outputs).orderBy("source_id")
-    assert report.selectExpr("outcome", "http_status", "max_price", "isnull(fetched_at)").collect() == [
+    columns = ["outcome", "http_status", "max_price", "isnull(fetched_at)"]
+    assert report.selectExpr(*columns).collect() == [
         ("saved", 200, 4.0, False),
         ("saved", 200, 2.0, False),
         ("rejected", 200, None, False),
@@ -142,7 +157,9 @@ def test_one_live_run_from_fetch_to_statistics(spark, outputs):
 
 def test_a_recorded_run_can_be_repeated(spark, data_dir, settings, tmp_path):
     recording = table_rows(data_dir, "raw_pages")
-    answers = {p["url"]: p for p in sorted(recording, key=lambda p: (p["fetched_at"], p["page_id"]))}
+    answers = {
+        p["url"]: p for p in sorted(recording, key=lambda p: (p["fetched_at"], p["page_id"]))
+    }
     expected = []
     for source in table_rows(data_dir, "quote_sources"):
         page = answers.get(source["url"], dict.fromkeys(("fetched_at", "http_status", "html")))
@@ -159,7 +176,8 @@ def test_a_recorded_run_can_be_repeated(spark, data_dir, settings, tmp_path):
             }
         )
     settings(OUTPUT_DIR_SETTING, str(tmp_path))
-    snapshots, versions = Outputs.for_job(spark, "fetch_to_statistics_job").source_table("snapshots"), set()
+    snapshots = Outputs.for_job(spark, "fetch_to_statistics_job").source_table("snapshots")
+    versions = set()
     for _ in range(2):
         assert_same_rows(fetch_to_statistics_job(spark, data_dir), expected)
         versions.add(snapshots.current_folder())

@@ -70,7 +70,8 @@ def test_each_source_gets_one_dashboard_from_its_current_file(spark, settings, t
 
     main(["dashboards", "--input", outputs.dashboard_files.path, "--output", str(tmp_path / "out")])
     drawn = Outputs.for_job(spark, "dashboards").table("result").read()
-    assert sorted(drawn.select("source_id", "price_series.price").collect()) == [(1, [2, None]), (2, [3, 5])]
+    prices = drawn.select("source_id", "price_series.price")
+    assert sorted(prices.collect()) == [(1, [2, None]), (2, [3, 5])]
 
 
 def test_other_dashboards_show_every_column_too(spark):
@@ -83,7 +84,9 @@ def test_other_dashboards_show_every_column_too(spark):
             *[("Change", "0.0"), ("Timestamp", STAMP)],
         ]
     ]
-    runs = scrape_pages(frame(spark, "raw_pages", [page(1, 1, "Name|Volume", "Corn|12")]), ZERO_FILL)
+    runs = scrape_pages(
+        frame(spark, "raw_pages", [page(1, 1, "Name|Volume", "Corn|12")]), ZERO_FILL
+    )
     assert json.loads(snapshot_dashboards(runs).first().display_table) == [
         {"Commodity": "Corn", "Volume": "12", "Timestamp": STAMP, "Price": "0.0", "Change": "0.0"}
     ]
@@ -95,7 +98,9 @@ def test_published_files_and_their_dashboards(spark, data_dir):
         {**row, "quotes": page_quotes(row, strict=settings.get(row["source_id"]) != "zero_fill")}
         for row in table_rows(data_dir, "raw_pages")
     ]
-    files = {row.page_id: row for row in csv_files.publish_dashboard_files(spark, data_dir).collect()}
+    files = {
+        row.page_id: row for row in csv_files.publish_dashboard_files(spark, data_dir).collect()
+    }
     expected = []
     for run in latest([run for run in runs if run["quotes"] is not None], "fetched_at", "page_id"):
         text = files.pop(run["page_id"]).csv_text
@@ -114,14 +119,19 @@ def test_published_files_and_their_dashboards(spark, data_dir):
                 "cells": [field or "-" for field in lines[record["record_idx"]]],
                 "last_update": f"Last Updated: {run['fetched_at']:%Y-%m-%d %H:%M:%S}",
             }
-            for position, record in enumerate(crops_among(r for r in records if r["commodity"]) or records)
+            for position, record in enumerate(
+                crops_among(r for r in records if r["commodity"]) or records
+            )
         ]
     assert not files
     assert_same_rows(csv_files.scrape_to_dashboard_job(spark, data_dir), expected)
 
 
 def test_files_are_reconciled_with_the_database(spark, data_dir):
-    files = {f["source_id"]: f for f in latest(table_rows(data_dir, "csv_files"), "written_at", "file_id")}
+    files = {
+        f["source_id"]: f
+        for f in latest(table_rows(data_dir, "csv_files"), "written_at", "file_id")
+    }
     stored = table_rows(data_dir, "stored_quotes")
     expected = []
     for source_id in files.keys() | {row["source_id"] for row in stored}:
@@ -130,8 +140,15 @@ def test_files_are_reconciled_with_the_database(spark, data_dir):
             "file": csv_records(file.get("csv_text")),
             "table": [row for row in stored if row["source_id"] == source_id],
         }
-        a, b = (Counter((r["commodity"] or None, r["price"], r["change_frac"]) for r in s) for s in sides.values())
-        row = {"source_id": source_id, "file_id": file.get("file_id"), "matched_rows": (a & b).total()}
+        a, b = (
+            Counter((r["commodity"] or None, r["price"], r["change_frac"]) for r in s)
+            for s in sides.values()
+        )
+        row = {
+            "source_id": source_id,
+            "file_id": file.get("file_id"),
+            "matched_rows": (a & b).total(),
+        }
         for side, rows in sides.items():
             row[f"{side}_rows"] = len(rows)
             row[f"{side}_time"] = max(filter(None, (r["quoted_at"] for r in rows)), default=None)
@@ -154,8 +171,15 @@ def test_which_side_is_ahead(spark, tmp_path):
     for source_id, (records, rows) in enumerate(cases.values()):
         files.append({"source_id": source_id, "csv_text": f"commodity,price,timestamp\n{records}"})
         stored += [
-            {"source_id": source_id, "commodity": "", "price": price, "quoted_at": datetime(2026, 1, 2, hour)}
+            {
+                "source_id": source_id,
+                "commodity": "",
+                "price": price,
+                "quoted_at": datetime(2026, 1, 2, hour),
+            }
             for price, hour in rows
         ]
-    result = csv_files.reconcile_saved_snapshots(spark, write_tables(tmp_path, csv_files=files, stored_quotes=stored))
+    result = csv_files.reconcile_saved_snapshots(
+        spark, write_tables(tmp_path, csv_files=files, stored_quotes=stored)
+    )
     assert [row.status for row in sorted(result.collect())] == list(cases)

@@ -210,7 +210,7 @@ def test_a_long_page_without_end_tags_stops_nothing(spark, tmp_path):
     assert answer(pages.table_term_matches) == (0, 2001, 2001, 2000)
     assert answer(pages.choose_table_first) == (0, "term")
     assert answer(pages.choose_table_best) == (0, 2001, True)
-    # Each first cell holds all the text after it, so none equals a crop, and no row fits the header.
+    # Each first cell holds all later text, so none equals a crop, and no row fits the header.
     assert answer(pages.page_outcomes) == (0, "few_agricultural", 1, 0)
     for job in (scraping.scrape_job_zero_fill, streams.recurring_service_null_keep):
         assert [quote["page_id"] for quote in rows_of(job(spark, data_dir))] == [1, 1]

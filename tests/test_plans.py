@@ -53,8 +53,12 @@ def test_work_on_small_runs_takes_one_shuffle(spark, awkward_dir, final_plan, qu
     assert final_plan(query(spark, awkward_dir)).count("Exchange") == 1
 
 
-@pytest.mark.parametrize("query", [cleaning.clean_quotes_null_keep, cleaning.clean_quotes_zero_fill])
-def test_cleaning_is_one_scan_and_one_shuffle_and_starts_no_job(spark, awkward_dir, final_plan, query):
+@pytest.mark.parametrize(
+    "query", [cleaning.clean_quotes_null_keep, cleaning.clean_quotes_zero_fill]
+)
+def test_cleaning_is_one_scan_and_one_shuffle_and_starts_no_job(
+    spark, awkward_dir, final_plan, query
+):
     scheduler = spark.sparkContext._jsc.sc().dagScheduler()
     n_jobs = scheduler.numTotalJobs()
     result = query(spark, awkward_dir)
@@ -64,7 +68,9 @@ def test_cleaning_is_one_scan_and_one_shuffle_and_starts_no_job(spark, awkward_d
 
 
 @pytest.mark.parametrize("query", [history.rolling_price_statistics, history.run_to_run_changes])
-def test_ticks_are_parsed_once_ahead_of_the_steps_that_share_them(spark, awkward_dir, final_plan, query):
+def test_ticks_are_parsed_once_ahead_of_the_steps_that_share_them(
+    spark, awkward_dir, final_plan, query
+):
     assert "price_text" not in final_plan(query(spark, awkward_dir))
 
 
@@ -76,7 +82,9 @@ def test_a_busy_source_is_not_shuffled_to_meet_large_settings(spark, monkeypatch
     sources = spark.range(0, 300, 2).selectExpr("id AS source_id", "'zero_fill' AS rule_profile")
     ruled = with_rule_profile(rows, sources).withColumn("task", F.spark_partition_id()).collect()
     assert len(ruled) == 300 and len({row.task for row in ruled if row.source_id == 0}) == 6
-    assert all((row.rule_profile == "zero_fill") == (row.source_id in range(0, 300, 2)) for row in ruled)
+    assert all(
+        (row.rule_profile == "zero_fill") == (row.source_id in range(0, 300, 2)) for row in ruled
+    )
 
 
 def test_each_task_keeps_only_its_latest_row_of_a_source(spark, awkward_dir, final_plan):

@@ -140,7 +140,10 @@ def test_a_saved_page_that_other_rules_reject_gives_way_to_an_older_one(outputs)
 
 
 def test_invalid_prices_are_counted_before_repeats_are_removed(outputs):
-    repeated = {**page(1, 1, 10), "html": f"<table>{HEADER}{'<tr><td>Corn</td><td>n/a</td></tr>' * 3}"}
+    repeated = {
+        **page(1, 1, 10),
+        "html": f"<table>{HEADER}{'<tr><td>Corn</td><td>n/a</td></tr>' * 3}",
+    }
     report = scrape(outputs, NULL_KEEP, repeated).report
     assert (report.invalid_prices, report.rows_written) == (3, 1)
 

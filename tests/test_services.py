@@ -137,7 +137,7 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, awkward_dir, tmp_pat
 
 
 @pytest.mark.parametrize(
-    ("rules", "first_price"), [(ZERO_FILL, None), (BY_SETTINGS, 2.0)], ids=["lenient", "by_settings"]
+    ("rules", "first_price"), [(ZERO_FILL, None), (BY_SETTINGS, 2.0)], ids=["lenient", "settings"]
 )
 def test_rules_hold_across_a_crash_and_settings_apply_to_the_next_batch(
     outputs, tmp_path, rules, first_price
@@ -148,7 +148,8 @@ def test_rules_hold_across_a_crash_and_settings_apply_to_the_next_batch(
             raise RuntimeError("made-up crash before the batch is marked as done")
 
     def serve(service_type, source_id, profile):
-        html = "<table><tr><th>Name</th><th>Price</th></tr>" + "<tr><td>Corn</td><td>$2</td></tr>" * 2
+        html = "<table><tr><th>Name</th><th>Price</th></tr>"
+        html += "<tr><td>Corn</td><td>$2</td></tr>" * 2
         page = {"page_id": source_id, "fetched_at": NOON, "http_status": 200, "html": html}
         land(tmp_path / "landing", "raw_pages", [{**page, "source_id": source_id}])
         sources = [{"source_id": source, "rule_profile": profile} for source in (1, 2, 3)]
@@ -162,7 +163,8 @@ def test_rules_hold_across_a_crash_and_settings_apply_to_the_next_batch(
     expected = [(1, first_price), (2, None), (3, None)]
     assert sorted(outputs.database.read().select("source_id", "price").collect()) == expected
     assert sorted(service.statistics().select("source_id", "max_price").collect()) == expected
-    assert sorted(service.dashboards().selectExpr("source_id", "price_series[0].price").collect()) == expected
+    drawn = service.dashboards().selectExpr("source_id", "price_series[0].price")
+    assert sorted(drawn.collect()) == expected
 
 
 def test_a_late_page_joins_two_sessions(outputs, tmp_path):

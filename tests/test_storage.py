@@ -159,7 +159,9 @@ def test_a_cluster_without_a_database_is_told_to_choose(outputs, monkeypatch):
         outputs.database.exists()
 
 
-@pytest.mark.parametrize(("kind", "table_type"), [("catalog", CatalogTable), ("embedded", JdbcTable)])
+@pytest.mark.parametrize(
+    ("kind", "table_type"), [("catalog", CatalogTable), ("embedded", JdbcTable)]
+)
 def test_the_chosen_database_replaces_all_rows_or_some_sources(outputs, settings, kind, table_type):
     spark = outputs.spark
     settings(DATABASE_SETTING, kind)

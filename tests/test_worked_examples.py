@@ -36,7 +36,13 @@ def stored(source_id, *rows):
 
 def tables(*layouts):
     return [
-        {"grid_id": grid_id, "source_id": 1, "fetched_at": NOON, "headers": headers, "body_rows": rows}
+        {
+            "grid_id": grid_id,
+            "source_id": 1,
+            "fetched_at": NOON,
+            "headers": headers,
+            "body_rows": rows,
+        }
         for grid_id, (headers, rows) in enumerate(layouts)
     ]
 
@@ -51,8 +57,15 @@ def expect(spark, tmp_path):
 
 
 def test_header_repair(expect):
-    layouts = tables(([" A\xa0", None], [["1", "2", "3"]]), (["A", "B"], [["1"]]), (None, [["1"]]), (["A"], []))
-    rows = [(["A", "col_1", "col_2"], "padded"), (["A"], "truncated"), (["col_0"], "generic"), (["A"], "none")]
+    layouts = tables(
+        ([" A\xa0", None], [["1", "2", "3"]]), (["A", "B"], [["1"]]), (None, [["1"]]), (["A"], [])
+    )
+    rows = [
+        (["A", "col_1", "col_2"], "padded"),
+        (["A"], "truncated"),
+        (["col_0"], "generic"),
+        (["A"], "none"),
+    ]
     expect(grids.align_headers, "aligned_headers repair", rows, raw_grids=layouts)
 
 
@@ -69,7 +82,12 @@ def test_a_unit_hides_a_crop_from_the_exact_count_only(expect):
 
 
 def test_header_drift(expect):
-    headers = (["Name", "Price"], ["name", "PRICE"], ["Name", "Price", "Day"], ["Name", "Day", "Price"])
+    headers = (
+        ["Name", "Price"],
+        ["name", "PRICE"],
+        ["Name", "Price", "Day"],
+        ["Name", "Day", "Price"],
+    )
     columns = "grid_id previous_grid_id added_names removed_names roles_changed"
     rows = [(2, 1, ["day"], [], False), (3, 2, [], [], True)]
     expect(grids.header_drift, columns, rows, raw_grids=tables(*((names, []) for names in headers)))
@@ -95,7 +113,12 @@ def test_repeats_and_counters(expect):
 def test_exactly_one_hundred_percent_is_not_quarantined(expect):
     raw = run("Corn|0|-100%", "Corn||100.01%", stamp_text="2026-01-02 12:00:00")
     raw += run("Corn|1|0", source_id=2, stamp_text="2026-02-30 12:00:00")
-    rows = [("price", "not_positive"), ("price", "unreadable"), ("change", "clipped"), ("timestamp", "unreadable")]
+    rows = [
+        ("price", "not_positive"),
+        ("price", "unreadable"),
+        ("change", "clipped"),
+        ("timestamp", "unreadable"),
+    ]
     expect(cleaning.quarantine_bad_cells, "field_name reason", rows, raw_quotes=raw)
 
 
@@ -107,12 +130,25 @@ def test_profiles_compared(expect):
 
 def test_period_changes(expect):
     raw = run("Corn", weekly_text=" 1,250% ", monthly_text="inf%", ytd_text="-0%", yoy_text="(1%)")
-    expect(cleaning.parse_period_changes, "period_name change_frac", [("weekly", 12.5), ("ytd", 0.0)], raw_quotes=raw)
+    expect(
+        cleaning.parse_period_changes,
+        "period_name change_frac",
+        [("weekly", 12.5), ("ytd", 0.0)],
+        raw_quotes=raw,
+    )
 
 
 def test_trade_dates_across_new_year(expect):
-    raw = run(*({"date_text": text} for text in ("dec/31", "Jan/2", "Jan/03", "Feb/30", "Feb/29")), commodity="Corn")
-    rows = [(date(2025, 12, 31), 2), (date(2026, 1, 2), 0), (date(2025, 1, 3), 364), *[(None, None)] * 2]
+    raw = run(
+        *({"date_text": text} for text in ("dec/31", "Jan/2", "Jan/03", "Feb/30", "Feb/29")),
+        commodity="Corn",
+    )
+    rows = [
+        (date(2025, 12, 31), 2),
+        (date(2026, 1, 2), 0),
+        (date(2025, 1, 3), 364),
+        *[(None, None)] * 2,
+    ]
     expect(cleaning.resolve_quote_dates, "trade_date age_days", rows, raw_quotes=raw)
 
 
@@ -126,20 +162,44 @@ def test_recleaned_rows_keep_their_key_and_feed_a_chart(expect):
     def chart(spark, data_dir):
         return price_bars(cleaning.reclean_stored_quotes(spark, data_dir))
 
-    rows = stored(1, ("Rice", 0.0, None), ("Corn", 2.0, 3.0), ("Rice", -1.0, 0.0), ("Corn", 2.0, 1.0))
-    expect(chart, "row_idx commodity price bar_no", [(0, "Rice", None, 0), (1, "Corn", 2.0, 1)], stored_quotes=rows)
+    rows = stored(
+        1, ("Rice", 0.0, None), ("Corn", 2.0, 3.0), ("Rice", -1.0, 0.0), ("Corn", 2.0, 1.0)
+    )
+    expect(
+        chart,
+        "row_idx commodity price bar_no",
+        [(0, "Rice", None, 0), (1, "Corn", 2.0, 1)],
+        stored_quotes=rows,
+    )
 
 
 def test_snapshot_statistics_take_prices_as_stored(expect):
     rows = stored(1, ("Corn", -1.0, 0.0), ("Corn", 4.0, -0.1), ("Tin", None, None))
-    labels = ["Total Commodities", "Average Price", "Max Price", "Min Price", "Positive Changes", "Negative Changes"]
+    labels = [
+        "Total Commodities",
+        "Average Price",
+        "Max Price",
+        "Min Price",
+        "Positive Changes",
+        "Negative Changes",
+    ]
     values = [3.0, 1.5, 4.0, -1.0, 0.0, 1.0]
-    expect(statistics.snapshot_statistics_long, "metric metric_value", zip(labels, values), stored_quotes=rows)
+    expect(
+        statistics.snapshot_statistics_long,
+        "metric metric_value",
+        zip(labels, values),
+        stored_quotes=rows,
+    )
 
 
-@pytest.mark.parametrize("query", [statistics.run_column_profiles, statistics.overall_column_profile])
+@pytest.mark.parametrize(
+    "query", [statistics.run_column_profiles, statistics.overall_column_profile]
+)
 def test_quartiles_of_an_even_count_are_interpolated(expect, query):
-    rows = [("price", 4, math.sqrt(38 / 3), 1.75, 3.0, 5.25), ("change_frac", 5, 0.0, 0.0, 0.0, 0.0)]
+    rows = [
+        ("price", 4, math.sqrt(38 / 3), 1.75, 3.0, 5.25),
+        ("change_frac", 5, 0.0, 0.0, 0.0, 0.0),
+    ]
     raw = run("a|1", "b|2", "c|4", "d|9", "e|n/a")
     expect(query, "column_name n_values std_value p25 p50 p75", rows, raw_quotes=raw)
 
@@ -165,7 +225,10 @@ def test_watchlists(expect):
 
 def test_bars_and_status_lines(expect):
     rows = stored(1, ("Tin", 9.0, 0.0, at(60)), ("Rice", 1.0, 0.0, NOON), ("Corn",), ("Rice", 2.0))
-    inputs = {"stored_quotes": rows + stored(2, ("Corn ", 5.0)), "quote_sources": [{"source_id": 3}]}
+    inputs = {
+        "stored_quotes": rows + stored(2, ("Corn ", 5.0)),
+        "quote_sources": [{"source_id": 3}],
+    }
     bars = [("Rice", 0, 3.0), ("Corn", 1, None), ("Rice", 0, 3.0), ("Corn ", 0, 5.0)]
     expect(feeds.price_feed, "commodity bar_no bar_total", bars, **inputs)
     lines = [
@@ -179,31 +242,59 @@ def test_bars_and_status_lines(expect):
 def test_refresh_requests(expect):
     asked = [(1, 0, None), (1, -TICK, 0), (1, 1 - TICK, 1), (1, 1, -1), (1, 1, 2), (None, 1, 0)]
     requests = [
-        {"request_id": number, "source_id": source_id, "requested_at": at(minutes), "page_no": page_no}
+        {
+            "request_id": number,
+            "source_id": source_id,
+            "requested_at": at(minutes),
+            "page_no": page_no,
+        }
         for number, (source_id, minutes, page_no) in enumerate(asked)
     ]
-    rows = [(0, 0, 10, "c0"), (1, None, 0, None), (2, 59, 1, "c10"), (3, 60, 0, None), (4, 60, 0, None)]
+    rows = [
+        (0, 0, 10, "c0"),
+        (1, None, 0, None),
+        (2, 59, 1, "c10"),
+        (3, 60, 0, None),
+        (4, 60, 0, None),
+    ]
     inputs = {"refresh_requests": 2 * requests, "raw_quotes": run(*(f"c{n}" for n in range(11)))}
     columns = "request_id age_seconds page_rows first_commodity"
     expect(feeds.answer_refresh_requests, columns, [*rows, (5, None, 0, None)], **inputs)
 
 
 def test_changes_skip_runs_without_a_price(expect):
-    raw = run("a|1", "b|2", "c|3") + run("a|n/a", minutes=30) + run("a|1.0", "b|0", "b|5", "d|4", minutes=60)
+    raw = run("a|1", "b|2", "c|3") + run("a|n/a", minutes=30) + run(
+        "a|1.0", "b|0", "b|5", "d|4", minutes=60
+    )
     rows = [("b", "repriced", 2.0, 5.0), ("c", "removed", 3.0, None), ("d", "added", None, 4.0)]
-    expect(history.run_to_run_changes, "commodity change_kind old_price new_price", rows, raw_quotes=raw)
+    expect(
+        history.run_to_run_changes,
+        "commodity change_kind old_price new_price",
+        rows,
+        raw_quotes=raw,
+    )
 
 
 def test_a_price_that_returns_starts_a_new_period(expect):
     raw = series((0, 1), (30, "n/a"), (60, 1), (90, 2), (120, 1))
     rows = [(NOON, at(90), at(60), 2), (at(90), at(120), at(90), 1), (at(120), None, at(120), 1)]
-    expect(history.price_validity_periods, "valid_from valid_to last_seen_at n_ticks", rows, raw_quotes=raw)
+    expect(
+        history.price_validity_periods,
+        "valid_from valid_to last_seen_at n_ticks",
+        rows,
+        raw_quotes=raw,
+    )
 
 
 def test_a_day_ends_at_midnight(expect):
     raw = series((720, 7), (720 - TICK, 3), (0, 2), (30, 5), (60, 1))
     columns = "open_price high_price low_price close_price previous_close"
-    expect(history.daily_price_bars, columns, [(2.0, 5.0, 1.0, 3.0, None), (7.0, 7.0, 7.0, 7.0, 3.0)], raw_quotes=raw)
+    expect(
+        history.daily_price_bars,
+        columns,
+        [(2.0, 5.0, 1.0, 3.0, None), (7.0, 7.0, 7.0, 7.0, 3.0)],
+        raw_quotes=raw,
+    )
 
 
 def test_a_tick_leaves_the_window_after_exactly_24_hours(expect):
@@ -214,14 +305,29 @@ def test_a_tick_leaves_the_window_after_exactly_24_hours(expect):
 
 def test_trend(expect):
     raw = series((660, 1), (720, 2), (780, 6))
-    expect(history.fit_price_trends, "slope_per_hour forecast_at forecast_price", [(2.5, at(810), 6.75)], raw_quotes=raw)
+    expect(
+        history.fit_price_trends,
+        "slope_per_hour forecast_at forecast_price",
+        [(2.5, at(810), 6.75)],
+        raw_quotes=raw,
+    )
 
 
 def test_the_median_of_an_even_count_is_the_lower_middle_value(expect):
     boards = ["Corn|1.9|-4%", "Corn|4|-2%", "Corn|8|1%", "Corn|8.1|3%"]
     raw = [row for source_id, board in enumerate(boards) for row in run(board, source_id=source_id)]
-    expect(history.daily_top_movers, "side change_frac n_sources", [("loser", -0.02, 4)], raw_quotes=raw)
-    expect(history.cross_source_outliers, "price consensus_price", [(1.9, 4.0), (8.1, 4.0)], raw_quotes=raw)
+    expect(
+        history.daily_top_movers,
+        "side change_frac n_sources",
+        [("loser", -0.02, 4)],
+        raw_quotes=raw,
+    )
+    expect(
+        history.cross_source_outliers,
+        "price consensus_price",
+        [(1.9, 4.0), (8.1, 4.0)],
+        raw_quotes=raw,
+    )
 
 
 def test_correlations_leave_out_clipped_changes(expect):
@@ -229,5 +335,9 @@ def test_correlations_leave_out_clipped_changes(expect):
         return history.agricultural_correlations(spark, data_dir).where("n_runs > 0")
 
     pairs = [(1, 1), (2, 3), (3, 2), (100, 9)]
-    raw = [row for n, (a, b) in enumerate(pairs) for row in run(f"Corn|1|{a}%", f"Rice|1|{b}%", minutes=n)]
+    raw = [
+        row
+        for n, (a, b) in enumerate(pairs)
+        for row in run(f"Corn|1|{a}%", f"Rice|1|{b}%", minutes=n)
+    ]
     expect(related, "term_a term_b n_runs correlation", [("corn", "rice", 3, 0.5)], raw_quotes=raw)
