@@ -1,21 +1,33 @@
 """Looking back along a key's rows in time order, without putting the key into one task.
 
 A plain window sorts all rows of a key in a single task, and one busy source can own a third of a
-table. Here each key's timeline is cut into blocks of ten minutes. Windows run within a block, and
-only the rows at a block's edges meet those of other blocks. So the largest group is one block of
-one key, or a few rows for each block of the time span.
+table. Here each key's timeline is cut into blocks of time. Windows run within a block, and only the
+rows at a block's edges meet those of other blocks. So the largest group is one block of one key,
+or a few rows for each block of the time span.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import MINUTE, slot_number
+from quotemill.functions.times import MINUTE, SECOND, slot_number
 
-BLOCK_LENGTH = 10 * MINUTE
+_LONGEST_BLOCK = 10 * MINUTE
+_PARTITIONS_AT_LONGEST_BLOCK = 200
+
+
+def block_length(spark: SparkSession) -> timedelta:
+    """Ten minutes, and down to a second in a session with more shuffle partitions.
+
+    A larger input needs more partitions, so a busy key's block stays the same small part of one.
+    """
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(SECOND, _LONGEST_BLOCK * min(1, _PARTITIONS_AT_LONGEST_BLOCK / partitions))
 
 
 class Lag(NamedTuple):
@@ -59,7 +71,8 @@ class Timeline:
 
     def in_blocks(self, rows: DataFrame) -> DataFrame:
         """Add the ``_block`` column that the windows below need."""
-        return rows.withColumn("_block", slot_number(F.col(self.time), BLOCK_LENGTH))
+        length = block_length(rows.sparkSession)
+        return rows.withColumn("_block", slot_number(F.col(self.time), length))
 
     def within_block(self) -> WindowSpec:
         return self._window("_block")
