@@ -40,9 +40,13 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _resolve(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
 
 
 def is_single_process(spark: SparkSession) -> bool:
