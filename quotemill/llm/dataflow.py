@@ -9,22 +9,10 @@ from pyspark.sql import functions as F
 from quotemill.workspace import fresh_folder
 
 SALTS = 64
-MAX_BATCH_SIZE = "4m"
 
-_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python ``MAX_BATCH_SIZE`` at a time, unless the session has its own limit.
-
-    The JVM and the worker each hold several copies of a batch, which by default has up to 64 MB.
-    Spark reads the limit only when a plan runs, so it stays set.
-    """
-    if spark.conf.get(_BATCH_SIZE, None) is None:
-        spark.conf.set(_BATCH_SIZE, MAX_BATCH_SIZE)
-
-
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` as a table in the shared folder and read them back.
 

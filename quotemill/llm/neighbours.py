@@ -21,6 +21,7 @@ from quotemill.llm import buffers, dimension_scan
 from quotemill.llm.dataflow import bounded_sample, stage
 from quotemill.llm.dimension_scan import Hits, split_norms
 from quotemill.llm.tables import one_row_per_id
+from quotemill.llm.workers import prepare_workers
 from quotemill.sources.tables import no_rows
 
 _HITS = "query_id bigint, vec_id bigint, score double"
@@ -67,6 +68,7 @@ def build_index(
     count, as far as the sample has ``min_rows_per_centroid`` for each. A task holds one shard of
     about ``shard_rows`` rows at a time, also where most vectors are equal.
     """
+    prepare_workers(vectors.sparkSession)
     rows = usable_vectors(vectors)
     n_rows, n_dimensions = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
     centroids = np.ones((1, 1), np.float32)

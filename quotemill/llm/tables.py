@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.dataflow import use_small_batches
+from quotemill.llm.workers import prepare_workers
 from quotemill.sources.tables import use_all_cores
 
 SCHEMAS = {
@@ -49,6 +49,6 @@ def one_row_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 def texts_by_id(docs: DataFrame, text: Column) -> DataFrame:
     """``doc_id`` and ``text``, one row per id, for Python steps that tell documents apart by id."""
-    use_small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", "text")
     return texts.withColumn("text", text)

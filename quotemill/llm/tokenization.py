@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.llm import piece_model
-from quotemill.llm.dataflow import stage, use_small_batches
+from quotemill.llm.dataflow import stage
 from quotemill.llm.tables import whole_text
+from quotemill.llm.workers import prepare_workers
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -57,7 +58,7 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = 16_384) -> DataFram
     """
     if chunk_chars < 2 * piece_model.load(model).max_piece_length:
         raise ValueError("a chunk must be at least twice as long as the longest piece")
-    use_small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     # One function does both directions, since a second would need a second worker in every task.
     @F.arrow_udf("token_ids array<int>, round_trips boolean")

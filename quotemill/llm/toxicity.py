@@ -24,8 +24,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from quotemill.functions.arrays import let
 from quotemill.llm import buffers
-from quotemill.llm.dataflow import stage, use_small_batches, with_sampled_labels
+from quotemill.llm.dataflow import stage, with_sampled_labels
 from quotemill.llm.tables import whole_text
+from quotemill.llm.workers import prepare_workers
 
 # A word that is not in the lexicon scores as its longest known stem of so many characters.
 STEM_LENGTHS = (6, 4)
@@ -82,7 +83,7 @@ def train(
     ``prior_count`` pseudo-counts, shared between the classes by their sizes. Without examples of
     both classes the lexicon is empty, and every document gets the same score.
     """
-    use_small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     flags = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic"))
     examples = with_sampled_labels(docs, flags, "toxic", max_training_docs)
     examples = examples.withColumn("text", whole_text())
@@ -104,7 +105,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicity
         passages = F.filter(segments, lambda segment: segment.p_value <= SIGNIFICANCE)
         return F.struct((1 / (1 + F.exp(-logit))).alias("score"), passages.alias("passages"))
 
-    use_small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     segments = let(_scan(whole_text(), model.lexicon), lambda scan: _with_p_values(scan, model))
     return docs.withColumn(output, let(segments, verdict))
 
