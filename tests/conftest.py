@@ -17,6 +17,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
             "spark.buffer.pageSize": "2m",
+            # Many short queries never earn back the time that the optimising compiler takes.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, on which no result may depend.
             "spark.sql.session.timeZone": "Europe/Berlin",

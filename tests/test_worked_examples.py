@@ -124,7 +124,8 @@ def test_exactly_one_hundred_percent_is_not_quarantined(expect):
 
 def test_profiles_compared(expect):
     raw = run("Corn|$2|340%", "Rice|4|1%", {"price_text": "8"})
-    columns = "null_keep_rows zero_fill_rows null_keep_average zero_fill_average price_differs change_differs"
+    columns = "null_keep_rows zero_fill_rows null_keep_average zero_fill_average"
+    columns += " price_differs change_differs"
     expect(cleaning.compare_profiles, columns, [(2, 3, 3.0, 6.0, 1, 1)], raw_quotes=raw)
 
 
