@@ -113,3 +113,17 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again and tell whether the text came back."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
     return tokenization.encode(docs, tokenization.read_model())
+
+
+QUERIES = (
+    toxicity_scores,
+    secret_spans,
+    repeated_byte_removal,
+    near_duplicates,
+    repeated_window_removal,
+    quality_verdicts,
+    nearest_neighbours,
+    language_mix,
+    boilerplate_removal,
+    token_round_trip,
+)

@@ -8,31 +8,24 @@ import pytest
 
 import corpus_pipeline
 from quotemill.llm import queries, queries_sql
+from quotemill.llm.__main__ import main
 from quotemill.llm.dataflow import stage
 from quotemill.llm.tables import DOCUMENT_COLUMNS, read_table
 from tests.llm.corpus import ODD_TEXTS, edited, prose, vocabulary, write_corpus
 from tests.support import assert_same_rows, table_rows
 
-QUERIES = [
-    queries.toxicity_scores,
-    queries.secret_spans,
-    queries.repeated_byte_removal,
-    queries.near_duplicates,
-    queries.repeated_window_removal,
-    queries.quality_verdicts,
-    queries.nearest_neighbours,
-    queries.language_mix,
-    queries.boilerplate_removal,
-    queries.token_round_trip,
-    corpus_pipeline.run,
-]
 
-
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
+def test_the_command_line_saves_a_result(spark, tmp_path):
+    data_dir, output = write_corpus(tmp_path, [{"doc_id": 7}]), str(tmp_path / "result")
+    main(["secret_spans", "--input", data_dir, "--output", output])
+    assert spark.read.parquet(output).select("doc_id", "spans").collect() == [(7, "")]
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
