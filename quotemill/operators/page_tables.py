@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import let, record
+from quotemill.functions.arrays import let, once, record, total
 from quotemill.functions.commodities import CROPS
 from quotemill.functions.encodings import decoded
 from quotemill.functions.html import count_tables, scan_page
@@ -22,6 +22,7 @@ from quotemill.operators.grids import widest_row
 AGRICULTURAL_HEADING_WORDS = ("agricult", "soft")
 
 _FIRST_ERROR_STATUS = 400
+_CELL_BYTES_AT_ONCE = 2**23
 
 
 def fetch_succeeded() -> Column:
@@ -111,7 +112,11 @@ def _each_table(
 
 
 def list_cells(pages: DataFrame) -> DataFrame:
-    """One row per td or th, with its place and its plain text."""
+    """One row per td or th, with its place and its plain text.
+
+    Cells that are never closed can add up to far more text than fits one value. Such a page is
+    repeated, and each repeat cuts out the cells of a share of its rows.
+    """
 
     def cells_of(text: PageText, row: Column) -> Column:
         def tagged(name: str, tag: str) -> Column:
@@ -123,10 +128,19 @@ def list_cells(pages: DataFrame) -> DataFrame:
         return F.sort_array(F.concat(tagged("header_cells", "th"), tagged("data_cells", "td")))
 
     def rows_of(text: PageText, table: Column) -> Column:
-        return _items("rows", table["rows"], lambda row: cells_of(text, row))
+        def if_due(row: Column, row_idx: Column) -> Column:
+            return F.when(row_idx % F.col("n_shares") == F.col("share"), cells_of(text, row))
+
+        return F.transform(_items("rows", table["rows"]), if_due)
+
+    def n_bytes(name: str) -> Column:
+        mean_size = total(F.col("page")[name], span_size) / (F.size(F.col("page")[name]) + 1)
+        return total(F.col("page.rows")[name], span_size) * mean_size
 
-    table = ["page_id", "table_idx"]
-    tables = _each_table(with_scan(pages, terms=()), "rows", rows_of)
+    n_shares = F.floor((n_bytes("data_cells") + n_bytes("header_cells")) / _CELL_BYTES_AT_ONCE) + 1
+    sized = with_scan(pages, terms=()).withColumn("n_shares", once(n_shares))
+    shares = sized.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+    table, tables = ["page_id", "table_idx"], _each_table(shares, "rows", rows_of)
     rows = tables.select(*table, F.posexplode("rows").alias("row_idx", "cells"))
     cells = rows.select(*table, "row_idx", F.posexplode("cells").alias("col_idx", "cell"))
     return cells.select(*table, "row_idx", "col_idx", "cell.tag", "cell.cell_text")

@@ -45,7 +45,9 @@ def each_table(data_dir):
             yield {"page_id": row["page_id"], "table_idx": table_idx}, table
 
 
-def test_cells(spark, data_dir):
+@pytest.mark.parametrize("bytes_at_once", [2**23, 100])
+def test_cells(spark, data_dir, monkeypatch, bytes_at_once):
+    monkeypatch.setattr("quotemill.operators.page_tables._CELL_BYTES_AT_ONCE", bytes_at_once)
     expected = [
         {**key, "row_idx": row_idx, "col_idx": col_idx, "tag": cell.tag, "cell_text": cell.text}
         for key, table in each_table(data_dir)
