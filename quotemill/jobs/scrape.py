@@ -72,7 +72,7 @@ def scrape_and_save(
     pages: DataFrame, rules: Rules, outputs: Outputs, more_views: Views | None = None
 ) -> ScrapeResult:
     """Scrape the pages and replace the snapshots that they change, in every output."""
-    database, counters = outputs.database, Observation()
+    database, counters, changes = outputs.database, Observation(), Observation()
     observed = scrape_pages(pages, rules).observe(
         counters,
         F.count_if(is_accepted()).alias("pages_accepted"),
@@ -85,8 +85,8 @@ def scrape_and_save(
     table = outputs.source_table("snapshots")
     offered = _with_digest(latest_per_source(runs.where(is_accepted()), "fetched_at", "page_id"))
     saved = table.read(offered.schema)
-    changed = materialize(_replacing(offered, saved, runs), "changed-snapshots")
-    report = ScrapeReport(**counters.get, **_measure(changed))
+    changed = materialize(_measured(_replacing(offered, saved, runs), changes), "changed-snapshots")
+    report = ScrapeReport(**counters.get, **changes.get)
 
     if count := report.snapshots_replaced:
         views = {"statistics": summarize_runs, **(more_views or {})}
@@ -121,15 +121,15 @@ def _replacing(offered: DataFrame, saved: DataFrame, runs: DataFrame) -> DataFra
     return offered.join(held, "source_id", "left").where(outranks & differs).select(offered.columns)
 
 
-def _measure(snapshots: DataFrame) -> dict[str, int]:
+def _measured(snapshots: DataFrame, totals: Observation) -> DataFrame:
     numbers = F.concat("quotes.price", "quotes.change_frac")
     n_infinite = count_where(numbers, lambda number: F.abs(number) == float("inf"))
-    totals = snapshots.agg(
+    return snapshots.observe(
+        totals,
         F.count("*").alias("snapshots_replaced"),
         F.zeroifnull(F.sum(F.size("quotes"))).alias("rows_written"),
         F.zeroifnull(F.sum(n_infinite)).alias("infinite_values"),
     )
-    return totals.first().asDict()
 
 
 def _side_by_side(outputs: Outputs, *writes: Callable[[], None]) -> None:

@@ -63,8 +63,8 @@ def rows_of(result):
 
 def sql_rows(data_dir, query):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(query)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

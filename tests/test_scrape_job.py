@@ -11,7 +11,7 @@ from quotemill.plans import scraping
 from quotemill.profiles import NULL_KEEP, ZERO_FILL
 from quotemill.sinks.database import JdbcTable
 from tests.brute_force import accepted_pages, csv_records, latest, page_quotes, six_statistics
-from tests.support import assert_same_rows, frame, pick, rows_of, rule_profiles, table_rows
+from tests.support import assert_same_rows, frame, pick, rule_profiles, table_rows
 
 HEADER = "<tr><th>Name</th><th>Price</th><th>Weekly</th><th>Weekly</th></tr>"
 
