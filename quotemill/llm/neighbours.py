@@ -103,6 +103,7 @@ def search(
     are fewer, never its own id. Scores are exact, and ties go to the smaller id. So many lists are
     probed that they hold ``target_recall`` of the true neighbours of ``max_calibration_queries``
     queries. Each test abandons a true neighbour with a chance of at most ``significance``.
+    A query with more dimensions than any indexed vector is an error.
     """
     queries = stage(usable_vectors(queries), "queries")
     sample = bounded_sample(queries, "vec_id", max_calibration_queries).toArrow()
@@ -243,9 +244,9 @@ def _visit(
     residents = index.rows.select(shard, no_floor, "vec_id", "embedding")
     probed = F.explode(shards_to_probe("embedding"))
     visitors = queries.select(probed, "floor", "vec_id", "embedding")
-    gathered = residents.union(visitors).repartition("shard").sortWithinPartitions("shard", "floor")
+    gathered = residents.union(visitors).repartition("shard")
     scan = partial(_scan_shards, n_dimensions=centroids.shape[1], k=k, significance=significance)
-    return gathered.mapInArrow(scan, _HITS)
+    return gathered.sortWithinPartitions("shard", "floor", "vec_id").mapInArrow(scan, _HITS)
 
 
 def _scan_shards(

@@ -3,7 +3,6 @@
 import random
 from collections import Counter
 
-import duckdb
 import pytest
 
 import corpus_pipeline
@@ -12,7 +11,7 @@ from quotemill.llm.__main__ import main
 from quotemill.llm.dataflow import stage
 from quotemill.llm.tables import DOCUMENT_COLUMNS, read_table
 from tests.llm.corpus import ODD_TEXTS, edited, prose, vocabulary, write_corpus
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, sql_rows, table_rows
 
 
 @pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
@@ -37,11 +36,7 @@ def test_the_command_line_saves_a_result(spark, tmp_path):
 def test_against_sql(spark, sample_dir, tmp_path, query, sql):
     odd = [{"doc_id": -number, "text": text} for number, text in enumerate(ODD_TEXTS, 1)]
     data_dir = write_corpus(tmp_path, table_rows(sample_dir, "documents") + odd)
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        result = connection.sql(sql)
-        expected = [dict(zip(result.columns, row)) for row in result.fetchall()]
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(query(spark, data_dir), sql_rows(data_dir, sql))
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
