@@ -36,8 +36,13 @@ def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 
 
 def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """The ``max_rows`` rows with the least hash of the unique ``key``, however they are split."""
-    return rows.orderBy(F.xxhash64(key, F.lit("sample")), key).limit(max_rows)
+    """The ``max_rows`` rows with the least hash of the unique ``key``, however they are split.
+
+    A generous cut on the hash comes first, or every task would offer ``max_rows`` rows of its own.
+    """
+    share = (2 * max_rows + 100) / max(1, rows.count())
+    draw = F.xxhash64(key, F.lit("sample"))
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, key).limit(max_rows)
 
 
 def with_sampled_labels(
