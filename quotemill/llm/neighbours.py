@@ -60,7 +60,7 @@ def build_index(
     vectors: DataFrame,
     max_training_rows: int = 20_000,
     min_rows_per_centroid: int = 16,
-    shard_rows: int = 1024,
+    shard_rows: int = 8192,
 ) -> Index:
     """Index all :func:`usable_vectors`. Shorter vectors count as padded with zeros.
 
