@@ -59,7 +59,11 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The rows, computed now, and their bytes: eight for each value, plus each text's length."""
-    saved = checkpoint(rows)
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    return saved, saved.agg(F.sum(sum(texts, F.lit(8 * len(rows.columns))))).first()[0] or 0
+    """The rows, computed now, and their bytes: eight per value, plus texts and nested values."""
+    saved, size = checkpoint(rows), F.lit(8 * len(rows.columns))
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            size += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith(("array", "map", "struct")):
+            size += F.zeroifnull(F.octet_length(F.to_json(name)))
+    return saved, saved.agg(F.sum(size)).first()[0] or 0
