@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import let, positions
 from quotemill.llm.dataflow import salt, salted_join, salts_in_use, stage, with_group_facts
+from quotemill.operators.joins import as_lookup
 
 _LINE_PADDING = " \t\r\v\f"
 
@@ -35,7 +36,7 @@ def drop_boilerplate_lines(
     occurrences = keyed.select("site", "page", "salt", F.posexplode("lines").alias("at", "line"))
     frequent = _frequent_lines(keyed, max_ratio, min_pages)
     hits = salted_join(occurrences, frequent, ["site", "line"])
-    cuts = stage(hits.groupBy("page").agg(F.collect_set("at").alias("dropped")), "line-cuts")
+    cuts = as_lookup(hits.groupBy("page").agg(F.collect_set("at").alias("dropped")))
 
     def remaining(items: Column) -> Column:
         kept = F.array_except(positions(F.size(items)), cuts["dropped"])

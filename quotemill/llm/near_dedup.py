@@ -29,6 +29,7 @@ from quotemill.llm.dataflow import stage, with_group_facts
 from quotemill.llm.order_minhash import shingle, sketch
 from quotemill.llm.tables import one_row_per_id, texts_by_id, whole_text
 from quotemill.operators.components import connected_components
+from quotemill.operators.joins import as_lookup
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,8 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
     sketches = stage(sketches, "sketches")
     originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     members = _bucket_members(sketches.join(originals.select("doc_id"), "doc_id"))
-    texts = stage(texts.join(members.select("doc_id").distinct(), "doc_id"), "candidate-texts")
+    candidates = as_lookup(members.select("doc_id").distinct())
+    texts = stage(texts.join(candidates, "doc_id"), "candidate-texts")
 
     roots = connected_components(_links(_pivot_tiles(members, settings), texts, settings))
     classed = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -86,7 +88,7 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
 def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """One row, with all its columns, for the least id of each :func:`near_duplicate_classes`."""
     later = near_duplicate_classes(docs, settings).where("doc_id <> class_id").select("doc_id")
-    later, docs = stage(later, "later-copies"), one_row_per_id(docs, "doc_id", "text")
+    later, docs = as_lookup(later), one_row_per_id(docs, "doc_id", "text")
     return docs.join(later, docs["doc_id"] == later["doc_id"], "anti")
 
 
