@@ -209,4 +209,5 @@ def _descend(state: DataFrame, steps: list[list[float]], max_rate: float) -> Dat
         return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
 
     history = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
-    return state.withColumn("rate", once(F.aggregate(history, F.col("rate"), project)))
+    moved = F.when(F.col("n_tokens") > 0, F.aggregate(history, F.col("rate"), project))
+    return state.withColumn("rate", once(F.coalesce(moved, "rate")))
