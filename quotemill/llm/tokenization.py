@@ -22,7 +22,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -94,6 +94,7 @@ def decode(token_ids: Column, model: bytes) -> Column:
 
     This undoes :func:`encode`, except that the character U+2581 returns as the space it stands for.
     """
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("string")
     def decode_ids(id_lists: pa.Array) -> pa.Array:
