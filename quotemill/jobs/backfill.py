@@ -11,7 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.cleaning import RUN, clean_quotes, run_date, with_rule_profile
+from quotemill.operators.cleaning import (
+    RUN,
+    collapse_repeats,
+    has_commodity,
+    run_date,
+    type_quotes,
+    with_rule_profile,
+)
 from quotemill.outputs import Outputs
 from quotemill.profiles import BY_SETTINGS
 from quotemill.sinks.versioned import DailyTable
@@ -23,18 +30,14 @@ _HISTORY_SCHEMA = f"rule_profile string, {SCHEMAS['stored_quotes']}"
 _log = logging.getLogger(__name__)
 
 
-def history_rows(ruled: DataFrame) -> DataFrame:
-    """Scraped rows that carry their ``rule_profile``, cleaned by it."""
-    return clean_quotes(ruled, BY_SETTINGS, with_profile=True)
-
-
 def backfill(
     raw: DataFrame, sources: DataFrame, outputs: Outputs, reload: Iterable[date] = ()
 ) -> DataFrame:
     """Load the days whose rows or rules changed, and those to ``reload``; return the history.
 
-    One pass sorts the rows of those days into a folder per day. Each day is then cleaned and saved
-    on its own, so a stop loses only the day under way. Days that ``raw`` no longer has are kept.
+    One pass types the rows of those days and sorts them into a folder per day. Each day is then
+    freed of repeats and saved on its own, so a stop keeps all days saved so far. Days that ``raw``
+    no longer has are kept too.
     """
     spark, history, forced = outputs.spark, outputs.daily_table("history"), set(reload)
     ruled = with_rule_profile(raw.drop("landed_at"), sources)
@@ -42,9 +45,10 @@ def backfill(
     pending = sorted(day for day in digests if day in forced or digests[day] != loaded.get(day))
     if pending:
         staged = DailyTable(spark, fresh_folder(spark, "backfill"))
-        staged.replace_days(ruled.where(run_date().isin(pending)), "run_at", pending)
+        typed = type_quotes(ruled.where(run_date().isin(pending)), BY_SETTINGS)
+        staged.replace_days(typed.where(has_commodity()), "run_at", pending)
         for day in pending:
-            quotes = history_rows(staged.read(ruled.schema, [day]))
+            quotes = collapse_repeats(staged.read(typed.schema, [day]))
             history.replace_days(quotes, "run_at", [day], label=digests[day])
             _log.info("loaded %s", day)
     return history.read(_HISTORY_SCHEMA)

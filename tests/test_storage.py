@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from quotemill import filesystem, workspace
 from quotemill.jobs import storage
-from quotemill.jobs.backfill import backfill, history_rows
-from quotemill.operators.cleaning import with_rule_profile
+from quotemill.jobs.backfill import backfill
+from quotemill.operators.cleaning import clean_quotes, with_rule_profile
 from quotemill.operators.latest import stored_prices
 from quotemill.outputs import DATABASE_SETTING, Outputs
 from quotemill.plans.storage import load_relational_table
+from quotemill.profiles import BY_SETTINGS
 from quotemill.sinks.database import CatalogTable, JdbcTable
 from quotemill.sinks.versioned import DailyTable
 from quotemill.sources.tables import read_table
@@ -233,7 +234,7 @@ def test_backfill_resumes_after_a_stop_and_picks_up_late_rows(outputs, awkward_d
     on_time = raw.where("source_id <> 2 OR run_at >= TIMESTAMP_NTZ '2026-03-29'")
     with pytest.raises(RuntimeError, match="made-up stop"):
         backfill(on_time, sources, outputs)
-    expected = rows_of(history_rows(with_rule_profile(raw, sources)))
+    expected = rows_of(clean_quotes(with_rule_profile(raw, sources), BY_SETTINGS, True))
     for rows in (raw, raw.repartition(5)):
         assert_same_rows(backfill(rows, sources, outputs), expected)
     assert loaded_days == [28, 29, 30, 28, 30, 31, 2, 3]
