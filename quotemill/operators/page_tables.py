@@ -49,10 +49,11 @@ def span_size(span: Column) -> Column:
     return span["end"] - span["start"]
 
 
-def _items(name: str, span: Column, shape: Callable[[Column], Column] = lambda x: x) -> Column:
+def _items(name: str, span: Column, shape: Callable[[Column], Column] | None = None) -> Column:
     """The entries of one of the page's lists in a span. ``slice`` would copy the whole list."""
     entries, starts = F.col("page")[name], F.array_repeat(span["start"], span_size(span))
-    return F.transform(starts, lambda start, step: let(F.get(entries, start + step), shape))
+    found = F.transform(starts, lambda start, step: F.get(entries, start + step))
+    return F.transform(found, shape) if shape else found
 
 
 def body_spans(table: Column) -> Column:
@@ -125,7 +126,10 @@ def list_cells(pages: DataFrame) -> DataFrame:
 
             return _items(name, row[name], shape)
 
-        return F.sort_array(F.concat(tagged("header_cells", "th"), tagged("data_cells", "td")))
+        ths, tds = tagged("header_cells", "th"), tagged("data_cells", "td")
+        return F.when(span_size(row["header_cells"]) == 0, tds).otherwise(
+            F.sort_array(F.concat(ths, tds))
+        )
 
     def rows_of(text: PageText, table: Column) -> Column:
         def if_due(row: Column, row_idx: Column) -> Column:

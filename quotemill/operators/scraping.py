@@ -1,5 +1,7 @@
 """From landed pages to cleaned quotes: choose a table, check it, clean it."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,12 +84,17 @@ def _lenient_verdict(text: PageText) -> Column:
 _VERDICTS = {NULL_KEEP: _strict_verdict, ZERO_FILL: _lenient_verdict}
 
 
+@cache
+def _expressions(rules: Rules) -> tuple[Column, Column]:
+    """A page's verdict and its cleaned grid. They take a second to build, so batches share them."""
+    verdict = rules.apply(lambda profile: reading(_VERDICTS[profile]))
+    return verdict, rules.apply(lambda profile: clean_grid(F.col("grid"), profile))
+
+
 def judge_pages(pages: DataFrame, rules: Rules = NULL_KEEP) -> DataFrame:
     """One row per page with an ``outcome``, 'accepted' or why not, and an accepted ``grid``."""
     tables, verdict = F.col("page.tables"), F.col("verdict")
-    judged = with_scan(pages).withColumn(
-        "verdict", once(rules.apply(lambda profile: reading(_VERDICTS[profile])))
-    )
+    judged = with_scan(pages).withColumn("verdict", once(_expressions(rules)[0]))
     outcome = (
         F.when(~F.col("fetched"), "fetch_failed")
         .when(F.size(tables) == 0, "no_table")
@@ -105,7 +112,7 @@ def judge_pages(pages: DataFrame, rules: Rules = NULL_KEEP) -> DataFrame:
 
 def scrape_pages(pages: DataFrame, rules: Rules) -> DataFrame:
     """One run per page: its outcome and, if accepted, the fields of :func:`clean_grid`."""
-    cleaned = rules.apply(lambda profile: clean_grid(F.col("grid"), profile))
+    _, cleaned = _expressions(rules)
     runs = judge_pages(pages, rules).withColumn("cleaned", F.when(is_accepted(), cleaned))
     return runs.select(*PAGE, "rule_profile", "outcome", "n_tables", "cleaned.*")
 

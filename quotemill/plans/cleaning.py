@@ -8,17 +8,17 @@ from quotemill.operators.cleaning import clean_quotes, per_run
 from quotemill.operators.flat_tables import clean_table
 from quotemill.outputs import Outputs
 from quotemill.profiles import NULL_KEEP, ZERO_FILL
-from quotemill.sources.tables import read_table
+from quotemill.sources.tables import read_table, use_all_cores
 
 
 def clean_quotes_null_keep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed quotes by the strict rules: bad prices are null, changes clipped, repeats gone."""
-    return clean_quotes(read_table(spark, data_dir, "raw_quotes"), NULL_KEEP)
+    return clean_quotes(use_all_cores(read_table(spark, data_dir, "raw_quotes")), NULL_KEEP)
 
 
 def clean_quotes_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed quotes by the lenient rules: gaps are zero, nothing is clipped, repeats are gone."""
-    return clean_quotes(read_table(spark, data_dir, "raw_quotes"), ZERO_FILL)
+    return clean_quotes(use_all_cores(read_table(spark, data_dir, "raw_quotes")), ZERO_FILL)
 
 
 def reclean_stored_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

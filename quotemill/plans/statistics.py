@@ -6,12 +6,12 @@ from quotemill.operators import estimates, statistics
 from quotemill.operators.cleaning import RUN, clean_quotes, per_run
 from quotemill.operators.ticks import to_ticks
 from quotemill.operators.trimming import trimmed_statistics
-from quotemill.sources.tables import read_table
+from quotemill.sources.tables import read_table, use_all_cores
 
 
 def overall_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six summary statistics of all quotes, once under each profile."""
-    return statistics.summarize_by_profile(read_table(spark, data_dir, "raw_quotes"))
+    return statistics.summarize_by_profile(use_all_cores(read_table(spark, data_dir, "raw_quotes")))
 
 
 def run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def run_column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of price and change over the whole history."""
-    return statistics.describe(clean_quotes(read_table(spark, data_dir, "raw_quotes")))
+    raw = use_all_cores(read_table(spark, data_dir, "raw_quotes"))
+    return statistics.describe(clean_quotes(raw))
 
 
 def trimmed_price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,8 +57,9 @@ def test_work_on_small_runs_takes_one_shuffle(spark, awkward_dir, final_plan, qu
     "query", [cleaning.clean_quotes_null_keep, cleaning.clean_quotes_zero_fill]
 )
 def test_cleaning_is_one_scan_and_one_shuffle_and_starts_no_job(
-    spark, awkward_dir, final_plan, query
+    spark, awkward_dir, settings, final_plan, query
 ):
+    settings("spark.sql.files.maxPartitionBytes", "1k")
     scheduler = spark.sparkContext._jsc.sc().dagScheduler()
     n_jobs = scheduler.numTotalJobs()
     result = query(spark, awkward_dir)
