@@ -4,6 +4,9 @@ Every vector joins the list of its nearest centroid, and long lists are split in
 first visits its few nearest lists, which yields a score to beat. It then takes that score to the
 other lists that it probes, where :mod:`dimension_scan` abandons most candidates early. How many
 lists to probe is measured, by comparing a bounded sample of the queries with brute force.
+
+The unit of work is a tile: one shard and a bounded share of the queries that probe its list. So
+neither a long list nor a popular one makes a long task, and a list that nobody probes stays put.
 """
 
 import math
@@ -14,9 +17,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.arrays import positions
 from quotemill.llm import buffers, dimension_scan
 from quotemill.llm.dataflow import bounded_sample, stage
 from quotemill.llm.dimension_scan import Hits, split_norms
@@ -40,9 +44,9 @@ class Index:
     shard_rows: int
 
     @property
-    def first_shards(self) -> np.ndarray:
-        """The shards of list ``i`` are numbered ``first_shards[i]:first_shards[i + 1]``."""
-        return buffers.bounds_of(-(-self.sizes // self.shard_rows))
+    def n_shards(self) -> np.ndarray:
+        """Into how many shards each list is split."""
+        return -(-self.sizes // self.shard_rows)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -83,10 +87,7 @@ def build_index(
         return pa.array(np.concatenate(nearest), pa.int32())
 
     listed = stage(rows.withColumn("list_no", nearest_list("embedding")), "vector-index")
-    sizes = np.zeros(len(centroids), np.int64)
-    for list_no, size in listed.groupBy("list_no").count().collect():
-        sizes[list_no] = size
-    return Index(listed, centroids, sizes, shard_rows)
+    return Index(listed, centroids, _rows_per_list(listed, len(centroids)), shard_rows)
 
 
 def search(
@@ -96,6 +97,7 @@ def search(
     target_recall: float = 0.96,
     max_calibration_queries: int = 256,
     significance: float = 0.002,
+    tile_queries: int = 2**15,
 ) -> DataFrame:
     """The ``k`` largest inner products found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -103,6 +105,7 @@ def search(
     are fewer, never its own id. Scores are exact, and ties go to the smaller id. So many lists are
     probed that they hold ``target_recall`` of the true neighbours of ``max_calibration_queries``
     queries. Each test abandons a true neighbour with a chance of at most ``significance``.
+    A shard is copied once per ``tile_queries`` queries that probe it; this affects only the cost.
     A query with more dimensions than any indexed vector is an error.
     """
     queries = stage(usable_vectors(queries), "queries")
@@ -110,7 +113,12 @@ def search(
     if not len(sample) or not index.sizes.any():
         return _ranked(no_rows(queries.sparkSession, _HITS), k)
     n_probes = _probes_for_recall(index, sample, k, target_recall)
-    visit = partial(_visit, index, k=k, n_probes=n_probes, significance=significance)
+    n_dimensions = index.centroids.shape[1]
+    scan = partial(_scan_tiles, n_dimensions=n_dimensions, k=k, significance=significance)
+
+    def visit(asking: DataFrame, is_scouting: bool) -> DataFrame:
+        routed = _route(index, asking, k, n_probes, is_scouting)
+        return _tiles(index, routed, tile_queries).mapInArrow(scan, _HITS)
 
     scouted = visit(queries.withColumn("floor", F.lit(-math.inf)), is_scouting=True)
     scouted = stage(_ranked(scouted, k), "scouted")
@@ -130,6 +138,13 @@ def measure_recall(
     return n_hits / n_true if n_true else 1.0
 
 
+def _rows_per_list(rows: DataFrame, n_lists: int) -> np.ndarray:
+    counts = np.zeros(n_lists, np.int64)
+    for list_no, count in rows.groupBy("list_no").count().collect():
+        counts[list_no] = count
+    return counts
+
+
 def _matrix(embeddings: pa.Array, n_dimensions: int) -> np.ndarray:
     """The vectors as rows, padded with zeros."""
     lengths = embeddings.value_lengths().to_numpy()
@@ -211,59 +226,68 @@ def _probes_for_recall(index: Index, sample: pa.Table, k: int, target_recall: fl
     return int(np.quantile(needed or [0], target_recall, method="higher"))
 
 
-def _visit(
-    index: Index, queries: DataFrame, k: int, n_probes: int, significance: float, is_scouting: bool
-) -> DataFrame:
-    """Send queries with a ``floor`` to the shards of their lists, and return the hits there.
+def _route(index: Index, queries: DataFrame, k: int, n_probes: int, is_scouting: bool) -> DataFrame:
+    """Each query once for every ``list_no`` that it probes on this visit.
 
     Scouting covers the nearest lists, and as many more as it takes to offer ``k`` other rows. The
     second visit covers the rest of the ``n_probes`` nearest.
     """
-    centroids, sizes, first_shards = index.centroids, index.sizes, index.first_shards
+    centroids, sizes = index.centroids, index.sizes
 
     @F.arrow_udf("array<bigint>")
-    def shards_to_probe(embeddings: pa.Array) -> pa.Array:
+    def lists_to_probe(embeddings: pa.Array) -> pa.Array:
         parts = []
         for _, affinities in _affinities(embeddings, centroids):
             lists = np.argsort(-affinities.round(9), axis=1, kind="stable")
             turns, rows_before = np.arange(len(sizes)), sizes[lists].cumsum(axis=1) - sizes[lists]
             is_near = (turns < _SCOUTED_LISTS) | (rows_before <= k)
             is_due = is_near if is_scouting else ~is_near & (turns < n_probes)
-            counts = np.diff(first_shards)[lists] * is_due
-            shards = buffers.ranges(first_shards[lists].ravel(), counts.ravel())
-            parts.append(pa.ListArray.from_arrays(buffers.bounds_of(counts.sum(axis=1)), shards))
+            offsets = buffers.bounds_of(is_due.sum(axis=1))
+            parts.append(pa.ListArray.from_arrays(offsets, lists[is_due]))
         return pa.concat_arrays(parts)
 
-    @F.arrow_udf("bigint")
-    def home_shard(list_nos: pa.Array, ids: pa.Array) -> pa.Array:
-        lists, spread = list_nos.to_numpy(), buffers.mix(ids.to_numpy().view(np.uint64))
-        return pa.array(first_shards[lists] + spread.view(np.int64) % np.diff(first_shards)[lists])
+    return queries.withColumn("list_no", F.explode(lists_to_probe("embedding")))
+
+
+def _tiles(index: Index, routed: DataFrame, tile_queries: int) -> DataFrame:
+    """Gather each shard of a list with each share of its ``routed`` queries, the shard first."""
+
+    def by_list(values: np.ndarray) -> Column:
+        table = F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
+        return table[F.col("list_no")]
+
+    def own(n_parts: Column) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), n_parts)
+
+    def tile(shard: Column, share: Column) -> Column:
+        return share.cast("bigint") * int(first_shards[-1]) + by_list(first_shards) + shard
 
-    shard = home_shard("list_no", "vec_id").alias("shard")
+    first_shards, n_shards = buffers.bounds_of(index.n_shards), by_list(index.n_shards)
+    n_shares = by_list(-(-_rows_per_list(routed, len(index.sizes)) // tile_queries))
+    homes = F.transform(positions(n_shares), lambda share: tile(own(n_shards), share))
+    stops = F.transform(positions(n_shards), lambda shard: tile(shard, own(n_shares)))
     no_floor = F.lit(None).cast("double").alias("floor")
-    residents = index.rows.select(shard, no_floor, "vec_id", "embedding")
-    probed = F.explode(shards_to_probe("embedding"))
-    visitors = queries.select(probed, "floor", "vec_id", "embedding")
-    gathered = residents.union(visitors).repartition("shard")
-    scan = partial(_scan_shards, n_dimensions=centroids.shape[1], k=k, significance=significance)
-    return gathered.sortWithinPartitions("shard", "floor", "vec_id").mapInArrow(scan, _HITS)
+    residents = index.rows.select(F.explode(homes).alias("tile"), no_floor, "vec_id", "embedding")
+    visitors = routed.select(F.explode(stops), "floor", "vec_id", "embedding")
+    gathered = residents.union(visitors).repartition("tile")
+    return gathered.sortWithinPartitions("tile", "floor", "vec_id")
 
 
-def _scan_shards(
+def _scan_tiles(
     batches: Iterable[pa.RecordBatch], n_dimensions: int, k: int, significance: float
 ) -> Iterator[pa.RecordBatch]:
-    """A shard's own rows, which have no floor, come first and are held. Its queries stream past."""
+    """A tile's indexed rows have no floor. They come first and are held; queries stream past."""
 
     def prepared(rows: pa.RecordBatch) -> dimension_scan.Vectors:
         originals = _matrix(rows["embedding"], n_dimensions)
         return dimension_scan.prepare(rows["vec_id"].to_numpy(), originals)
 
-    shard, held, residents = None, [], None
+    tile, held, residents = None, [], None
     for batch in filter(len, batches):
-        shards, is_resident = batch["shard"].to_numpy(), np.asarray(batch["floor"].is_null())
-        for low, high in pairwise([*buffers.change_points(shards, is_resident), len(batch)]):
-            if shards[low] != shard:
-                shard, held, residents = shards[low], [], None
+        tiles, is_resident = batch["tile"].to_numpy(), np.asarray(batch["floor"].is_null())
+        for low, high in pairwise([*buffers.change_points(tiles, is_resident), len(batch)]):
+            if tiles[low] != tile:
+                tile, held, residents = tiles[low], [], None
             rows = batch[low:high]
             if is_resident[low]:
                 held.append(rows)

@@ -65,6 +65,15 @@ def test_recall_with_unequal_norms_and_a_third_of_all_vectors_equal(spark):
     assert neighbours.measure_recall(result, index, asking) == pytest.approx(recall)
 
 
+def test_sharing_out_the_queries_of_popular_lists_changes_no_result(spark):
+    vectors = np.random.default_rng(3).standard_normal((900, 24))
+    vectors[::3] = vectors[0]
+    table = spark.createDataFrame(pa.table({"vec_id": range(900), "embedding": list(vectors)}))
+    index = neighbours.build_index(table, shard_rows=100)
+    whole, shared_out = (neighbours.search(index, table, tile_queries=n) for n in (900, 50))
+    assert sorted(shared_out.collect()) == sorted(whole.collect())
+
+
 def test_recall_on_the_sample(spark, sample_dir):
     rows = sorted(table_rows(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
     vectors = np.array([row["embedding"] for row in rows])
