@@ -35,6 +35,11 @@ def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, earlier)
 
 
+def fields_once(struct: Column) -> Column:
+    """For ``select``: the struct's fields as columns, computed once however often they are used."""
+    return F.inline(F.array(struct))
+
+
 def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     """The ``max_rows`` rows with the least hash of the unique ``key``, however they are split.
 
@@ -69,7 +74,9 @@ def salts_in_use() -> Column:
     return F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
 
 
-def salted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+def salted_join(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` that have a ``salt`` to ``groups``, one per key, that have ``salts``.
 
     A group is repeated only for the salts in use, so rare keys cost no more than in a plain join.
@@ -77,13 +84,15 @@ def salted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> Data
     """
     in_use = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda n: F.getbit("salts", n) == 1)
     spread = groups.withColumn("salt", F.explode(in_use)).drop("salts")
-    return rows.join(spread.hint("merge"), [*keys, "salt"]).drop("salt")
+    return rows.join(spread.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def with_group_facts(
-    rows: DataFrame, key: str, facts: Sequence[
-        Column
-    ], spread_by: Sequence[str], having: str = "true"
+    rows: DataFrame,
+    key: str,
+    facts: Sequence[Column],
+    spread_by: Sequence[str],
+    having: str = "true",
 ) -> DataFrame:
     """The rows of the groups that pass ``having``, each with its group's aggregates ``facts``.
 

@@ -24,6 +24,7 @@ from quotemill.functions.arrays import positions
 from quotemill.llm import buffers, dimension_scan
 from quotemill.llm.dataflow import bounded_sample, stage
 from quotemill.llm.dimension_scan import Hits, split_norms
+from quotemill.llm.lookups import constant_array
 from quotemill.llm.tables import one_row_per_id
 from quotemill.llm.workers import prepare_workers
 from quotemill.sources.tables import no_rows
@@ -253,8 +254,7 @@ def _tiles(index: Index, routed: DataFrame, tile_queries: int) -> DataFrame:
     """Gather each shard of a list with each share of its ``routed`` queries, the shard first."""
 
     def by_list(values: np.ndarray) -> Column:
-        table = F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
-        return table[F.col("list_no")]
+        return constant_array(values)[F.col("list_no")]
 
     def own(n_parts: Column) -> Column:
         return F.pmod(F.xxhash64("vec_id"), n_parts)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import let, once, positions, record
 from quotemill.llm.dataflow import bounded_sample, stage
+from quotemill.llm.lookups import constant_array
 from quotemill.llm.tables import WORD, words
 
 MIN_WORDS = 10
@@ -116,8 +117,7 @@ def _ngram_buckets(tokens: Column, n_buckets: int) -> Column:
 
 def _mean_weight(tokens: Column, weights: np.ndarray) -> Column:
     """The weights ship as one constant of fixed size, so scoring needs no join."""
-    listed = ",".join(map(str, np.rint(weights * _PER_NAT).astype(int)))
-    table = F.split(F.lit(listed), ",").cast("array<int>")
+    table = constant_array(np.rint(weights * _PER_NAT).astype(int))
     buckets = _ngram_buckets(tokens, len(weights))
     total = F.aggregate(buckets, F.lit(0).cast("bigint"), lambda so_far, at: so_far + table[at])
     return total / F.greatest(2 * F.size(tokens) - 1, F.lit(1)) / _PER_NAT
