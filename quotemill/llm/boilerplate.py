@@ -1,11 +1,23 @@
-"""Dropping the lines that recur on a large share of one site's pages."""
+"""Dropping the lines that recur on a large share of one site's pages.
+
+Only hashes of lines are counted. Each site's boilerplate then travels to its pages as one sorted
+list, which is short however large the site: every entry is on more than ``max_ratio`` of the pages,
+so the list holds fewer lines than ``1 / max_ratio`` average pages do.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import let, positions
-from quotemill.llm.dataflow import salt, salted_join, salts_in_use, stage, with_group_facts
-from quotemill.operators.joins import as_lookup
+from quotemill.functions.arrays import let, record
+from quotemill.llm.dataflow import (
+    fields_once,
+    salt,
+    salted_join,
+    salts_in_use,
+    stage,
+    with_group_facts,
+)
+from quotemill.llm.lookups import sorted_contains
 
 _LINE_PADDING = " \t\r\v\f"
 
@@ -16,54 +28,73 @@ def host_of(url: Column) -> Column:
 
 
 def drop_boilerplate_lines(
-    pages: DataFrame, host: Column, max_ratio: float = 0.02, min_pages: int = 5
+    pages: DataFrame,
+    host: Column,
+    max_ratio: float = 0.02,
+    min_pages: int = 5,
+    max_broadcast_lines: int = 1_000_000,
 ) -> DataFrame:
     """Cut from each ``text`` the lines that more than ``max_ratio`` of its host's pages contain.
 
     Lines end at line feeds and are compared without the white space around them. A line counts
     once per page, and must be on ``min_pages`` pages, so that small sites keep their content.
+    No text is shuffled unless all sites together have over ``max_broadcast_lines`` such lines.
 
     Every row stays, with all its columns and ``n_dropped_lines``, which replaces a column of that
     name. Every row counts as a page, also a repeated or an empty one. Blank lines, null texts and
     pages without a host stay as they are. ``doc_id`` only spreads the work and may be null.
     """
-    site = F.when(host.isNotNull(), F.xxhash64(host))
-    page = F.struct(F.xxhash64("doc_id", host).alias("place"), F.xxhash64("text").alias("content"))
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    keyed = pages.select(site.alias("site"), page.alias("page"), _line_keys(lines).alias("lines"))
-    keyed = stage(keyed.where("site IS NOT NULL").select("*", salt("page")), "line-keys")
+    if max_ratio <= 0:
+        raise ValueError("the ratio must be positive")
+    site = F.when(host.isNotNull(), F.xxhash64(host)).alias("site")
+    # One struct holds the input's columns, so that their names cannot clash with those used here.
+    packed = pages.select(F.struct("*").alias("row"), site, salt("doc_id", "text"))
+
+    frequent = stage(_frequent_lines(packed, max_ratio, min_pages), "frequent-lines")
+    listed = F.sort_array(F.collect_list("line")).alias("boilerplate")
+    sites = frequent.groupBy("site").agg(listed, F.bit_or("salts").alias("salts"))
+    if frequent.count() <= max_broadcast_lines:
+        met = packed.join(F.broadcast(sites), "site", "left")
+    else:
+        met = salted_join(packed, sites, ["site"], "left")
+
+    cut = met.select("row", fields_once(let(_lines(), _without_boilerplate)))
+    row = F.col("row").withField("text", F.coalesce("text", "row.text"))
+    row = row.withField("n_dropped_lines", F.col("n_dropped"))
+    return cut.select(row.alias("row")).select("row.*")
+
+
+def _lines() -> Column:
+    return F.split(F.coalesce("row.text", F.lit("")), "\n")
+
+
+def _line_key(line: Column) -> Column:
+    """A hash of the line, or null if it is blank."""
+    trimmed = F.btrim(line, F.lit(_LINE_PADDING))
+    return F.when(trimmed != "", F.xxhash64(trimmed))
 
-    occurrences = keyed.select("site", "page", "salt", F.posexplode("lines").alias("at", "line"))
-    frequent = _frequent_lines(keyed, max_ratio, min_pages)
-    hits = salted_join(occurrences, frequent, ["site", "line"])
-    cuts = as_lookup(hits.groupBy("page").agg(F.collect_set("at").alias("dropped")))
 
-    def remaining(items: Column) -> Column:
-        kept = F.array_except(positions(F.size(items)), cuts["dropped"])
-        return F.array_join(F.transform(kept, lambda at: F.get(items, at)), "\n")
+def _without_boilerplate(lines: Column) -> Column:
+    """``n_dropped`` and, if that is not 0, the ``text`` that is left."""
 
-    # One struct holds the input's columns, so that none of their names can clash with the cuts'.
-    packed = pages.select(F.struct("*").alias("row"), page.alias("page")).join(cuts, "page", "left")
-    text = F.when(cuts["dropped"].isNull(), F.col("row.text"))
-    text = text.otherwise(let(F.split("row.text", "\n"), remaining))
-    n_dropped = F.coalesce(F.array_size(cuts["dropped"]), F.lit(0))
-    row = F.col("row").withField("text", text).withField("n_dropped_lines", n_dropped)
-    return packed.select(row.alias("row")).select("row.*")
+    def is_content(line: Column) -> Column:
+        return ~sorted_contains(F.col("boilerplate"), _line_key(line))
 
+    def outcome(kept: Column) -> Column:
+        n_dropped = F.size(lines) - F.size(kept)
+        return record(n_dropped=n_dropped, text=F.when(n_dropped > 0, F.array_join(kept, "\n")))
 
-def _line_keys(lines: Column) -> Column:
-    """A hash for each line, or null if it is blank."""
-    trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(_LINE_PADDING)))
-    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+    return let(F.filter(lines, is_content), outcome)
 
 
-def _frequent_lines(keyed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _frequent_lines(packed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """``site``, ``line`` and ``salts`` of the boilerplate.
 
     Every page is given a blank line, so the greatest count of a site is its number of pages.
     """
-    distinct = F.array_union("lines", F.array(F.lit(None).cast("bigint")))
-    on_pages = keyed.select("site", "salt", F.explode(distinct).alias("line"))
+    distinct = F.array_union(F.transform(_lines(), _line_key), F.array(F.lit(None).cast("bigint")))
+    hosted = packed.where("site IS NOT NULL")
+    on_pages = hosted.select("site", "salt", F.explode(distinct).alias("line"))
     counts = on_pages.groupBy("site", "line").agg(F.count("*").alias("n_pages"), salts_in_use())
     counts = stage(counts.where(F.col("n_pages") >= min_pages), "line-counts")
     rated = with_group_facts(counts, "site", [F.max("n_pages").alias("site_pages")], ["line"])

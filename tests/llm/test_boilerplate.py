@@ -1,12 +1,15 @@
 """Site-relative line frequencies."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotemill.llm.boilerplate import drop_boilerplate_lines, host_of
+from quotemill.llm.lookups import sorted_contains
 from tests.llm.corpus import ODD_TEXTS, docs_frame
 
 
-def test_a_line_goes_only_on_the_site_where_its_share_exceeds_the_ratio(spark):
+@pytest.mark.parametrize("limit", [100, 0], ids=["broadcast", "salted"])
+def test_a_line_goes_only_on_the_site_where_its_share_exceeds_the_ratio(spark, limit):
     # On the small site "Menu" is on three of four pages, and "Half" on exactly half of them.
     cases = [
         ("https://www.Small.test/1", "Menu\nHalf\n\n Menu\r\nHalf", "Half\n\nHalf"),
@@ -22,7 +25,7 @@ def test_a_line_goes_only_on_the_site_where_its_share_exceeds_the_ratio(spark):
         [(None, *case) for case in cases], "doc_id long, url string, text string, page string"
     )
     result = drop_boilerplate_lines(
-        pages, host_of(F.col("url")), max_ratio=0.5, min_pages=2
+        pages, host_of(F.col("url")), max_ratio=0.5, min_pages=2, max_broadcast_lines=limit
     ).collect()
     assert len(result) == len(cases) and all(row.text == row.page for row in result)
     assert sum(row.n_dropped_lines for row in result) == 4
@@ -35,3 +38,20 @@ def test_odd_and_very_long_texts_keep_their_columns(spark):
     assert result.columns == [*docs.columns, "n_dropped_lines"]
     expected = [*ODD_TEXTS, "\n".join(lines), *[""] * 4]
     assert [row.text for row in sorted(result.collect())] == expected
+
+
+def test_very_many_boilerplate_lines_go_without_a_shuffle_of_the_texts(spark):
+    shared = "concat_ws('\\n', transform(sequence(1, 50000), n -> concat('line ', n)))"
+    docs = spark.range(5, numPartitions=5).selectExpr(
+        "id AS doc_id", f"concat({shared}, '\\nown ', id) AS text"
+    )
+    result = drop_boilerplate_lines(docs, F.lit("site")).select("*", F.spark_partition_id())
+    assert result.collect() == [(n, f"own {n}", 50_000, n) for n in range(5)]
+
+
+def test_binary_search_agrees_with_a_linear_one(spark):
+    arrays = [None, *(list(range(0, 2 * size, 2)) for size in range(35))]
+    cases = [(items, value) for items in arrays for value in (None, *range(-1, 70))]
+    table = spark.createDataFrame(cases, "items array<long>, value long")
+    found = table.select(sorted_contains(F.col("items"), F.col("value"))).collect()
+    assert [row[0] for row in found] == [value in (items or ()) for items, value in cases]
