@@ -72,7 +72,7 @@ def scrape_and_save(
     pages: DataFrame, rules: Rules, outputs: Outputs, more_views: Views | None = None
 ) -> ScrapeResult:
     """Scrape the pages and replace the snapshots that they change, in every output."""
-    database, counters, changes = outputs.database, Observation(), Observation()
+    database, counters, changes = outputs.snapshot_database, Observation(), Observation()
     observed = scrape_pages(pages, rules).observe(
         counters,
         F.count_if(is_accepted()).alias("pages_accepted"),

@@ -6,7 +6,8 @@
 ``spark.quotemill.database``
     Where database tables go: ``jdbc``, the default if a URL is set; ``embedded``, the default
     otherwise, a Derby database in the job's folder that only this process can open; or
-    ``catalog``, Parquet files registered in the session's catalog.
+    ``catalog``, Parquet files registered in the session's catalog. Where nothing is set and the
+    tasks cannot open an embedded database, the scrape jobs keep their snapshots in the catalog.
 ``spark.quotemill.jdbc.url``, ``spark.quotemill.jdbc.table``
     The database, and the table if it is not to be named after the job.
 ``spark.quotemill.jdbc.*``
@@ -75,13 +76,27 @@ class Outputs:
     @cached_property
     def database(self) -> DatabaseTable:
         """The database table that the settings name. The master has no say in the choice."""
+        return self._database("embedded")
+
+    @cached_property
+    def snapshot_database(self) -> DatabaseTable:
+        """Like ``database``, but by default in the catalog if tasks cannot open an embedded one."""
+        return self._database("embedded" if self._embedded_folder() else "catalog")
+
+    def _embedded_folder(self) -> str | None:
+        """The local folder for an embedded database; None if some task could not open it."""
+        folder = filesystem.qualified(self.spark, self.path("database"))
+        is_local = filesystem.is_single_process(self.spark) and folder.startswith("file:")
+        return folder.removeprefix("file:") if is_local else None
+
+    def _database(self, default_kind: str) -> DatabaseTable:
         options = {
             key.removeprefix(JDBC_SETTINGS): value
             for key, value in self.spark.conf.getAll.items()
             if key.startswith(JDBC_SETTINGS)
         }
         url, table = options.pop("url", None), options.pop("table", self.job)
-        kind = self.spark.conf.get(DATABASE_SETTING, "jdbc" if url else "embedded")
+        kind = self.spark.conf.get(DATABASE_SETTING, "jdbc" if url else default_kind)
         _log.info("table %s is kept in the %s database", table, kind)
         if kind == "catalog":
             return CatalogTable(self.table("database"), "quotemill", table)
@@ -89,10 +104,8 @@ class Outputs:
             if PASSWORD_VARIABLE in os.environ:
                 options["password"] = os.environ[PASSWORD_VARIABLE]
             return JdbcTable(self.spark, url, table, options)
-        folder = filesystem.qualified(self.spark, self.path("database"))
-        is_local = filesystem.is_single_process(self.spark) and folder.startswith("file:")
-        if kind == "embedded" and is_local:
-            return embedded_table(self.spark, folder.removeprefix("file:"), table)
+        if kind == "embedded" and (folder := self._embedded_folder()):
+            return embedded_table(self.spark, folder, table)
         raise ValueError(
             f"the {kind} database cannot be used here: set {JDBC_SETTINGS}url, "
             f"or set {DATABASE_SETTING} to 'catalog'"
