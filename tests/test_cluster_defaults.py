@@ -19,6 +19,7 @@ def cluster(monkeypatch):
     "job",
     [
         scraping.fetch_to_statistics_job,
+        csv_files.publish_dashboard_files,
     ],
 )
 def test_snapshots_are_saved_in_the_catalog(spark, tmp_path, job):
