@@ -21,6 +21,7 @@ def cluster(monkeypatch):
         scraping.fetch_to_statistics_job,
         csv_files.publish_dashboard_files,
         streams.recurring_service_by_settings,
+        streams.recurring_service_null_keep,
     ],
 )
 def test_snapshots_are_saved_in_the_catalog(spark, tmp_path, job):
