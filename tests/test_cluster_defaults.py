@@ -22,6 +22,7 @@ def cluster(monkeypatch):
         csv_files.publish_dashboard_files,
         streams.recurring_service_by_settings,
         streams.recurring_service_null_keep,
+        streams.recurring_service_zero_fill,
     ],
 )
 def test_snapshots_are_saved_in_the_catalog(spark, tmp_path, job):
