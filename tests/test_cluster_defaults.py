@@ -25,6 +25,7 @@ def cluster(monkeypatch):
         streams.recurring_service_zero_fill,
         scraping.scrape_job_by_settings,
         scraping.scrape_job_null_keep,
+        scraping.scrape_job_zero_fill,
     ],
 )
 def test_snapshots_are_saved_in_the_catalog(spark, tmp_path, job):
