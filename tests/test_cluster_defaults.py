@@ -26,6 +26,7 @@ def cluster(monkeypatch):
         scraping.scrape_job_by_settings,
         scraping.scrape_job_null_keep,
         scraping.scrape_job_zero_fill,
+        csv_files.scrape_to_dashboard_job,
     ],
 )
 def test_snapshots_are_saved_in_the_catalog(spark, tmp_path, job):
