@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import percent_to_fraction
 from quotemill.functions.times import read_stamp
-from quotemill.operators.group_sizes import by_group_size, large_groups
+from quotemill.operators.group_sizes import by_group_size, large_groups, partition_count
 from quotemill.operators.joins import attach, skew_join
 from quotemill.profiles import BY_SETTINGS, NULL_KEEP, PROFILES, ZERO_FILL, Rules
 
@@ -93,11 +93,13 @@ def per_run(
     Runs proven small are partitioned by run, which every later step keyed by the run reuses. Any
     others go, unpartitioned, through ``for_large`` or else through the same operator, whose steps
     then aggregate first and shuffle by their own, finer keys.
+
+    The number of partitions follows the number of rows, so what one task holds does not.
     """
     return by_group_size(
         raw,
         large_groups(raw, RUN),
-        lambda rows: operator(rows.repartition(*RUN)),
+        lambda rows: operator(rows.repartition(partition_count(raw), *RUN)),
         for_large or operator,
     )
 

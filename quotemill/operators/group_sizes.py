@@ -1,5 +1,6 @@
 """Counting groups before working on them, so that only those proven small go to a single task."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from quotemill.operators.joins import as_lookup_or_none, skew_join
 
 MAX_GROUP_ROWS_SETTING = "spark.quotemill.maxGroupRows"
+ROWS_PER_TASK = 200_000
 
 _DEFAULT_MAX_GROUP_ROWS = "20000"
 
@@ -17,6 +19,12 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, _DEFAULT_MAX_GROUP_ROWS))
 
 
+def partition_count(rows: DataFrame) -> int:
+    """Enough partitions for about ``ROWS_PER_TASK`` rows in each, and one per core at least."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str], scale: int = 1) -> DataFrame | None:
     """The keys that have more than :func:`max_group_rows` rows, or None if none has.
 

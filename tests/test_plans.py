@@ -1,5 +1,7 @@
 """Properties of the physical plans on which the jobs' behaviour at scale depends."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,18 @@ def test_work_on_small_runs_takes_one_shuffle(spark, awkward_dir, final_plan, qu
     assert final_plan(query(spark, awkward_dir)).count("Exchange") == 1
 
 
+def test_overall_statistics_clean_a_bounded_number_of_rows_in_each_task(
+    spark, awkward_dir, monkeypatch, final_plan
+):
+    n_rows = read_table(spark, awkward_dir, "raw_quotes").count()
+    n_tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("quotemill.operators.group_sizes.ROWS_PER_TASK", n_rows // n_tasks)
+    plan = final_plan(statistics.overall_statistics(spark, awkward_dir))
+    first_shuffle = plan.split("Exchange")[-1]
+    assert "Aggregate" not in first_shuffle
+    assert int(re.search(r", (\d+)\)", first_shuffle)[1]) >= n_tasks
+
+
 @pytest.mark.parametrize(
     "query", [cleaning.clean_quotes_null_keep, cleaning.clean_quotes_zero_fill]
 )
