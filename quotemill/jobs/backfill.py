@@ -7,23 +7,15 @@ while that digest stays the same, so a late row, a corrected cell or a change of
 import logging
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.cleaning import (
-    RUN,
-    collapse_repeats,
-    has_commodity,
-    run_date,
-    type_quotes,
-    with_rule_profile,
-)
+from quotemill.operators.cleaning import RUN, clean_quotes, per_run, run_date, with_rule_profile
 from quotemill.outputs import Outputs
 from quotemill.profiles import BY_SETTINGS
-from quotemill.sinks.versioned import DailyTable
 from quotemill.sources.tables import SCHEMAS
-from quotemill.workspace import fresh_folder
 
 _HISTORY_SCHEMA = f"rule_profile string, {SCHEMAS['stored_quotes']}"
 
@@ -35,21 +27,20 @@ def backfill(
 ) -> DataFrame:
     """Load the days whose rows or rules changed, and those to ``reload``; return the history.
 
-    One pass types the rows of those days and sorts them into a folder per day. Each day is then
-    freed of repeats and saved on its own, so a stop keeps all days saved so far. Days that ``raw``
-    no longer has are kept too.
+    Those days are cleaned together, with one shuffle, and written once, into a folder per day. Each
+    is then committed on its own. A stop keeps all days committed so far, and the next call cleans
+    the others anew. Days that ``raw`` no longer has are kept too.
     """
-    spark, history, forced = outputs.spark, outputs.daily_table("history"), set(reload)
+    history, forced = outputs.daily_table("history"), set(reload)
     ruled = with_rule_profile(raw.drop("landed_at"), sources)
     digests, loaded = _day_digests(ruled), history.day_labels()
     pending = sorted(day for day in digests if day in forced or digests[day] != loaded.get(day))
     if pending:
-        staged = DailyTable(spark, fresh_folder(spark, "backfill"))
-        typed = type_quotes(ruled.where(run_date().isin(pending)), BY_SETTINGS)
-        staged.replace_days(typed.where(has_commodity()), "run_at", pending)
+        clean = partial(clean_quotes, rules=BY_SETTINGS, with_profile=True)
+        cleaned = per_run(ruled.where(run_date().isin(pending)), clean, in_time_order=True)
+        staged = history.stage(cleaned, "run_at")
         for day in pending:
-            quotes = collapse_repeats(staged.read(typed.schema, [day]))
-            history.replace_days(quotes, "run_at", [day], label=digests[day])
+            history.replace_days(staged, "run_at", [day], label=digests[day])
             _log.info("loaded %s", day)
     return history.read(_HISTORY_SCHEMA)
 

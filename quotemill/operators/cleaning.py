@@ -87,6 +87,7 @@ def per_run(
     raw: DataFrame,
     operator: Callable[[DataFrame], DataFrame],
     for_large: Callable[[DataFrame], DataFrame] | None = None,
+    in_time_order: bool = False,
 ) -> DataFrame:
     """Apply an operator that treats each run on its own, with one shuffle for all its steps.
 
@@ -95,13 +96,15 @@ def per_run(
     then aggregate first and shuffle by their own, finer keys.
 
     The number of partitions follows the number of rows, so what one task holds does not.
+    ``in_time_order`` gives each task runs that follow one another, at the cost of a sampling pass.
     """
-    return by_group_size(
-        raw,
-        large_groups(raw, RUN),
-        lambda rows: operator(rows.repartition(partition_count(raw), *RUN)),
-        for_large or operator,
-    )
+
+    def for_small(rows: DataFrame) -> DataFrame:
+        if in_time_order:
+            return operator(rows.repartitionByRange(partition_count(raw), "run_at", "source_id"))
+        return operator(rows.repartition(partition_count(raw), *RUN))
+
+    return by_group_size(raw, large_groups(raw, RUN), for_small, for_large or operator)
 
 
 def newest_runs(rows: DataFrame) -> DataFrame:

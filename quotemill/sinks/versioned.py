@@ -107,20 +107,38 @@ class VersionedTable(_Versions):
         return self._load([name] if name else [], schema)
 
 
+@dataclass(frozen=True)
+class StagedDays:
+    """By day, the folders of rows that lie in a :class:`DailyTable` but are not part of it yet."""
+
+    folders: Mapping[str, str]
+
+
 class DailyTable(_Versions):
     """A table in which each write replaces some days and leaves the others as they are."""
 
+    def stage(self, rows: DataFrame, time: str) -> StagedDays:
+        """Write ``rows`` for later calls of :meth:`replace_days`. Readers do not see them yet.
+
+        They are not shuffled, so each of their partitions should hold only a few days.
+        """
+        return StagedDays(self._day_folders(self._write(_dated(rows, time), ["run_date"])))
+
     def replace_days(
-        self, rows: DataFrame, time: str, days: Iterable[date], label: str = ""
+        self, rows: DataFrame | StagedDays, time: str, days: Iterable[date], label: str = ""
     ) -> None:
-        """Replace ``days``, and any other that column ``time`` falls on, by their ``rows``."""
-        # Without the hint, every task would leave a small file in the folder of every day.
-        dated = rows.withColumn("run_date", rows[time].cast("date")).hint("rebalance", "run_date")
-        name = self._write(dated, ["run_date"])
+        """Replace ``days``, and any other that column ``time`` falls on, by their ``rows``.
+
+        Of staged rows, only those of ``days`` are taken in, and they are not written again.
+        """
         folders = dict.fromkeys(map(date.isoformat, days))
-        for child in filesystem.children(self.spark, f"{self.path}/{name}"):
-            if child.startswith("run_date="):
-                folders[child.removeprefix("run_date=")] = f"{name}/{child}"
+        if isinstance(rows, StagedDays):
+            name = _version_name(self._last_number() + 1)
+            folders = {day: rows.folders.get(day) for day in folders}
+        else:
+            # Without the hint, every task would leave a small file in the folder of every day.
+            name = self._write(_dated(rows, time).hint("rebalance", "run_date"), ["run_date"])
+            folders |= self._day_folders(name)
         replaced = {day: {"folder": folder, "label": label} for day, folder in folders.items()}
         self._commit(name, label=label, days=self._manifest().get("days", {}) | replaced)
 
@@ -137,6 +155,15 @@ class DailyTable(_Versions):
         wanted = held.keys() if days is None else held.keys() & set(map(date.isoformat, days))
         return self._load(sorted(filter(None, (held[day]["folder"] for day in wanted))), schema)
 
+    def _day_folders(self, name: str) -> dict[str, str]:
+        children = filesystem.children(self.spark, f"{self.path}/{name}")
+        dated = (child for child in children if child.startswith("run_date="))
+        return {child.removeprefix("run_date="): f"{name}/{child}" for child in dated}
+
+
+def _dated(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("run_date", rows[time].cast("date"))
+
 
 class SourceTable(_Versions):
     """A table in which each write replaces the rows of the sources that it has rows for.

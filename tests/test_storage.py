@@ -240,6 +240,23 @@ def test_backfill_resumes_after_a_stop_and_picks_up_late_rows(outputs, awkward_d
     assert loaded_days == [28, 29, 30, 28, 30, 31, 2, 3]
 
 
+def test_backfill_shuffles_and_writes_its_rows_once_however_many_days_it_saves(
+    spark, outputs, awkward_dir, monkeypatch, capsys
+):
+    write, shuffles = DailyTable._write, []
+
+    def count_shuffles(table, rows, partition_by):
+        rows.explain()
+        plan = capsys.readouterr().out
+        shuffles.append(plan.count("Exchange") - plan.count("BroadcastExchange"))
+        return write(table, rows, partition_by)
+
+    monkeypatch.setattr(DailyTable, "_write", count_shuffles)
+    raw = read_table(spark, awkward_dir, "raw_quotes")
+    backfill(raw, read_table(spark, awkward_dir, "quote_sources"), outputs)
+    assert len(outputs.daily_table("history").day_labels()) > 1 and shuffles == [1]
+
+
 def test_backfill_follows_a_change_of_rules_and_a_corrected_cell(spark, outputs):
     def history(profile, **cells):
         row = {"source_id": 1, "run_at": datetime(2026, 1, 2), "row_idx": 0, **cells}
