@@ -8,22 +8,15 @@ from pyspark.sql import SparkSession
 
 import quotemill
 from quotemill import filesystem
+from quotemill.session import limit_python_batches
 from quotemill.workspace import fresh_folder
 
-MAX_BATCH_SIZE = "4m"
-
-_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "quotemill-sources.zip"
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Send the workers this library, and limit their batches unless the session has a limit.
-
-    The JVM and the worker each hold several copies of a batch, which by default has up to 64 MB.
-    Spark reads the limit only when a plan runs, so it stays set.
-    """
-    if spark.conf.get(_BATCH_SIZE, None) is None:
-        spark.conf.set(_BATCH_SIZE, MAX_BATCH_SIZE)
+    """Send the workers this library, and limit their batches unless the session has a limit."""
+    limit_python_batches(spark)
 
     package, context = Path(quotemill.__file__).parent, spark.sparkContext
     # A package that is no folder was imported from an archive, which Spark has sent out already.

@@ -17,6 +17,7 @@ from quotemill.functions.encodings import decoded
 from quotemill.functions.html import count_tables, scan_page
 from quotemill.functions.text import WHITE_SPACE
 from quotemill.operators.grids import widest_row
+from quotemill.session import limit_python_batches
 
 # A heading that contains one of these announces an agricultural table.
 AGRICULTURAL_HEADING_WORDS = ("agricult", "soft")
@@ -40,6 +41,7 @@ def decode_pages(bodies: DataFrame) -> DataFrame:
 
 def with_scan(pages: DataFrame, terms: Sequence[str] = CROPS) -> DataFrame:
     """Replace ``html`` by ``fetched`` and the scanned ``page``. A failed fetch has no tables."""
+    limit_python_batches(pages.sparkSession)
     html = F.when(fetch_succeeded(), F.col("html"))
     scanned = {"fetched": fetch_succeeded(), "page": scan_page(html, terms)}
     return pages.withColumns(scanned).drop("html")

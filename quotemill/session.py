@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+MAX_BATCH_SIZE = "4m"
+
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,3 +23,13 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Get or create a session. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("quotemill").config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def limit_python_batches(spark: SparkSession) -> None:
+    """Limit the batches that go to Python workers, unless the session has a limit of its own.
+
+    The JVM and the worker each hold several copies of a batch, which by default has up to 64 MB.
+    Spark reads the limit only when a plan runs, so it stays set.
+    """
+    if spark.conf.get(_BATCH_SIZE, None) is None:
+        spark.conf.set(_BATCH_SIZE, MAX_BATCH_SIZE)

@@ -5,11 +5,13 @@ import re
 from datetime import datetime
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill.functions.html import count_tables, scan_page
 from quotemill.plans import pages, scraping, streams
+from quotemill.sources.tables import read_table
 from tests.brute_force import CROPS, Page, strict_run
 from tests.support import assert_same_rows, pick, rows_of, table_rows, write_tables
 
@@ -218,6 +220,29 @@ def test_a_long_page_without_end_tags_stops_nothing(spark, tmp_path):
         assert [quote["page_id"] for quote in rows_of(job(spark, data_dir))] == [1, 1]
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        pages.choose_table_first,
+    ],
+)
+def test_pages_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch, query):
+    @F.arrow_udf("string")
+    def in_small_batches(htmls: pa.Array) -> pa.Array:
+        if htmls.nbytes > 5 * 2**20:
+            raise MemoryError(f"a batch of {htmls.nbytes} bytes")
+        return htmls
+
+    monkeypatch.setattr(pages, "read_documents", lambda *table: read_table(*table).coalesce(1))
+    monkeypatch.setattr(
+        "quotemill.operators.page_tables.scan_page",
+        lambda html, terms: scan_page(in_small_batches(html), terms),
+    )
+    padded = "<table><tr><td>Corn</td></tr></table>" + " " * 100_000
+    data_dir = write_tables(tmp_path, raw_pages=landed(*[padded] * 120))
+    assert len(query(spark.newSession(), data_dir).collect()) == 120
+
+
 def test_tables_are_counted_as_they_are_scanned(spark):
     long_tag = "<p " + "a='>' " * 50_000 + "><table>"
     cases = [*((html, len(tables)) for html, tables in BROKEN_MARKUP.items()), (long_tag, 1)]
