@@ -225,6 +225,7 @@ def test_a_long_page_without_end_tags_stops_nothing(spark, tmp_path):
     [
         pages.choose_table_first,
         pages.extract_table_cells,
+        pages.table_headings,
     ],
 )
 def test_pages_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch, query):
