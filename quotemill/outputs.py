@@ -85,9 +85,8 @@ class Outputs:
 
     def _embedded_folder(self) -> str | None:
         """The local folder for an embedded database; None if some task could not open it."""
-        folder = filesystem.qualified(self.spark, self.path("database"))
-        is_local = filesystem.is_single_process(self.spark) and folder.startswith("file:")
-        return folder.removeprefix("file:") if is_local else None
+        folder = filesystem.mounted_path(self.spark, self.path("database"))
+        return folder if filesystem.is_single_process(self.spark) else None
 
     def _database(self, default_kind: str) -> DatabaseTable:
         options = {

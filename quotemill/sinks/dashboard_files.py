@@ -1,15 +1,23 @@
 """The CSV files that the scrape job hands to dashboards: one per source, with its own header."""
 
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill import filesystem
 from quotemill.sinks.versioned import SourceTable
 from quotemill.sources.csv_folder import read_csv_folder
 from quotemill.sources.tables import SCHEMAS
 
+# How Spark's writers name the folder of a null.
+_NO_SOURCE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class DashboardFiles(SourceTable):
@@ -25,8 +33,39 @@ class DashboardFiles(SourceTable):
         # The text writer ends every value with a line feed of its own.
         value = F.left("csv_text", F.length("csv_text") - 1).alias("value")
         cores = self.spark.sparkContext.defaultParallelism
-        return self._write(rows.select("source_id", value).repartition(cores), ["source_id"])
+        texts = rows.select("source_id", value).repartition(cores)
+        if folder := filesystem.mounted_path(self.spark, self.path):
+            name = self._next_name()
+            _write_to_disk(texts, Path(folder, name))
+            return name
+        return self._write(texts, ["source_id"])
 
     def _read_layer(self, name: str, schema: StructType | str | None) -> DataFrame:
         files = read_csv_folder(self.spark, f"{self.path}/{name}", pattern="part-*")
         return files.select(schema.names) if isinstance(schema, StructType) else files
+
+
+def _write_to_disk(texts: DataFrame, version: Path) -> None:
+    """Let the tasks write each source's ``value`` as the text writer would, but without Hadoop.
+
+    Lacking its native library, Hadoop starts a process for every folder, file and checksum that it
+    creates on a mounted disk, and at the end it moves the folders one by one. Here a file gets its
+    fixed name only when it is whole, so a task may run twice.
+    """
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                folder = version / f"source_id={file['source_id']}"
+                folder.mkdir(exist_ok=True)
+                draft = folder / f".{uuid.uuid4().hex}"
+                draft.write_bytes(file["content"])
+                draft.replace(folder / "part-00000.txt")
+            yield batch.select(["source_id"])
+
+    version.mkdir(parents=True)
+    files = texts.select(
+        F.coalesce(F.col("source_id").cast("string"), F.lit(_NO_SOURCE)).alias("source_id"),
+        F.concat_ws("", "value", F.lit("\n")).cast("binary").alias("content"),
+    )
+    files.mapInArrow(write_files, "source_id string").write.save(format="noop", mode="append")

@@ -49,7 +49,7 @@ class _Versions:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write the rows into the next folder and return its name. Readers do not see them yet."""
-        name = _version_name(self._last_number() + 1)
+        name = self._next_name()
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.save(f"{self.path}/{name}", partitionBy=list(partition_by))
         return name
@@ -69,6 +69,9 @@ class _Versions:
                 continue
         return {}
 
+    def _next_name(self) -> str:
+        return _version_name(self._last_number() + 1)
+
     def _last_number(self) -> int:
         """The highest version begun. Folders are listed only if the pointer is unusable."""
         names = [filesystem.read_text(self.spark, f"{self.path}/_latest")]
@@ -133,7 +136,7 @@ class DailyTable(_Versions):
         """
         folders = dict.fromkeys(map(date.isoformat, days))
         if isinstance(rows, StagedDays):
-            name = _version_name(self._last_number() + 1)
+            name = self._next_name()
             folders = {day: rows.folders.get(day) for day in folders}
         else:
             # Without the hint, every task would leave a small file in the folder of every day.
