Roll the prices of calm sources after a single shuffle

Symptom: rolling_price_statistics wrote and read 478 MB of shuffle for 38 MB of quotes.
Evidence: A half-hourly series has one tick per ten-minute block, so 2.22 million ticks gave 2.03 million block summaries. These were shuffled three times and joined to two shuffled copies of every tick.
Fix: Sources with no more runs in a day than the day has blocks are partitioned by series once, in a number of partitions that follows the rows, and get their block summaries in place. Busier sources are still spread by block; their ids are broadcast only if measured to be small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 641 -> 777 s, shuffle 5.11 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.79 GB, longest task 10 -> 20 s, peak JVM execution memory of a task 419 -> 268 MB; at 6 GB of input CPU 2752 -> 2945 s, shuffle 30.80 -> 10.04 GB, spill 0.00 -> 0.00 GB, read 7.08 -> 11.53 GB, longest task 18 -> 30 s, peak JVM execution memory of a task 805 -> 806 MB; with hot keys, at 1 GB of input CPU 879 -> 731 s, shuffle 4.58 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.62 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 386 -> 235 MB.

@@ -1,5 +1,6 @@
 """How each source's prices move over time."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,6 +15,8 @@ from quotemill.functions.times import (
     slot_number,
 )
 from quotemill.operators.cleaning import RUN, run_date
+from quotemill.operators.group_sizes import by_group_size, partition_count
+from quotemill.operators.joins import as_lookup_or_none
 from quotemill.operators.ticks import SERIES
 from quotemill.operators.timelines import Lag, Timeline
 from quotemill.workspace import materialize
@@ -21,6 +24,9 @@ from quotemill.workspace import materialize
 MIN_TREND_TICKS = 3
 
 _BLOCKS_PER_WINDOW = 144
+_IN_BLOCK = [*SERIES, "block"]
+_MEASURES = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
+_RUN_COUNT_ERROR = 0.2
 
 
 def changes_between_runs(ticks: DataFrame) -> DataFrame:
@@ -107,44 +113,20 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
 def rolling_statistics(ticks: DataFrame, span: timedelta = DAY) -> DataFrame:
     """Count, mean, low and high of each tick's series over the ``span`` that ends with the tick.
 
-    A sliding frame would hold a series in one task and add up every window afresh. Instead time is
-    cut into blocks that divide the span, so that a window is the tail of one block, the whole
-    blocks after it, and the head of the tick's own. Heads and tails are running totals, and whole
-    blocks come from one summary row each.
+    A sliding frame would hold a busy series in one task and add up every window afresh. Instead
+    time is cut into blocks that divide the span, so that a window is the tail of one block, the
+    whole blocks after it, and the head of the tick's own. Heads and tails are running totals, and
+    whole blocks come from one summary each.
     """
     block_micros, remainder = divmod(span // MICROSECOND, _BLOCKS_PER_WINDOW)
     if remainder or block_micros <= 0:
         raise ValueError(f"the span must divide into {_BLOCKS_PER_WINDOW} equal blocks: {span}")
-    placed = materialize(ticks, "ticks").withColumns(
-        {
-            "block": slot_number(F.col("run_at"), block_micros * MICROSECOND),
-            "offset": F.pmod(slot_number(F.col("run_at"), MICROSECOND), F.lit(block_micros)),
-        }
+    windows = _by_run_frequency(
+        ticks,
+        span,
+        for_calm=lambda calm: _window_parts_by_series(_placed(calm, block_micros)),
+        for_busy=lambda busy: _window_parts_by_block(_placed(busy, block_micros)),
     )
-    in_block = [*SERIES, "block"]
-    measures = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
-    merges = {**measures, "count": F.sum}
-
-    between = Window.partitionBy(*SERIES).orderBy("block").rangeBetween(1 - _BLOCKS_PER_WINDOW, -1)
-    middles = (
-        placed.groupBy(*in_block)
-        .agg(*(measure("price").alias(name) for name, measure in measures.items()))
-        .withColumns({f"middle_{name}": merges[name](name).over(between) for name in merges})
-        .drop(*measures)
-    )
-
-    # Each tick is echoed one span later, in the block whose windows it is about to drop out of.
-    is_echo, price = F.col("is_echo"), F.col("price")
-    echoed = placed.withColumn("is_echo", F.explode(F.lit([False, True]))).withColumn(
-        "block", F.col("block") + F.when(is_echo, _BLOCKS_PER_WINDOW).otherwise(0)
-    )
-    block = Window.partitionBy(*in_block).rowsBetween(Window.unboundedPreceding, 0)
-    head, tail = block.orderBy("offset"), block.orderBy(F.desc("offset"), "is_echo")
-    ends = {}
-    for name, measure in measures.items():
-        ends[f"head_{name}"] = measure(F.when(~is_echo, price)).over(head)
-        ends[f"tail_{name}"] = measure(F.when(is_echo, price)).over(tail)
-    windows = echoed.join(middles.hint("merge"), in_block).withColumns(ends).where(~is_echo)
 
     def parts(name: str) -> list[Column]:
         return [F.col(f"{part}_{name}") for part in ("tail", "middle", "head")]
@@ -161,6 +143,84 @@ def rolling_statistics(ticks: DataFrame, span: timedelta = DAY) -> DataFrame:
     )
 
 
+def _placed(ticks: DataFrame, block_micros: int) -> DataFrame:
+    """The ticks that have a series and a time, with their block and their offset into it."""
+    return ticks.dropna(subset=[*SERIES, "run_at"]).withColumns(
+        {
+            "block": slot_number(F.col("run_at"), block_micros * MICROSECOND),
+            "offset": F.pmod(slot_number(F.col("run_at"), MICROSECOND), F.lit(block_micros)),
+        }
+    )
+
+
+def _window_parts_by_series(placed: DataFrame) -> DataFrame:
+    """Tails, middles and heads without a join: the head of a block's last tick is its summary."""
+    is_last = F.lead("offset").over(Window.partitionBy(*_IN_BLOCK).orderBy("offset")).isNull()
+    summaries = {name: F.when(F.col("is_last"), F.col(f"head_{name}")) for name in _MEASURES}
+    ends = _with_ends(_echoed(placed)).withColumn("is_last", is_last)
+    return _with_middles(ends.withColumns(summaries).drop("is_last"))
+
+
+def _window_parts_by_block(placed: DataFrame) -> DataFrame:
+    """Tails, middles and heads for which only the summaries of a series meet in one task."""
+    summaries = placed.groupBy(*_IN_BLOCK).agg(
+        *(measure("price").alias(name) for name, measure in _MEASURES.items())
+    )
+    return _with_ends(_echoed(placed).join(_with_middles(summaries).hint("merge"), _IN_BLOCK))
+
+
+def _echoed(placed: DataFrame) -> DataFrame:
+    """Each tick, and its echo a span later: in the block whose windows it is about to leave."""
+    return placed.withColumn("is_echo", F.explode(F.lit([False, True]))).withColumn(
+        "block", F.col("block") + F.when(F.col("is_echo"), _BLOCKS_PER_WINDOW).otherwise(0)
+    )
+
+
+def _with_ends(echoed: DataFrame) -> DataFrame:
+    """Give each tick the tail and the head of its window, and drop the echoes."""
+    is_echo, price = F.col("is_echo"), F.col("price")
+    block = Window.partitionBy(*_IN_BLOCK).rowsBetween(Window.unboundedPreceding, 0)
+    head, tail = block.orderBy("offset"), block.orderBy(F.desc("offset"), "is_echo")
+    heads, tails = {}, {}
+    for name, measure in _MEASURES.items():
+        heads[f"head_{name}"] = measure(price).over(head)
+        tails[f"tail_{name}"] = measure(F.when(is_echo, price)).over(tail)
+    return echoed.withColumns(tails).where(~is_echo).withColumns(heads)
+
+
+def _with_middles(summaries: DataFrame) -> DataFrame:
+    """Replace the summary of each block by that of the whole blocks in its ticks' windows."""
+    between = Window.partitionBy(*SERIES).orderBy("block").rangeBetween(1 - _BLOCKS_PER_WINDOW, -1)
+    merges = {**_MEASURES, "count": F.sum}
+    middles = {f"middle_{name}": merge(name).over(between) for name, merge in merges.items()}
+    return summaries.withColumns(middles).drop(*_MEASURES)
+
+
+def _by_run_frequency(
+    ticks: DataFrame,
+    span: timedelta,
+    for_calm: Callable[[DataFrame], DataFrame],
+    for_busy: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Send calm sources, partitioned by series, through one function and busy ones through another.
+
+    A source is busy if, in any slot of ``span``, it has more runs than the slot has blocks. A calm
+    series is no larger than one summary row per block would be, so shuffling its blocks apart and
+    their summaries together again would gain nothing. Both functions must give the same result, so
+    a rough count of the runs is enough to choose between them.
+    """
+    ticks = materialize(ticks, "ticks")
+    slots = ticks.groupBy("source_id", slot_number(F.col("run_at"), span)).agg(
+        F.approx_count_distinct("run_at", _RUN_COUNT_ERROR).alias("n_runs")
+    )
+    busy = slots.where(F.col("n_runs") > _BLOCKS_PER_WINDOW).select("source_id").distinct()
+
+    def by_series(calm: DataFrame) -> DataFrame:
+        return for_calm(calm.repartition(partition_count(ticks), *SERIES))
+
+    return by_group_size(ticks, as_lookup_or_none(busy), by_series, for_busy)
+
+
 def linear_trends(ticks: DataFrame) -> DataFrame:
     """The least-squares line of each series, and its value at the next scheduled run.
 
