@@ -15,7 +15,7 @@ from quotemill.functions.times import (
     slot_number,
 )
 from quotemill.operators.cleaning import RUN, run_date
-from quotemill.operators.group_sizes import by_group_size, partition_count
+from quotemill.operators.group_sizes import by_group_size, large_groups, partition_count
 from quotemill.operators.joins import as_lookup_or_none
 from quotemill.operators.ticks import SERIES
 from quotemill.operators.timelines import Lag, Timeline
@@ -27,32 +27,100 @@ _BLOCKS_PER_WINDOW = 144
 _IN_BLOCK = [*SERIES, "block"]
 _MEASURES = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
 _RUN_COUNT_ERROR = 0.2
+_SOURCE_DAY = ("source_id", "run_date")
 
 
 def changes_between_runs(ticks: DataFrame) -> DataFrame:
-    """The commodities that each run added, removed or repriced against its source's run before."""
+    """The commodities that each run added, removed or repriced against its source's run before.
+
+    A source's runs of one day are compared in one task. Only the day's first and last run are
+    shuffled again, to meet those of other days. A source with a day too large for a task skips the
+    first step, so that all its runs count as such edges.
+    """
     ticks = materialize(ticks, "ticks")
-    pairs = Timeline(["source_id"], "run_at").with_lags(
-        ticks.select(*RUN).distinct(), previous_run_at=Lag("run_at")
+    large_days = large_groups(ticks.select("source_id", run_date()), _SOURCE_DAY)
+    large_sources = None if large_days is None else large_days.select("source_id")
+
+    def link(small: DataFrame) -> DataFrame:
+        dated = small.select("source_id", run_date(), "commodity", "run_at", "price")
+        by_day = dated.repartition(partition_count(ticks), *_SOURCE_DAY)
+        return materialize(_linked_within_day(by_day), "linked-ticks")
+
+    def leave_unlinked(large: DataFrame) -> DataFrame:
+        links = dict.fromkeys(("previous_run_at", "old_price", "removed_at"), F.lit(None))
+        return large.withColumns({**links, "is_edge": F.lit(True)})
+
+    linked = by_group_size(ticks.dropna(subset=RUN), large_sources, link, leave_unlinked)
+    quoted = linked.where(F.isnotnull("previous_run_at")).select(
+        *RUN, "commodity", "previous_run_at", "old_price", F.col("price").alias("new_price")
+    )
+    removed = linked.where(F.isnotnull("removed_at")).select(
+        *SERIES,
+        F.col("removed_at").alias("run_at"),
+        F.col("run_at").alias("previous_run_at"),
+        F.col("price").alias("old_price"),
+        F.lit(None).alias("new_price"),
     )
-    sides = pairs.dropna(subset="previous_run_at").withColumn(
-        "tick_at", F.explode(F.array("previous_run_at", "run_at"))
+    prices = quoted.unionByName(removed).unionByName(_prices_at_edges(linked.where("is_edge")))
+    old, new = F.col("old_price"), F.col("new_price")
+    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("repriced")
+    return prices.where(~old.eqNullSafe(new)).select(
+        *RUN, "commodity", "previous_run_at", kind.alias("change_kind"), old, new
+    )
+
+
+def _linked_within_day(ticks: DataFrame) -> DataFrame:
+    """The ticks that differ from an adjacent run of their day, and those of its first and last run.
+
+    ``previous_run_at`` and ``old_price`` tell of the run before, ``removed_at`` is the run after if
+    that lacks the commodity, and ``is_edge`` marks the first and last run.
+    """
+    day = Window.partitionBy(*_SOURCE_DAY).orderBy("run_at")
+    series = Window.partitionBy(*_SOURCE_DAY, "commodity").orderBy("run_at", "price")
+    # Only a run's first and last row see another run. The frame spreads that over the tied rows.
+    in_runs = ticks.withColumns(
+        {"before": F.lag("run_at").over(day), "after": F.lead("run_at").over(day)}
+    ).select(
+        *ticks.columns,
+        F.max(F.nullif("before", "run_at")).over(day).alias("previous_run_at"),
+        F.last("after").over(day).alias("next_run_at"),
+    )
+    # A tick that is given more than once counts once, with its highest price.
+    single = in_runs.withColumn("next_tick_at", F.lead("run_at").over(series)).where(
+        ~F.equal_null("next_tick_at", "run_at")
+    )
+    previous_run, next_run = F.col("previous_run_at"), F.col("next_run_at")
+    was_quoted = F.lag("run_at").over(series) == previous_run
+    linked = single.select(
+        *RUN,
+        "commodity",
+        "price",
+        previous_run,
+        F.when(was_quoted, F.lag("price").over(series)).alias("old_price"),
+        F.when(~F.equal_null("next_tick_at", next_run), next_run).alias("removed_at"),
+        (previous_run.isNull() | next_run.isNull()).alias("is_edge"),
+    )
+    is_changed = ~F.equal_null("old_price", "price")
+    return linked.where(is_changed | F.isnotnull("removed_at") | F.col("is_edge"))
+
+
+def _prices_at_edges(edges: DataFrame) -> DataFrame:
+    """Old and new prices for the runs that have no ``previous_run_at`` yet, however large."""
+    runs = edges.select(*RUN, F.isnull("previous_run_at").alias("is_unlinked")).distinct()
+    pairs = Timeline(["source_id"], "run_at").with_lags(runs, previous_run_at=Lag("run_at"))
+    sides = pairs.where(F.col("is_unlinked") & F.isnotnull("previous_run_at")).select(
+        *RUN, "previous_run_at", F.explode(F.array("previous_run_at", "run_at")).alias("tick_at")
     )
 
     def price_at(run: str) -> Column:
         return F.max(F.when(F.col("tick_at") == F.col(run), F.col("price")))
 
-    prices = (
-        ticks.withColumnRenamed("run_at", "tick_at")
+    return (
+        edges.select(*SERIES, F.col("run_at").alias("tick_at"), "price")
         .join(sides.hint("merge"), ["source_id", "tick_at"])
         .groupBy(*RUN, "commodity", "previous_run_at")
         .agg(price_at("previous_run_at").alias("old_price"), price_at("run_at").alias("new_price"))
     )
-    old, new = F.col("old_price"), F.col("new_price")
-    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("repriced")
-    return prices.where(~old.eqNullSafe(new)).select(
-        *RUN, "commodity", "previous_run_at", kind.alias("change_kind"), old, new
-    )
 
 
 def validity_periods(ticks: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.operators import price_history
+from quotemill.operators.group_sizes import MAX_GROUP_ROWS_SETTING
+from quotemill.operators.timelines import Timeline
 from quotemill.plans import history, history_sql
 from tests.support import assert_same_rows, sql_rows, write_tables
 
@@ -83,7 +85,7 @@ def calm_ticks(spark):
     return spark.createDataFrame(rows, TICKS_SCHEMA)
 
 
-@pytest.mark.parametrize("name", ["rolling_price_statistics"])
+@pytest.mark.parametrize("name", ["rolling_price_statistics", "run_to_run_changes"])
 def test_calm_and_busy_sources_together_agree_with_the_sql(spark, mixed_dir, name):
     expected = sql_rows(mixed_dir, getattr(history_sql, name.upper()))
     assert_same_rows(getattr(history, name)(spark, mixed_dir), expected)
@@ -126,3 +128,37 @@ def test_rolling_statistics_leave_out_ticks_with_a_null_key(odd_ticks):
     ]
     assert_values(price_history.rolling_statistics(odd_ticks), rows)
     assert_values(price_history.rolling_statistics(odd_ticks.limit(0)), [])
+
+
+@pytest.mark.parametrize(("max_rows", "n_runs"), [("48", 2 * 22), ("47", 1000)])
+def test_only_the_first_and_last_run_of_a_day_are_joined_if_days_fit_a_task(
+    calm_ticks, monkeypatch, settings, max_rows, n_runs
+):
+    settings(MAX_GROUP_ROWS_SETTING, max_rows)
+    paired, with_lags = [], Timeline.with_lags
+
+    def counted(timeline, runs, **lags):
+        paired.append(runs.count())
+        return with_lags(timeline, runs, **lags)
+
+    monkeypatch.setattr(Timeline, "with_lags", counted)
+    assert price_history.changes_between_runs(calm_ticks).count() == 333
+    assert paired == [n_runs]
+
+
+@pytest.mark.parametrize("max_rows", ["1", "200"])
+def test_changes_stay_exact_when_days_count_as_large(spark, mixed_dir, settings, max_rows):
+    settings(MAX_GROUP_ROWS_SETTING, max_rows)
+    expected = sql_rows(mixed_dir, history_sql.RUN_TO_RUN_CHANGES)
+    assert_same_rows(history.run_to_run_changes(spark, mixed_dir), expected)
+
+
+@pytest.mark.parametrize("max_rows", ["1", "200"])
+def test_changes_ignore_repeats_and_ticks_without_a_run(odd_ticks, settings, max_rows):
+    settings(MAX_GROUP_ROWS_SETTING, max_rows)
+    rows = [
+        (1, at(30), None, at(0), "repriced", 5.0, 6.0),
+        (1, at(30), "Corn", at(0), "repriced", 1.0, 4.0),
+    ]
+    assert_values(price_history.changes_between_runs(odd_ticks), rows)
+    assert_values(price_history.changes_between_runs(odd_ticks.limit(0)), [])
