@@ -126,11 +126,29 @@ def _prices_at_edges(edges: DataFrame) -> DataFrame:
 def validity_periods(ticks: DataFrame) -> DataFrame:
     """One row for each stretch of a series in which the price did not change.
 
-    Ticks merge into stretches within each block of time. Then the first and last stretch of every
-    block meet their neighbours from other blocks and merge once more.
+    A busy source's ticks merge into stretches within each block of time. Then the first and last
+    stretch of every block meet their neighbours from other blocks and merge once more. The blocks
+    of a calm source hold little to merge, so all its ticks go straight to that second step.
     """
     timeline = Timeline(SERIES, "valid_from")
-    single = ticks.select(
+    block, lane = timeline.within_block(), timeline.within_lane()
+
+    def merge_once(calm: DataFrame) -> DataFrame:
+        single = timeline.in_blocks(_as_stretches(calm))
+        return _merge_stretches(timeline.in_lanes(single, F.lit(True)), lane, "_lane")
+
+    def merge_twice(busy: DataFrame) -> DataFrame:
+        in_blocks = _merge_stretches(timeline.in_blocks(_as_stretches(busy)), block, "_block")
+        is_edge = (F.col("stretch_no") == 1) | F.col("valid_to").isNull()
+        return _merge_stretches(timeline.in_lanes(in_blocks, is_edge), lane, "_lane")
+
+    whole = _by_run_frequency(ticks, DAY, for_calm=merge_once, for_busy=merge_twice)
+    return whole.select(*SERIES, "valid_from", "valid_to", "last_seen_at", "price", "n_ticks")
+
+
+def _as_stretches(ticks: DataFrame) -> DataFrame:
+    """Each tick as a stretch of its own, which no other price has ended yet."""
+    return ticks.select(
         *SERIES,
         F.col("run_at").alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
@@ -138,10 +156,6 @@ def validity_periods(ticks: DataFrame) -> DataFrame:
         "price",
         F.lit(1).alias("n_ticks"),
     )
-    in_blocks = _merge_stretches(timeline.in_blocks(single), timeline.within_block(), "_block")
-    is_edge = (F.col("stretch_no") == 1) | F.col("valid_to").isNull()
-    whole = _merge_stretches(timeline.in_lanes(in_blocks, is_edge), timeline.within_lane(), "_lane")
-    return whole.select(*single.columns)
 
 
 def _merge_stretches(stretches: DataFrame, window: WindowSpec, part: str) -> DataFrame:

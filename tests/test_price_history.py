@@ -85,13 +85,17 @@ def calm_ticks(spark):
     return spark.createDataFrame(rows, TICKS_SCHEMA)
 
 
-@pytest.mark.parametrize("name", ["rolling_price_statistics", "run_to_run_changes"])
+@pytest.mark.parametrize(
+    "name", ["price_validity_periods", "rolling_price_statistics", "run_to_run_changes"]
+)
 def test_calm_and_busy_sources_together_agree_with_the_sql(spark, mixed_dir, name):
     expected = sql_rows(mixed_dir, getattr(history_sql, name.upper()))
     assert_same_rows(getattr(history, name)(spark, mixed_dir), expected)
 
 
-@pytest.mark.parametrize("operator", [price_history.rolling_statistics])
+@pytest.mark.parametrize(
+    "operator", [price_history.rolling_statistics, price_history.validity_periods]
+)
 def test_calm_ticks_take_one_shuffle_whose_partitions_follow_their_number(
     calm_ticks, monkeypatch, shuffles, operator
 ):
@@ -162,3 +166,24 @@ def test_changes_ignore_repeats_and_ticks_without_a_run(odd_ticks, settings, max
     ]
     assert_values(price_history.changes_between_runs(odd_ticks), rows)
     assert_values(price_history.changes_between_runs(odd_ticks.limit(0)), [])
+
+
+def test_the_periods_of_a_busy_source_are_merged_by_block_first(spark, shuffles):
+    rows = [(1, "Corn", at(n / 10), 1.0) for n in range(1000)]
+    periods = price_history.validity_periods(spark.createDataFrame(rows, TICKS_SCHEMA))
+    assert ["source_id", "commodity", "_block"] in [keys for keys, _ in shuffles(periods)]
+    assert_values(periods, [(1, "Corn", at(0), None, at(99.9), 1.0, 1000)])
+
+
+def test_periods_keep_null_keys_and_count_repeated_ticks(odd_ticks):
+    rows = [
+        (None, "Corn", at(0), at(30), at(0), 7.0, 1),
+        (None, "Corn", at(30), None, at(30), 8.0, 1),
+        (1, None, at(0), at(30), at(0), 5.0, 1),
+        (1, None, at(30), None, at(30), 6.0, 1),
+        (1, "Rice", None, None, None, 9.0, 1),
+        (1, "Corn", at(0), at(30), at(0), 1.0, 1),
+        (1, "Corn", at(30), None, at(30), 4.0, 2),
+    ]
+    assert_values(price_history.validity_periods(odd_ticks), rows)
+    assert_values(price_history.validity_periods(odd_ticks.limit(0)), [])
